@@ -1,0 +1,40 @@
+"""Joining per-key results back to the rows of a skewed table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamlens.session import materialize
+
+# The largest lookup, measured as JSON text, that is copied to every executor.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+# A key with more than this share of all rows is busy. There are at most 1 / share of them.
+_BUSY_SHARE = 0.001
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Inner or left join to a table with one row per key, however the keys of `rows` are distributed.
+
+    The lookup is measured first, and broadcast if it is small. Of a large one only the rows for busy
+    keys are broadcast, which leaves a shuffle join in which no key has a large share.
+    """
+    keys, lookup = list(on), materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return rows.join(lookup, keys, how)
+    key_hash = F.xxhash64(*keys)
+    is_busy = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _BUSY_SHARE).first()[0])
+    busy = rows.where(is_busy).join(F.broadcast(lookup.where(is_busy)), keys, how)
+    return busy.unionByName(rows.where(~is_busy).join(lookup, keys, how))

@@ -1,0 +1,110 @@
+"""Streaming jobs whose result depends on the order of events.
+
+Keyed state (`transformWithState`) hands all of a key's rows to one task, unsorted, so the busiest stream
+would set the pace and have to fit in memory. These jobs instead run the batch operators, which spread a
+key over many tasks, on each micro-batch. What must be remembered (open sessions, active broadcasts,
+latency samples) is small, and is carried to the next step as tables in the job's folder.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streamlens.functions.clock import micros
+from streamlens.session import cached
+from streamlens.sources import files
+from streamlens.sources.batch_table import write_marked
+from streamlens.sources.tables import empty_table, read_or_empty
+from streamlens.streaming.runner import Mode, Schedule, checkpoint_path, run_batches
+
+
+@dataclass(frozen=True)
+class Step:
+    """What a job gets to see at once.
+
+    `rows` are the new events before `clock`, or all remaining ones if `input_ended`. An event that comes
+    later than the schedule allows is not dropped; it follows the events already handled. `number` rises
+    from step to step and is the same when a failed step is repeated.
+    """
+
+    number: int
+    rows: DataFrame
+    carried: Mapping[str, DataFrame]
+    clock: Column
+    previous_clock: Column
+    input_ended: bool
+
+
+class EventOrderJob:
+    """Feeds `advance` with the rows of `stream` by their `time`; it returns the tables to carry on."""
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        time: str,
+        folder: str,
+        carried_schemas: Mapping[str, str],
+        advance: Callable[[Step], Mapping[str, DataFrame]],
+    ):
+        self._stream = stream
+        self._spark = stream.sparkSession
+        self._time = F.col(time)
+        self._folder = folder
+        self._schemas = {**carried_schemas, "waiting": stream.schema.toNullable().toDDL()}
+        self._advance = advance
+        self._made_in_this_run: set[int] = set()
+
+    def run(self, schedule: Schedule) -> None:
+        """Run until the query ends. Batch n is step 2n, which leaves room for a closing step after it."""
+        input_ends = schedule.mode is Mode.BACKLOG
+        # A first run takes the whole backlog as one batch, so nothing has to wait for a second one.
+        is_only_batch = input_ends and not files.exists(self._spark, checkpoint_path(self._folder))
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            self._step(2 * batch_id, rows, schedule, is_only_batch)
+
+        run_batches(self._stream, self._folder, schedule, handle)
+        last = self._last_step()
+        if input_ends and files.exists(self._spark, self._path(last, "waiting")):
+            self._step(last + 1, empty_table(self._spark, self._schemas["waiting"]), schedule, True)
+
+    def carried(self) -> dict[str, DataFrame]:
+        """The tables that the last completed step left; empty ones before the first."""
+        folder = self._path(self._last_step())
+        return {name: read_or_empty(self._spark, folder + name, ddl) for name, ddl in self._schemas.items()}
+
+    def _step(self, number: int, arrived: DataFrame, schedule: Schedule, input_ended: bool) -> None:
+        last = self._last_step()
+        if last >= number:
+            return
+        spark, carried = self._spark, self.carried()
+        previous = json.loads(files.read_text(spark, self._path(last, "clock"))) if last >= 0 else None
+        with cached(arrived.unionByName(carried.pop("waiting"))) as rows:
+            newest = F.unix_micros(F.max(self._time)) - (0 if input_ended else micros(schedule.lateness))
+            clock = rows.agg(F.greatest(newest, F.lit(previous))).first()[0]
+            is_due = F.lit(input_ended) | (self._time < _instant(clock))
+            step = Step(number, rows.where(is_due), carried, _instant(clock), _instant(previous), input_ended)
+            waiting = {} if input_ended else {"waiting": rows.where(~is_due)}
+            for name, table in {**self._advance(step), **waiting}.items():
+                write_marked(table, self._path(number, name))
+        # The clock is written last, so its presence shows that the step is complete.
+        files.write_text(spark, self._path(number, "clock"), json.dumps(clock))
+        if last in self._made_in_this_run:
+            files.remove_own_folder(spark, self._path(last))
+        self._made_in_this_run = {number}
+
+    def _last_step(self) -> int:
+        numbers = sorted(map(int, files.children(self._spark, f"{self._folder}/carried")), reverse=True)
+        return next((n for n in numbers if files.exists(self._spark, self._path(n, "clock"))), -1)
+
+    def _path(self, number: int, name: str = "") -> str:
+        return f"{self._folder}/carried/{number}/{name}"
+
+
+def _instant(epoch_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
