@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamlens.operators import chat, logs
 from streamlens.schemas import LOG_POSITION, TABLES
 from streamlens.session import cached
+from streamlens.sources import files
 from streamlens.sources.stream_layout import BUCKET, arrange_by_stream, only_stream
 from streamlens.sources.tables import append_missing, read_or_empty
 
@@ -54,5 +55,7 @@ def look_up_history(
     spark: SparkSession, path: str, stream_id: str, limit: int = chat.HISTORY_LIMIT
 ) -> DataFrame:
     """One stream's newest messages from the history store, oldest first. An empty id is refused."""
-    messages = only_stream(spark.read.schema(f"{_CHAT}, {BUCKET} int").parquet(path), stream_id)
+    has_messages = any(name.startswith(BUCKET) for name in files.children(spark, path))
+    reader = spark.read if has_messages else spark.read.schema(f"{_CHAT}, {BUCKET} int")
+    messages = only_stream(reader.parquet(path), stream_id)
     return chat.history(messages, limit).orderBy("history_position")

@@ -63,7 +63,7 @@ def display_latency(receipts: DataFrame) -> DataFrame:
         source.alias("latency_source"),
     )
     shown = running(updates, by_time(["page_id"], *RECEIPT_ORDER), latency_ms=latest(F.col("latency_ms")))
-    return shown.where(F.col("latency_source").isNotNull())
+    return shown.where(F.col("latency_source").isNotNull()).fillna(0.0, ["latency_ms"])
 
 
 def status_bars(receipts: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> DataFrame:

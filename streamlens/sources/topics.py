@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> KafkaTopic:
+        """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`."""
+        parts = urlsplit(address)
+        if parts.scheme != "kafka" or not parts.netloc or len(parts.path) < 2:
+            raise ValueError("A Kafka address looks like kafka://host:port/topic.")
+        return cls(spark, parts.netloc, parts.path[1:], dict(parse_qsl(parts.query)))
+
     def replay(self) -> DataFrame:
         """All retained records."""
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options("earliest")).load())
@@ -115,10 +124,5 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or at the path of a Parquet file or folder."""
-    if not address.startswith("kafka://"):
-        return FileTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError(f"Expected kafka://host:port/topic, not {address!r}.")
-    return KafkaTopic(spark, servers, name)
+    """The topic at a `kafka://` address, or at the path of a Parquet file or folder."""
+    return KafkaTopic.at(spark, address) if address.startswith("kafka://") else FileTopic(spark, address)
