@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,17 @@ _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
 def _parse_document(text: Column, fields: str) -> Column:
-    """Parse to a struct of `body` (null unless it is an object) and `read_to_end` (null unless it is JSON).
+    """Parse to a struct of `objects` and `read_to_end`, which is null if the text breaks off or has junk.
 
-    Spark stops reading after the first value and would accept `{} junk`. Inside an envelope, the
-    closing field is reached only if the text is exactly one value.
+    Spark stops reading after the first value and would accept `{} junk`. Inside an envelope, it has to
+    read all of the text to reach the closing field.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"read_to_end":true}'))
-    return F.from_json(envelope, f"body struct<{fields}>, read_to_end boolean", _STANDARD_JSON)
+    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"read_to_end":true}'))
+    return F.from_json(envelope, f"objects array<struct<{fields}>>, read_to_end boolean", _STANDARD_JSON)
+
+
+def _only_object(document: Column) -> Column:
+    return F.when(document["read_to_end"] & (F.size(document["objects"]) == 1), F.get(document["objects"], 0))
 
 
 def with_typed_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -27,8 +33,13 @@ def with_typed_object(rows: DataFrame, name: str, text: Column, fields: str) ->
 
     A field of the wrong JSON type is null; so is the whole struct if the text is no JSON object.
     """
-    parsed = rows.withColumn(name, F.explode(F.array(_parse_document(text, fields))))
-    return parsed.withColumn(name, F.when(F.col(f"{name}.read_to_end"), F.col(f"{name}.body")))
+    parsed = _evaluated_once(rows.withColumn(name, _parse_document(text, fields)), [name])
+    return parsed.withColumn(name, _only_object(F.col(name)))
+
+
+def _evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pass costly columns through a generator. Otherwise each term of a later filter would parse again."""
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(F.struct(*columns))))
 
 
 def to_json_bytes(*fields: Column | str) -> Column:
@@ -41,57 +52,58 @@ class JsonField:
 
     def __init__(self, name: str):
         self._name = name
-        self._value = F.col("_document.body")[name]
+        self._value = F.col(f"_object.{name}")
         self._token = F.col(f"_token_{name}")
+        self._string = self._value.try_cast("string")
 
+    @property
     def is_absent(self) -> Column:
         """Whether the key is missing; a key with the value null is present."""
-        return self._token.isNull()
+        return F.isnull(self._token)
 
+    @cached_property
     def is_null(self) -> Column:
         """Whether the key is missing or its value is null."""
-        return self.is_absent() | (self._token == "null")
+        return self.is_absent | (self._token == "null")
 
+    @property
     def is_falsy(self) -> Column:
         """Whether the value is missing, null, false, zero, or an empty string or container."""
-        return self.is_null() | self._token.isin("false", "0", "0.0", "-0.0", '""', "[]", "{}")
+        return self.is_null | self._token.isin("false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+    @cached_property
     def is_string(self) -> Column:
         """Whether the value is a JSON string."""
-        return self._token.startswith('"')
+        return F.startswith(self._token, F.lit('"'))
 
     def text(self) -> Column:
         """A string as it is, null as null, and anything else as its compact JSON text."""
         # A variant would print 1.0 as 1 and reorder keys, so the rare non-string is read again as text.
         as_written = F.from_json("_json_text", f"`{self._name}` string")[self._name]
-        return F.when(self.is_string(), self._string()).when(~self.is_null(), as_written)
+        return F.when(self.is_string, self._string).when(~self.is_null, as_written)
 
     def number(self) -> Column:
         """A JSON number as a double; null for every other type."""
-        return F.when(~self.is_null(), self._token.try_cast("double"))
+        return F.when(~self.is_null, self._token.try_cast("double"))
 
     def decimal(self) -> Column:
         """A number, or a string that spells one, as a double; else null."""
-        return F.coalesce(self.number(), self._string_like(_DECIMAL_TEXT).try_cast("double"))
+        return self._if_spelled(_DECIMAL_TEXT, "double").otherwise(self.number())
 
     def coerced(self, sql_type: str) -> Column:
         """A number, numeric string or boolean as 'double', 'int' or 'bigint'; null if it does not fit.
 
         As an integer, the number 2.7 is cut to 2 but the string "2.7" is refused.
         """
-        flag = F.when(self._token == "true", 1).when(self._token == "false", 0)
-        if sql_type == "double":
-            value = F.coalesce(self.decimal(), flag)
-            return F.when(F.abs(value) < float("inf"), value)
-        spelled = self._string_like(_INTEGER_TEXT).try_cast(sql_type)
-        converted = F.when(self.is_string(), spelled).otherwise(self._value.try_cast(sql_type))
-        return F.coalesce(self._token.try_cast(sql_type), flag, converted)
-
-    def _string(self) -> Column:
-        return self._value.try_cast("string")
+        # Casting the variant takes care of booleans and fractions, but is too slow to try first.
+        cast = self._value.try_cast(sql_type)
+        if sql_type != "double":
+            return self._if_spelled(_INTEGER_TEXT, sql_type).otherwise(F.coalesce(self._token.try_cast(sql_type), cast))
+        value = self._if_spelled(_DECIMAL_TEXT, sql_type).otherwise(F.coalesce(self.number(), cast))
+        return F.when(F.abs(value) < math.inf, value)
 
-    def _string_like(self, pattern: str) -> Column:
-        return F.when(self.is_string() & self._string().rlike(pattern), self._string())
+    def _if_spelled(self, pattern: str, sql_type: str) -> Column:
+        return F.when(self.is_string, F.when(F.rlike(self._string, F.lit(pattern)), self._string.try_cast(sql_type)))
 
 
 class JsonRecords:
@@ -100,22 +112,24 @@ class JsonRecords:
     `records["name"]` gives a field, and `records.select(...)` evaluates expressions built from fields.
     """
 
-    def __init__(self, rows: DataFrame, text: Column, fields: Iterable[str]):
-        names = list(fields)
+    def __init__(self, rows: DataFrame, text: Column, names: Sequence[str]):
         document = _parse_document(F.col("_json_text"), ", ".join(f"`{name}` variant" for name in names))
+        self._fields = {name: JsonField(name) for name in names}
         self._rows = (
             rows.withColumn("_json_text", text)
             .withColumn("_document", document)
-            .withColumns({f"_token_{name}": F.to_json(F.col("_document.body")[name]) for name in names})
+            .withColumn("_object", _only_object(F.col("_document")))
+            .withColumns({f"_token_{name}": F.to_json(f"_object.{name}") for name in names})
         )
-        self.is_text = F.col("_json_text").isNotNull()
-        self.is_json = F.col("_document.read_to_end").isNotNull()
-        self.is_object = self.is_json & F.col("_document.body").isNotNull()
+        values = F.json_array_length(F.concat(F.lit("["), "_json_text", F.lit("]")))
+        self.is_text = F.isnotnull("_json_text")
+        self.is_object = F.isnotnull("_object")
+        self.is_json = self.is_object | (F.isnotnull("_document.read_to_end") & values.eqNullSafe(1))
 
     def __getitem__(self, name: str) -> JsonField:
-        return JsonField(name)
+        return self._fields[name]
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Evaluate `columns`, which may also name columns of the original rows."""
-        # Filters do not move below a generator. Otherwise each of their terms would parse the text again.
-        return self._rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
+        selected = self._rows.select(*columns)
+        return _evaluated_once(selected, selected.columns)

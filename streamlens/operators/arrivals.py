@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from streamlens.functions.clock import (
     shift_time,
 )
 from streamlens.functions.text import is_filled
-from streamlens.operators.ordered import by_time, with_lookback
+from streamlens.operators.ordered import by_time, in_key_order, with_lookback
 from streamlens.schemas import LOG_POSITION
 
 # The order in which the server handled frames. A redelivered frame is handled, and counted, again.
@@ -58,7 +60,8 @@ def latency_jitter(arrivals: DataFrame, samples: int = JITTER_SAMPLES) -> DataFr
             "jitter_ms": F.stddev_samp("latency_ms").over(in_order.rowsBetween(1 - samples, 0)),
         }
 
-    return with_lookback(frames, by_time(["stream_id"], *ARRIVAL_ORDER), samples - 1, jitter)
+    look_back = partial(with_lookback, depth=samples - 1, columns=jitter)
+    return in_key_order(frames, by_time(["stream_id"], *ARRIVAL_ORDER), look_back)
 
 
 def trailing_fps(arrivals: DataFrame, span: timedelta = SECOND) -> DataFrame:
@@ -74,7 +77,7 @@ def trailing_fps(arrivals: DataFrame, span: timedelta = SECOND) -> DataFrame:
         F.explode(F.array_distinct(F.array(own_slice, reached_slice))).alias("slice"),
     )
     # Two growing counts cost one step per row; a sliding one would recount the whole span each time.
-    in_slice = Window.partitionBy("stream_id", "slice")
+    in_slice = Window.partitionBy("slice", "stream_id")
     expired = in_slice.orderBy("instant").rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
     return (
         copies.withColumn("arrived", F.row_number().over(in_slice.orderBy("instant", *LOG_POSITION)))
@@ -135,12 +138,16 @@ def send_rate(arrivals: DataFrame, window_seconds: Sequence[int] = (5, 1)) -> Da
         )
         for width in window_seconds
     )
+    # No window crosses a period that all widths divide, so one shuffle serves every width.
     return (
         arrivals.where(F.col("produced_at").isNotNull())
-        .select("stream_id", F.inline(F.array(*windows)), *LOG_POSITION)
-        .groupBy("stream_id", "window_sec", "window_start")
+        .withColumn("period", floor_time("produced_at", math.lcm(*window_seconds) * SECOND))
+        .repartition("period", "stream_id")
+        .select("period", "stream_id", F.inline(F.array(*windows)), *LOG_POSITION)
+        .groupBy("period", "stream_id", "window_sec", "window_start")
         .agg(F.count_distinct(*LOG_POSITION).alias("frames_sent"))
         .withColumn("send_fps", F.col("frames_sent") / F.col("window_sec"))
+        .drop("period")
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.operators.lookups import join_lookup
 from streamlens.operators.presence import is_join
+from streamlens.operators.skew import join_lookup
 from streamlens.session import materialize
 
 # A viewer of more streams than this has their pairs spread over several tasks.

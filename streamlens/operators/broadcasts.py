@@ -6,6 +6,9 @@ machine, so even a producer in a crash loop is processed in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from streamlens.operators.ordered import (
     as_of,
     by_time,
     highest,
+    in_key_order,
     latest,
     lowest_ahead,
     running,
@@ -35,31 +39,27 @@ ENDED_UNEXPECTEDLY = "Stream ended unexpectedly"
 _REJOIN_SALTS = 16
 
 
-def _call_order() -> Ordering:
-    return by_time(["producer_id"], "ts", "seq")
-
-
-def _calls(events: DataFrame, *actions: str) -> DataFrame:
-    """Each call with one of `actions` once, with the stream id that it would broadcast on."""
+def _in_call_order(
+    events: DataFrame, actions: Sequence[str], compute: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """Run `compute` on each producer's distinct calls, which carry the stream id they would broadcast on."""
     stream_id = filled_or("stream_id", F.col("default_stream_id")).alias("stream_id")
-    calls = events.where(F.col("action").isin(*actions))
-    return calls.select("seq", "producer_id", "ts", "action", stream_id, "error").distinct()
+    calls = events.where(F.col("action").isin(*actions)).select("seq", "producer_id", "ts", "action", stream_id, "error")
+    return in_key_order(calls, by_time(["producer_id"], "ts", "seq"), lambda part, order: compute(part.distinct(), order))
 
 
-def _with_producer_state(events: DataFrame) -> DataFrame:
+def _with_producer_state(calls: DataFrame, order: Ordering) -> DataFrame:
     """Each call with `was_active`, its producer's state before it, and the producer's `current_stream`."""
     action = F.col("action")
     leaves_active = F.when(action != "connect", action == "start")
-    calls = _calls(events, "connect", "start", *ENDINGS)
-    calls = running(calls, _call_order(), was_active=latest(leaves_active, inclusive=False))
+    calls = running(calls, order, was_active=latest(leaves_active, inclusive=False)).fillna(False, ["was_active"])
     opened = F.when((action == "start") & ~F.col("was_active"), F.col("stream_id"))
-    calls = materialize(calls.fillna(False, ["was_active"]))
-    return running(calls, _call_order(), current_stream=latest(opened))
+    return running(calls, order, current_stream=latest(opened))
 
 
 def status_changelog(events: DataFrame) -> DataFrame:
     """The status messages with which producers answer control events. A failure is answered twice."""
-    calls = _with_producer_state(events)
+    calls = _in_call_order(events, ["connect", "start", *ENDINGS], _with_producer_state)
     action, was_active, stream = F.col("action"), F.col("was_active"), F.col("current_stream")
 
     def status(active: bool | Column, error: str | Column | None, stream_id: Column | None) -> Column:
@@ -83,26 +83,24 @@ def status_changelog(events: DataFrame) -> DataFrame:
 
 def broadcast_sessions(events: DataFrame) -> DataFrame:
     """One row per broadcast: the starts that await the same ending, of which all but one were refused."""
-    is_start = F.col("action") == "start"
-    next_ending = lowest_ahead(F.when(~is_start, F.struct("ts", "seq", "action", "error")))
-    end_action = F.col("ending.action")
-    error = F.when(end_action == "fail", F.col("ending.error"))
-    return (
-        running(_calls(events, "start", *ENDINGS), _call_order(), ending=next_ending)
-        .where(is_start)
-        .groupBy("producer_id", "ending")
-        .agg(F.min(F.struct("ts", "seq", "stream_id")).alias("opening"), F.count("*").alias("starts"))
-        .select(
-            F.col("opening.seq").alias("start_seq"),
-            "producer_id",
-            "opening.stream_id",
-            F.col("opening.ts").alias("started_at"),
-            F.col("ending.ts").alias("ended_at"),
-            end_action.alias("end_action"),
-            error.when(end_action == "source_end", ENDED_UNEXPECTEDLY).alias("error"),
-            seconds_between("opening.ts", "ending.ts").alias("duration_sec"),
-            (F.col("starts") - 1).alias("refused_starts"),
-        )
+    is_start, end_action = F.col("action") == "start", F.col("ending.action")
+
+    def pair_up(calls: DataFrame, order: Ordering) -> DataFrame:
+        next_ending = lowest_ahead(F.when(~is_start, F.struct("ts", "seq", "action", "error")))
+        starts = running(calls, order, ending=next_ending).where(is_start).groupBy("producer_id", "ending")
+        return starts.agg(F.min(F.struct("ts", "seq", "stream_id")).alias("opening"), F.count("*").alias("starts"))
+
+    error = F.when(end_action == "fail", F.col("ending.error")).when(end_action == "source_end", ENDED_UNEXPECTEDLY)
+    return _in_call_order(events, ["start", *ENDINGS], pair_up).select(
+        F.col("opening.seq").alias("start_seq"),
+        "producer_id",
+        "opening.stream_id",
+        F.col("opening.ts").alias("started_at"),
+        F.col("ending.ts").alias("ended_at"),
+        end_action.alias("end_action"),
+        error.alias("error"),
+        seconds_between("opening.ts", "ending.ts").alias("duration_sec"),
+        (F.col("starts") - 1).alias("refused_starts"),
     )
 
 
@@ -161,9 +159,9 @@ def frames_outside(broadcasts: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _repeated_joins(spans: DataFrame, joins: DataFrame) -> DataFrame:
     """Per broadcast, the joins during it by a viewer who had already joined during it."""
-    viewer_order = by_time(["stream_id", "sid"], "ts")
+    with_previous = partial(running, previous_ts=highest(F.col("ts"), inclusive=False))
     rejoins = (
-        running(joins, viewer_order, previous_ts=highest(F.col("ts"), inclusive=False))
+        in_key_order(joins, by_time(["sid", "stream_id"], "ts"), with_previous)
         .where(F.col("previous_ts").isNotNull())
         .withColumn("salt", F.pmod(F.hash("sid", "ts"), F.lit(_REJOIN_SALTS)))
     )

@@ -12,17 +12,12 @@ from streamlens.functions.json import JsonRecords, to_json_bytes, with_typed_obj
 from streamlens.functions.text import filled_or, is_filled, position_id, strip, utf8_or_null
 from streamlens.operators import logs
 from streamlens.operators.ordered import tail_per_key
-from streamlens.schemas import LOG_POSITION
+from streamlens.schemas import LOG_POSITION, MAX_SENDER_CHARS, MAX_STREAM_ID_CHARS, MAX_TEXT_BYTES
 from streamlens.session import materialize
 
 # The fields of a message on the chat topic; `timestamp` is in epoch seconds.
 MESSAGE_FIELDS = ("stream_id", "sender", "text", "timestamp")
 
-# What the chat table's columns can hold.
-MAX_STREAM_ID_CHARS = 255
-MAX_SENDER_CHARS = 40
-MAX_TEXT_BYTES = 65_535
-
 # How senders are named: from their connection id, in the table, and on a page.
 SENDER_PREFIX = "User_"
 SENDER_SID_CHARS = 6
@@ -102,8 +97,8 @@ def validate(log: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.octet_length("record_value"), F.lit(0)) == 0, "empty")
         .when(~records.is_text, "bad_utf8")
         .when(~records.is_json, "bad_json")
-        .when(stream_id.is_falsy(), "no_stream_id")
-        .when(sender.is_absent() | text.is_absent() | timestamp.is_absent(), "missing_field")
+        .when(stream_id.is_falsy, "no_stream_id")
+        .when(sender.is_absent | text.is_absent | timestamp.is_absent, "missing_field")
     )
     sender_sid = F.coalesce(F.substring(sender.text(), 1, MAX_SENDER_CHARS), F.lit(UNKNOWN_STORED_SENDER))
     converted = records.select(
@@ -146,7 +141,7 @@ def live_feed(log: DataFrame, addressed_only: bool = False) -> DataFrame:
     stream_id, sender, text, timestamp = (records[name] for name in MESSAGE_FIELDS)
     is_wanted = records.is_object
     if addressed_only:
-        is_wanted &= stream_id.is_string() & ~stream_id.is_falsy()
+        is_wanted &= stream_id.is_string & ~stream_id.is_falsy
     feed = records.select(
         position_id().alias("id"),
         stream_id.text().alias("stream_id"),

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import MINUTE, SECOND, floor_time, micros
 from streamlens.functions.numbers import rounded_ratio
 from streamlens.operators.pages import is_connect, is_shown_frame
+from streamlens.operators.skew import split_by_load
+from streamlens.session import materialize
 
 _READING_US = micros(SECOND)
 _METER = "struct<since bigint, frames int>"
@@ -38,17 +40,10 @@ def _advance(meter: Column, tick: Column) -> Column:
     return F.when(_restarts(meter, tick), _meter(tick["instant"], 0)).otherwise(counted)
 
 
-def _sliced_ticks(receipts: DataFrame, width: timedelta) -> DataFrame:
-    """Per page and slice, the sorted `ticks`: frames, connects, and a reset when the page opens."""
-    openings = receipts.groupBy("page_id").agg(F.min("received_at").alias("received_at"))
-    ticks = (
-        receipts.where(is_shown_frame() | is_connect())
-        .select("page_id", "received_at", "receipt_id", is_connect().alias("is_reset"))
-        .unionByName(openings.withColumn("is_reset", F.lit(True)), allowMissingColumns=True)
-    )
+def _ticks(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key, its events as the sorted array `ticks`."""
     tick = F.struct(F.unix_micros("received_at").alias("instant"), "receipt_id", "is_reset")
-    slice_start = F.unix_micros(floor_time("received_at", width)).alias("slice")
-    return ticks.groupBy("page_id", slice_start).agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
+    return events.groupBy(*keys).agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
 
 
 def _crossings() -> Column:
@@ -83,8 +78,8 @@ def _entry_states(slices: DataFrame) -> DataFrame:
     )
 
 
-def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFrame:
-    """One row per reading of each page's meter, with the frame that gave it."""
+def _readings() -> Column:
+    """The readings that replaying `ticks` from the state `entry` gives."""
 
     def replay(state: Column, tick: Column) -> Column:
         meter, readings = state["meter"], state["readings"]
@@ -98,18 +93,34 @@ def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFr
         extended = F.when(is_reading, F.array_append(readings, reading)).otherwise(readings)
         return F.struct(_advance(meter, tick).alias("meter"), extended.alias("readings"))
 
-    reading_type = "struct<receipt_id bigint, instant bigint, frame_count int, elapsed_us bigint>"
-    start = F.struct(F.col("entry").alias("meter"), F.array().cast(f"array<{reading_type}>").alias("readings"))
-    slices = _sliced_ticks(receipts, slice_width)
-    return (
-        slices.join(_entry_states(slices), ["page_id", "slice"])
-        .select("page_id", F.inline(F.aggregate("ticks", start, replay)["readings"]))
-        .select(
-            "receipt_id",
-            "page_id",
-            F.timestamp_micros("instant").alias("received_at"),
-            "frame_count",
-            (F.col("elapsed_us") / 1e6).alias("elapsed_sec"),
-            rounded_ratio(F.col("frame_count") * 1e6, F.col("elapsed_us"), 1).alias("fps"),
-        )
+    none_yet = F.array().cast("array<struct<receipt_id bigint, instant bigint, frame_count int, elapsed_us bigint>>")
+    return F.aggregate("ticks", F.struct(F.col("entry").alias("meter"), none_yet.alias("readings")), replay)["readings"]
+
+
+def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFrame:
+    """One row per reading of each page's meter, with the frame that gave it."""
+
+    def whole(events: DataFrame) -> DataFrame:
+        return _ticks(events, "page_id").withColumn("entry", F.lit(None).cast(_METER))
+
+    def sliced(events: DataFrame) -> DataFrame:
+        slices = _ticks(events, "page_id", F.unix_micros(floor_time("received_at", slice_width)).alias("slice"))
+        return slices.join(_entry_states(slices), ["page_id", "slice"]).drop("slice")
+
+    # The timer starts with a page's first receipt of any kind, and again with every connect.
+    openings = receipts.groupBy("page_id").agg(F.min("received_at").alias("received_at"))
+    meter_events = (
+        receipts.where(is_shown_frame() | is_connect())
+        .select("page_id", "received_at", "receipt_id", is_connect().alias("is_reset"))
+        .unionByName(openings.withColumn("is_reset", F.lit(True)), allowMissingColumns=True)
+    )
+    # Telling shown frames from others reads the images, which should happen only once.
+    stretches = split_by_load(materialize(meter_events), ["page_id"], calm=whole, busy=sliced)
+    return stretches.select("page_id", F.inline(_readings())).select(
+        "receipt_id",
+        "page_id",
+        F.timestamp_micros("instant").alias("received_at"),
+        "frame_count",
+        (F.col("elapsed_us") / 1e6).alias("elapsed_sec"),
+        rounded_ratio(F.col("frame_count") * 1e6, F.col("elapsed_us"), 1).alias("fps"),
     )

@@ -45,7 +45,7 @@ def cap_frame_rate(frames: DataFrame, fps: int, time: str, tie_breakers: Sequenc
     if fps <= 0:
         return frames.withColumn("slot", F.lit(None).cast("bigint"))
     slotted = frames.withColumn("slot", rate_slot(time, fps))
-    return first_per_key(slotted, ["stream_id", "slot"], [time, *tie_breakers])
+    return first_per_key(slotted, ["slot", "stream_id"], [time, *tie_breakers])
 
 
 def to_messages(frames: DataFrame) -> DataFrame:

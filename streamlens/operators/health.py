@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import HOUR, floor_time, interval_text, micros, shift_time
 from streamlens.operators import rollups
-from streamlens.operators.lookups import join_lookup
 from streamlens.operators.ordered import by_time, highest, running
+from streamlens.operators.skew import join_lookup
 from streamlens.session import materialize
 
 

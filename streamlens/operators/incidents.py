@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import micros, micros_between
-from streamlens.operators.lookups import join_lookup
-from streamlens.operators.ordered import Ordering, by_time, highest, running
-from streamlens.operators.reports import REPORT_KEY, current_versions
-from streamlens.session import materialize
+from streamlens.operators.ordered import Ordering, highest, running
+from streamlens.operators.reports import REPORT_KEY, in_report_order
+from streamlens.operators.skew import join_lookup, split_by_load
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
@@ -19,15 +19,10 @@ MAD_TO_SIGMA = 1.4826
 _SKETCH_ACCURACY = 10_000
 
 
-def report_order() -> Ordering:
-    """Each stream's reports by time. They are seconds apart, so slices are wider than for frames."""
-    return by_time(["stream_id"], "metrics_timestamp", width=timedelta(minutes=10))
-
-
 def report_intervals(stored: DataFrame, tolerance: timedelta = timedelta(seconds=2.5)) -> DataFrame:
     """The time since each stream's previous report; `uncovered` where the report accounts for less."""
-    reports = current_versions(stored.select("id", *REPORT_KEY, "interval_sec"))
-    spaced = running(reports, report_order(), previous=highest(F.col("metrics_timestamp"), inclusive=False))
+    with_previous = partial(running, previous=highest(F.col("metrics_timestamp"), inclusive=False))
+    spaced = in_report_order(stored, ["interval_sec"], with_previous)
     elapsed_us = micros_between("previous", "metrics_timestamp")
     uncovered = (elapsed_us - micros(tolerance)) / 1e6 > F.col("interval_sec")
     return spaced.select(
@@ -42,29 +37,27 @@ def degraded_episodes(
     stored: DataFrame, latency_limit_ms: float = 500.0, max_gap: timedelta = timedelta(seconds=30)
 ) -> DataFrame:
     """Runs of reports above the latency limit, ended by a healthy report or a gap over `max_gap`."""
-    measures = ("average_latency_ms", "processing_fps", "viewer_count")
     time, is_degraded = F.col("metrics_timestamp"), F.col("average_latency_ms") > latency_limit_ms
-    degraded = running(
-        current_versions(stored.select("id", *REPORT_KEY, *measures)),
-        report_order(),
-        previous=highest(time, inclusive=False),
-        previous_degraded=highest(F.when(is_degraded, time), inclusive=False),
-    ).where(is_degraded)
-    continues = (F.col("previous") == F.col("previous_degraded")) & (
-        micros_between("previous", time) <= micros(max_gap)
-    )
-    opening = highest(F.when(continues, None).otherwise(time))
-    return (
-        running(materialize(degraded), report_order(), first_report_at=opening)
-        .groupBy("stream_id", "first_report_at")
-        .agg(
+    follows_degraded = F.col("previous") == F.col("previous_degraded")
+    continues = F.coalesce(follows_degraded & (micros_between("previous", time) <= micros(max_gap)), F.lit(False))
+
+    def episodes(reports: DataFrame, order: Ordering) -> DataFrame:
+        degraded = running(
+            reports,
+            order,
+            previous=highest(time, inclusive=False),
+            previous_degraded=highest(F.when(is_degraded, time), inclusive=False),
+        ).where(is_degraded)
+        labelled = running(degraded, order, first_report_at=highest(F.when(~continues, time)))
+        return labelled.groupBy("stream_id", "first_report_at").agg(
             F.max(time).alias("last_report_at"),
             F.count("*").alias("report_count"),
             F.max("average_latency_ms").alias("peak_latency_ms"),
             F.min("processing_fps").alias("min_fps"),
             F.max("viewer_count").alias("max_viewers"),
         )
-    )
+
+    return in_report_order(stored, ["average_latency_ms", "processing_fps", "viewer_count"], episodes)
 
 
 def _median_bracket(value: Column) -> Column:
@@ -87,21 +80,27 @@ def latency_anomalies(stored: DataFrame, score_limit: float = 3.5) -> DataFrame:
     """Reports whose robust z-score, from their stream's exact median and MAD, is beyond the limit."""
     latency = F.col("average_latency_ms")
     distance = F.abs(latency - F.col("median_ms"))
-    reports = stored.select("id", "stream_id", latency).where(latency.isNotNull())
 
-    def per_stream(known: DataFrame, measure: Column) -> DataFrame:
-        kept = [name for name in known.columns if name != "bracket"]
-        return join_lookup(reports, known, ["stream_id"]).groupBy(*kept).agg(measure)
+    def in_one_task(reports: DataFrame) -> DataFrame:
+        stream = Window.partitionBy("stream_id")
+        centered = reports.withColumn("median_ms", F.median(latency).over(stream))
+        return centered.withColumn("mad_ms", F.median(distance).over(stream))
 
-    levels = reports.groupBy("stream_id").agg(
-        F.count("*").alias("size"), _median_bracket(latency).alias("bracket")
-    )
-    levels = per_stream(levels, _exact_median(latency).alias("median_ms"))
-    levels = per_stream(levels, _median_bracket(distance).alias("bracket"))
-    levels = per_stream(levels, _exact_median(distance).alias("mad_ms"))
+    def by_brackets(reports: DataFrame) -> DataFrame:
+        def refine(known: DataFrame, measure: Column) -> DataFrame:
+            kept = [name for name in known.columns if name != "bracket"]
+            return join_lookup(reports, known, ["stream_id"]).groupBy(*kept).agg(measure)
+
+        levels = reports.groupBy("stream_id").agg(F.count("*").alias("size"), _median_bracket(latency).alias("bracket"))
+        levels = refine(levels, _exact_median(latency).alias("median_ms"))
+        levels = refine(levels, _median_bracket(distance).alias("bracket"))
+        levels = refine(levels, _exact_median(distance).alias("mad_ms"))
+        return join_lookup(reports, levels.drop("size"), ["stream_id"])
+
+    measured = stored.select("id", "stream_id", latency).where(latency.isNotNull())
     score = F.try_divide(latency - F.col("median_ms"), MAD_TO_SIGMA * F.col("mad_ms"))
     return (
-        join_lookup(reports, levels, ["stream_id"])
-        .select(*reports.columns, "median_ms", "mad_ms", score.alias("score"))
+        split_by_load(measured, ["stream_id"], calm=in_one_task, busy=by_brackets)
+        .select(*measured.columns, "median_ms", "mad_ms", score.alias("score"))
         .where(F.abs("score") > score_limit)
     )

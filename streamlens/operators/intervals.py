@@ -50,7 +50,7 @@ class Reporting:
 
 def tally(arrivals: DataFrame, viewer_changes: DataFrame, reporting: Reporting) -> DataFrame:
     """Reduce frames and viewer changes to `TALLY` rows. A period may get one row from each."""
-    period = ["stream_id", "report_time"]
+    period = ["report_time", "stream_id"]
     recency = F.row_number().over(Window.partitionBy(*period).orderBy(*map(F.desc, ARRIVAL_ORDER)))
     sample = F.when(F.col("recency") <= reporting.jitter_samples, F.struct(*ARRIVAL_ORDER, "latency_us"))
     frames = (
@@ -100,9 +100,10 @@ def to_reports(consolidated: DataFrame, reporting: Reporting) -> DataFrame:
     frames = F.col("frame_count")
     return (
         consolidated.withColumn("viewers", F.sum("viewer_change").over(in_order))
+        .where(F.size("samples") > 0)
+        .withColumn("latencies", F.slice(F.flatten(F.reverse(recent)), 1, reporting.jitter_samples))
         .where(frames > 0)
         .withColumn("elapsed_us", micros_between(since, "report_time"))
-        .withColumn("latencies", F.slice(F.flatten(F.reverse(recent)), 1, reporting.jitter_samples))
         .select(
             "stream_id",
             "report_time",
@@ -122,10 +123,9 @@ def to_reports(consolidated: DataFrame, reporting: Reporting) -> DataFrame:
 
 def carry_forward(consolidated: DataFrame, is_reported: Column, reporting: Reporting) -> DataFrame:
     """The tallies that later reports need: open ones, and one per stream that stands for all reported."""
-    has_frames = F.col("frame_count") > 0
-    newest_first = Window.partitionBy("stream_id").orderBy(has_frames.desc(), F.desc("report_time"))
+    newest_first = Window.partitionBy("stream_id").orderBy(F.size("samples") == 0, F.desc("report_time"))
     recent_samples = F.collect_list(F.when(F.col("recency") <= reporting.jitter_samples, F.col("samples")))
-    last_report = F.max(F.when(has_frames, F.col("report_time")))
+    last_report = F.max(F.when(F.col("frame_count") > 0, F.col("report_time")))
     reported = (
         consolidated.where(is_reported)
         .withColumn("recency", F.row_number().over(newest_first))

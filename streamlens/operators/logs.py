@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import utf8_or_null
-from streamlens.operators.lookups import join_lookup
 from streamlens.operators.ordered import by_offset, highest, running, total
+from streamlens.operators.skew import join_lookup
 from streamlens.schemas import LOG_POSITION
 
 

@@ -9,13 +9,14 @@ so that window's size follows the time span covered and not the traffic.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import MINUTE, floor_time
+from streamlens.operators.skew import split_by_load
 from streamlens.session import materialize
 
 _SLICE = "_slice"
@@ -26,12 +27,12 @@ _IS_SEED = "_is_seed"
 class Ordering:
     """How rows follow each other: per `keys`, ascending by `columns`, nulls first.
 
-    `slice` must never decrease along that order.
+    `slice` must never decrease along that order. Without one, each key is processed whole.
     """
 
     keys: Sequence[str]
     columns: Sequence[str]
-    slice: Column
+    slice: Column | None
 
 
 def by_time(keys: Sequence[str], time: str, *tie_breakers: str, width: timedelta = MINUTE) -> Ordering:
@@ -44,6 +45,20 @@ def by_offset(*keys: str) -> Ordering:
     return Ordering((*keys, "kafka_partition"), ("kafka_offset",), F.shiftright("kafka_offset", 16))
 
 
+def in_key_order(rows: DataFrame, ordering: Ordering, compute: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+    """Run `compute(rows, ordering)`, slicing only the busy keys.
+
+    Most viewers, producers and pages have few rows, and slicing them would only add shuffles. They are
+    shuffled once, after which all of `compute`'s windows and groupings by key happen in place.
+    """
+    return split_by_load(
+        rows,
+        ordering.keys,
+        calm=lambda part: compute(part.repartition(*ordering.keys), replace(ordering, slice=None)),
+        busy=lambda part: compute(part, ordering),
+    )
+
+
 @dataclass(frozen=True)
 class Scan:
     """A running aggregate of `value` that ignores nulls. Without `aggregate` it is the nearest value."""
@@ -60,10 +75,10 @@ class Scan:
         pick = F.min_by if self.backward else F.max_by
         return pick(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
 
-    def accumulate(self, column: str, window: WindowSpec, inclusive: bool) -> Column:
+    def accumulate(self, column: str, window: WindowSpec) -> Column:
         """The aggregate from the start of `window` to each row."""
         so_far = self.aggregate(column) if self.aggregate else F.last(column, ignorenulls=True)
-        return so_far.over(window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+        return so_far.over(window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1))
 
     def direct(self, column: str) -> Column:
         """`column` as a sort key in the scan's direction."""
@@ -97,27 +112,29 @@ def running(rows: DataFrame, ordering: Ordering, **scans: Scan) -> DataFrame:
     on its own. `rows` is read twice, so materialize it first if it is costly to compute.
     """
     keys, order = ordering.keys, ordering.columns
-    sliced = rows.withColumns({_SLICE: ordering.slice, **{name: s.value for name, s in scans.items()}})
+    valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
+
+    def scanned(part: DataFrame, group: WindowSpec, *first: Column) -> DataFrame:
+        windows = {name: group.orderBy(*first, *map(scan.direct, order)) for name, scan in scans.items()}
+        return part.withColumns({name: scan.accumulate(name, windows[name]) for name, scan in scans.items()})
 
-    def across_slices(name: str, scan: Scan) -> Column:
-        return scan.accumulate(name, Window.partitionBy(*keys).orderBy(scan.direct(_SLICE)), inclusive=False)
+    if ordering.slice is None:
+        return scanned(valued, Window.partitionBy(*keys))
 
-    def within_slice(name: str, scan: Scan) -> Column:
-        seed_first = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_IS_SEED), *map(scan.direct, order))
-        return scan.accumulate(name, seed_first, scan.inclusive)
+    def before_slice(name: str, scan: Scan) -> Column:
+        return replace(scan, inclusive=False).accumulate(name, Window.partitionBy(*keys).orderBy(scan.direct(_SLICE)))
 
+    sliced = valued.withColumn(_SLICE, ordering.slice)
     seeds = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(_SLICE, *keys)
         .agg(*(scan.summarize(name, order).alias(name) for name, scan in scans.items()))
-        .withColumns({name: across_slices(name, scan) for name, scan in scans.items()})
+        .withColumns({name: before_slice(name, scan) for name, scan in scans.items()})
         .withColumn(_IS_SEED, F.lit(True))
     )
-    return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: within_slice(name, scan) for name, scan in scans.items()})
-        .where(F.col(_IS_SEED).isNull())
-        .drop(_SLICE, _IS_SEED)
-    )
+    # With the slice first, most comparisons of the sort are settled by a number and never reach the key.
+    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    with_seeds = scanned(seeded, Window.partitionBy(_SLICE, *keys), F.desc(_IS_SEED))
+    return with_seeds.where(F.isnull(_IS_SEED)).drop(_SLICE, _IS_SEED)
 
 
 def as_of(
@@ -154,8 +171,10 @@ def with_lookback(
     Rows deep inside a slice are settled there. The first `depth` of each slice are settled in a second
     window that sees only the two ends of every slice. The order must be total.
     """
-    in_slice = Window.partitionBy(*ordering.keys, _SLICE).orderBy(*ordering.columns)
-    across_ends = Window.partitionBy(*ordering.keys).orderBy(*ordering.columns)
+    in_key = Window.partitionBy(*ordering.keys).orderBy(*ordering.columns)
+    if ordering.slice is None:
+        return rows.withColumns(dict(columns(in_key)))
+    in_slice = Window.partitionBy(_SLICE, *ordering.keys).orderBy(*ordering.columns)
     is_head = F.row_number().over(in_slice) <= depth
     is_tail = F.lead(F.lit(False), depth, True).over(in_slice)
     sliced = rows.withColumn(_SLICE, ordering.slice)
@@ -163,7 +182,7 @@ def with_lookback(
     heads = (
         sliced.withColumns({"_is_head": is_head, "_is_tail": is_tail})
         .where(F.col("_is_head") | F.col("_is_tail"))
-        .withColumns(dict(columns(across_ends)))
+        .withColumns(dict(columns(in_key)))
         .where("_is_head")
     )
     return inner.unionByName(heads.drop("_is_tail")).drop(_SLICE, "_is_head")

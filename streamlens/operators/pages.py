@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -17,8 +18,9 @@ from streamlens.functions.clock import MINUTE, floor_time, from_epoch_seconds, m
 from streamlens.functions.text import is_filled
 from streamlens.operators.arrivals import STALL_THRESHOLD, is_stall
 from streamlens.operators.chat import TAIL_LIMIT, shown_sender
-from streamlens.operators.lookups import join_lookup
 from streamlens.operators.ordered import by_time, first_per_key, latest, running, tail_per_key
+from streamlens.operators.skew import join_lookup, split_by_load
+from streamlens.session import materialize
 
 RECEIPT_ORDER = ("received_at", "receipt_id")
 
@@ -62,7 +64,8 @@ def display_latency(receipts: DataFrame) -> DataFrame:
         F.when(is_connect(), 0.0).otherwise(_frame_latency()).alias("latency_ms"),
         source.alias("latency_source"),
     )
-    shown = running(updates, by_time(["page_id"], *RECEIPT_ORDER), latency_ms=latest(F.col("latency_ms")))
+    # Telling shown frames from others reads the images, which should happen only once.
+    shown = running(materialize(updates), by_time(["page_id"], *RECEIPT_ORDER), latency_ms=latest(F.col("latency_ms")))
     return shown.where(F.col("latency_source").isNotNull()).fillna(0.0, ["latency_ms"])
 
 
@@ -141,18 +144,15 @@ def _since_last_flush(messages: DataFrame, limit: int) -> DataFrame:
     return join_lookup(messages, flushes, ["page_id"], "left").where(matters).drop("flush")
 
 
-def roll_chat_lists(
-    lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIMIT, long_page: int = 10_000
-) -> DataFrame:
+def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
     """Apply `own_chat` messages to pages' `ROLLING_LIST`s, which ignore an id only while they hold it.
 
     Each message's fate depends on all before it, so they are replayed in order, holding one list at a
-    time. If a page has over `long_page` messages, the part that cannot matter is cut off in parallel first.
+    time. Of a very long page, the part that cannot matter is first cut off in parallel.
     """
     # The entries already held have no `received_at`, which puts them first.
-    replayed = messages.drop("epoch_sec").unionByName(lists, allowMissingColumns=True)
-    if not messages.groupBy("page_id").count().where(F.col("count") > long_page).isEmpty():
-        replayed = _since_last_flush(replayed, limit)
+    everything = messages.drop("epoch_sec").unionByName(lists, allowMissingColumns=True)
+    replayed = split_by_load(everything, ["page_id"], calm=lambda part: part, busy=partial(_since_last_flush, limit=limit))
     schema = to_arrow_schema(StructType.fromDDL(ROLLING_LIST))
 
     def final_entries(rows: Iterator[dict]) -> Iterator[dict]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import HOUR, floor_time, micros, micros_between, seconds_between, shift_time
 from streamlens.functions.text import is_filled
-from streamlens.operators.ordered import as_of, by_time, lowest_ahead, running, total
+from streamlens.operators.ordered import Ordering, as_of, by_time, in_key_order, lowest_ahead, running, total
 from streamlens.session import materialize
 
 
@@ -39,23 +39,21 @@ def viewer_sessions(events: DataFrame) -> DataFrame:
 
     The joins to one stream that await the same disconnect are one session, opened by the first of them.
     """
+    call, is_leaving = F.struct("ts", "seq"), F.isnull("stream_id")
+
+    def pair_up(calls: DataFrame, order: Ordering) -> DataFrame:
+        awaiting = running(calls.distinct(), order, closing=lowest_ahead(F.when(is_leaving, call)))
+        return awaiting.where(~is_leaving).groupBy("sid", "stream_id", "closing").agg(F.min(call).alias("opening"))
+
     room = F.when(is_join(), F.col("stream_id")).alias("stream_id")
-    calls = events.where(is_join() | is_disconnect()).select("sid", "ts", "seq", room).distinct()
-    call = F.struct("ts", "seq")
-    next_disconnect = lowest_ahead(F.when(F.col("stream_id").isNull(), call))
-    return (
-        running(calls, by_time(["sid"], "ts", "seq"), closing=next_disconnect)
-        .where(F.col("stream_id").isNotNull())
-        .groupBy("sid", "stream_id", "closing")
-        .agg(F.min(call).alias("opening"))
-        .select(
-            F.col("opening.seq").alias("join_seq"),
-            "sid",
-            "stream_id",
-            F.col("opening.ts").alias("joined_at"),
-            F.col("closing.ts").alias("left_at"),
-            F.col("closing.seq").alias("left_seq"),
-        )
+    valid = events.where(is_join() | is_disconnect()).select("sid", "ts", "seq", room)
+    return in_key_order(valid, by_time(["sid"], "ts", "seq"), pair_up).select(
+        F.col("opening.seq").alias("join_seq"),
+        "sid",
+        "stream_id",
+        F.col("opening.ts").alias("joined_at"),
+        F.col("closing.ts").alias("left_at"),
+        F.col("closing.seq").alias("left_seq"),
     )
 
 

@@ -21,7 +21,7 @@ class QualityClusters:
 
     means: Sequence[float]
     deviations: Sequence[float]
-    centers: Sequence[Sequence[float]] = ()
+    centers: Sequence[Sequence[float]]
 
     def standardized(self) -> list[Column]:
         """A profile's traits in standard units; 0 for a trait that is the same for all streams."""
@@ -34,7 +34,7 @@ class QualityClusters:
         """Add the `cluster_id` of each profile's nearest center, and its `center_distance`."""
         point = self.standardized()
         squares = (sum(F.pow(value - at, 2) for value, at in zip(point, center)) for center in self.centers)
-        distances = F.array(*map(F.sqrt, squares)).cast("array<double>")
+        distances = F.array(*map(F.sqrt, squares))
         nearest = F.array_min(distances)
         cluster_id = (F.array_position(distances, nearest) - 1).cast("int")
         return profiles.withColumns({"cluster_id": cluster_id, "center_distance": nearest})
@@ -48,11 +48,9 @@ def stream_profiles(reports: DataFrame) -> DataFrame:
 
 def fit_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 10) -> QualityClusters:
     """The best of several k-means runs, since a single one can settle on a poor split."""
-    streams, means, deviations = profiles.agg(
-        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
-    ).first()
-    scaling = QualityClusters(means, deviations)
-    if not streams:
+    means, deviations = profiles.agg(F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))).first()
+    scaling = QualityClusters(means, deviations, centers=[[0.0] * len(TRAITS)])
+    if not any(deviations):
         return scaling
     points = profiles.select(array_to_vector(F.array(*scaling.standardized())).alias("features"))
 

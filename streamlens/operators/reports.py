@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import from_epoch_seconds, to_exact_epoch_seconds
+from streamlens.functions.clock import MINUTE, from_epoch_seconds, to_exact_epoch_seconds
 from streamlens.functions.json import JsonRecords, to_json_bytes, with_typed_object
 from streamlens.functions.text import json_utf8_discarding, position_id, utf8_replacing
-from streamlens.operators.ordered import last_per_key
-from streamlens.schemas import LOG_POSITION, REPORT_MEASURES, REPORT_MESSAGE
+from streamlens.operators.ordered import Ordering, by_time, in_key_order, last_per_key
+from streamlens.schemas import LOG_POSITION, MAX_STREAM_ID_CHARS, REPORT_MEASURES, REPORT_MESSAGE
 
-MAX_STREAM_ID_CHARS = 255
-OPTIONAL_FIELDS = ("latency_stddev_ms",)
+# A stream's first report may have too few samples for jitter.
+OPTIONAL_FIELD = "latency_stddev_ms"
 
 # A stream makes at most one report at a time; rows that agree in these are versions of one report.
 REPORT_KEY = ("stream_id", "metrics_timestamp")
@@ -53,29 +54,27 @@ def validate(log: DataFrame) -> DataFrame:
     """
     names = ("stream_id", "timestamp", *REPORT_MEASURES)
     records = JsonRecords(log, json_utf8_discarding(F.col("record_value")), names)
-    stream_id = records["stream_id"].text()
-    missing = [F.when(records[name].is_null(), name) for name in names if name not in OPTIONAL_FIELDS]
+    missing = (F.when(records.is_object & records[name].is_null, name) for name in names if name != OPTIONAL_FIELD)
+    measures = (records[name].coerced(sql_type).alias(name) for name, sql_type in REPORT_MEASURES.items())
     converted = records.select(
         *LOG_POSITION,
         "arrived_at",
         "record_value",
-        F.when(~records.is_json, "bad_json").when(~records.is_object, "not_an_object").alias("unreadable"),
+        F.when(~records.is_json, "bad_json").when(~records.is_object, "not_an_object").alias("reject_reason"),
         F.array_compact(F.array(*missing)).alias("missing_fields"),
-        F.struct(*(records[name].is_null().alias(name) for name in OPTIONAL_FIELDS)).alias("omitted"),
-        F.struct(
-            F.when(F.char_length(stream_id) <= MAX_STREAM_ID_CHARS, stream_id).alias("stream_id"),
-            from_epoch_seconds(records["timestamp"].coerced("double")).alias("metrics_timestamp"),
-            *(records[name].coerced(sql_type).alias(name) for name, sql_type in REPORT_MEASURES.items()),
-        ).alias("report"),
-    )
+        records[OPTIONAL_FIELD].is_null.alias("omits_optional"),
+        records["stream_id"].text().alias("stream_id"),
+        records["timestamp"].coerced("double").alias("epoch_sec"),
+        F.struct(*measures).alias("measures"),
+    ).withColumn("metrics_timestamp", from_epoch_seconds(F.col("epoch_sec")))
     failures = [
-        F.col("report")[name].isNull() & (~F.col("omitted")[name] if name in OPTIONAL_FIELDS else F.lit(True))
-        for name in (*REPORT_KEY, *REPORT_MEASURES)
+        F.char_length("stream_id") > MAX_STREAM_ID_CHARS,
+        F.isnull("metrics_timestamp"),
+        F.isnull(f"measures.{OPTIONAL_FIELD}") & ~F.col("omits_optional"),
+        *(F.isnull(f"measures.{name}") for name in REPORT_MEASURES if name != OPTIONAL_FIELD),
     ]
-    reason = F.when(F.size("missing_fields") > 0, "missing_field").when(reduce(or_, failures), "bad_value")
-    named = F.when(F.col("unreadable").isNull(), F.col("missing_fields")).otherwise(F.array())
-    verdict = {"reject_reason": F.coalesce("unreadable", reason), "missing_fields": named}
-    return converted.withColumns(verdict).drop("unreadable", "omitted")
+    unfit = F.when(F.size("missing_fields") > 0, "missing_field").when(reduce(or_, failures), "bad_value")
+    return converted.withColumn("reject_reason", F.coalesce("reject_reason", unfit)).drop("omits_optional", "epoch_sec")
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -85,7 +84,8 @@ def accepted(validated: DataFrame) -> DataFrame:
         F.col("kafka_partition").alias("log_partition"),
         F.col("kafka_offset").alias("log_offset"),
         "arrived_at",
-        "report.*",
+        *REPORT_KEY,
+        "measures.*",
     )
 
 
@@ -95,9 +95,14 @@ def rejected(validated: DataFrame) -> DataFrame:
     return failed.select(*LOG_POSITION, "reject_reason", "missing_fields", "record_value")
 
 
-def current_versions(stored: DataFrame) -> DataFrame:
-    """One row per stored report: where it was stored more than once, the one with the largest id."""
-    return last_per_key(stored, REPORT_KEY, ["id"])
+def in_report_order(
+    stored: DataFrame, measures: Sequence[str], compute: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """Run `compute` on each stream's reports by time. Of one stored more than once, the largest id counts."""
+    # Reports are seconds apart, so their slices are wider than those of frames.
+    ordering = by_time(["stream_id"], "metrics_timestamp", width=10 * MINUTE)
+    versions = stored.select("id", *REPORT_KEY, *measures)
+    return in_key_order(versions, ordering, lambda part, order: compute(last_per_key(part, REPORT_KEY, ["id"]), order))
 
 
 def newest_per_stream(reports: DataFrame) -> DataFrame:

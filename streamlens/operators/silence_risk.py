@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import micros, micros_between
-from streamlens.operators.incidents import report_order
 from streamlens.operators.ordered import lowest_ahead, running
-from streamlens.operators.reports import REPORT_KEY, current_versions
+from streamlens.operators.reports import in_report_order
 
 SIGNALS = ("average_latency_ms", "latency_stddev_ms", "processing_fps")
 
@@ -21,9 +21,8 @@ def labelled_reports(
     stored: DataFrame, train_before: datetime, silence: timedelta = timedelta(seconds=7.5)
 ) -> DataFrame:
     """The reports that have all `SIGNALS` and a successor, with `went_silent` and `is_training`."""
-    reports = current_versions(stored.select("id", *REPORT_KEY, *SIGNALS))
     time = F.col("metrics_timestamp")
-    followed = running(reports, report_order(), next_at=lowest_ahead(time, inclusive=False))
+    followed = in_report_order(stored, SIGNALS, partial(running, next_at=lowest_ahead(time, inclusive=False)))
     return followed.dropna(subset=["next_at", *SIGNALS]).select(
         "id",
         "stream_id",

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.clock import MINUTE, floor_time
 from streamlens.operators.ordered import Scan, as_of
+from streamlens.session import materialize
 
 # Later than any instant of the calendar, yet far from overflowing.
 _FOREVER_MICROS = 2**62
@@ -16,6 +21,25 @@ def or_forever(end: str) -> Column:
     return F.coalesce(end, F.timestamp_micros(F.lit(_FOREVER_MICROS)))
 
 
+def _condense(facts: DataFrame, time: str, bounds: DataFrame, facts_first: bool, scans: Mapping[str, Scan]) -> DataFrame:
+    """Merge a stream's facts of one minute wherever no `_bound` lies between them.
+
+    This is the only pass over the facts. It leaves about one row per bound and one per minute.
+    """
+    values = (scan.value.alias(name) for name, scan in scans.items())
+    marks = facts.select("stream_id", F.col(time).alias("_time"), *values)
+    timeline = marks.unionByName(bounds.select("stream_id", F.col("_bound").alias("_time"), "_bound"), True)
+    is_fact = F.isnull("_bound")
+    in_order = Window.partitionBy("_minute", "stream_id").orderBy("_time", is_fact != facts_first)
+    return (
+        timeline.withColumn("_minute", floor_time("_time", MINUTE))
+        .withColumn("_bounds_passed", F.count("_bound").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(is_fact)
+        .groupBy("_minute", "stream_id", "_bounds_passed")
+        .agg(F.min("_time").alias("_time"), *(s.summarize(name, ["_time"]).alias(name) for name, s in scans.items()))
+    )
+
+
 def at_both_ends(
     spans: DataFrame,
     bounds: tuple[str, str],
@@ -33,7 +57,9 @@ def at_both_ends(
     start, end = bounds
     both = F.stack(F.lit(2), start, F.lit(False), or_forever(end), F.lit(True)).alias("_bound", "_is_end")
     probes = spans.select("*", both)
-    values = as_of(probes, "_bound", facts, fact_time, on=["stream_id"], facts_first=facts_first, **scans)
+    condensed = materialize(_condense(facts, fact_time, probes, facts_first, scans))
+    resumed = {name: replace(scan, value=F.col(name)) for name, scan in scans.items()}
+    values = as_of(probes, "_bound", condensed, "_time", on=["stream_id"], facts_first=facts_first, **resumed)
 
     def at(is_end: bool) -> Column:
         at_bound = F.col("_is_end") == is_end

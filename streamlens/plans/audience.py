@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import audience_graph, delivery, presence
 from streamlens.session import scratch_folder
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import read_log, read_table, stream_table
 from streamlens.streaming.audience import track_viewer_counts
 
 DEFAULT_SNAPSHOT_TIME = datetime(2025, 6, 15, tzinfo=timezone.utc)
@@ -79,7 +79,7 @@ def delivery_egress_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_audience_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience that each published report claims, beside the actual one."""
     changes = presence.audience_changes(read_table(spark, data_dir, "viewer_events"))
-    return delivery.audience_check(read_table(spark, data_dir, "metrics_log"), changes)
+    return delivery.audience_check(read_log(spark, data_dir, "metrics_log"), changes)
 
 
 def viewer_receive_fps(spark: SparkSession, data_dir: str) -> DataFrame:

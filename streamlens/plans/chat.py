@@ -9,7 +9,7 @@ from streamlens.jobs import chains, chat_store
 from streamlens.operators import chat, logs
 from streamlens.schemas import LOG_POSITION
 from streamlens.session import scratch_folder
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import read_log, read_table, stream_log, stream_table
 from streamlens.sources.topics import FileTopic
 from streamlens.streaming import writers
 from streamlens.streaming.chat import broadcast_messages, publish_submissions
@@ -32,18 +32,18 @@ def roomless_chat_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the chat writer refuses, and why."""
-    return chat.rejected(chat.validate(logs.distinct_records(read_table(spark, data_dir, "chat_log"))))
+    return chat.rejected(chat.validate(logs.distinct_records(read_log(spark, data_dir, "chat_log"))))
 
 
 def chat_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the chat writer builds from the topic."""
-    log = stream_table(spark, data_dir, "chat_log")
+    log = stream_log(spark, data_dir, "chat_log")
     return writers.store_topic(log, writers.CHAT_WRITER, scratch_folder(spark, "chat-writer"))
 
 
 def chat_live_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed: every readable record of the topic, with an id."""
-    return broadcast_messages(stream_table(spark, data_dir, "chat_log"), scratch_folder(spark, "chat-feed"))
+    return broadcast_messages(stream_log(spark, data_dir, "chat_log"), scratch_folder(spark, "chat-feed"))
 
 
 def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def chat_history_lookup(
 
 def chat_merged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream's chat panel after loading its history and then following the topic."""
-    return chat.merged_feed(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "chat_log"))
+    return chat.merged_feed(read_table(spark, data_dir, "chat_messages"), read_log(spark, data_dir, "chat_log"))
 
 
 def chat_submit_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def chat_catch_up_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored table after the records that its writer missed have been `added`."""
     folder = scratch_folder(spark, "chat-merge")
     read_table(spark, data_dir, "chat_messages").write.parquet(f"{folder}/table")
-    log = read_table(spark, data_dir, "chat_log")
+    log = read_log(spark, data_dir, "chat_log")
     return chat_store.catch_up(log, f"{folder}/table", f"{folder}/quarantine").select(
         F.col("id").alias("stored_id"), *LOG_POSITION, *chat.STORED_FORM, F.col("id").isNull().alias("added")
     )
@@ -90,7 +90,7 @@ def chat_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored table disagrees with the retained topic."""
-    return chat.reconcile(read_table(spark, data_dir, "chat_log"), read_table(spark, data_dir, "chat_messages"))
+    return chat.reconcile(read_log(spark, data_dir, "chat_log"), read_table(spark, data_dir, "chat_messages"))
 
 
 def frequent_chatters_approx(spark: SparkSession, data_dir: str) -> DataFrame:

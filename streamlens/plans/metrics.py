@@ -10,7 +10,7 @@ from streamlens.jobs import chains, reporting, training
 from streamlens.operators import health, incidents, logs, reports, rollups
 from streamlens.session import scratch_folder
 from streamlens.sources import database
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import read_log, read_table, stream_log
 from streamlens.streaming import monitoring, writers
 
 DEFAULT_TRAINING_END = datetime(2025, 6, 12, tzinfo=timezone.utc)
@@ -18,23 +18,23 @@ DEFAULT_TRAINING_END = datetime(2025, 6, 12, tzinfo=timezone.utc)
 
 def metrics_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the metrics topic as typed columns; whatever cannot be read is null."""
-    return reports.parse(logs.distinct_records(read_table(spark, data_dir, "metrics_log")))
+    return reports.parse(logs.distinct_records(read_log(spark, data_dir, "metrics_log")))
 
 
 def metrics_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the metrics writer refuses, and why."""
-    return reports.rejected(reports.validate(logs.distinct_records(read_table(spark, data_dir, "metrics_log"))))
+    return reports.rejected(reports.validate(logs.distinct_records(read_log(spark, data_dir, "metrics_log"))))
 
 
 def metrics_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the metrics writer builds from the topic."""
-    log = stream_table(spark, data_dir, "metrics_log")
+    log = stream_log(spark, data_dir, "metrics_log")
     return writers.store_topic(log, writers.METRICS_WRITER, scratch_folder(spark, "metrics-writer"))
 
 
 def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every health window as the live monitor last emitted it."""
-    log = stream_table(spark, data_dir, "metrics_log")
+    log = stream_log(spark, data_dir, "metrics_log")
     return monitoring.monitor_health(log, scratch_folder(spark, "health-monitor"))
 
 
@@ -46,23 +46,23 @@ def sliding_health_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each refresh of the monitor would have shown, given when the reports arrived."""
-    return health.update_log(reports.parse(read_table(spark, data_dir, "metrics_log")))
+    return health.update_log(reports.parse(read_log(spark, data_dir, "metrics_log")))
 
 
 def health_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the monitor's allowance cuts off, to judge whether it is long enough."""
-    return health.late_reports(reports.parse(read_table(spark, data_dir, "metrics_log")))
+    return health.late_reports(reports.parse(read_log(spark, data_dir, "metrics_log")))
 
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each stream's newest report, maintained from the topic."""
-    log = stream_table(spark, data_dir, "metrics_log")
+    log = stream_log(spark, data_dir, "metrics_log")
     return monitoring.track_latest_reports(log, scratch_folder(spark, "latest-reports"))
 
 
 def live_chat_with_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat volume beside stream health per minute, from both topics."""
-    chat_log, metrics_log = (stream_table(spark, data_dir, name) for name in ("chat_log", "metrics_log"))
+    chat_log, metrics_log = (stream_log(spark, data_dir, name) for name in ("chat_log", "metrics_log"))
     return monitoring.track_chat_with_health(chat_log, metrics_log, scratch_folder(spark, "chat-with-health"))
 
 
@@ -78,7 +78,7 @@ def metrics_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_log_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per stream at the end of the chain from topic to table to report."""
-    log = stream_table(spark, data_dir, "metrics_log")
+    log = stream_log(spark, data_dir, "metrics_log")
     return chains.metrics_to_report(log, scratch_folder(spark, "metrics-chain"))
 
 
@@ -95,7 +95,7 @@ def metrics_catch_up_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "metrics-merge")
     table = reporting.ReportTable(spark, f"{folder}/table")
     table.create_from(read_table(spark, data_dir, "stream_metrics"))
-    table.catch_up(read_table(spark, data_dir, "metrics_log"), f"{folder}/quarantine")
+    table.catch_up(read_log(spark, data_dir, "metrics_log"), f"{folder}/quarantine")
     return table.read().drop("id", "created_at")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamlens.jobs import video_archive
 from streamlens.operators import frames, logs, presence
 from streamlens.session import scratch_folder
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import read_log, read_table, stream_log, stream_table
 from streamlens.sources.topics import FileTopic
 from streamlens.streaming import producers, video
 
@@ -26,46 +26,46 @@ def frame_folder_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the frame topic to a typed table, and return what each record held."""
-    log = read_table(spark, data_dir, "video_log")
+    log = read_log(spark, data_dir, "video_log")
     return frames.chunk_summary(video_archive.convert_log(log, scratch_folder(spark, "chunks")))
 
 
 def frame_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency and size of the frame that the video server takes from each record."""
-    chunks = frames.decode(read_table(spark, data_dir, "video_log"), with_images=False)
+    chunks = frames.decode(read_log(spark, data_dir, "video_log"), with_images=False)
     return frames.leading_frames(chunks).drop("processing_us", "frame").distinct()
 
 
 def frame_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame in the topic, also those that the video server ignores."""
-    return frames.all_frames(logs.distinct_records(read_table(spark, data_dir, "video_log"))).drop("arrived_at")
+    return frames.all_frames(logs.distinct_records(read_log(spark, data_dir, "video_log"))).drop("arrived_at")
 
 
 def chunk_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks and frames that a reader of each partition has seen after every record."""
-    return frames.running_totals(read_table(spark, data_dir, "video_log"))
+    return frames.running_totals(read_log(spark, data_dir, "video_log"))
 
 
 def first_frame_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each stream's first frame, and return the saved snapshots."""
-    log = read_table(spark, data_dir, "video_log")
+    log = read_log(spark, data_dir, "video_log")
     return video_archive.save_snapshots(log, scratch_folder(spark, "snapshots"))
 
 
 def roomless_frame_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that a server with a single room sends out."""
-    return video.relay_frames(stream_table(spark, data_dir, "video_log"), scratch_folder(spark, "relay"))
+    return video.relay_frames(stream_log(spark, data_dir, "video_log"), scratch_folder(spark, "relay"))
 
 
 def frame_room_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that the video server sends to the rooms that have viewers."""
     changes = presence.audience_changes(read_table(spark, data_dir, "viewer_events"))
-    log = stream_table(spark, data_dir, "video_log")
+    log = stream_log(spark, data_dir, "video_log")
     return video.deliver_to_rooms(log, lambda: changes, scratch_folder(spark, "rooms"))
 
 
 def video_metrics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the video server publishes from the frame topic and viewer events."""
     folder = scratch_folder(spark, "video-metrics")
-    log, events = (stream_table(spark, data_dir, name) for name in ("video_log", "viewer_events"))
+    log, events = stream_log(spark, data_dir, "video_log"), stream_table(spark, data_dir, "viewer_events")
     return video.publish_reports(log, events, FileTopic(spark, f"{folder}/topic", "stream-metrics"), folder)

@@ -2,6 +2,11 @@
 
 LOG_POSITION = ("kafka_partition", "kafka_offset")
 
+# What the text columns of the stored tables can hold.
+MAX_STREAM_ID_CHARS = 255
+MAX_SENDER_CHARS = 40
+MAX_TEXT_BYTES = 65_535
+
 LOG = """
     kafka_offset bigint, kafka_partition int, topic string,
     record_key binary, record_value binary, arrived_at timestamp

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a stream would skip captures that are a week older than the newest one it has seen.
+_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_frame_folder(spark: SparkSession, root: str) -> DataFrame:
     """The tree's files, with the columns of the `frame_files` table. Spark skips empty files."""
@@ -20,5 +23,5 @@ def stream_frame_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    found = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(root)
+    found = reader.format("binaryFile").schema(_BINARY_FILE).options(**_OPTIONS).load(root)
     return found.toDF("file_path", "modified_at", "file_bytes", "file_content")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlens.schemas import TABLES
+from streamlens.schemas import LOG_POSITION, TABLES
 from streamlens.sources import files
 
 
@@ -27,6 +27,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A topic's table for decoding, which costs so much more than reading that no core should sit idle."""
+    log, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return log.repartition(cores, *LOG_POSITION) if log.rdd.getNumPartitions() < cores else log
+
+
+def stream_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_log` as a stream. Only a single file is spread, since a folder may grow to any size."""
+    log, cores = stream_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_fixed = files.is_file(spark, table_path(data_dir, name))
+    is_small = is_fixed and read_table(spark, data_dir, name).rdd.getNumPartitions() < cores
+    return log.repartition(cores, *LOG_POSITION) if is_small else log
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet folder, or a single Parquet file, as a stream."""
     if files.is_file(spark, path):

@@ -22,6 +22,9 @@ from streamlens.sources.batch_table import write_marked
 from streamlens.sources.tables import empty_table, read_or_empty
 from streamlens.streaming.runner import Mode, Schedule, checkpoint_path, run_batches
 
+# What a step's folder holds beside the job's tables: its clock, the events not yet due, and its last file.
+_PLAN, _WAITING, _DONE = "plan.json", "waiting", "done"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -57,7 +60,7 @@ class EventOrderJob:
         self._folder = folder
         self._schemas = {**carried_schemas, "waiting": stream.schema.toNullable().toDDL()}
         self._advance = advance
-        self._made_in_this_run: set[int] = set()
+        self._last_step_of_this_run: int | None = None
 
     def run(self, schedule: Schedule) -> None:
         """Run until the query ends. Batch n is step 2n, which leaves room for a closing step after it."""
@@ -68,39 +71,52 @@ class EventOrderJob:
         def handle(rows: DataFrame, batch_id: int) -> None:
             self._step(2 * batch_id, rows, schedule, is_only_batch)
 
+        def close() -> None:
+            self._step(self._last_step() + 1, empty_table(self._spark, self._schemas[_WAITING]), schedule, True)
+
+        if self._last_step() % 2 == 0 and self._has(self._last_step() + 1, _PLAN):
+            close()
         run_batches(self._stream, self._folder, schedule, handle)
-        last = self._last_step()
-        if input_ends and files.exists(self._spark, self._path(last, "waiting")):
-            self._step(last + 1, empty_table(self._spark, self._schemas["waiting"]), schedule, True)
+        if input_ends and self._has(self._last_step(), _WAITING):
+            close()
 
     def carried(self) -> dict[str, DataFrame]:
         """The tables that the last completed step left; empty ones before the first."""
-        folder = self._path(self._last_step())
-        return {name: read_or_empty(self._spark, folder + name, ddl) for name, ddl in self._schemas.items()}
+        last = self._last_step()
+        return {name: read_or_empty(self._spark, self._path(last, name), ddl) for name, ddl in self._schemas.items()}
 
     def _step(self, number: int, arrived: DataFrame, schedule: Schedule, input_ended: bool) -> None:
-        last = self._last_step()
+        last, carried = self._last_step(), self.carried()
         if last >= number:
             return
-        spark, carried = self._spark, self.carried()
-        previous = json.loads(files.read_text(spark, self._path(last, "clock"))) if last >= 0 else None
-        with cached(arrived.unionByName(carried.pop("waiting"))) as rows:
-            newest = F.unix_micros(F.max(self._time)) - (0 if input_ended else micros(schedule.lateness))
-            clock = rows.agg(F.greatest(newest, F.lit(previous))).first()[0]
-            is_due = F.lit(input_ended) | (self._time < _instant(clock))
-            step = Step(number, rows.where(is_due), carried, _instant(clock), _instant(previous), input_ended)
-            waiting = {} if input_ended else {"waiting": rows.where(~is_due)}
+        previous = self._plan_of(last)["clock"] if last >= 0 else None
+        with cached(arrived.unionByName(carried.pop(_WAITING))) as rows:
+            # A failed attempt may have written some output, so a repeat must follow the same plan.
+            if not self._has(number, _PLAN):
+                newest = F.unix_micros(F.max(self._time)) - (0 if input_ended else micros(schedule.lateness))
+                plan = {"clock": rows.agg(F.greatest(newest, F.lit(previous))).first()[0], "input_ended": input_ended}
+                files.write_text(self._spark, self._path(number, _PLAN), json.dumps(plan))
+            plan = self._plan_of(number)
+            clock = _instant(plan["clock"])
+            is_due = F.lit(plan["input_ended"]) | (self._time < clock)
+            step = Step(number, rows.where(is_due), carried, clock, _instant(previous), plan["input_ended"])
+            waiting = {} if step.input_ended else {_WAITING: rows.where(~is_due)}
             for name, table in {**self._advance(step), **waiting}.items():
                 write_marked(table, self._path(number, name))
-        # The clock is written last, so its presence shows that the step is complete.
-        files.write_text(spark, self._path(number, "clock"), json.dumps(clock))
-        if last in self._made_in_this_run:
-            files.remove_own_folder(spark, self._path(last))
-        self._made_in_this_run = {number}
+        files.write_text(self._spark, self._path(number, _DONE))
+        if last == self._last_step_of_this_run:
+            files.remove_own_folder(self._spark, self._path(last))
+        self._last_step_of_this_run = number
 
     def _last_step(self) -> int:
         numbers = sorted(map(int, files.children(self._spark, f"{self._folder}/carried")), reverse=True)
-        return next((n for n in numbers if files.exists(self._spark, self._path(n, "clock"))), -1)
+        return next((number for number in numbers if self._has(number, _DONE)), -1)
+
+    def _plan_of(self, number: int) -> dict:
+        return json.loads(files.read_text(self._spark, self._path(number, _PLAN)))
+
+    def _has(self, number: int, name: str) -> bool:
+        return files.exists(self._spark, self._path(number, name))
 
     def _path(self, number: int, name: str = "") -> str:
         return f"{self._folder}/carried/{number}/{name}"

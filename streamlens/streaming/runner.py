@@ -12,9 +12,30 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import interval_text
 from streamlens.session import is_single_process, temporary_settings
+from streamlens.sources import files
 from streamlens.sources.batch_table import BatchTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+# Settings for what the session leaves unset. State lives on disk, and no job emits rows just because a
+# watermark moved, so evicting it can wait for the next data.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a local disk, Spark's default way of writing checkpoints starts several processes for every file,
+# and Hadoop keeps checksums of its own.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class Mode(Enum):
@@ -58,14 +79,8 @@ def without_redeliveries(stream: DataFrame, key: Sequence[str], schedule: Schedu
     )
 
 
-def _default_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that suit these jobs, for whatever the session leaves unset."""
-    defaults = {
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # No job emits rows because a watermark moved, so state can wait for data to be evicted.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+def _default_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    defaults = {**_STATE_SETTINGS, **(_LOCAL_DISK_SETTINGS if files.is_local(spark, folder) else {})}
     if is_single_process(spark):
         # State partitions are not coalesced, and 200 of them would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -87,8 +102,14 @@ def run_batches(
     spark = stream.sparkSession
     is_live = schedule.mode is Mode.LIVE
     trigger = {"processingTime": interval_text(schedule.trigger)} if is_live else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with temporary_settings(spark, _default_settings(spark)):
+
+    def handle_adaptively(rows: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for stateful queries, but the batch work behind one needs it.
+        with temporary_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+            handle(rows, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_adaptively)
+    with temporary_settings(spark, _default_settings(spark, folder)):
         query = writer.start(checkpointLocation=checkpoint_path(folder))
     try:
         query.awaitTermination()

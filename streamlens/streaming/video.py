@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import interval_text, shift_time
 from streamlens.functions.text import jpeg_data_url
-from streamlens.operators import arrivals, frames, intervals, presence, reports
+from streamlens.operators import arrivals, delivery, frames, intervals, reports
 from streamlens.operators.intervals import Reporting
 from streamlens.schemas import LOG_POSITION, REPORT_MEASURE_COLUMNS
 from streamlens.session import cached, materialize
@@ -59,10 +59,11 @@ def deliver_to_rooms(
 
     def deliver(records: DataFrame, batch_id: int) -> None:
         with cached(frames.leading_frames(frames.decode(records))) as handled:
-            counted = presence.with_audience(handled, "received_at", audience_changes())
-            watched = counted.where(F.col("viewer_count") > 0).withColumnRenamed("received_at", "arrived_at")
+            # The audience is found for bare positions, which then travel to their images.
+            counted = delivery.watched_frames(handled, audience_changes()).select(*LOG_POSITION, "viewer_count")
+            watched = handled.join(counted.hint("shuffle_hash"), list(LOG_POSITION))
             # Base64 is a third larger than the image, so it is made after the last shuffle.
-            arranged = arrange_by_stream(watched, "arrived_at")
+            arranged = arrange_by_stream(watched.withColumnRenamed("received_at", "arrived_at"), "arrived_at")
             deliveries.write(arranged.withColumn("image", jpeg_data_url("frame")), batch_id)
 
     run_batches(without_redeliveries(log, LOG_POSITION, schedule), folder, schedule, deliver)

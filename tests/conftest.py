@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from streamlens.operators import skew
 from streamlens.session import build_session
 from tests import awkward
 from tests.support import write_tables
@@ -21,12 +22,27 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session in which even small tables have busy keys and no lookup may be broadcast."""
+    session = spark.newSession()
+    session.conf.set(skew.BUSY_ROWS_SETTING, 40)
+    session.conf.set(skew.BROADCAST_BYTES_SETTING, 0)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The shared sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """The shared sample tables with ten times as many streams."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     """Small made-up tables full of ties, boundary values, nulls and repeats."""

@@ -11,9 +11,11 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
+@pytest.mark.parametrize(("session", "tables"), [("spark", "sample_dir"), ("strained_spark", "awkward_dir")])
+def test_query_matches_its_statement(request, session, tables, name):
+    data_dir = request.getfixturevalue(tables)
     expected = run_sql(data_dir, sql.statement(name))
-    actual = QUERIES[name](spark, data_dir)
+    actual = QUERIES[name](request.getfixturevalue(session), data_dir)
     assert expected.num_rows > 0
     assert actual.columns == expected.column_names
     assert_rows(actual, expected)
