@@ -26,7 +26,7 @@ def array_stddev(values: Column) -> Column:
 
     Measuring from the first element keeps the sums small, and so free of cancellation.
     """
-    count, origin = F.size(values), F.get(values, 0)
+    count, origin = F.size(values), F.get(values, 0).cast("double")
     total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - origin))
-    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.pow(value - origin, 2))
-    return F.when(count > 1, F.sqrt((count * squares - F.pow(total, 2)) / (count * (count - 1.0))))
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - origin) * (value - origin))
+    return F.when(count > 1, F.sqrt((count * squares - total * total) / (count * (count - 1.0))))

@@ -184,3 +184,38 @@ def processing_cost(arrivals: DataFrame) -> DataFrame:
         F.when(sizes_vary, F.regr_slope(cost, kbytes)).alias("us_per_kbyte"),
         F.when(sizes_vary & costs_vary, F.regr_r2(cost, kbytes)).alias("r_squared"),
     )
+
+
+def clocks_ahead(arrivals: DataFrame) -> DataFrame:
+    """Streams and UTC hours with frames stamped after they arrived, whose latencies are thus too low.
+
+    No frame travels in less than no time, so the lowest latency says how far ahead the clock is at least.
+    """
+    return (
+        stream_frames(arrivals)
+        .where(F.isnotnull("produced_at"))
+        .groupBy("stream_id", floor_time("received_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("stamped_frames"),
+            F.count_if(latency_us() < 0).alias("frames_ahead"),
+            (-F.min(latency_ms())).alias("ahead_by_ms"),
+        )
+        .where(F.col("frames_ahead") > 0)
+    )
+
+
+def redeliveries(arrivals: DataFrame) -> DataFrame:
+    """Per log partition and UTC hour of first arrival: how many frames were handled again, and at what cost."""
+    frames = arrivals.groupBy(*LOG_POSITION).agg(
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        (F.count("*") - 1).alias("repeats"),
+        (F.sum("processing_us") - F.min_by("processing_us", "received_at")).alias("wasted_us"),
+    )
+    return frames.groupBy("kafka_partition", floor_time("first_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("frames"),
+        F.count_if(F.col("repeats") > 0).alias("redelivered_frames"),
+        F.sum("repeats").alias("redeliveries"),
+        F.sum("wasted_us").alias("wasted_processing_us"),
+        F.max(seconds_between("first_at", "last_at")).alias("longest_delay_sec"),
+    )

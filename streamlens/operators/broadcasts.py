@@ -44,8 +44,10 @@ def _in_call_order(
 ) -> DataFrame:
     """Run `compute` on each producer's distinct calls, which carry the stream id they would broadcast on."""
     stream_id = filled_or("stream_id", F.col("default_stream_id")).alias("stream_id")
-    calls = events.where(F.col("action").isin(*actions)).select("seq", "producer_id", "ts", "action", stream_id, "error")
-    return in_key_order(calls, by_time(["producer_id"], "ts", "seq"), lambda part, order: compute(part.distinct(), order))
+    wanted = events.where(F.col("action").isin(*actions))
+    calls = wanted.select("seq", "producer_id", "ts", "action", stream_id, "error")
+    ordering = by_time(["producer_id"], "ts", "seq")
+    return in_key_order(calls, ordering, lambda part, order: compute(part.distinct(), order))
 
 
 def _with_producer_state(calls: DataFrame, order: Ordering) -> DataFrame:
@@ -210,3 +212,19 @@ def scorecard(
         (growth("joins") - F.zeroifnull("repeated_joins")).alias("viewers_joined"),
         growth("messages").alias("chat_count"),
     )
+
+
+def conflicts(broadcasts: DataFrame) -> DataFrame:
+    """Periods in which several producers were on one stream id, so that its viewers got their frames mixed.
+
+    A period lasts while the number of `producers` stays the same; `until` is null if it has not ended.
+    """
+    edges = F.stack(F.lit(2), "started_at", F.lit(1), "ended_at", F.lit(-1)).alias("since", "change")
+    steps = broadcasts.select("stream_id", edges).groupBy("stream_id", "since").agg(F.sum("change").alias("change"))
+    periods = running(
+        materialize(steps.where(F.isnotnull("since") & (F.col("change") != 0))),
+        by_time(["stream_id"], "since"),
+        producers=total(F.col("change")),
+        until=lowest_ahead(F.col("since"), inclusive=False),
+    )
+    return periods.where(F.col("producers") > 1).select("stream_id", "since", "until", "producers")

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import from_epoch_seconds, to_epoch_seconds, to_exact_epoch_seconds
+from streamlens.functions.clock import (
+    SECOND,
+    from_epoch_seconds,
+    micros,
+    micros_between,
+    millis_between,
+    to_epoch_seconds,
+    to_exact_epoch_seconds,
+)
 from streamlens.functions.json import JsonRecords, to_json_bytes, with_typed_object
 from streamlens.functions.text import filled_or, is_filled, position_id, strip, utf8_or_null
 from streamlens.operators import logs
-from streamlens.operators.ordered import tail_per_key
+from streamlens.operators.ordered import Ordering, by_time, highest, in_key_order, running, tail_per_key
 from streamlens.schemas import LOG_POSITION, MAX_SENDER_CHARS, MAX_STREAM_ID_CHARS, MAX_TEXT_BYTES
 from streamlens.session import materialize
 
@@ -40,15 +49,15 @@ def shown_sender(column: str) -> Column:
     return filled_or(column, F.lit(UNKNOWN_SHOWN_SENDER))
 
 
+def _addressed_submissions(inputs: DataFrame) -> DataFrame:
+    stripped = inputs.withColumns({"stream_id": strip("stream_id"), "message_text": strip("message")})
+    return stripped.where(is_filled("stream_id") & is_filled("message_text")).drop("message")
+
+
 def clean_submissions(inputs: DataFrame) -> DataFrame:
     """Strip what browsers submitted and name its sender; drop it if text or stream id is then empty."""
-    return inputs.select(
-        "seq",
-        strip("stream_id").alias("stream_id"),
-        F.concat(F.lit(SENDER_PREFIX), _short_sid()).alias("sender"),
-        strip("message").alias("message_text"),
-        F.col("ts").alias("sent_at"),
-    ).where(is_filled("stream_id") & is_filled("message_text"))
+    sender, sent_at = F.concat(F.lit(SENDER_PREFIX), _short_sid()).alias("sender"), F.col("ts").alias("sent_at")
+    return _addressed_submissions(inputs).select("seq", "stream_id", sender, "message_text", sent_at)
 
 
 def clean_roomless_submissions(inputs: DataFrame) -> DataFrame:
@@ -62,6 +71,24 @@ def clean_roomless_submissions(inputs: DataFrame) -> DataFrame:
     ).where(is_filled("message_text"))
 
 
+def double_submissions(inputs: DataFrame, within: timedelta = 2 * SECOND) -> DataFrame:
+    """Submissions that repeat what the same connection sent to the same stream at most `within` before.
+
+    They have call numbers of their own, so the intake publishes them and pages show them twice.
+    """
+    content = ("sid", "stream_id", "message_text")
+
+    def with_previous(submissions: DataFrame, order: Ordering) -> DataFrame:
+        return running(submissions.distinct(), order, previous=highest(F.struct("ts", "seq"), inclusive=False))
+
+    return (
+        in_key_order(_addressed_submissions(inputs), by_time(content, "ts", "seq"), with_previous)
+        .where(micros_between("previous.ts", "ts") <= micros(within))
+        .withColumns({"repeats_seq": F.col("previous.seq"), "gap_ms": millis_between("previous.ts", "ts")})
+        .select("seq", "repeats_seq", "gap_ms", *content)
+    )
+
+
 def to_messages(submissions: DataFrame) -> DataFrame:
     """Cleaned submissions as unkeyed topic records. A file topic files them under their call number."""
     text, timestamp = F.col("message_text").alias("text"), to_exact_epoch_seconds("sent_at")

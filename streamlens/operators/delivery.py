@@ -16,7 +16,7 @@ from streamlens.functions.numbers import floor_div
 from streamlens.functions.text import JPEG_URL_PREFIX
 from streamlens.operators import logs, presence, reports
 from streamlens.operators.arrivals import STALL_THRESHOLD, latency_us, silences, stream_frames
-from streamlens.operators.ordered import as_of, by_time, highest, lowest_ahead, running, total
+from streamlens.operators.ordered import by_time, highest, lowest_ahead, running, total
 from streamlens.operators.spans import at_both_ends, growth
 from streamlens.schemas import LOG_POSITION
 from streamlens.session import materialize

@@ -24,7 +24,7 @@ TALLY = """
     frame_count bigint, latency_us double, processing_us double, frame_bytes double, viewer_change bigint,
     samples array<struct<received_at timestamp, kafka_partition int, kafka_offset bigint, latency_us bigint>>
 """
-_SUMS = ("frame_count", "latency_us", "processing_us", "frame_bytes", "viewer_change")
+_FRAME_SUMS = ("latency_us", "processing_us", "frame_bytes")
 
 
 @dataclass(frozen=True)
@@ -49,28 +49,30 @@ class Reporting:
 
 
 def tally(arrivals: DataFrame, viewer_changes: DataFrame, reporting: Reporting) -> DataFrame:
-    """Reduce frames and viewer changes to `TALLY` rows. A period may get one row from each."""
+    """Reduce frames and viewer changes to partial `TALLY` rows: sums, newest samples, and audience.
+
+    Each task reduces its own rows first, so frames are not shuffled beyond a few samples per period.
+    """
     period = ["report_time", "stream_id"]
+    frames = stream_frames(arrivals).withColumns(
+        {"report_time": reporting.next_report("received_at"), "latency_us": latency_us()}
+    )
+    sums = frames.groupBy(*period).agg(
+        F.min("received_at").alias("first_seen_at"),
+        F.count("*").alias("frame_count"),
+        *(F.sum(F.col(name).cast("double")).alias(name) for name in _FRAME_SUMS),
+    )
     recency = F.row_number().over(Window.partitionBy(*period).orderBy(*map(F.desc, ARRIVAL_ORDER)))
-    sample = F.when(F.col("recency") <= reporting.jitter_samples, F.struct(*ARRIVAL_ORDER, "latency_us"))
-    frames = (
-        stream_frames(arrivals)
-        .withColumns({"report_time": reporting.next_report("received_at"), "latency_us": latency_us()})
-        .withColumn("recency", recency)
+    samples = (
+        frames.withColumn("recency", recency)
+        .where(F.col("recency") <= reporting.jitter_samples)
         .groupBy(*period)
-        .agg(
-            F.min("received_at").alias("first_seen_at"),
-            F.count("*").alias("frame_count"),
-            F.sum(F.col("latency_us").cast("double")).alias("latency_us"),
-            F.sum(F.col("processing_us").cast("double")).alias("processing_us"),
-            F.sum(F.col("frame_bytes").cast("double")).alias("frame_bytes"),
-            F.collect_list(sample).alias("samples"),
-        )
+        .agg(F.collect_list(F.struct(*ARRIVAL_ORDER, "latency_us")).alias("samples"))
     )
-    viewers = viewer_changes.groupBy("stream_id", reporting.next_report("ts").alias("report_time")).agg(
+    viewers = viewer_changes.groupBy(reporting.next_report("ts").alias("report_time"), "stream_id").agg(
         F.min("ts").alias("first_seen_at"), F.sum("viewer_change").alias("viewer_change")
     )
-    tallies = frames.unionByName(viewers, allowMissingColumns=True)
+    tallies = sums.unionByName(samples, allowMissingColumns=True).unionByName(viewers, allowMissingColumns=True)
     return tallies.withColumn("reported_until", F.lit(None).cast("timestamp"))
 
 
@@ -86,7 +88,7 @@ def consolidate(tallies: DataFrame, reporting: Reporting) -> DataFrame:
         tallies.withColumn("counted_from", counted_from)
         .groupBy("stream_id", F.greatest("report_time", first_report).alias("report_time"), "counted_from")
         .agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
+            *(F.sum(name).alias(name) for name in ("frame_count", *_FRAME_SUMS, "viewer_change")),
             reporting.newest_samples(F.collect_list("samples")).alias("samples"),
         )
     )
@@ -95,11 +97,12 @@ def consolidate(tallies: DataFrame, reporting: Reporting) -> DataFrame:
 def to_reports(consolidated: DataFrame, reporting: Reporting) -> DataFrame:
     """One report per tally with frames. Silence lengthens the next interval and so lowers its rate."""
     in_order = Window.partitionBy("stream_id").orderBy("report_time")
-    recent = F.collect_list("samples.latency_us").over(in_order.rowsBetween(1 - reporting.jitter_samples, 0))
+    recent = F.collect_list("latencies").over(in_order.rowsBetween(1 - reporting.jitter_samples, 0))
     since = F.coalesce(F.lag("report_time").over(in_order), "counted_from")
     frames = F.col("frame_count")
     return (
-        consolidated.withColumn("viewers", F.sum("viewer_change").over(in_order))
+        consolidated.withColumn("latencies", F.col("samples.latency_us"))
+        .withColumn("viewers", F.sum("viewer_change").over(in_order))
         .where(F.size("samples") > 0)
         .withColumn("latencies", F.slice(F.flatten(F.reverse(recent)), 1, reporting.jitter_samples))
         .where(frames > 0)

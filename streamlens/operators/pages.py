@@ -152,7 +152,8 @@ def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIM
     """
     # The entries already held have no `received_at`, which puts them first.
     everything = messages.drop("epoch_sec").unionByName(lists, allowMissingColumns=True)
-    replayed = split_by_load(everything, ["page_id"], calm=lambda part: part, busy=partial(_since_last_flush, limit=limit))
+    shorten = partial(_since_last_flush, limit=limit)
+    replayed = split_by_load(everything, ["page_id"], calm=lambda part: part, busy=shorten)
     schema = to_arrow_schema(StructType.fromDDL(ROLLING_LIST))
 
     def final_entries(rows: Iterator[dict]) -> Iterator[dict]:

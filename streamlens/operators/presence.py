@@ -220,3 +220,19 @@ def distinct_viewers(events: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return sketches.cube("stream_id", "hour_start").agg(estimate.alias("approx_viewers"))
+
+
+def retention(events: DataFrame, after_seconds: Sequence[int] = (10, 30, 60, 300, 1800)) -> DataFrame:
+    """Per stream, the share of sessions that lasted at least each of several lengths.
+
+    Only sessions that began that long before the last event count, so recent ones do not look short.
+    """
+    after = F.col("after_sec")
+    stayed = F.count_if(F.isnull("left_at") | (seconds_between("joined_at", "left_at") >= after))
+    return (
+        viewer_sessions(events)
+        .withColumn("after_sec", F.explode(F.lit(list(after_seconds))))
+        .where(seconds_between("joined_at", events.agg(F.max("ts")).scalar()) >= after)
+        .groupBy("stream_id", "after_sec")
+        .agg(F.count("*").alias("sessions"), stayed.alias("stayed"), (stayed / F.count("*")).alias("retention"))
+    )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import HOUR, floor_time, utc_date, utc_hour_label
+from streamlens.functions.clock import HOUR, MINUTE, floor_time, seconds_between, utc_date, utc_hour_label
 from streamlens.operators.ordered import numbered
 
 # Totals from which the means follow, and which can be added up across loads.
@@ -102,3 +103,14 @@ def daily_leaderboard(reports: DataFrame, chat: DataFrame, places: int = 10) ->
             "report_date", "day_rank", "stream_id", "peak_viewers", "avg_fps", "chat_count", "chatter_count"
         )
     )
+
+
+def storage_lag(stored: DataFrame, event_time: str, overdue: timedelta = MINUTE) -> DataFrame:
+    """Per UTC hour of `event_time`: how long rows took to be stored, and how many took over `overdue`."""
+    lag = seconds_between(event_time, "created_at")
+    return stored.groupBy(floor_time(event_time, HOUR).alias("hour_start")).agg(
+        F.count("*").alias("stored_rows"),
+        F.avg(lag).alias("avg_lag_sec"),
+        F.max(lag).alias("max_lag_sec"),
+        F.count_if(lag > overdue.total_seconds()).alias("overdue_rows"),
+    )

@@ -21,7 +21,9 @@ def or_forever(end: str) -> Column:
     return F.coalesce(end, F.timestamp_micros(F.lit(_FOREVER_MICROS)))
 
 
-def _condense(facts: DataFrame, time: str, bounds: DataFrame, facts_first: bool, scans: Mapping[str, Scan]) -> DataFrame:
+def _condense(
+    facts: DataFrame, time: str, bounds: DataFrame, facts_first: bool, scans: Mapping[str, Scan]
+) -> DataFrame:
     """Merge a stream's facts of one minute wherever no `_bound` lies between them.
 
     This is the only pass over the facts. It leaves about one row per bound and one per minute.

@@ -98,3 +98,8 @@ def stall_audience_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stall cost in viewers and viewing time."""
     sessions = presence.viewer_sessions(read_table(spark, data_dir, "viewer_events"))
     return delivery.stall_impact(sessions, read_table(spark, data_dir, "frame_arrivals"))
+
+
+def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each stream's viewers are still there after ten seconds, and up to half an hour."""
+    return presence.retention(read_table(spark, data_dir, "viewer_events"))

@@ -96,3 +96,8 @@ def chat_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_chatters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders of at least one in 200 stored messages, who are usually bots."""
     return chat.frequent_senders(read_table(spark, data_dir, "chat_messages"))
+
+
+def chat_double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a browser sent again within two seconds."""
+    return chat.double_submissions(read_table(spark, data_dir, "chat_inputs"))

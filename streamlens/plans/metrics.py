@@ -50,7 +50,7 @@ def health_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports that the monitor's allowance cuts off, to judge whether it is long enough."""
+    """The reports that the monitor's allowance cuts off, which shows whether it is long enough."""
     return health.late_reports(reports.parse(read_log(spark, data_dir, "metrics_log")))
 
 

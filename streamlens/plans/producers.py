@@ -36,3 +36,8 @@ def frames_outside_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streams with frames that no recorded broadcast accounts for."""
     handled = read_table(spark, data_dir, "frame_arrivals")
     return broadcasts.frames_outside(broadcast_sessions(spark, data_dir), handled)
+
+
+def broadcast_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When more than one producer was broadcasting under the same stream id."""
+    return broadcasts.conflicts(broadcast_sessions(spark, data_dir))

@@ -85,3 +85,13 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed and the per-kilobyte cost of handling a frame, for sizing each partition's consumer."""
     return arrivals.processing_cost(read_table(spark, data_dir, "frame_arrivals"))
+
+
+def sender_clocks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders whose clocks run ahead of the server's, which makes their latency look too good."""
+    return arrivals.clocks_ahead(read_table(spark, data_dir, "frame_arrivals"))
+
+
+def frame_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the server's work went into frames that it had handled before."""
+    return arrivals.redeliveries(read_table(spark, data_dir, "frame_arrivals"))

@@ -59,8 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions use them."""
-    rows.persist()
+    """Keep `rows` cached while several actions use them. For so short a time, compression does not pay."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -142,10 +142,10 @@ def alert_stalls(
     alerts = BatchTable(frame_arrivals.sparkSession, f"{folder}/alerts", _ALERT)
 
     def advance(step: Step) -> dict[str, DataFrame]:
-        # A frame so late that the silence after it has already been judged must not raise it again.
-        is_judged = arrivals.is_stall("received_at", step.previous_clock, threshold)
-        unjudged = step.rows.where(~F.coalesce(is_judged, F.lit(False)))
-        silences = materialize(arrivals.silences(unjudged.unionByName(step.carried["last_frames"]), threshold))
+        # A frame so late that the silence after it has already been dealt with must not raise it again.
+        is_stale = arrivals.is_stall("received_at", step.previous_clock, threshold)
+        timely = step.rows.where(~F.coalesce(is_stale, F.lit(False)))
+        silences = materialize(arrivals.silences(timely.unionByName(step.carried["last_frames"]), threshold))
         is_stall = arrivals.is_stall("last_frame_at", F.coalesce("resumed_at", step.clock), threshold)
         notice = {"alert_at": shift_time("last_frame_at", threshold), "status": F.lit("paused"), "fps": F.lit(0.0)}
         alerts.write(silences.where(is_stall).withColumns(notice), step.number)

@@ -63,7 +63,7 @@ def test_epoch_seconds_go_to_the_nearest_microsecond(spark, values):
 
 @few_large_examples
 @given(many(st.datetimes(datetime(1900, 1, 1), timezones=st.just(timezone.utc))))
-@example([datetime(2025, month, day, hour, 15, tzinfo=timezone.utc) for month, day in ((3, 9), (11, 2)) for hour in range(7)])
+@example([datetime(2025, *day, hour, 15, tzinfo=timezone.utc) for day in ((3, 9), (11, 2)) for hour in range(7)])
 def test_days_and_labels_are_in_utc_whatever_the_sessions_zone(spark, values):
     labels = clock.utc_date(VALUE), clock.utc_hour_label(VALUE), clock.utc_minute_label(VALUE)
     expected = [(time.date(), f"{time:%Y-%m-%d %H}", f"{time:%H:%M}") for time in values]

@@ -61,8 +61,8 @@ def test_a_stall_is_raised_before_the_stream_resumes_and_only_once(send, folder)
 
 
 def test_a_frame_too_late_for_its_report_counts_in_the_next(send, folder):
-    viewers = send("viewer_events")
-    early = video.report_intervals(send("frame_arrivals", arrival(1, "a", 1), arrival(2, "a", 16)), viewers, folder, CATCH_UP)
+    viewers, frames = send("viewer_events"), send("frame_arrivals", arrival(1, "a", 1), arrival(2, "a", 16))
+    early = video.report_intervals(frames, viewers, folder, CATCH_UP)
     assert rows_of(early, "report_time") == [(at(5),)]
     final = video.report_intervals(send("frame_arrivals", arrival(3, "a", 2)), viewers, folder)
     assert_rows(final.select("report_time", "frame_count"), [(at(5), 1), (at(10), 1), (at(20), 1)])

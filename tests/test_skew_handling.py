@@ -21,8 +21,8 @@ WIDTHS = [timedelta(seconds=1), timedelta(seconds=7), timedelta(days=2)]
 @pytest.fixture(scope="module")
 def series(spark):
     rng = Random(1)
-    times = [None, *map(at, range(-30, 30))]
-    rows = [(rng.choice(["hot"] * 4 + ["", "b", None]), rng.choice(times), n, rng.choice([None, n % 17])) for n in range(400)]
+    keys, times = ["hot"] * 4 + ["", "b", None], [None, *map(at, range(-30, 30))]
+    rows = [(rng.choice(keys), rng.choice(times), n, rng.choice([None, n % 17])) for n in range(400)]
     return table(spark, "key string, time timestamp, n int, value int", rows).repartition(3)
 
 

@@ -6,7 +6,7 @@ from tests.support import assert_rows, at, message, record, report, rows_of, tab
 
 def frames_at(spark, *frames):
     """Arrivals on one stream from pairs of arrival second and latency in milliseconds."""
-    rows = [(n, 0, "a", at(second - latency / 1000), at(second), 500, 2048) for n, (second, latency) in enumerate(frames)]
+    rows = [(n, 0, "a", at(second - lag / 1000), at(second), 500, 2048) for n, (second, lag) in enumerate(frames)]
     return table(spark, "frame_arrivals", rows)
 
 
@@ -42,7 +42,8 @@ def test_a_gap_of_exactly_the_threshold_is_no_stall(spark):
 
 
 def test_joining_twice_counts_once_and_a_disconnect_leaves_every_room(spark):
-    calls = viewer_calls(spark, (0, "x", "a"), (1, "x", "a"), (2, "y", "a"), (3, "x", "b"), (4, "x", None), (5, "z", None))
+    joins = (0, "x", "a"), (1, "x", "a"), (2, "y", "a"), (3, "x", "b")
+    calls = viewer_calls(spark, *joins, (4, "x", None), (5, "z", None))
     counts = presence.viewer_counts(presence.viewer_changes(presence.viewer_sessions(calls)))
     expected = [("a", 1), ("a", 2), ("a", 1), ("b", 1), ("b", 0)]
     assert rows_of(counts.orderBy("stream_id", "seq"), "stream_id", "viewer_count") == expected
