@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.jobs import chat_store, reporting, training, video_archive
+from streamlens.jobs import chains, chat_store, reporting, training, video_archive
 from streamlens.operators import frames, logs
 from streamlens.operators.chat import HISTORY_LIMIT
 from streamlens.plans.catalog import all_queries
@@ -57,6 +57,12 @@ def report(spark: SparkSession, output: str, source: str | None = None, rows: in
     reporting.write_report(_stored_reports(spark, source), output, rows)
 
 
+def telemetry_chain(spark: SparkSession, source: str, viewer_events: str, folder: str, output: str) -> None:
+    """Take frame arrivals through reports and the metrics topic to health windows."""
+    arrivals, events = spark.read.parquet(source), spark.read.parquet(viewer_events)
+    chains.frames_to_health(arrivals, events, folder).write.parquet(output)
+
+
 def update_hourly(spark: SparkSession, source: str, load_id: str, table: str) -> None:
     """Add a load of newly stored reports to the hourly summary table."""
     reporting.HourlySummary(spark, table).apply(load_id, _stored_reports(spark, source))
@@ -135,6 +141,7 @@ COMMANDS = (
     list_queries,
     query,
     report,
+    telemetry_chain,
     update_hourly,
     merge_metrics,
     archive_metrics,

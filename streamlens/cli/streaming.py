@@ -193,12 +193,6 @@ def keep_chat_lists(spark: SparkSession, source: str, folder: str, schedule: Sch
     chat.keep_chat_lists(_stream(spark, source, "page_receipts"), folder, schedule, limit)
 
 
-def telemetry_chain(spark: SparkSession, source: str, viewer_events: str, folder: str, output: str) -> None:
-    """Take frame arrivals through reports and the metrics topic to health windows."""
-    arrivals, events = _stream(spark, source, "frame_arrivals"), _stream(spark, viewer_events, "viewer_events")
-    chains.frames_to_health(arrivals, events, folder).write.parquet(output)
-
-
 def chat_chain(spark: SparkSession, source: str, folder: str, output: str, limit: int = HISTORY_LIMIT) -> None:
     """Take submitted chat through the topic and the table to each stream's history."""
     chains.submissions_to_history(_stream(spark, source, "chat_inputs"), folder, limit).write.parquet(output)
@@ -230,7 +224,6 @@ COMMANDS = (
     broadcast_chat,
     deliver_page_chat,
     keep_chat_lists,
-    telemetry_chain,
     chat_chain,
     metrics_chain,
 )

@@ -1,6 +1,6 @@
 """Whole chains of jobs, each handing over through a topic or table inside one folder.
 
-Every stage has its own checkpoint, so running a chain again handles only what is new.
+Every streaming stage has its own checkpoint, so running a chain again stores nothing twice.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 from streamlens.jobs.reporting import write_report
 from streamlens.operators import chat, reports
 from streamlens.operators.health import HealthWindows, sliding_health
-from streamlens.operators.intervals import Reporting
+from streamlens.operators.intervals import Reporting, interval_reports
 from streamlens.sources.topics import FileTopic
-from streamlens.streaming import video
 from streamlens.streaming.chat import publish_submissions
-from streamlens.streaming.event_order import Step
 from streamlens.streaming.writers import CHAT_WRITER, METRICS_WRITER, store_topic
 
 
+def _run_name() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+
+
 def frames_to_health(
     frame_arrivals: DataFrame,
     viewer_events: DataFrame,
@@ -27,13 +29,12 @@ def frames_to_health(
     reporting: Reporting = Reporting(),
     windows: HealthWindows = HealthWindows(),
 ) -> DataFrame:
-    """From streams of frames and viewers to reports, through the metrics topic, to health windows."""
-    topic = FileTopic(frame_arrivals.sparkSession, f"{folder}/topic", "stream-metrics")
+    """From tables of frames and viewers to reports, through a metrics topic, to health windows.
 
-    def publish(step: Step, new_reports: DataFrame) -> None:
-        topic.publish(reports.to_messages(new_reports), step.number)
-
-    video.report_intervals(frame_arrivals, viewer_events, folder, reporting=reporting, after_step=publish)
+    Each run covers the whole tables and publishes to a new topic under `folder`/topics.
+    """
+    topic = FileTopic(frame_arrivals.sparkSession, f"{folder}/topics/{_run_name()}", "stream-metrics")
+    topic.publish(reports.to_messages(interval_reports(frame_arrivals, viewer_events, reporting)), batch_id=0)
     return sliding_health(reports.parse(topic.replay()), windows).drop("last_ingested_at")
 
 
@@ -53,5 +54,4 @@ def metrics_to_report(log: DataFrame, folder: str) -> DataFrame:
     Each run writes its summaries to a new folder under `folder`/summaries, and returns the overall one.
     """
     stored = store_topic(log, METRICS_WRITER, f"{folder}/writer")
-    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
-    return write_report(stored, f"{folder}/summaries/{run}", rows_to_print=0)
+    return write_report(stored, f"{folder}/summaries/{_run_name()}", rows_to_print=0)

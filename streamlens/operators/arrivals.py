@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
@@ -138,16 +137,12 @@ def send_rate(arrivals: DataFrame, window_seconds: Sequence[int] = (5, 1)) -> Da
         )
         for width in window_seconds
     )
-    # No window crosses a period that all widths divide, so one shuffle serves every width.
     return (
         arrivals.where(F.col("produced_at").isNotNull())
-        .withColumn("period", floor_time("produced_at", math.lcm(*window_seconds) * SECOND))
-        .repartition("period", "stream_id")
-        .select("period", "stream_id", F.inline(F.array(*windows)), *LOG_POSITION)
-        .groupBy("period", "stream_id", "window_sec", "window_start")
+        .select("stream_id", F.inline(F.array(*windows)), *LOG_POSITION)
+        .groupBy("stream_id", "window_sec", "window_start")
         .agg(F.count_distinct(*LOG_POSITION).alias("frames_sent"))
         .withColumn("send_fps", F.col("frames_sent") / F.col("window_sec"))
-        .drop("period")
     )
 
 
@@ -163,13 +158,25 @@ def consumer_throughput(arrivals: DataFrame, period: timedelta = timedelta(secon
     )
 
 
-def latency_percentiles(arrivals: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median and tail latency per stream and hour, per stream, and overall, within 1/`accuracy` in rank."""
-    frames = stream_frames(arrivals).withColumn("hour_start", floor_time("received_at", HOUR))
+def latency_percentiles(arrivals: DataFrame, sketch_size: int = 8_000) -> DataFrame:
+    """Median and tail latency per stream and hour, per stream, and overall.
+
+    KLL sketches are built once per stream and hour and merged for the totals. At the default size their
+    error in rank is about 0.04%, and groups of up to that many frames are exact.
+    """
     percents = (50, 95, 99)
-    estimates = F.percentile_approx(latency_ms(), [percent / 100 for percent in percents], accuracy)
-    return frames.rollup("stream_id", "hour_start").agg(
-        F.count("*").alias("frame_count"),
+    sketches = (
+        stream_frames(arrivals)
+        .groupBy("stream_id", floor_time("received_at", HOUR).alias("hour_start"))
+        .agg(F.kll_sketch_agg_double(latency_ms(), sketch_size).alias("sketch"))
+        .rollup("stream_id", "hour_start")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    return sketches.select(
+        "stream_id",
+        "hour_start",
+        F.kll_sketch_get_n_double("sketch").alias("frame_count"),
         *(estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
     )
 

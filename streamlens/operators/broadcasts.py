@@ -27,7 +27,7 @@ from streamlens.operators.ordered import (
     running,
     total,
 )
-from streamlens.operators.spans import at_both_ends, growth, or_forever
+from streamlens.operators.spans import at_both_ends, count_enclosed, growth, or_forever
 from streamlens.session import materialize
 
 ENDINGS = ("stop", "fail", "source_end")
@@ -36,14 +36,17 @@ ENDINGS = ("stop", "fail", "source_end")
 ALREADY_ACTIVE = "Producer already active"
 ENDED_UNEXPECTEDLY = "Stream ended unexpectedly"
 
-_REJOIN_SALTS = 16
+
+def _default_stream_id() -> Column:
+    """The producer's configured id. One without gets an id like 'stream_1a2b3c4d' that never changes."""
+    return F.coalesce("default_stream_id", F.concat(F.lit("stream_"), F.substring(F.md5("producer_id"), 1, 8)))
 
 
 def _in_call_order(
     events: DataFrame, actions: Sequence[str], compute: Callable[[DataFrame, Ordering], DataFrame]
 ) -> DataFrame:
     """Run `compute` on each producer's distinct calls, which carry the stream id they would broadcast on."""
-    stream_id = filled_or("stream_id", F.col("default_stream_id")).alias("stream_id")
+    stream_id = filled_or("stream_id", _default_stream_id()).alias("stream_id")
     wanted = events.where(F.col("action").isin(*actions))
     calls = wanted.select("seq", "producer_id", "ts", "action", stream_id, "error")
     ordering = by_time(["producer_id"], "ts", "seq")
@@ -162,18 +165,10 @@ def frames_outside(broadcasts: DataFrame, arrivals: DataFrame) -> DataFrame:
 def _repeated_joins(spans: DataFrame, joins: DataFrame) -> DataFrame:
     """Per broadcast, the joins during it by a viewer who had already joined during it."""
     with_previous = partial(running, previous_ts=highest(F.col("ts"), inclusive=False))
-    rejoins = (
-        in_key_order(joins, by_time(["sid", "stream_id"], "ts"), with_previous)
-        .where(F.col("previous_ts").isNotNull())
-        .withColumn("salt", F.pmod(F.hash("sid", "ts"), F.lit(_REJOIN_SALTS)))
-    )
-    salted = spans.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_REJOIN_SALTS - 1))))
-    return (
-        rejoins.join(salted, ["stream_id", "salt"])
-        .where((F.col("started_at") <= F.col("previous_ts")) & (F.col("ts") < or_forever("ended_at")))
-        .groupBy("start_seq")
-        .agg(F.count("*").alias("repeated_joins"))
-    )
+    spaced = in_key_order(joins, by_time(["sid", "stream_id"], "ts"), with_previous)
+    rejoins = materialize(spaced.where(F.isnotnull("previous_ts")).drop("sid"))
+    counted = count_enclosed(spans, ("started_at", "ended_at"), rejoins, ("previous_ts", "ts"), "repeated_joins")
+    return counted.select("start_seq", "repeated_joins")
 
 
 def scorecard(
@@ -184,7 +179,7 @@ def scorecard(
     frames = stream_frames(arrivals).select(
         "stream_id", F.col("received_at").alias("ts"), latency_us().cast("decimal(20,0)").alias("latency_us")
     )
-    joins = viewer_events.where(presence.is_join()).select("stream_id", "ts", "sid").distinct()
+    joins = materialize(viewer_events.where(presence.is_join()).select("stream_id", "ts", "sid").distinct())
     messages = chat.clean_submissions(chat_inputs).select("stream_id", F.col("sent_at").alias("ts"), "seq")
     facts = frames.unionByName(joins, True).unionByName(messages.distinct(), True)
     is_frame = F.col("latency_us").isNotNull()

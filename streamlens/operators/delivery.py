@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import HOUR, SECOND, floor_time, micros_between, millis_between
 from streamlens.functions.numbers import floor_div
 from streamlens.functions.text import JPEG_URL_PREFIX
-from streamlens.operators import logs, presence, reports
+from streamlens.operators import presence, reports
 from streamlens.operators.arrivals import STALL_THRESHOLD, latency_us, silences, stream_frames
 from streamlens.operators.ordered import by_time, highest, lowest_ahead, running, total
 from streamlens.operators.spans import at_both_ends, growth
@@ -52,14 +52,14 @@ def egress_hourly(arrivals: DataFrame, audience_changes: DataFrame) -> DataFrame
 
 def audience_check(metrics_log: DataFrame, audience_changes: DataFrame) -> DataFrame:
     """Each storable report's claimed audience beside the one that viewer events show at its time."""
-    claims = reports.accepted(reports.validate(logs.distinct_records(metrics_log))).select(
+    claims = reports.accepted(reports.validate(metrics_log)).select(
         "log_partition",
         "log_offset",
         "stream_id",
         F.col("metrics_timestamp").alias("report_time"),
         F.col("viewer_count").alias("reported_viewers"),
     )
-    return presence.with_audience(materialize(claims), "report_time", audience_changes, "actual_viewers")
+    return presence.with_audience(materialize(claims.distinct()), "report_time", audience_changes, "actual_viewers")
 
 
 def _completed_stalls(arrivals: DataFrame, threshold: timedelta) -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import MINUTE, SECOND, floor_time, micros
+from streamlens.functions.clock import MINUTE, SECOND, micros
 from streamlens.functions.numbers import rounded_ratio
 from streamlens.operators.pages import is_connect, is_shown_frame
 from streamlens.operators.skew import split_by_load
@@ -40,28 +40,43 @@ def _advance(meter: Column, tick: Column) -> Column:
     return F.when(_restarts(meter, tick), _meter(tick["instant"], 0)).otherwise(counted)
 
 
-def _ticks(events: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per key, its events as the sorted array `ticks`."""
-    tick = F.struct(F.unix_micros("received_at").alias("instant"), "receipt_id", "is_reset")
-    return events.groupBy(*keys).agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
+def _ticks(*extra: str) -> Column:
+    """A group's events as the sorted array `ticks`."""
+    return F.sort_array(F.collect_list(F.struct("instant", "receipt_id", "is_reset", *extra))).alias("ticks")
 
 
-def _crossings() -> Column:
+def _slices(events: DataFrame, width: timedelta) -> DataFrame:
+    """The `ticks` per page and slice. A tick's `hop` is the index of the first one a whole second later."""
+    in_slice = Window.partitionBy("page_id", "slice").orderBy("instant")
+    within_second = in_slice.rangeBetween(Window.unboundedPreceding, _READING_US - 1)
+    sliced = events.withColumn("slice", F.col("instant") - F.pmod("instant", F.lit(micros(width))))
+    return sliced.withColumn("hop", F.count("*").over(within_second)).groupBy("page_id", "slice").agg(_ticks("hop"))
+
+
+def _crossings(width: timedelta) -> Column:
     """The ticks that can be a slice's first restart, each with the meter's state at the slice's `exit`."""
-    ticks = F.col("ticks")
+    ticks, size = F.col("ticks"), F.size("ticks")
+
+    def hop(index: Column, _: Column) -> Column:
+        target = F.get(ticks, index)["hop"].cast("int")
+        return F.when(target < size, target).otherwise(index)
+
+    def exit_state(last_restart: Column) -> Column:
+        return _meter(F.get(ticks, last_restart)["instant"], size - 1 - last_restart)
 
     def crossing(tick: Column, index: Column) -> Column:
         before = F.get(ticks, index - 1)["instant"]
         is_reachable = (before < F.col("slice") + _READING_US) & (tick["is_reset"] | (before < tick["instant"]))
-        exit_state = F.aggregate(F.slice(ticks, index + 2, F.size(ticks)), _meter(tick["instant"], 0), _advance)
-        return F.when((index == 0) | is_reachable, tick.withField("exit", exit_state))
+        hops, start = F.array_repeat(F.lit(0), width // SECOND), F.greatest(index, "last_reset")
+        return F.when((index == 0) | is_reachable, tick.withField("exit", F.aggregate(hops, start, hop, exit_state)))
 
     return F.array_compact(F.transform(ticks, crossing))
 
 
-def _entry_states(slices: DataFrame) -> DataFrame:
+def _entry_states(slices: DataFrame, width: timedelta) -> DataFrame:
     """Per page and slice, the meter's state on `entry`."""
-    summary = F.struct("slice", F.size("ticks").alias("size"), _crossings().alias("crossings"))
+    summary = F.struct("slice", F.size("ticks").alias("size"), _crossings(width).alias("crossings"))
+    last_reset = F.array_max(F.transform("ticks", lambda tick, index: F.when(tick["is_reset"], index)))
 
     def cross(states: Column, part: Column) -> Column:
         meter = F.element_at(states, -1)
@@ -70,8 +85,10 @@ def _entry_states(slices: DataFrame) -> DataFrame:
         return F.array_append(states, F.coalesce(taken["exit"], unbroken))
 
     unopened = F.array(F.lit(None).cast(_METER))
+    # Without the generator, Spark would look for the last reset again for every crossing.
     return (
-        slices.groupBy("page_id")
+        slices.withColumn("last_reset", F.explode(F.array(last_reset)))
+        .groupBy("page_id")
         .agg(F.sort_array(F.collect_list(summary)).alias("parts"))
         .withColumn("entry", F.aggregate("parts", unopened, cross))
         .select("page_id", F.inline(F.arrays_zip(F.col("parts.slice").alias("slice"), "entry")))
@@ -101,11 +118,13 @@ def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFr
     """One row per reading of each page's meter, with the frame that gave it."""
 
     def whole(events: DataFrame) -> DataFrame:
-        return _ticks(events, "page_id").withColumn("entry", F.lit(None).cast(_METER))
+        pages = events.groupBy("page_id").agg(_ticks()).withColumn("entry", F.lit(None).cast(_METER))
+        return pages.select("page_id", F.inline(_readings()))
 
     def sliced(events: DataFrame) -> DataFrame:
-        slices = _ticks(events, "page_id", F.unix_micros(floor_time("received_at", slice_width)).alias("slice"))
-        return slices.join(_entry_states(slices), ["page_id", "slice"]).drop("slice")
+        slices = _slices(events, slice_width)
+        entered = slices.join(_entry_states(slices, slice_width), ["page_id", "slice"])
+        return entered.select("page_id", F.inline(_readings()))
 
     # The timer starts with a page's first receipt of any kind, and again with every connect.
     openings = receipts.groupBy("page_id").agg(F.min("received_at").alias("received_at"))
@@ -113,10 +132,10 @@ def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFr
         receipts.where(is_shown_frame() | is_connect())
         .select("page_id", "received_at", "receipt_id", is_connect().alias("is_reset"))
         .unionByName(openings.withColumn("is_reset", F.lit(True)), allowMissingColumns=True)
+        .select("page_id", F.unix_micros("received_at").alias("instant"), "receipt_id", "is_reset")
     )
     # Telling shown frames from others reads the images, which should happen only once.
-    stretches = split_by_load(materialize(meter_events), ["page_id"], calm=whole, busy=sliced)
-    return stretches.select("page_id", F.inline(_readings())).select(
+    return split_by_load(materialize(meter_events), ["page_id"], calm=whole, busy=sliced).select(
         "receipt_id",
         "page_id",
         F.timestamp_micros("instant").alias("received_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import MINUTE, floor_time
-from streamlens.operators.ordered import Scan, as_of
+from streamlens.operators.ordered import Scan, as_of, total
 from streamlens.session import materialize
 
 # Later than any instant of the calendar, yet far from overflowing.
@@ -73,3 +73,36 @@ def at_both_ends(
 def growth(name: str) -> Column:
     """How much a running total of `at_both_ends` grew over the span."""
     return F.zeroifnull(f"at_end.{name}") - F.zeroifnull(f"at_start.{name}")
+
+
+def _pivots(time: str, upward: bool) -> Column:
+    """The distinct values of a time's epoch microseconds, moved up or down to a multiple of each power of two."""
+
+    def moved(power: Column) -> Column:
+        instant, step = F.unix_micros(time), F.pow(2, power).cast("bigint")
+        return instant + F.pmod(-instant, step) if upward else instant - F.pmod(instant, step)
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(60)), moved))
+
+
+def count_enclosed(
+    spans: DataFrame, bounds: tuple[str, str], inner: DataFrame, inner_bounds: tuple[str, str], name: str
+) -> DataFrame:
+    """Add `name`: the stream's `inner` spans that begin at or after a span's start and end before its end.
+
+    A start is at or before a beginning exactly if the two share a pivot, and they never share more than
+    one. That turns the first condition into a join key, as in a Fenwick tree, and leaves the second to an
+    as-of count. Every row is copied a few dozen times, but no two rows are paired.
+    """
+    (start, end), (first, last) = bounds, inner_bounds
+    probes = spans.withColumn("_end", or_forever(end)).withColumn("_pivot", F.explode(_pivots(start, upward=True)))
+    counted = as_of(
+        probes.where(F.col("_pivot") <= F.unix_micros("_end")),
+        "_end",
+        inner.withColumn("_pivot", F.explode(_pivots(first, upward=False))),
+        last,
+        on=["_pivot", "stream_id"],
+        facts_first=False,
+        _count=total(F.lit(1)),
+    )
+    return counted.groupBy(*spans.columns).agg(F.zeroifnull(F.sum("_count")).alias(name))

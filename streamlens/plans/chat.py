@@ -9,7 +9,7 @@ from streamlens.jobs import chains, chat_store
 from streamlens.operators import chat, logs
 from streamlens.schemas import LOG_POSITION
 from streamlens.session import scratch_folder
-from streamlens.sources.tables import read_log, read_table, stream_log, stream_table
+from streamlens.sources.tables import read_log, read_table, stream_table
 from streamlens.sources.topics import FileTopic
 from streamlens.streaming import writers
 from streamlens.streaming.chat import broadcast_messages, publish_submissions
@@ -32,18 +32,18 @@ def roomless_chat_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the chat writer refuses, and why."""
-    return chat.rejected(chat.validate(logs.distinct_records(read_log(spark, data_dir, "chat_log"))))
+    return logs.distinct_records(chat.rejected(chat.validate(read_log(spark, data_dir, "chat_log"))))
 
 
 def chat_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the chat writer builds from the topic."""
-    log = stream_log(spark, data_dir, "chat_log")
+    log = stream_table(spark, data_dir, "chat_log")
     return writers.store_topic(log, writers.CHAT_WRITER, scratch_folder(spark, "chat-writer"))
 
 
 def chat_live_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed: every readable record of the topic, with an id."""
-    return broadcast_messages(stream_log(spark, data_dir, "chat_log"), scratch_folder(spark, "chat-feed"))
+    return broadcast_messages(stream_table(spark, data_dir, "chat_log"), scratch_folder(spark, "chat-feed"))
 
 
 def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:

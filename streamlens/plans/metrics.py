@@ -10,7 +10,7 @@ from streamlens.jobs import chains, reporting, training
 from streamlens.operators import health, incidents, logs, reports, rollups
 from streamlens.session import scratch_folder
 from streamlens.sources import database
-from streamlens.sources.tables import read_log, read_table, stream_log
+from streamlens.sources.tables import read_log, read_table, stream_log, stream_table
 from streamlens.streaming import monitoring, writers
 
 DEFAULT_TRAINING_END = datetime(2025, 6, 12, tzinfo=timezone.utc)
@@ -18,17 +18,17 @@ DEFAULT_TRAINING_END = datetime(2025, 6, 12, tzinfo=timezone.utc)
 
 def metrics_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the metrics topic as typed columns; whatever cannot be read is null."""
-    return reports.parse(logs.distinct_records(read_log(spark, data_dir, "metrics_log")))
+    return reports.parse(read_log(spark, data_dir, "metrics_log")).distinct()
 
 
 def metrics_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the metrics writer refuses, and why."""
-    return reports.rejected(reports.validate(logs.distinct_records(read_log(spark, data_dir, "metrics_log"))))
+    return logs.distinct_records(reports.rejected(reports.validate(read_log(spark, data_dir, "metrics_log"))))
 
 
 def metrics_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the metrics writer builds from the topic."""
-    log = stream_log(spark, data_dir, "metrics_log")
+    log = stream_table(spark, data_dir, "metrics_log")
     return writers.store_topic(log, writers.METRICS_WRITER, scratch_folder(spark, "metrics-writer"))
 
 
@@ -78,7 +78,7 @@ def metrics_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_log_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per stream at the end of the chain from topic to table to report."""
-    log = stream_log(spark, data_dir, "metrics_log")
+    log = stream_table(spark, data_dir, "metrics_log")
     return chains.metrics_to_report(log, scratch_folder(spark, "metrics-chain"))
 
 

@@ -28,7 +28,7 @@ def live_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frames_to_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health windows at the end of the chain from frames to reports to the metrics topic."""
-    handled, events = (stream_table(spark, data_dir, name) for name in _REPORT_INPUTS)
+    handled, events = (read_table(spark, data_dir, name) for name in _REPORT_INPUTS)
     return chains.frames_to_health(handled, events, scratch_folder(spark, "telemetry-chain"))
 
 

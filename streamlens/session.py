@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A cache that lives for a few actions does not repay compression, and its partitions may be coalesced.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(
     name: str = "streamlens", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -18,6 +24,7 @@ def build_session(
     """Start a session for the library's jobs. Any other session works as well."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -59,8 +66,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions use them. For so short a time, compression does not pay."""
-    with temporary_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    """Keep `rows` cached while several actions use them."""
+    with temporary_settings(rows.sparkSession, _BRIEF_CACHE):
         rows.persist()
     try:
         yield rows

@@ -12,19 +12,6 @@ from streamlens.operators.ordered import last_per_key
 from streamlens.sources import files
 from streamlens.sources.tables import read_or_empty
 
-# Whatever the session says, a finished write must leave its `_SUCCESS` file.
-_MARKED_WRITE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
-
-
-def is_written(spark: SparkSession, folder: str) -> bool:
-    """Whether `write_marked` has finished writing this folder."""
-    return files.exists(spark, f"{folder}/_SUCCESS")
-
-
-def write_marked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder that belongs to the job, in place of whatever a failed attempt left in it."""
-    rows.write.options(**_MARKED_WRITE).partitionBy(*partition_by).mode("overwrite").parquet(folder)
-
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -36,13 +23,11 @@ class BatchTable:
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch, unless an earlier attempt has stored all of it."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        if is_written(self.spark, folder):
-            # Readers may have seen these files, so they stay. Operator state is saved only if the batch runs.
+        """Store a micro-batch, unless an earlier attempt has."""
+        columns = StructType.fromDDL(self.schema).names
+        if not files.write_once(rows.select(*columns), f"{self.path}/batch_id={batch_id}", self.partition_by):
+            # A stream's operators save their state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            write_marked(rows.select(*StructType.fromDDL(self.schema).names), folder, self.partition_by)
 
     def read_batches(self) -> DataFrame:
         """All rows with the `batch_id` that wrote them."""

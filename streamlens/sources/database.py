@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from streamlens.session import is_single_process
+from streamlens.sources import files
 
 logger = logging.getLogger(__name__)
 
@@ -121,8 +122,8 @@ def configured_table(spark: SparkSession, default_name: str) -> DatabaseTable |
 
 def embedded_table(spark: SparkSession, folder: str, name: str) -> DatabaseTable:
     """A table in a Derby database inside this process, for trying things out in a local session."""
-    if not is_single_process(spark):
-        raise RuntimeError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url.")
+    if not (is_single_process(spark) and files.is_local(spark, folder)):
+        raise RuntimeError(f"An embedded database needs a local session and disk; set {SETTINGS_PREFIX}url.")
     location = folder.removeprefix("file:")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{location}.log")
     return DatabaseTable(spark, f"jdbc:derby:{location};create=true", name)

@@ -1,11 +1,13 @@
-"""Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
+"""File operations through Hadoop. Like Spark's own checkpoints, they rely on renames being atomic."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -47,15 +49,45 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    with closing(file_system.create(draft)) as stream:
+    draft = _draft_for(path)
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
         stream.write(bytearray(text.encode()))
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    _put_in_place(spark, draft, path)
+
+
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
+    """Create a Parquet folder that appears whole or not at all. Returns False if it is already there."""
+    if exists(rows.sparkSession, folder):
+        return False
+    draft = _draft_for(folder)
+    rows.write.partitionBy(*partition_by).parquet(draft)
+    _put_in_place(rows.sparkSession, draft, folder)
+    return True
+
+
+def _draft_for(path: str) -> str:
+    """A new name beside `path` that Spark's readers skip."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/.{name}.{uuid.uuid4().hex}"
+
+
+def _put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
         raise FileExistsError(path)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"Could not rename {draft} to {path}.")
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a working folder. Callers pass only folders that they created in this same run."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
+class WorkFolder:
+    """A folder for a job's intermediate files, which is removed only by the run that created it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _locate(spark, path)
+        self._is_own = not self._file_system.exists(self._location) and self._file_system.mkdirs(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder, unless it was already there when this object was made."""
+        if self._is_own:
+            self._file_system.delete(self._location, True)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import logs
 from streamlens.schemas import LOG
-from streamlens.sources.batch_table import BatchTable, is_written, write_marked
+from streamlens.sources import files
+from streamlens.sources.batch_table import BatchTable
 from streamlens.sources.tables import stream_parquet
 
 # Where a new subscription begins. A DataFrame holds the `logs.recorded_offsets` to continue after.
@@ -50,8 +51,7 @@ class FileTopic:
         if start != "latest" or not job_folder:
             raise ValueError("Start at 'earliest', at given offsets, or at 'latest' with a job folder.")
         noted = f"{job_folder}/start_offsets"
-        if not is_written(self.spark, noted):
-            write_marked(logs.recorded_offsets(self.replay()), noted)
+        files.write_once(logs.recorded_offsets(self.replay()), noted)
         return logs.records_after(log, self.spark.read.parquet(noted))
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:

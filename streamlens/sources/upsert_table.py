@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.sources import files
-from streamlens.sources.batch_table import is_written, write_marked
 from streamlens.sources.tables import read_or_empty
 
 
@@ -44,23 +43,24 @@ class UpsertTable:
         if files.exists(self.spark, self._receipt(name)):
             return
         values = touched.agg(F.collect_set(self.partition)).first()[0]
-        write_marked(merge(self.read().where(F.col(self.partition).isin(values))), self._stage(name))
+        stage = files.WorkFolder(self.spark, f"{self.path}/_staged/{name}")
+        files.write_once(merge(self.read().where(F.col(self.partition).isin(values))), self._staged_rows(name))
         self._publish(name)
-        files.remove_own_folder(self.spark, self._stage(name))
+        stage.discard()
 
     def recover(self) -> None:
         """Finish a change that an interrupted run staged but did not publish completely."""
         for name in files.children(self.spark, f"{self.path}/_staged"):
-            if is_written(self.spark, self._stage(name)) and not files.exists(self.spark, self._receipt(name)):
+            if files.exists(self.spark, self._staged_rows(name)) and not files.exists(self.spark, self._receipt(name)):
                 self._publish(name)
 
     def _publish(self, name: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(self._stage(name))
+        staged = self.spark.read.schema(self.schema).parquet(self._staged_rows(name))
         replace_partitions(staged, self.path, self.partition)
         files.write_text(self.spark, self._receipt(name))
 
-    def _stage(self, name: str) -> str:
-        return f"{self.path}/_staged/{name}"
+    def _staged_rows(self, name: str) -> str:
+        return f"{self.path}/_staged/{name}/rows"
 
     def _receipt(self, name: str) -> str:
         return f"{self.path}/_applied/{name}"

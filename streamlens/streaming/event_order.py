@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import micros
 from streamlens.session import cached
 from streamlens.sources import files
-from streamlens.sources.batch_table import write_marked
 from streamlens.sources.tables import empty_table, read_or_empty
 from streamlens.streaming.runner import Mode, Schedule, checkpoint_path, run_batches
 
@@ -60,7 +59,7 @@ class EventOrderJob:
         self._folder = folder
         self._schemas = {**carried_schemas, "waiting": stream.schema.toNullable().toDDL()}
         self._advance = advance
-        self._last_step_of_this_run: int | None = None
+        self._previous_folder: files.WorkFolder | None = None
 
     def run(self, schedule: Schedule) -> None:
         """Run until the query ends. Batch n is step 2n, which leaves room for a closing step after it."""
@@ -90,6 +89,7 @@ class EventOrderJob:
         if last >= number:
             return
         previous = self._plan_of(last)["clock"] if last >= 0 else None
+        folder = files.WorkFolder(self._spark, self._path(number))
         with cached(arrived.unionByName(carried.pop(_WAITING))) as rows:
             # A failed attempt may have written some output, so a repeat must follow the same plan.
             if not self._has(number, _PLAN):
@@ -102,11 +102,11 @@ class EventOrderJob:
             step = Step(number, rows.where(is_due), carried, clock, _instant(previous), plan["input_ended"])
             waiting = {} if step.input_ended else {_WAITING: rows.where(~is_due)}
             for name, table in {**self._advance(step), **waiting}.items():
-                write_marked(table, self._path(number, name))
+                files.write_once(table, self._path(number, name))
         files.write_text(self._spark, self._path(number, _DONE))
-        if last == self._last_step_of_this_run:
-            files.remove_own_folder(self._spark, self._path(last))
-        self._last_step_of_this_run = number
+        if self._previous_folder:
+            self._previous_folder.discard()
+        self._previous_folder = folder
 
     def _last_step(self) -> int:
         numbers = sorted(map(int, files.children(self._spark, f"{self._folder}/carried")), reverse=True)

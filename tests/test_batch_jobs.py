@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from streamlens.jobs import chains, chat_store, reporting
 from streamlens.operators import rollups
 from streamlens.plans import metrics, sql
-from streamlens.sources import upsert_table
+from streamlens.sources import files, upsert_table
 from streamlens.sources.tables import read_table, stream_table
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -79,6 +79,14 @@ def test_an_upsert_that_dies_while_replacing_partitions_is_finished_by_the_next(
     assert_rows(summary.read(), run_sql(awkward_dir, sql.statement("hourly_rollup_upsert")))
 
 
+def test_a_work_folder_is_removed_only_by_whoever_created_it(spark, tmp_path):
+    created, found = (files.WorkFolder(spark, str(tmp_path / "work")) for _ in range(2))
+    found.discard()
+    assert (tmp_path / "work").exists()
+    created.discard()
+    assert not (tmp_path / "work").exists()
+
+
 def test_merging_the_metrics_topic_again_changes_no_report(spark, stored, awkward_dir, tmp_path):
     table, quarantine = reporting.ReportTable(spark, str(tmp_path / "table")), str(tmp_path / "quarantine")
     table.create_from(stored)
@@ -129,15 +137,15 @@ def test_history_requests_match_ids_exactly(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("chain", "inputs", "statement"),
+    ("chain", "load", "inputs", "statement"),
     [
-        (chains.submissions_to_history, ["chat_inputs"], "chat_submit_to_history"),
-        (chains.metrics_to_report, ["metrics_log"], "metrics_log_to_report"),
-        (chains.frames_to_health, ["frame_arrivals", "viewer_events"], "frames_to_health_windows"),
+        (chains.submissions_to_history, stream_table, ["chat_inputs"], "chat_submit_to_history"),
+        (chains.metrics_to_report, stream_table, ["metrics_log"], "metrics_log_to_report"),
+        (chains.frames_to_health, read_table, ["frame_arrivals", "viewer_events"], "frames_to_health_windows"),
     ],
     ids=["chat", "metrics", "telemetry"],
 )
-def test_running_a_chain_again_stores_nothing_twice(spark, awkward_dir, tmp_path, chain, inputs, statement):
+def test_running_a_chain_again_counts_nothing_twice(spark, awkward_dir, tmp_path, chain, load, inputs, statement):
     for _ in range(2):
-        result = chain(*(stream_table(spark, awkward_dir, name) for name in inputs), str(tmp_path))
+        result = chain(*(load(spark, awkward_dir, name) for name in inputs), str(tmp_path))
     assert_rows(result, run_sql(awkward_dir, sql.statement(statement)))

@@ -61,6 +61,12 @@ def test_a_failure_is_answered_twice_and_an_idle_stop_not_at_all(spark):
     ]
 
 
+def test_a_producer_without_any_stream_id_gets_the_same_one_every_time(spark):
+    events = [(n, "p", action, None, None, None, at(n)) for n, action in enumerate(["start", "stop", "start"])]
+    started = broadcasts.broadcast_sessions(table(spark, "control_events", events))
+    assert rows_of(started, "stream_id") == [("stream_83878c91",)] * 2
+
+
 def test_means_are_not_weighted_by_frames(spark):
     stored = [report(frame_count=1, average_latency_ms=10.0), report(frame_count=99, average_latency_ms=30.0)]
     assert rows_of(rollups.overall_summary(table(spark, "stream_metrics", stored)), "overall_avg_latency") == [(20.0,)]
