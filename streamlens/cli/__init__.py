@@ -48,7 +48,7 @@ _HELP = {
     "limit": "messages per stream or page",
     "load_id": "a name for this load; a name that was applied before is skipped",
     "metrics_topic": "the metrics topic",
-    "mode": "backlog (input is complete), catch-up (more will follow) or live (keep running)",
+    "mode": "backlog or one-batch (input is complete), catch-up (more will follow) or live (keep running)",
     "name": "one of the names that list-queries prints",
     "output": "where to write the result",
     "period": "seconds between a stream's reports",

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.session import run_together
+
 # Each trait of a stream, and the report column that it is the mean of.
 TRAITS = {"avg_fps": "processing_fps", "avg_latency": "average_latency_ms", "avg_kbytes": "average_frame_kbytes"}
 
@@ -57,8 +59,7 @@ def fit_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 10) ->
     def attempt(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=300, tol=0.0).fit(points)
 
-    with ThreadPoolExecutor(attempts) as pool:
-        models = list(pool.map(attempt, range(attempts)))
+    models = run_together(points.sparkSession, [partial(attempt, seed) for seed in range(attempts)])
     best = min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
     latency = list(TRAITS).index("avg_latency")
     centers = sorted((center.tolist() for center in best.clusterCenters()), key=lambda at: (at[latency], at))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.clock import MINUTE, from_epoch_seconds, to_exact_epoch_seconds
 from streamlens.functions.json import JsonRecords, to_json_bytes, with_typed_object
-from streamlens.functions.text import json_utf8_discarding, position_id, utf8_replacing
+from streamlens.functions.text import json_utf8_discarding, position_id, utf8_or_null, utf8_replacing
 from streamlens.operators.ordered import Ordering, by_time, in_key_order, last_per_key
 from streamlens.schemas import LOG_POSITION, MAX_STREAM_ID_CHARS, REPORT_MEASURES, REPORT_MESSAGE
 
@@ -46,35 +47,53 @@ def parse(log: DataFrame) -> DataFrame:
     )
 
 
-def validate(log: DataFrame) -> DataFrame:
-    """Check every record for storing. Split the result with `accepted` and `rejected`.
+def _with_regular_report(log: DataFrame) -> DataFrame:
+    """Add `regular`: the record's report if every field is there with its proper type, as most are."""
+    typed = with_typed_object(log, "regular", utf8_or_null(F.col("record_value")), REPORT_MESSAGE)
+    # One null or infinite number makes the sum so.
+    numbers = reduce(F.try_add, (f"regular.{name}" for name in ("timestamp", *REPORT_MEASURES)))
+    is_regular = F.isnotnull("regular.stream_id") & (F.abs(numbers) < math.inf)
+    return typed.withColumn("regular", F.when(is_regular, F.col("regular")))
 
-    Unlike `parse`, this converts what can be converted ("7.5" is a frame rate, `true` is one viewer)
-    and rejects the whole record if any field is missing or will not convert.
-    """
-    names = ("stream_id", "timestamp", *REPORT_MEASURES)
-    records = JsonRecords(log, json_utf8_discarding(F.col("record_value")), names)
+
+def _converted(log: DataFrame) -> DataFrame:
+    """Each record's `report`, with null for what does not convert. Only irregular records are parsed twice."""
+    names, is_irregular = ("stream_id", "timestamp", *REPORT_MEASURES), F.isnull("regular")
+    text = F.when(is_irregular, json_utf8_discarding(F.col("record_value")))
+    records = JsonRecords(_with_regular_report(log), text, names)
+    unreadable = F.when(~records.is_json, "bad_json").when(~records.is_object, "not_an_object")
     missing = (F.when(records.is_object & records[name].is_null, name) for name in names if name != OPTIONAL_FIELD)
-    measures = (records[name].coerced(sql_type).alias(name) for name, sql_type in REPORT_MEASURES.items())
-    converted = records.select(
+    coerced = F.struct(
+        records["stream_id"].text().alias("stream_id"),
+        records["timestamp"].coerced("double").alias("timestamp"),
+        *(records[name].coerced(sql_type).alias(name) for name, sql_type in REPORT_MEASURES.items()),
+    )
+    return records.select(
         *LOG_POSITION,
         "arrived_at",
         "record_value",
-        F.when(~records.is_json, "bad_json").when(~records.is_object, "not_an_object").alias("reject_reason"),
+        F.when(is_irregular, unreadable).alias("reject_reason"),
         F.array_compact(F.array(*missing)).alias("missing_fields"),
         records[OPTIONAL_FIELD].is_null.alias("omits_optional"),
-        records["stream_id"].text().alias("stream_id"),
-        records["timestamp"].coerced("double").alias("epoch_sec"),
-        F.struct(*measures).alias("measures"),
-    ).withColumn("metrics_timestamp", from_epoch_seconds(F.col("epoch_sec")))
+        F.coalesce("regular", coerced).alias("report"),
+    )
+
+
+def validate(log: DataFrame) -> DataFrame:
+    """Check every record for storing. Split the result with `accepted` and `rejected`.
+
+    Unlike `parse`, this converts what can be converted ("7.5" is a frame rate, `true` is one viewer)
+    and rejects the whole record if any field is missing or will not convert.
+    """
+    converted = _converted(log).withColumn("metrics_timestamp", from_epoch_seconds(F.col("report.timestamp")))
     failures = [
-        F.char_length("stream_id") > MAX_STREAM_ID_CHARS,
+        F.char_length("report.stream_id") > MAX_STREAM_ID_CHARS,
         F.isnull("metrics_timestamp"),
-        F.isnull(f"measures.{OPTIONAL_FIELD}") & ~F.col("omits_optional"),
-        *(F.isnull(f"measures.{name}") for name in REPORT_MEASURES if name != OPTIONAL_FIELD),
+        F.isnull(f"report.{OPTIONAL_FIELD}") & ~F.col("omits_optional"),
+        *(F.isnull(f"report.{name}") for name in REPORT_MEASURES if name != OPTIONAL_FIELD),
     ]
     unfit = F.when(F.size("missing_fields") > 0, "missing_field").when(reduce(or_, failures), "bad_value")
-    return converted.withColumn("reject_reason", F.coalesce("reject_reason", unfit)).drop("omits_optional", "epoch_sec")
+    return converted.withColumn("reject_reason", F.coalesce("reject_reason", unfit)).drop("omits_optional")
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -84,8 +103,9 @@ def accepted(validated: DataFrame) -> DataFrame:
         F.col("kafka_partition").alias("log_partition"),
         F.col("kafka_offset").alias("log_offset"),
         "arrived_at",
-        *REPORT_KEY,
-        "measures.*",
+        "report.stream_id",
+        "metrics_timestamp",
+        *(f"report.{name}" for name in REPORT_MEASURES),
     )
 
 

@@ -8,6 +8,7 @@ from streamlens.operators import fps_meter, pages
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.chat import deliver_once, keep_chat_lists
+from streamlens.streaming.runner import AT_ONCE
 
 
 def viewer_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +38,5 @@ def live_chat_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_chat_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling chat list that the streaming job holds for each page."""
-    return keep_chat_lists(stream_table(spark, data_dir, "page_receipts"), scratch_folder(spark, "chat-lists"))
+    receipts = stream_table(spark, data_dir, "page_receipts")
+    return keep_chat_lists(receipts, scratch_folder(spark, "chat-lists"), AT_ONCE)

@@ -8,12 +8,13 @@ from streamlens.operators import broadcasts
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.producers import track_broadcast_status
+from streamlens.streaming.runner import AT_ONCE
 
 
 def live_broadcast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status messages that the streaming job derives from control events."""
     events = stream_table(spark, data_dir, "control_events")
-    return track_broadcast_status(events, scratch_folder(spark, "broadcast-status"))
+    return track_broadcast_status(events, scratch_folder(spark, "broadcast-status"), AT_ONCE)
 
 
 def broadcast_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from streamlens.schemas import LOG_POSITION
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import video
+from streamlens.streaming.runner import AT_ONCE
 
 _REPORT_INPUTS = ("frame_arrivals", "viewer_events")
 
@@ -23,7 +24,7 @@ def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-second stream reports, as the streaming job emits them."""
     handled, events = (stream_table(spark, data_dir, name) for name in _REPORT_INPUTS)
-    return video.report_intervals(handled, events, scratch_folder(spark, "interval-reports"))
+    return video.report_intervals(handled, events, scratch_folder(spark, "interval-reports"), AT_ONCE)
 
 
 def frames_to_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def stream_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the streaming job raises for stalls."""
-    return video.alert_stalls(stream_table(spark, data_dir, "frame_arrivals"), scratch_folder(spark, "stalls"))
+    handled = stream_table(spark, data_dir, "frame_arrivals")
+    return video.alert_stalls(handled, scratch_folder(spark, "stalls"), AT_ONCE)
 
 
 def last_log_position(spark: SparkSession, data_dir: str) -> DataFrame:

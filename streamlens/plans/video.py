@@ -10,6 +10,7 @@ from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_log, read_table, stream_log, stream_table
 from streamlens.sources.topics import FileTopic
 from streamlens.streaming import producers, video
+from streamlens.streaming.runner import AT_ONCE
 
 
 def frame_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +69,5 @@ def video_metrics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the video server publishes from the frame topic and viewer events."""
     folder = scratch_folder(spark, "video-metrics")
     log, events = stream_log(spark, data_dir, "video_log"), stream_table(spark, data_dir, "viewer_events")
-    return video.publish_reports(log, events, FileTopic(spark, f"{folder}/topic", "stream-metrics"), folder)
+    topic = FileTopic(spark, f"{folder}/topic", "stream-metrics")
+    return video.publish_reports(log, events, topic, folder, AT_ONCE)

@@ -12,6 +12,9 @@ LOG = """
     record_key binary, record_value binary, arrived_at timestamp
 """
 
+# A record that a job has set aside.
+QUARANTINE = "kafka_partition int, kafka_offset bigint, reject_reason string, record_value binary"
+
 # What the video server measures per stream and report period, with the SQL type of each value.
 REPORT_MEASURES = {
     "interval_sec": "double",

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A cache that lives for a few actions does not repay compression, and its partitions may be coalesced.
@@ -89,3 +94,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

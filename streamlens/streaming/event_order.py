@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import micros
-from streamlens.session import cached
+from streamlens.session import cached, run_together
 from streamlens.sources import files
 from streamlens.sources.tables import empty_table, read_or_empty
 from streamlens.streaming.runner import Mode, Schedule, checkpoint_path, run_batches
@@ -43,7 +44,10 @@ class Step:
 
 
 class EventOrderJob:
-    """Feeds `advance` with the rows of `stream` by their `time`; it returns the tables to carry on."""
+    """Feeds `advance` with the rows of `stream` by their `time`; it returns the tables to carry on.
+
+    The clock follows the newest `time`, or the newest `paced_by` if only some rows should move it.
+    """
 
     def __init__(
         self,
@@ -52,20 +56,22 @@ class EventOrderJob:
         folder: str,
         carried_schemas: Mapping[str, str],
         advance: Callable[[Step], Mapping[str, DataFrame]],
+        paced_by: str | None = None,
     ):
         self._stream = stream
         self._spark = stream.sparkSession
         self._time = F.col(time)
+        self._pace = F.col(paced_by or time)
         self._folder = folder
-        self._schemas = {**carried_schemas, "waiting": stream.schema.toNullable().toDDL()}
+        self._schemas = {**carried_schemas, _WAITING: stream.schema.toNullable().toDDL()}
         self._advance = advance
         self._previous_folder: files.WorkFolder | None = None
 
     def run(self, schedule: Schedule) -> None:
         """Run until the query ends. Batch n is step 2n, which leaves room for a closing step after it."""
-        input_ends = schedule.mode is Mode.BACKLOG
-        # A first run takes the whole backlog as one batch, so nothing has to wait for a second one.
-        is_only_batch = input_ends and not files.exists(self._spark, checkpoint_path(self._folder))
+        input_ends = schedule.mode in (Mode.BACKLOG, Mode.ONE_BATCH)
+        # A later run may have a failed batch to repeat before the new one.
+        is_only_batch = schedule.mode is Mode.ONE_BATCH and not files.exists(self._spark, checkpoint_path(self._folder))
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             self._step(2 * batch_id, rows, schedule, is_only_batch)
@@ -73,7 +79,8 @@ class EventOrderJob:
         def close() -> None:
             self._step(self._last_step() + 1, empty_table(self._spark, self._schemas[_WAITING]), schedule, True)
 
-        if self._last_step() % 2 == 0 and self._has(self._last_step() + 1, _PLAN):
+        failed_while_closing = self._last_step() % 2 == 0 and self._has(self._last_step() + 1, _PLAN)
+        if failed_while_closing:
             close()
         run_batches(self._stream, self._folder, schedule, handle)
         if input_ends and self._has(self._last_step(), _WAITING):
@@ -93,7 +100,7 @@ class EventOrderJob:
         with cached(arrived.unionByName(carried.pop(_WAITING))) as rows:
             # A failed attempt may have written some output, so a repeat must follow the same plan.
             if not self._has(number, _PLAN):
-                newest = F.unix_micros(F.max(self._time)) - (0 if input_ended else micros(schedule.lateness))
+                newest = F.unix_micros(F.max(self._pace)) - (0 if input_ended else micros(schedule.lateness))
                 plan = {"clock": rows.agg(F.greatest(newest, F.lit(previous))).first()[0], "input_ended": input_ended}
                 files.write_text(self._spark, self._path(number, _PLAN), json.dumps(plan))
             plan = self._plan_of(number)
@@ -101,13 +108,16 @@ class EventOrderJob:
             is_due = F.lit(plan["input_ended"]) | (self._time < clock)
             step = Step(number, rows.where(is_due), carried, clock, _instant(previous), plan["input_ended"])
             waiting = {} if step.input_ended else {_WAITING: rows.where(~is_due)}
-            for name, table in {**self._advance(step), **waiting}.items():
-                files.write_once(table, self._path(number, name))
-        files.write_text(self._spark, self._path(number, _DONE))
+            self._commit(number, {**self._advance(step), **waiting})
         if self._previous_folder:
             self._previous_folder.discard()
         self._previous_folder = folder
 
+    def _commit(self, number: int, tables: Mapping[str, DataFrame]) -> None:
+        writes = [partial(files.write_once, table, self._path(number, name)) for name, table in tables.items()]
+        run_together(self._spark, writes)
+        files.write_text(self._spark, self._path(number, _DONE))
+
     def _last_step(self) -> int:
         numbers = sorted(map(int, files.children(self._spark, f"{self._folder}/carried")), reverse=True)
         return next((number for number in numbers if self._has(number, _DONE)), -1)

@@ -42,6 +42,7 @@ class Mode(Enum):
     """How long a job runs, and whether more input can follow."""
 
     BACKLOG = "backlog"  # The input is complete: process it, emit everything, and stop.
+    ONE_BATCH = "one-batch"  # The same in less time, but only for sources without a rate limit.
     CATCH_UP = "catch-up"  # Process what is there and stop; a later run goes on from here.
     LIVE = "live"  # Keep running until the query is stopped.
 
@@ -60,6 +61,10 @@ class Schedule:
     retention: timedelta = timedelta(days=7)
 
 
+# For tables that are streamed whole.
+AT_ONCE = Schedule(Mode.ONE_BATCH)
+
+
 def checkpoint_path(folder: str) -> str:
     """Where a job records its progress. It belongs with the job's output: keep or discard both."""
     return f"{folder}/checkpoint"

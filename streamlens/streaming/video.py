@@ -12,7 +12,7 @@ from streamlens.functions.clock import interval_text, shift_time
 from streamlens.functions.text import jpeg_data_url
 from streamlens.operators import arrivals, delivery, frames, intervals, reports
 from streamlens.operators.intervals import Reporting
-from streamlens.schemas import LOG_POSITION, REPORT_MEASURE_COLUMNS
+from streamlens.schemas import LOG_POSITION, QUARANTINE, REPORT_MEASURE_COLUMNS
 from streamlens.session import cached, materialize
 from streamlens.sources.batch_table import BatchTable
 from streamlens.sources.stream_layout import BUCKET, arrange_by_stream
@@ -26,7 +26,6 @@ _DELIVERY = """
     image string, latency_ms double, viewer_count int
 """
 _REPORT = f"stream_id string, report_time timestamp, {REPORT_MEASURE_COLUMNS}"
-_QUARANTINE = "kafka_partition int, kafka_offset bigint, reject_reason string, record_value binary"
 _ALERT = "stream_id string, last_frame_at timestamp, alert_at timestamp, status string, fps double"
 _LAST_FRAME = "stream_id string, received_at timestamp"
 
@@ -83,9 +82,7 @@ def report_intervals(
     `after_step` is given each step and its new reports before the step is recorded as done.
     """
     table = BatchTable(frame_arrivals.sparkSession, f"{folder}/reports", _REPORT)
-    events = frame_arrivals.withColumn("ts", F.col("received_at")).unionByName(
-        viewer_events, allowMissingColumns=True
-    )
+    events = frame_arrivals.withColumn("ts", F.col("received_at")).unionByName(viewer_events, allowMissingColumns=True)
 
     def advance(step: Step) -> dict[str, DataFrame]:
         changes, present = continue_sessions(step.carried["present"], step.rows)
@@ -97,7 +94,9 @@ def report_intervals(
             after_step(step, table.read_batch(step.number))
         return {"present": present, "tallies": intervals.carry_forward(tallies, is_due, reporting)}
 
-    EventOrderJob(events, "ts", folder, {"present": PRESENT, "tallies": intervals.TALLY}, advance).run(schedule)
+    # Viewer events are few and soon read. If they moved the clock, a backlog of frames would count as late.
+    carried = {"present": PRESENT, "tallies": intervals.TALLY}
+    EventOrderJob(events, "ts", folder, carried, advance, paced_by="received_at").run(schedule)
     return table.read()
 
 
@@ -113,7 +112,7 @@ def publish_reports(
 
     The processing time is that of decoding. Records without a usable frame go to `folder`/quarantine.
     """
-    quarantine = BatchTable(log.sparkSession, f"{folder}/quarantine", _QUARANTINE)
+    quarantine = BatchTable(log.sparkSession, f"{folder}/quarantine", QUARANTINE)
     is_rejected = F.col("reject_reason").isNotNull()
     handled = frames.decode(log, with_images=False).select(
         *frames.leading_frame_columns(),

@@ -9,11 +9,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from streamlens.schemas import TABLES
 from streamlens.sources.stream_layout import only_stream
 from streamlens.sources.tables import stream_table, table_path
 from streamlens.sources.topics import FileTopic
 from streamlens.streaming import audience, chat, monitoring, subscription, video, writers
-from streamlens.streaming.runner import Mode, Schedule
+from streamlens.streaming.runner import AT_ONCE, Mode, Schedule
 from tests.support import add_file, assert_rows, at, chunk, message, record, report, rows_of
 
 CATCH_UP = Schedule(Mode.CATCH_UP)
@@ -68,14 +69,26 @@ def test_a_frame_too_late_for_its_report_counts_in_the_next(send, folder):
     assert_rows(final.select("report_time", "frame_count"), [(at(5), 1), (at(10), 1), (at(20), 1)])
 
 
-def test_a_step_that_fails_half_way_is_repeated_without_duplicates(send, folder):
+@pytest.mark.parametrize(("schedule", "failing_step"), [(AT_ONCE, 0), (Schedule(), 0), (Schedule(), 1)])
+def test_a_step_that_fails_half_way_is_repeated_without_duplicates(send, folder, schedule, failing_step):
     def fail(step, new_reports):
-        raise ConnectionError("made-up outage")
-
-    inputs = send("frame_arrivals", arrival(1, "a", 1), arrival(2, "a", 16)), send("viewer_events")
-    with pytest.raises(StreamingQueryException, match="made-up outage"):
-        video.report_intervals(*inputs, folder, after_step=fail)
-    assert_rows(video.report_intervals(*inputs, folder).select("report_time"), [(at(5),), (at(20),)])
+        if step.number == failing_step:
+            raise ConnectionError("made-up outage")
+
+    frames, viewers = send("frame_arrivals", arrival(1, "a", 1), arrival(2, "a", 16)), send("viewer_events")
+    with pytest.raises((StreamingQueryException, ConnectionError), match="made-up outage"):
+        video.report_intervals(frames, viewers, folder, schedule, after_step=fail)
+    resumed = video.report_intervals(send("frame_arrivals", arrival(3, "a", 41)), viewers, folder, schedule)
+    assert_rows(resumed.select("report_time", "frame_count"), [(at(5), 1), (at(20), 1), (at(45), 1)])
+
+
+def test_a_backlog_read_in_small_batches_is_not_made_late_by_newer_viewer_events(spark, send, folder, tmp_path):
+    for offset in (1, 2):
+        send("frame_arrivals", arrival(offset, "a", offset))
+    reader = spark.readStream.schema(TABLES["frame_arrivals"]).option("maxFilesPerTrigger", 1)
+    frames = reader.parquet(table_path(str(tmp_path), "frame_arrivals"))
+    reports = video.report_intervals(frames, send("viewer_events", (1, "x", "join", "a", at(900))), folder)
+    assert rows_of(reports, "report_time", "frame_count") == [(at(5), 2)]
 
 
 def test_reports_are_published_keyed_with_all_fields_and_bad_chunks_are_quarantined(spark, send, folder):
