@@ -53,7 +53,7 @@ _HELP = {
     "output": "where to write the result",
     "period": "seconds between a stream's reports",
     "quarantine": "table for the records that cannot be stored",
-    "retention": "seconds for which redeliveries are recognized and counters stay open",
+    "retention": "seconds for which records, counters and idle streams and pages are remembered",
     "rows": "rows to print",
     "slide": "seconds between the starts of health windows",
     "source": "Parquet file or folder to read",

@@ -90,6 +90,7 @@ def silences(arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> Dat
     """Each stream's gaps longer than `threshold`, and its last frame with a null `resumed_at`.
 
     No such gap fits inside a slot as wide as the threshold, so only each slot's two ends are shuffled.
+    A stream has at most one slot per `threshold` of time, however many frames it sends.
     """
     slots = (
         stream_frames(arrivals)

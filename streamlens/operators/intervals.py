@@ -2,7 +2,8 @@
 
 The work has two levels. Frames and viewer changes are first reduced to *tallies*, one per stream and
 report period, in parallel. What crosses periods (elapsed time, jitter samples, audience) is then settled
-over the tallies alone. The streaming job keeps tallies between micro-batches and shares both levels.
+over the tallies alone, of which the busiest stream has no more than any other that was live as long.
+The streaming job keeps tallies between micro-batches and shares both levels.
 """
 
 from __future__ import annotations
@@ -143,6 +144,12 @@ def carry_forward(consolidated: DataFrame, is_reported: Column, reporting: Repor
     return still_open.unionByName(reported, allowMissingColumns=True)
 
 
+def without_idle_streams(carried: DataFrame, active_since: Column) -> DataFrame:
+    """Forget the streams that have no viewer and have not reported since then. They will start afresh."""
+    is_idle = (F.col("reported_until") < active_since) & (F.zeroifnull("viewer_change") == 0)
+    return carried.where(~is_idle.eqNullSafe(True))
+
+
 def interval_reports(
     arrivals: DataFrame, viewer_events: DataFrame, reporting: Reporting = Reporting()
 ) -> DataFrame:

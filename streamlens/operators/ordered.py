@@ -1,4 +1,4 @@
-"""Order-dependent calculations that never put all rows of one key into one task.
+"""Order-dependent calculations that never put all rows of a busy key into one task.
 
 `Window.partitionBy("stream_id")` sorts a whole stream in one task, and one stream can be a third of a
 table. The operators here cut each key's rows into slices of the ordering column, usually minutes.
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -207,9 +208,7 @@ def _one_per_key(
     return picked.select(*in_place, *picked.columns[len(keys) + 1 :])
 
 
-def tail_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, position: str
-) -> DataFrame:
+def tail_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, position: str) -> DataFrame:
     """Each key's last `count` rows, numbered from 1 in the column `position`.
 
     For counts up to `spark.sql.optimizer.windowGroupLimitThreshold`, Spark cuts every task's share to
@@ -227,9 +226,9 @@ def numbered(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
     """Sort all rows and number them from 1 in the column `position`, without gathering them in one task."""
     place = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(place))
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    shift = F.sum("size").over(Window.orderBy("_part")) - F.col("last_serial")
     # One row per sort partition, whatever the size of the data.
-    shifts = F.broadcast(parts.select("_part", shift.alias("_shift")))
-    number = F.col("_serial") + F.col("_shift")
-    return placed.join(shifts, "_part").select(*rows.columns, number.alias(position))
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_serial")).collect())
+    ends = accumulate(size for _, size, _ in parts)
+    shifts = {part: end - last_serial for (part, _, last_serial), end in zip(parts, ends)}
+    shift = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])[F.col("_part")]
+    return placed.select(*rows.columns, (F.col("_serial") + shift).alias(position))

@@ -26,7 +26,7 @@ RECEIPT_ORDER = ("received_at", "receipt_id")
 
 ROLLING_LIST = """
     page_id bigint, tail_position int, receipt_id bigint,
-    message_id string, sender string, message_text string
+    message_id string, sender string, message_text string, changed_at timestamp
 """
 
 
@@ -144,16 +144,8 @@ def _since_last_flush(messages: DataFrame, limit: int) -> DataFrame:
     return join_lookup(messages, flushes, ["page_id"], "left").where(matters).drop("flush")
 
 
-def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
-    """Apply `own_chat` messages to pages' `ROLLING_LIST`s, which ignore an id only while they hold it.
-
-    Each message's fate depends on all before it, so they are replayed in order, holding one list at a
-    time. Of a very long page, the part that cannot matter is first cut off in parallel.
-    """
-    # The entries already held have no `received_at`, which puts them first.
-    everything = messages.drop("epoch_sec").unionByName(lists, allowMissingColumns=True)
-    shorten = partial(_since_last_flush, limit=limit)
-    replayed = split_by_load(everything, ["page_id"], calm=lambda part: part, busy=shorten)
+def _replay(messages: DataFrame, limit: int) -> DataFrame:
+    """Fold each page's messages, in order, into its list. A task holds one list at a time."""
     schema = to_arrow_schema(StructType.fromDDL(ROLLING_LIST))
 
     def final_entries(rows: Iterator[dict]) -> Iterator[dict]:
@@ -163,7 +155,9 @@ def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIM
                 held.setdefault(message["message_id"], message)
                 if len(held) > limit:
                     del held[next(iter(held))]
-            yield from ({**entry, "tail_position": place} for place, entry in enumerate(held.values(), 1))
+            changed_at = max(entry["changed_at"] for entry in held.values())
+            for place, entry in enumerate(held.values(), 1):
+                yield {**entry, "tail_position": place, "changed_at": changed_at}
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = final_entries(row for batch in batches for row in batch.to_pylist())
@@ -171,8 +165,24 @@ def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIM
             yield pa.RecordBatch.from_pylist(portion, schema)
 
     return (
-        replayed.repartition("page_id")
+        messages.repartition("page_id")
         .sortWithinPartitions("page_id", "received_at", "tail_position", "receipt_id")
+        .withColumn("changed_at", F.unix_micros(F.coalesce("received_at", "changed_at")))
         .drop("received_at", "tail_position")
         .mapInArrow(replay, ROLLING_LIST)
     )
+
+
+def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
+    """Apply `own_chat` messages to pages' `ROLLING_LIST`s, which ignore an id only while they hold it.
+
+    Each message's fate depends on all before it, so a page with new messages is replayed in order.
+    Of a very long page, the part that cannot matter is first cut off in parallel.
+    """
+    addressed = messages.select("page_id").distinct()
+    # The entries already held have no `received_at`, which puts them first.
+    held = lists.join(addressed, "page_id", "left_semi")
+    pending = messages.drop("epoch_sec").unionByName(held, allowMissingColumns=True)
+    shorten = partial(_since_last_flush, limit=limit)
+    changed = _replay(split_by_load(pending, ["page_id"], calm=lambda part: part, busy=shorten), limit)
+    return changed.unionByName(lists.join(addressed, "page_id", "left_anti"))

@@ -46,11 +46,15 @@ def deliver_once(receipts: DataFrame, folder: str, schedule: Schedule = Schedule
 def keep_chat_lists(
     receipts: DataFrame, folder: str, schedule: Schedule = Schedule(), limit: int = chat.TAIL_LIMIT
 ) -> DataFrame:
-    """Keep each page's rolling list of its last `limit` messages, and return the lists."""
+    """Keep each page's rolling list of its last `limit` messages, and return the lists.
+
+    A list that has not changed for the schedule's retention is taken to belong to a closed page.
+    """
 
     def advance(step: Step) -> dict[str, DataFrame]:
-        return {"lists": pages.roll_chat_lists(step.carried["lists"], step.rows, limit)}
+        is_closed = (F.col("changed_at") < step.remembered_since).eqNullSafe(True)
+        return {"lists": pages.roll_chat_lists(step.carried["lists"].where(~is_closed), step.rows, limit)}
 
     job = EventOrderJob(pages.own_chat(receipts), "received_at", folder, {"lists": pages.ROLLING_LIST}, advance)
     job.run(schedule)
-    return job.carried()["lists"]
+    return job.carried()["lists"].drop("changed_at")

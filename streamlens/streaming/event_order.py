@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import micros
+from streamlens.functions.clock import micros, shift_time
 from streamlens.session import cached, run_together
 from streamlens.sources import files
 from streamlens.sources.tables import empty_table, read_or_empty
@@ -41,6 +42,12 @@ class Step:
     clock: Column
     previous_clock: Column
     input_ended: bool
+    retention: timedelta
+
+    @property
+    def remembered_since(self) -> Column:
+        """Carried rows that have been idle since before this time may be forgotten. Null in the first step."""
+        return shift_time(self.previous_clock, -self.retention)
 
 
 class EventOrderJob:
@@ -104,10 +111,10 @@ class EventOrderJob:
                 plan = {"clock": rows.agg(F.greatest(newest, F.lit(previous))).first()[0], "input_ended": input_ended}
                 files.write_text(self._spark, self._path(number, _PLAN), json.dumps(plan))
             plan = self._plan_of(number)
-            clock = _instant(plan["clock"])
-            is_due = F.lit(plan["input_ended"]) | (self._time < clock)
-            step = Step(number, rows.where(is_due), carried, clock, _instant(previous), plan["input_ended"])
-            waiting = {} if step.input_ended else {_WAITING: rows.where(~is_due)}
+            clock, input_ended = _instant(plan["clock"]), plan["input_ended"]
+            is_due = F.lit(input_ended) | (self._time < clock)
+            step = Step(number, rows.where(is_due), carried, clock, _instant(previous), input_ended, schedule.retention)
+            waiting = {} if input_ended else {_WAITING: rows.where(~is_due)}
             self._commit(number, {**self._advance(step), **waiting})
         if self._previous_folder:
             self._previous_folder.discard()

@@ -52,7 +52,8 @@ class Schedule:
     """When a job runs its micro-batches, and how long it waits and remembers.
 
     `trigger` is the time between live micro-batches. `lateness` is how long jobs that depend on event
-    order wait for stragglers. `retention` is how long redeliveries are recognized and counters stay open.
+    order wait for stragglers. `retention` bounds state: for so long, redeliveries are recognized, counters
+    stay open, and idle streams and pages are remembered.
     """
 
     mode: Mode = Mode.BACKLOG

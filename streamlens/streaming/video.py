@@ -87,7 +87,8 @@ def report_intervals(
     def advance(step: Step) -> dict[str, DataFrame]:
         changes, present = continue_sessions(step.carried["present"], step.rows)
         new = intervals.tally(step.rows.where(F.col("received_at").isNotNull()), changes, reporting)
-        tallies = materialize(intervals.consolidate(new.unionByName(step.carried["tallies"]), reporting))
+        old = intervals.without_idle_streams(step.carried["tallies"], step.remembered_since)
+        tallies = materialize(intervals.consolidate(new.unionByName(old), reporting))
         is_due = F.lit(step.input_ended) | (F.col("report_time") <= step.clock)
         table.write(intervals.to_reports(tallies.where(is_due), reporting), step.number)
         if after_step:

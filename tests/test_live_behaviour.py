@@ -91,6 +91,25 @@ def test_a_backlog_read_in_small_batches_is_not_made_late_by_newer_viewer_events
     assert rows_of(reports, "report_time", "frame_count") == [(at(5), 2)]
 
 
+def test_idle_streams_are_forgotten_unless_they_have_a_viewer(send, folder):
+    viewers, forgetful = send("viewer_events", (1, "x", "join", "b", at(0))), Schedule(retention=timedelta(minutes=1))
+    for frames in ([("a", 1), ("b", 1), (None, 100)], [("a", 101), ("b", 101)]):
+        arrivals = send("frame_arrivals", *(arrival(n, *frame) for n, frame in enumerate(frames)))
+        reports = video.report_intervals(arrivals, viewers, folder, forgetful)
+    assert_rows(reports.select("stream_id", "interval_sec"), [("a", 4.0), ("b", 5.0), ("a", 4.0), ("b", 100.0)])
+
+
+def test_chat_lists_are_kept_until_their_page_has_been_idle_for_the_retention(send, folder):
+    forgetful = Schedule(retention=timedelta(minutes=1))
+    for pages in ([(1, 0), (2, 0), (2, 50), (2, 100)], [(3, 101)]):
+        chat_receipts = (
+            (page + second, page, "a", at(second), "new_chat_message", {"stream_id": "a", "message_id": str(second)})
+            for page, second in pages
+        )
+        lists = chat.keep_chat_lists(send("page_receipts", *chat_receipts), folder, forgetful)
+    assert_rows(lists.select("page_id", "message_id"), [(2, "0"), (2, "50"), (2, "100"), (3, "101")])
+
+
 def test_reports_are_published_keyed_with_all_fields_and_bad_chunks_are_quarantined(spark, send, folder):
     topic = FileTopic(spark, f"{folder}/topic")
     log = send("video_log", record(1, chunk({"frame": b"x", "stream_id": "a"}), 1), record(2, b"made-up junk", 2))
