@@ -18,10 +18,11 @@ def _parse_document(text: Column, fields: str) -> Column:
     """Parse to a struct of `objects` and `read_to_end`, which is null if the text breaks off or has junk.
 
     Spark stops reading after the first value and would accept `{} junk`. Inside an envelope, it has to
-    read all of the text to reach the closing field.
+    read all of the text to reach the closing field. `faulty_text` is set if any part had to be skipped.
     """
     envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"read_to_end":true}'))
-    return F.from_json(envelope, f"objects array<struct<{fields}>>, read_to_end boolean", _STANDARD_JSON)
+    schema = f"objects array<struct<{fields}>>, read_to_end boolean, faulty_text string"
+    return F.from_json(envelope, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "faulty_text"})
 
 
 def _only_object(document: Column) -> Column:
@@ -118,7 +119,7 @@ class JsonRecords:
         self._rows = (
             rows.withColumn("_json_text", text)
             .withColumn("_document", document)
-            .withColumn("_object", _only_object(F.col("_document")))
+            .withColumn("_object", F.when(F.isnull("_document.faulty_text"), _only_object(F.col("_document"))))
             .withColumns({f"_token_{name}": F.to_json(f"_object.{name}") for name in names})
         )
         values = F.json_array_length(F.concat(F.lit("["), "_json_text", F.lit("]")))

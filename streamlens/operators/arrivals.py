@@ -60,13 +60,14 @@ def latency_jitter(arrivals: DataFrame, samples: int = JITTER_SAMPLES) -> DataFr
         }
 
     look_back = partial(with_lookback, depth=samples - 1, columns=jitter)
-    return in_key_order(frames, by_time(["stream_id"], *ARRIVAL_ORDER), look_back)
+    # Slices must be much longer than the lookback, or their ends would be most of their rows.
+    return in_key_order(frames, by_time(["stream_id"], *ARRIVAL_ORDER, width=MINUTE), look_back)
 
 
 def trailing_fps(arrivals: DataFrame, span: timedelta = SECOND) -> DataFrame:
     """Each frame with its stream's frames during the preceding `span`, both ends and itself included."""
     # Each time slice is counted on its own, with a copy of the frames just before it.
-    width = max(MINUTE, span)
+    width = 20 * span
     own_slice = floor_time("received_at", width)
     reached_slice = floor_time(shift_time("received_at", span), width)
     copies = arrivals.select(

@@ -1,7 +1,7 @@
 """Order-dependent calculations that never put all rows of a busy key into one task.
 
 `Window.partitionBy("stream_id")` sorts a whole stream in one task, and one stream can be a third of a
-table. The operators here cut each key's rows into slices of the ordering column, usually minutes.
+table. The operators here cut each key's rows into slices of the ordering column, usually time.
 Slices are processed in parallel; only a fixed-size summary of each passes through a per-key window,
 so that window's size follows the time span covered and not the traffic.
 """
@@ -16,10 +16,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import MINUTE, floor_time
+from streamlens.functions.clock import floor_time
 from streamlens.operators.skew import split_by_load
 from streamlens.session import materialize
 
+# A few hours of a busy key then make over a thousand tasks.
+SLICE_WIDTH = timedelta(seconds=10)
+
 _SLICE = "_slice"
 _IS_SEED = "_is_seed"
 
@@ -36,7 +39,7 @@ class Ordering:
     slice: Column | None
 
 
-def by_time(keys: Sequence[str], time: str, *tie_breakers: str, width: timedelta = MINUTE) -> Ordering:
+def by_time(keys: Sequence[str], time: str, *tie_breakers: str, width: timedelta = SLICE_WIDTH) -> Ordering:
     """Order each key's rows by a timestamp column, in slices of `width`."""
     return Ordering(keys, (time, *tie_breakers), floor_time(time, width))
 

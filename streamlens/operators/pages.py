@@ -18,7 +18,7 @@ from streamlens.functions.clock import MINUTE, floor_time, from_epoch_seconds, m
 from streamlens.functions.text import is_filled
 from streamlens.operators.arrivals import STALL_THRESHOLD, is_stall
 from streamlens.operators.chat import TAIL_LIMIT, shown_sender
-from streamlens.operators.ordered import by_time, first_per_key, latest, running, tail_per_key
+from streamlens.operators.ordered import by_time, first_per_key, in_key_order, latest, running, tail_per_key
 from streamlens.operators.skew import join_lookup, split_by_load
 from streamlens.session import materialize
 
@@ -64,8 +64,9 @@ def display_latency(receipts: DataFrame) -> DataFrame:
         F.when(is_connect(), 0.0).otherwise(_frame_latency()).alias("latency_ms"),
         source.alias("latency_source"),
     )
+    carry_over = partial(running, latency_ms=latest(F.col("latency_ms")))
     # Telling shown frames from others reads the images, which should happen only once.
-    shown = running(materialize(updates), by_time(["page_id"], *RECEIPT_ORDER), latency_ms=latest(F.col("latency_ms")))
+    shown = in_key_order(materialize(updates), by_time(["page_id"], *RECEIPT_ORDER), carry_over)
     return shown.where(F.col("latency_source").isNotNull()).fillna(0.0, ["latency_ms"])
 
 

@@ -8,8 +8,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import MINUTE, floor_time
-from streamlens.operators.ordered import Scan, as_of, total
+from streamlens.functions.clock import floor_time
+from streamlens.operators.ordered import SLICE_WIDTH, Scan, as_of, total
 from streamlens.session import materialize
 
 # Later than any instant of the calendar, yet far from overflowing.
@@ -24,20 +24,20 @@ def or_forever(end: str) -> Column:
 def _condense(
     facts: DataFrame, time: str, bounds: DataFrame, facts_first: bool, scans: Mapping[str, Scan]
 ) -> DataFrame:
-    """Merge a stream's facts of one minute wherever no `_bound` lies between them.
+    """Merge a stream's facts of one time slice wherever no `_bound` lies between them.
 
-    This is the only pass over the facts. It leaves about one row per bound and one per minute.
+    This is the only pass over the facts. It leaves about one row per bound and one per slice.
     """
     values = (scan.value.alias(name) for name, scan in scans.items())
     marks = facts.select("stream_id", F.col(time).alias("_time"), *values)
     timeline = marks.unionByName(bounds.select("stream_id", F.col("_bound").alias("_time"), "_bound"), True)
     is_fact = F.isnull("_bound")
-    in_order = Window.partitionBy("_minute", "stream_id").orderBy("_time", is_fact != facts_first)
+    in_order = Window.partitionBy("_slice_start", "stream_id").orderBy("_time", is_fact != facts_first)
     return (
-        timeline.withColumn("_minute", floor_time("_time", MINUTE))
+        timeline.withColumn("_slice_start", floor_time("_time", SLICE_WIDTH))
         .withColumn("_bounds_passed", F.count("_bound").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .where(is_fact)
-        .groupBy("_minute", "stream_id", "_bounds_passed")
+        .groupBy("_slice_start", "stream_id", "_bounds_passed")
         .agg(F.min("_time").alias("_time"), *(s.summarize(name, ["_time"]).alias(name) for name, s in scans.items()))
     )
 
