@@ -51,11 +51,10 @@ def write_history_store(stored: DataFrame, path: str) -> None:
     arrange_by_stream(stored, "sent_at").write.parquet(path, partitionBy=[BUCKET])
 
 
-def look_up_history(
-    spark: SparkSession, path: str, stream_id: str, limit: int = chat.HISTORY_LIMIT
-) -> DataFrame:
+def look_up_history(spark: SparkSession, path: str, stream_id: str, limit: int = chat.HISTORY_LIMIT) -> DataFrame:
     """One stream's newest messages from the history store, oldest first. An empty id is refused."""
-    has_messages = any(name.startswith(BUCKET) for name in files.children(spark, path))
+    # Ids are numbers or log positions, depending on who stored the chat, so the files say which.
+    has_messages = files.has_match(spark, f"{path}/{BUCKET}=*")
     reader = spark.read if has_messages else spark.read.schema(f"{_CHAT}, {BUCKET} int")
     messages = only_stream(reader.parquet(path), stream_id)
     return chat.history(messages, limit).orderBy("history_position")

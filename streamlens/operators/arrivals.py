@@ -49,9 +49,7 @@ def latency_ms() -> Column:
 
 def latency_jitter(arrivals: DataFrame, samples: int = JITTER_SAMPLES) -> DataFrame:
     """Each frame with the sample standard deviation of its stream's last `samples` latencies."""
-    frames = stream_frames(arrivals).select(
-        *LOG_POSITION, "received_at", "stream_id", latency_ms().alias("latency_ms")
-    )
+    frames = stream_frames(arrivals).select(*LOG_POSITION, "received_at", "stream_id", latency_ms().alias("latency_ms"))
 
     def jitter(in_order: WindowSpec) -> dict[str, Column]:
         return {
@@ -134,9 +132,7 @@ def last_log_position(arrivals: DataFrame) -> DataFrame:
 def send_rate(arrivals: DataFrame, window_seconds: Sequence[int] = (5, 1)) -> DataFrame:
     """Frames produced per second and stream by the sender's clock, over windows of each given width."""
     windows = (
-        F.struct(
-            F.lit(width).alias("window_sec"), floor_time("produced_at", width * SECOND).alias("window_start")
-        )
+        F.struct(F.lit(width).alias("window_sec"), floor_time("produced_at", width * SECOND).alias("window_start"))
         for width in window_seconds
     )
     return (

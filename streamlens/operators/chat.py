@@ -182,9 +182,7 @@ def live_feed(log: DataFrame, addressed_only: bool = False) -> DataFrame:
     return feed.where("is_wanted").drop("is_wanted")
 
 
-def newest_messages(
-    stored: DataFrame, limit: int = HISTORY_LIMIT, tie_breakers: Sequence[str] = ("id",)
-) -> DataFrame:
+def newest_messages(stored: DataFrame, limit: int = HISTORY_LIMIT, tie_breakers: Sequence[str] = ("id",)) -> DataFrame:
     """Each stream's newest stored rows, numbered oldest first in `history_position`."""
     newest = tail_per_key(stored, ["stream_id"], ["sent_at", *tie_breakers], limit, "history_position")
     return newest.withColumnRenamed("sender_sid", "sender")

@@ -66,9 +66,7 @@ def _completed_stalls(arrivals: DataFrame, threshold: timedelta) -> DataFrame:
     return silences(arrivals, threshold).where(F.col("resumed_at").isNotNull())
 
 
-def session_experience(
-    sessions: DataFrame, arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD
-) -> DataFrame:
+def session_experience(sessions: DataFrame, arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> DataFrame:
     """Per session: frames and bytes received, stalls between them, wait for the first, and latency."""
     frames = stream_frames(arrivals).select(
         "stream_id", "received_at", "frame_bytes", latency_us().cast("decimal(20,0)").alias("latency_us")
@@ -166,9 +164,7 @@ def receive_rates(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def stall_impact(
-    sessions: DataFrame, arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD
-) -> DataFrame:
+def stall_impact(sessions: DataFrame, arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> DataFrame:
     """Per stall: the viewers it hit, those of them who left during it, and the viewing time it cost."""
     moves = F.stack(F.lit(2), "joined_at", F.lit(1), "left_at", F.lit(-1)).alias("ts", "viewer_change")
     changes = sessions.select("stream_id", "joined_at", moves).where(F.col("ts").isNotNull())

@@ -150,9 +150,7 @@ def without_idle_streams(carried: DataFrame, active_since: Column) -> DataFrame:
     return carried.where(~is_idle.eqNullSafe(True))
 
 
-def interval_reports(
-    arrivals: DataFrame, viewer_events: DataFrame, reporting: Reporting = Reporting()
-) -> DataFrame:
+def interval_reports(arrivals: DataFrame, viewer_events: DataFrame, reporting: Reporting = Reporting()) -> DataFrame:
     """Every stream's reports over whole tables of arrivals and viewer events."""
     changes = presence.viewer_changes(presence.viewer_sessions(viewer_events))
     return to_reports(consolidate(tally(arrivals, changes, reporting), reporting), reporting)

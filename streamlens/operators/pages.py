@@ -94,9 +94,7 @@ def status_bars(receipts: DataFrame, threshold: timedelta = STALL_THRESHOLD) ->
         .when(is_stall("last_frame_at", "last_seen_at", threshold), "paused")
         .otherwise("receiving")
     )
-    return bars.select(
-        "page_id", "last_seen_at", status.alias("status"), "frames_shown", "latency_ms", "viewer_count"
-    )
+    return bars.select("page_id", "last_seen_at", status.alias("status"), "frames_shown", "latency_ms", "viewer_count")
 
 
 def own_chat(receipts: DataFrame) -> DataFrame:

@@ -91,17 +91,13 @@ def daily_leaderboard(reports: DataFrame, chat: DataFrame, places: int = 10) ->
     activity = chat.groupBy(utc_date("sent_at").alias("report_date"), "stream_id").agg(
         F.count("*").alias("chat_count"), F.count_distinct("sender_sid").alias("chatter_count")
     )
-    ranking = Window.partitionBy("report_date").orderBy(
-        F.desc("peak_viewers"), F.desc("chat_count"), "stream_id"
-    )
+    ranking = Window.partitionBy("report_date").orderBy(F.desc("peak_viewers"), F.desc("chat_count"), "stream_id")
     return (
         audience.join(activity, ["report_date", "stream_id"], "left")
         .fillna(0, ["chat_count", "chatter_count"])
         .withColumn("day_rank", F.row_number().over(ranking))
         .where(F.col("day_rank") <= places)
-        .select(
-            "report_date", "day_rank", "stream_id", "peak_viewers", "avg_fps", "chat_count", "chatter_count"
-        )
+        .select("report_date", "day_rank", "stream_id", "peak_viewers", "avg_fps", "chat_count", "chatter_count")
     )
 
 

@@ -144,9 +144,7 @@ def stream_quality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_quality_clusters(stored, scratch_folder(spark, "quality-clusters"))
 
 
-def silence_risk_model(
-    spark: SparkSession, data_dir: str, train_before: datetime = DEFAULT_TRAINING_END
-) -> DataFrame:
+def silence_risk_model(spark: SparkSession, data_dir: str, train_before: datetime = DEFAULT_TRAINING_END) -> DataFrame:
     """Each report's risk that its stream misses the next one, learned from earlier reports."""
     stored = read_table(spark, data_dir, "stream_metrics")
     return training.train_silence_risk(stored, scratch_folder(spark, "silence-risk"), train_before)

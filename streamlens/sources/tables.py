@@ -68,6 +68,8 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
 
     Running this again, also after a failure half way, adds no key twice.
     """
+    if files.has_match(rows.sparkSession, f"{path}/*=*"):
+        raise ValueError(f"{path} is partitioned, so readers would not see rows appended beside its partitions.")
     stored_keys = read_or_empty(rows.sparkSession, path, rows.select(*key).schema.toDDL())
     missing = rows.join(stored_keys.distinct(), list(key), "left_anti")
     missing.select(*rows.columns).write.mode("append").parquet(path)

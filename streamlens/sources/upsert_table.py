@@ -15,6 +15,8 @@ from streamlens.sources.tables import read_or_empty
 
 def replace_partitions(rows: DataFrame, path: str, partition: str, *sort_by: str) -> None:
     """Replace the partitions that `rows` has values for. A large partition is split over several files."""
+    if files.has_match(rows.sparkSession, f"{path}/*.parquet"):
+        raise ValueError(f"{path} is not partitioned by {partition}; new partitions would hide its rows.")
     arranged = rows.hint("rebalance", partition).sortWithinPartitions(partition, *sort_by)
     arranged.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", [partition])
 

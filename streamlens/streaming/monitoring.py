@@ -41,17 +41,15 @@ def monitor_health(
 
 def track_latest_reports(log: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Keep each stream's newest storable report in `folder`/latest, and return that table."""
-    position = ("log_partition", "log_offset")
     schema = f"{REPORT}, log_partition int, log_offset bigint, {BUCKET} int"
     table = UpsertTable(log.sparkSession, f"{folder}/latest", schema, BUCKET)
 
-    def upsert(records: DataFrame, batch_id: int) -> None:
-        arrived = reports.newest_per_stream(reports.accepted(reports.validate(records)).drop("id", "arrived_at"))
-        with cached(arrived.withColumn(BUCKET, stream_bucket(F.col("stream_id")))) as newest:
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        with cached(reports.newest_per_stream(arrived).withColumn(BUCKET, stream_bucket(F.col("stream_id")))) as newest:
             table.upsert(str(batch_id), newest, lambda held: reports.newest_per_stream(held.unionByName(newest)))
 
-    run_batches(log, folder, schedule, upsert)
-    return table.read().drop(*position, BUCKET)
+    run_batches(reports.accepted(reports.validate(log)).drop("id", "arrived_at"), folder, schedule, upsert)
+    return table.read().drop("log_partition", "log_offset", BUCKET)
 
 
 def track_chat_with_health(

@@ -108,6 +108,17 @@ def test_a_chat_merge_that_got_half_way_can_be_repeated(spark, awkward_dir, tmp_
     assert_rows(spark.read.parquet(quarantine), run_sql(awkward_dir, sql.statement("chat_rejects")))
 
 
+def test_merges_refuse_a_table_in_which_their_rows_or_its_own_would_be_hidden(spark, stored, awkward_dir, tmp_path):
+    flat, partitioned = str(tmp_path / "flat"), str(tmp_path / "partitioned")
+    stored.write.parquet(flat)
+    read_table(spark, awkward_dir, "chat_messages").write.parquet(partitioned, partitionBy=["kafka_partition"])
+    with pytest.raises(ValueError, match="not partitioned"):
+        reporting.ReportTable(spark, flat).catch_up(read_table(spark, awkward_dir, "metrics_log"), str(tmp_path / "a"))
+    with pytest.raises(ValueError, match="is partitioned"):
+        chat_store.catch_up(read_table(spark, awkward_dir, "chat_log"), partitioned, str(tmp_path / "b"))
+    assert_rows(spark.read.parquet(flat), stored)
+
+
 def test_upgrading_again_changes_nothing(spark, awkward_dir, tmp_path):
     tables = [read_table(spark, awkward_dir, name) for name in ("chat_messages_old", "chat_messages")]
     once = chat_store.upgrade(str(tmp_path / "first"), *tables)
@@ -119,7 +130,7 @@ def test_upgrading_again_changes_nothing(spark, awkward_dir, tmp_path):
 def test_the_archive_keeps_all_columns_and_replaces_one_day_alone(spark, stored, awkward_dir, tmp_path):
     manifest = rows_of(reporting.archive_reports(stored, str(tmp_path)))
     before = {day: parquet_files(tmp_path / f"report_date=2025-06-{day}") for day in (14, 15)}
-    assert_rows(reporting.archive_reports(stored, str(tmp_path), [date(2025, 6, 15)]), manifest)
+    assert_rows(reporting.archive_reports(stored, str(tmp_path), date(2025, 6, 15)), manifest)
     assert before[14] <= parquet_files(tmp_path) and not before[15] & parquet_files(tmp_path)
     archived = spark.read.parquet(str(tmp_path)).select(stored.columns)
     assert_rows(archived, run_sql(awkward_dir, sql.statement("current_reports")))
