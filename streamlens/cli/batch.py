@@ -78,7 +78,7 @@ def merge_metrics(spark: SparkSession, topic: str, table: str, quarantine: str,
 
 def archive_metrics(spark: SparkSession, table: str, source: str | None = None, day: date | None = None) -> None:
     """Archive stored reports by day without repeats, from the database if there is no source."""
-    reporting.archive_reports(_stored_reports(spark, source), table, [day] if day else None)
+    reporting.archive_reports(_stored_reports(spark, source), table, day)
 
 
 def load_database(spark: SparkSession, source: str) -> None:
