@@ -188,9 +188,18 @@ def deliver_page_chat(spark: SparkSession, source: str, folder: str, schedule: S
     chat.deliver_once(_stream(spark, source, "page_receipts"), folder, schedule)
 
 
-def keep_chat_lists(spark: SparkSession, source: str, folder: str, schedule: Schedule, limit: int = TAIL_LIMIT) -> None:
-    """Keep each page's rolling chat list from page receipts."""
-    chat.keep_chat_lists(_stream(spark, source, "page_receipts"), folder, schedule, limit)
+def keep_chat_lists(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    schedule: Schedule,
+    limit: int = TAIL_LIMIT,
+    output: str | None = None,
+) -> None:
+    """Keep each page's rolling chat list from page receipts, and write the lists out when the run ends."""
+    lists = chat.keep_chat_lists(_stream(spark, source, "page_receipts"), folder, schedule, limit)
+    if output:
+        lists.write.parquet(output)
 
 
 def chat_chain(spark: SparkSession, source: str, folder: str, output: str, limit: int = HISTORY_LIMIT) -> None:

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from streamlens.operators import skew
 from streamlens.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import strained_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +23,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session in which even small tables have busy keys and no lookup may be broadcast."""
-    session = spark.newSession()
-    session.conf.set(skew.BUSY_ROWS_SETTING, 40)
-    session.conf.set(skew.BROADCAST_BYTES_SETTING, 0)
-    return session
+    return strained_session(spark)
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streamlens.operators import skew
 from streamlens.schemas import TABLES
 
 MIDNIGHT = datetime(2025, 6, 15, tzinfo=timezone.utc)
@@ -28,6 +29,14 @@ def at(seconds: float) -> datetime:
     return MIDNIGHT + timedelta(seconds=seconds)
 
 
+def strained_session(spark: SparkSession) -> SparkSession:
+    """A new session in which even small tables have busy keys and no lookup may be broadcast."""
+    session = spark.newSession()
+    session.conf.set(skew.BUSY_ROWS_SETTING, 40)
+    session.conf.set(skew.BROADCAST_BYTES_SETTING, 0)
+    return session
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows as dicts, where missing keys are null, or as tuples. `schema` is DDL or a table's name."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))

@@ -47,7 +47,7 @@ CASES = [
         "job/feed",
     ),
     (["deliver-page-chat --source @page_receipts --folder ~job"], "job/delivered"),
-    (["keep-chat-lists --source @page_receipts --folder ~job --limit 3"], "job/carried/0/lists"),
+    (["keep-chat-lists --source @page_receipts --folder ~job --limit 3 --output ~out"], "out"),
     (["telemetry-chain --source @frame_arrivals --viewer-events @viewer_events --folder ~job --output ~out"], "out"),
     (["chat-chain --source @chat_inputs --folder ~job --output ~out"], "job/writer/quarantine"),
     (["metrics-chain --topic @metrics_log --folder ~job"], "job/summaries/*/hourly"),

@@ -1,31 +1,49 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from streamlens.plans import sql
 from streamlens.plans.catalog import all_queries
 from streamlens.schemas import TABLES
-from tests.support import assert_rows, run_sql, write_tables
+from tests.support import assert_rows, run_sql, strained_session, write_tables
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-@pytest.mark.parametrize(("session", "tables"), [("spark", "sample_dir"), ("strained_spark", "awkward_dir")])
-def test_query_matches_its_statement(request, session, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, sql.statement(name))
-    actual = QUERIES[name](request.getfixturevalue(session), data_dir)
-    assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
+@pytest.fixture(scope="module")
+def folders(spark, sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, ()))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, ()))
+def results(request, spark, folders):
+    """The future result of each selected case. Small queries leave most cores idle, so several run at once."""
+
+    def run(name: str, tables: str):
+        session = strained_session(spark) if tables == "awkward" else spark.newSession()
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    # PySpark sets up its callbacks with the first streaming query, which must therefore run alone.
+    run("chat_live_broadcast", "empty")
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_statement(results, folders, tables, name):
+    actual, expected = results[name, tables].result(), run_sql(folders[tables], sql.statement(name))
+    assert expected.num_rows > 0
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_an_empty_result(results, tables, name):
+    assert results[name, tables].result().num_rows == 0
