@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.presence import is_join
 from streamlens.operators.skew import join_lookup
-from streamlens.session import materialize
+from streamlens.session import materialize, materialize_as_table
 
 # A viewer of more streams than this has their pairs spread over several tasks.
 _STREAMS_PER_BLOCK = 256
@@ -43,8 +43,11 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     )
     shared = F.count("*")
     either = F.max(F.col("viewers_a") + F.col("viewers_b")) - shared
+    # The join's input is small beside its output, so adaptive execution must not merge its tasks.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        firsts.join(seconds.hint("merge"), ["sid", "block"])
+        firsts.repartition(tasks, "sid", "block")
+        .join(seconds.hint("merge"), ["sid", "block"])
         .where(F.col("stream_a") < F.col("stream_b"))
         .groupBy("stream_a", "stream_b")
         .agg(shared.alias("shared_viewers"), (shared / either).alias("jaccard"))
@@ -96,7 +99,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def pointing_down(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        return materialize(ordered.where(F.col("node") != F.col("root")).distinct())
+        return materialize_as_table(ordered.where(F.col("node") != F.col("root")).distinct())
 
     def smallest_neighbours(pairs: DataFrame, of: str) -> DataFrame:
         return pairs.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))

@@ -41,16 +41,18 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def append_missing(self, rows: DataFrame) -> None:
+    def append_missing(self, rows: DataFrame, probably_new: bool = False) -> None:
         """Insert the rows whose id the table lacks, creating it if absent.
 
         If an executor is lost just after it committed, the primary key refuses the repeated task. The load
-        then starts over with the ids that are still missing.
+        then starts over with the ids that are still missing. Rows that are `probably_new` rely on this too,
+        and spare the first attempt a scan of the table's ids.
         """
         self._create_if_absent(rows.schema)
-        instants = {name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"}
+        stored = rows.withColumns({name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"})
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
-            missing = rows.withColumns(instants).join(self._scan().select("id"), "id", "left_anti")
+            is_unchecked = probably_new and attempt == 1
+            missing = stored if is_unchecked else stored.join(self._scan().select("id"), "id", "left_anti")
             writer = missing.repartition(self.connections, "id").sortWithinPartitions("id").write
             try:
                 writer.jdbc(self.url, self.name, "append", dict(self.properties))

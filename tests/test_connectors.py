@@ -30,14 +30,11 @@ def test_values_survive_and_no_id_is_added_twice(spark, embedded):
     assert sorted(rows_of(embedded.scan(SCHEMA))) == ROWS
 
 
-def test_a_load_starts_over_if_its_rows_were_committed_behind_its_back(spark, embedded, monkeypatch, caplog):
+def test_a_load_starts_over_if_some_of_its_rows_are_already_committed(spark, embedded, caplog):
     embedded.append_missing(table(spark, SCHEMA, ROWS[:1]))
-    scans = iter([table(spark, SCHEMA, []), embedded.scan(SCHEMA)])
-    with monkeypatch.context() as patch:
-        patch.setattr(database.DatabaseTable, "_scan", lambda self: next(scans))
-        embedded.append_missing(table(spark, SCHEMA, ROWS[:1]))
+    embedded.append_missing(table(spark, SCHEMA, ROWS), probably_new=True)
     assert "starting over" in caplog.text
-    assert rows_of(embedded.scan(SCHEMA)) == ROWS[:1]
+    assert sorted(rows_of(embedded.scan(SCHEMA))) == ROWS
 
 
 def test_the_chat_writer_can_fill_a_database(spark, awkward_dir, embedded, tmp_path):

@@ -118,6 +118,11 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_rows(audience_graph.connected_components(table(spark, "a int, b int", edges)), expected)
 
 
+def test_components_finish_on_a_chain_that_needs_many_passes(spark):
+    components = audience_graph.connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(components.groupBy("root").count()) == [(0, 5000)]
+
+
 @pytest.mark.parametrize("query", [audience.audience_overlap, audience.audience_communities])
 def test_audience_graph_with_crawlers_and_a_big_stream(spark, tmp_path, query):
     rng = Random(4)
