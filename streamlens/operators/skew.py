@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.session import materialize
+from streamlens.session import materialize, shuffle_partitions
 
 # Session settings: the rows that make a key busy, and the largest lookup (as JSON text) to broadcast.
 BUSY_ROWS_SETTING = "spark.streamlens.busyKeyRows"
@@ -19,8 +19,10 @@ _DEFAULTS = {BUSY_ROWS_SETTING: 50_000, BROADCAST_BYTES_SETTING: 32 * 1024 * 102
 
 _MOST_KEYS_NAMED = 1_000
 _SIGHTINGS_OF_A_BUSY_KEY = 50
+_SALT = "_salt"
 
 Plan = Callable[[DataFrame], DataFrame]
+Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -67,3 +69,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     is_busy = key_hash.isin(hashes)
     busy = rows.where(is_busy).join(F.broadcast(lookup.where(is_busy)), keys, how)
     return busy.unionByName(rows.where(~is_busy).join(lookup, keys, how))
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total) -> DataFrame:
+    """Give each row totals of its group, as a window would, without bringing the group to one task.
+
+    A total is `(F.sum | F.min | F.max, column)`. Groups are salted by the columns `spread_by`, and only one
+    subtotal per salt meets the others. Keys must not be null.
+    """
+    salted, group = _salted(rows, spread_by), Window.partitionBy(*keys)
+    subtotals = salted.groupBy(*keys, _SALT).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    merged = subtotals.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
+    return salted.join(merged, [*keys, _SALT]).drop(_SALT)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a table with one row per key, which is copied to each salt that the key has in `rows`."""
+    salted = _salted(rows, spread_by)
+    copies = salted.select(*on, _SALT).distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)

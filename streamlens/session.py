@@ -45,6 +45,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. A cluster must name it; a local session need not."""
     context = spark.sparkContext
