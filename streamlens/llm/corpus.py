@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.operators.skew import salted_join
+from streamlens.sources.staging import keep
 from streamlens.sources.tables import table_path
 
 # The most rows of a few fixed-width columns that are broadcast.
@@ -27,6 +31,36 @@ def utf8_texts(documents: DataFrame) -> DataFrame:
     return identified.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A written table of fixed-width rows, marked for broadcast if it has been counted and found small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a written table of fixed-width rows: by broadcast if a count finds it small, and salted if not."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, spread_by, how)
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that have an id which `rejected` lacks. If those are few, no text is shuffled."""
+    ids = _id_table(rejected)
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "anti").where(F.col("doc_id").isNotNull())
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share an id, the one with the least text. Only such rows are shuffled."""
+    repeated = _id_table(documents.groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return documents
+    copies = documents.join(repeated, documents["doc_id"] == repeated["doc_id"], "semi")
+    chosen = copies.groupBy("doc_id").agg(F.min_by(F.struct("*"), or_empty("text")).alias("row")).select("row.*")
+    return without(documents, repeated).union(chosen)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it."""
+    return unused_name(rows, f"{name}_") if name.lower() in map(str.lower, rows.columns) else name
+
+
+def _id_table(rows: DataFrame) -> DataFrame:
+    ids = keep(rows.select("doc_id"))
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

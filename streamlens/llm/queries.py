@@ -1,11 +1,42 @@
-"""Ready-made queries: each applies one operator to a whole table of a data folder."""
+"""Ready-made queries: each applies one operator to whole tables of a data folder, and digests long results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import corpus, jaccard_join, substring_dedup, suffix_dedup
+from streamlens.llm import (
+    bpe,
+    chat_format,
+    corpus,
+    decontamination,
+    jaccard_join,
+    language_id,
+    language_model,
+    pii,
+    substring_dedup,
+    suffix_dedup,
+    top_k,
+)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the certain spans of personal data, and all spans as `kind:start:end`."""
+    documents = corpus.read(spark, data_dir, "documents").select("doc_id", "text")
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.redact(documents, pii.fit(documents)).select(
+        "doc_id",
+        *(count_of(kind) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +51,75 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_classes(corpus.read(spark, data_dir, "documents"), similarity)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of the bytes that these decode to."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(corpus.read(spark, data_dir, "documents"), ranks, packed=True)
+    return bpe.decode(encoded.drop("token_ends"), ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has either a `doc_id` or a `page_id`."""
+    documents, pages = corpus.read(spark, data_dir, "documents"), corpus.read(spark, data_dir, "pages")
+    evidence = language_id.document_evidence(documents).unionByName(language_id.page_evidence(pages), True)
+    keyed = evidence.withColumn("ids", F.struct("doc_id", "page_id"))
+    return language_id.identify(keyed, language_model.fit(documents), key="ids").select("ids.*", "*").drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it shows benchmark items, which ones, and its highest similarity to one of them."""
+    documents = corpus.read(spark, data_dir, "documents")
+    matches = decontamination.find_contamination(documents, corpus.read(spark, data_dir, "benchmark"))
+    shown = matches.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
+    )
+    return documents.select("doc_id").join(shown, "doc_id", "left").select(
+        "doc_id",
+        F.col("item_ids").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the highest quantized inner product."""
+    vectors = top_k.quantize(corpus.read(spark, data_dir, "embeddings"))
+    return top_k.search(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once all 200-byte strings that occur twice are removed."""
     cut = suffix_dedup.remove_repeated_bytes(corpus.read(spark, data_dir, "documents"))
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, read the windows back, and digest each conversation's turns and loss targets.
+
+    A digest cannot be put together from parts, so this audit, unlike the formatting, holds a conversation in one row.
+    """
+    windows = chat_format.read_back(chat_format.format_conversations(turns))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    part = F.struct("first_turn", F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    conversations = windows.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )

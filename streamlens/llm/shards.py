@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from streamlens.llm import arrays, corpus
 from streamlens.llm.recurring import recurring_entries
-from streamlens.operators.skew import salted_join
 from streamlens.session import shuffle_partitions
 from streamlens.sources.staging import Stage, keep, workspace
 
@@ -32,6 +31,7 @@ SPANS = "array<struct<start: long, end: long>>"
 
 # A fragment within its text: the anchor, its first window, how many windows it has, and the bytes they cover.
 _PLACE = np.dtype([("key", "i8"), ("first", "i4"), ("windows", "i4"), ("byte", "i4"), ("n_bytes", "i4")])
+_ORIGIN = ["doc_id", "start"]
 _MOST_WINDOWS_PER_FRAGMENT = 4096
 _WINDOWS_PER_STRIDE = 1 << 15
 
@@ -75,8 +75,8 @@ def with_covered_ranges(texts: DataFrame, windows: Windows, judge: Callable[[Sha
         fragments = stage(_recurring_fragments(texts, windows, stage))
         distinct, later_copies = _combine_and_split(fragments, windows, stage)
         repeats = _judge_shards(distinct, windows, judge).unionByName(later_copies)
-        end = F.col("start") + F.col("windows") + (windows.length - 1)
-        covered = keep(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", end.alias("end"))).alias("covered")))
+        span = F.struct("start", (F.col("start") + F.col("windows") + (windows.length - 1)).alias("end"))
+        covered = keep(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("covered")))
     return texts.join(covered, "doc_id", "left")
 
 
@@ -148,26 +148,19 @@ def _combine_and_split(fragments: DataFrame, windows: Windows, stage: Stage) ->
     settled, later_copies, finer_grams = [], [], windows.grams[1:]
     while True:
         combined = fragments.groupBy("anchor", "text").agg(
-            F.min(F.struct("doc_id", "start")).alias("first"), F.sum("copies").alias("copies")
+            F.min(F.struct(*_ORIGIN)).alias("first"), F.sum("copies").alias("copies")
         )
         distinct = stage(combined.select("anchor", "first.*", "copies", "text", F.length("text").alias("n_bytes")))
-        later_copies.append(fragments.select("doc_id", "start", "windows").join(distinct, ["doc_id", "start"], "anti"))
+        later_copies.append(fragments.select(*_ORIGIN, "windows").join(distinct, _ORIGIN, "anti"))
         loads = distinct.groupBy("anchor").agg(F.sum("n_bytes").alias("load"))
         crowded = stage(loads.where(F.col("load") > windows.shard_bytes).select("anchor")) if finer_grams else None
         if crowded is None or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, distinct), reduce(DataFrame.unionByName, later_copies)
-        calm, busy = _set_apart(distinct, crowded)
+        calm, busy = (corpus.look_up(distinct, crowded, ["anchor"], _ORIGIN, how) for how in ("anti", "semi"))
         settled.append(calm)
         fragments = stage(_cut_again(busy, windows, finer_grams.pop(0)))
 
 
-def _set_apart(fragments: DataFrame, anchors: DataFrame) -> list[DataFrame]:
-    """The fragments that have none of these anchors, and those that have one."""
-    if anchors.count() <= corpus.BROADCAST_ROWS:
-        return [fragments.join(F.broadcast(anchors), "anchor", how) for how in ("anti", "semi")]
-    return [salted_join(fragments, anchors, ["anchor"], ["doc_id", "start"], how) for how in ("anti", "semi")]
-
-
 def _cut_again(fragments: DataFrame, windows: Windows, gram: int) -> DataFrame:
     if windows.of_words:
         evenly_spaced = F.regexp_replace(F.col("text").cast("string"), r"[\x20\x09-\x0D]+", " ")
@@ -196,7 +189,7 @@ def _judge_shards(fragments: DataFrame, windows: Windows, judge: Callable[[Shard
 
     total_bytes = fragments.agg(F.sum("n_bytes")).first()[0] or 0
     shards = max(total_bytes // windows.shard_bytes + 1, 2 * shuffle_partitions(fragments.sparkSession))
-    sharded = fragments.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "doc_id", "start", "copies", "text")
+    sharded = fragments.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *_ORIGIN, "copies", "text")
     return sharded.groupBy("shard").applyInArrow(judge_shard, "doc_id long, start long, windows long")
 
 
