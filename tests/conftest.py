@@ -8,6 +8,12 @@ from tests import awkward
 from tests.support import strained_session, write_tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone that is half an hour off and has daylight saving exposes any reliance on UTC.
@@ -29,13 +35,13 @@ def strained_spark(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The shared sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The shared sample tables with ten times as many streams."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
