@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_TEXT = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
 def _parse_document(text: Column, fields: str) -> Column:
@@ -25,8 +26,35 @@ def _parse_document(text: Column, fields: str) -> Column:
     return F.from_json(envelope, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "faulty_text"})
 
 
-def _only_object(document: Column) -> Column:
-    return F.when(document["read_to_end"] & (F.size(document["objects"]) == 1), F.get(document["objects"], 0))
+def _is_one_value(text: Column) -> Column:
+    """Whether `text` fills one place of an array. If it closed the array itself, nothing after it would count."""
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    return alone.eqNullSafe(1) & followed.eqNullSafe(2)
+
+
+def _only_object(document: Column, text: Column) -> Column:
+    """The object that is all of `text`. Only a text that had a fault, or could close the envelope, is read again."""
+    is_sound = (F.isnull(document["faulty_text"]) & ~text.contains("]")) | _is_one_value(text)
+    is_alone = document["read_to_end"] & (F.size(document["objects"]) == 1)
+    return F.when(is_alone & is_sound, F.get(document["objects"], 0))
+
+
+def _without_nested_keys(text: Column) -> Column:
+    """A valid JSON object with a stand-in for each filled container, since a variant cannot hold a key twice."""
+    fields = F.from_json(text, "map<string, string>")
+    # Read as text, 7 and "7" look alike. With a letter put before every string they do not.
+    marked = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1'), "map<string, string>")
+
+    def quoted(string: Column) -> Column:
+        return F.btrim(F.to_json(F.array(string)), F.lit("[]"))
+
+    def written(field: Column, mark: Column) -> Column:
+        other = F.when(mark.rlike(r"^[\[{]\s*[^\s\]}]"), "[0]").otherwise(F.coalesce(mark, F.lit("null")))
+        value = F.when(mark.startswith("s"), quoted(field["value"])).otherwise(other)
+        return F.concat(quoted(field["key"]), F.lit(":"), value)
+
+    members = F.zip_with(F.map_entries(fields), F.map_values(marked), written)
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def with_typed_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -34,8 +62,8 @@ def with_typed_object(rows: DataFrame, name: str, text: Column, fields: str) ->
 
     A field of the wrong JSON type is null; so is the whole struct if the text is no JSON object.
     """
-    parsed = _evaluated_once(rows.withColumn(name, _parse_document(text, fields)), [name])
-    return parsed.withColumn(name, _only_object(F.col(name)))
+    parsed = rows.withColumn(name, _parse_document(text, fields))
+    return _evaluated_once(parsed.withColumn(name, _only_object(F.col(name), text)), [name])
 
 
 def _evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,18 +142,23 @@ class JsonRecords:
     """
 
     def __init__(self, rows: DataFrame, text: Column, names: Sequence[str]):
-        document = _parse_document(F.col("_json_text"), ", ".join(f"`{name}` variant" for name in names))
+        variants = ", ".join(f"`{name}` variant" for name in names)
+        source, document = F.col("_json_text"), F.col("_document")
+        is_valid = F.isnotnull(document["read_to_end"]) & _is_one_value(source)
+        parsed = F.when(F.isnull(document["faulty_text"]), _only_object(document, source))
+        # A key that a nested object has twice stops the parser, so such a text is checked without reading any field.
+        skimmed = F.from_json(source, "fault string", {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"})
+        is_object = source.rlike(r"^\s*\{") & F.isnull(skimmed["fault"]) & _is_one_value(source)
         self._fields = {name: JsonField(name) for name in names}
         self._rows = (
             rows.withColumn("_json_text", text)
-            .withColumn("_document", document)
-            .withColumn("_object", F.when(F.isnull("_document.faulty_text"), _only_object(F.col("_document"))))
+            .withColumn("_document", _parse_document(source, variants))
+            .withColumn("_object", parsed.when(is_object, F.from_json(_without_nested_keys(source), variants)))
             .withColumns({f"_token_{name}": F.to_json(f"_object.{name}") for name in names})
         )
-        values = F.json_array_length(F.concat(F.lit("["), "_json_text", F.lit("]")))
-        self.is_text = F.isnotnull("_json_text")
+        self.is_text = F.isnotnull(source)
         self.is_object = F.isnotnull("_object")
-        self.is_json = self.is_object | (F.isnotnull("_document.read_to_end") & values.eqNullSafe(1))
+        self.is_json = self.is_object | is_valid
 
     def __getitem__(self, name: str) -> JsonField:
         return self._fields[name]

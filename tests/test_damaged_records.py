@@ -105,6 +105,20 @@ def test_damaged_reports(spark):
     assert_verdicts(stored, reports.rejected(validated), [report_verdict(value) for value in values])
 
 
+def test_the_lenient_parser_keeps_nothing_of_malformed_reports(spark):
+    def fields_of(value: bytes) -> tuple:
+        try:
+            fields = json.loads(value.decode(errors="replace"))
+        except ValueError:
+            fields = None
+        stream_id, frames = (fields.get(name) if type(fields) is dict else None for name in ("stream_id", "frame_count"))
+        return None if stream_id is None else as_text(stream_id), frames if type(frames) is int else None
+
+    values = damaged(json.dumps(report(0.123456)).encode(), DEBRIS)
+    parsed = reports.parse(log_of(spark, values)).select("log_offset", "stream_id", "frame_count")
+    assert_rows(parsed, [(offset, *fields_of(value)) for offset, value in enumerate(values)])
+
+
 def test_damaged_chat(spark):
     values = damaged(json.dumps(message(0.123456)).encode(), DEBRIS)
     validated = chat.validate(log_of(spark, values))

@@ -20,6 +20,9 @@ def spelled(fields: dict, name: str, literal: str) -> str:
     return json.dumps({**fields, name: "@"}).replace('"@"', literal)
 
 
+# Endings with which a record would close the envelope that the parser puts around it.
+ENVELOPE_ENDINGS = ['],"x":[1', '],"read_to_end":true} junk', '],"objects":[{}', ',0],"x":[1']
+
 CHAT_CASES = [
     (message(), None),
     (message(text=None, sender=None), None),
@@ -40,6 +43,10 @@ CHAT_CASES = [
     (json.dumps(message()) + "}", "bad_json"),
     (json.dumps(message()) + ', "more": 1', "bad_json"),
     (json.dumps(message())[:-1], "bad_json"),
+    *((json.dumps(message()) + ending, "bad_json") for ending in ENVELOPE_ENDINGS),
+    (spelled(message(), "text", '{"k": 1, "k": 2}') + " x", "bad_json"),
+    (spelled(message(), "text", '{"k": 1, "k": 2, \'j\': 3}'), "bad_json"),
+    (spelled(message(stream_id=0), "text", '{"k": 1, "k": 2}'), "no_stream_id"),
     ("[1, 2", "bad_json"),
     ("1, 2", "bad_json"),
     (f"{json.dumps(message())}, {json.dumps(message())}", "bad_json"),
@@ -63,6 +70,20 @@ def test_chat_is_refused_for_the_first_check_it_fails(spark):
     assert_rows(validated.select("kafka_offset", "reject_reason"), expected)
 
 
+def test_no_report_closes_the_envelope_or_survives_a_broken_string(spark):
+    whole = json.dumps(report(stream_id="a]"))
+    log = log_of(spark, [whole, whole.replace('a]"', "a\x01"), *(whole + ending for ending in ENVELOPE_ENDINGS)])
+    assert rows_of(reports.validate(log), "reject_reason") == [(None,)] + [("bad_json",)] * 5
+    assert rows_of(reports.parse(log), "stream_id", "frame_count") == [("a]", 100)] + [(None, None)] * 5
+
+
+def test_a_nested_key_may_occur_twice(spark):
+    texts = ['{"k":1,"k":2}', '[{"a":{"k":1,"k":2},"sender":"inner"}]']
+    log = log_of(spark, [spelled(message(stream_id="0", sender='s":"\\'), "text", text) for text in texts])
+    stored = chat.accepted(chat.validate(log)).select(*chat.STORED_FORM)
+    assert rows_of(stored) == [("0", 's":"\\', text, at(0)) for text in texts]
+
+
 def test_stored_form_of_chat(spark):
     values = [
         message(0.000001, stream_id="\xa0a b\n", sender="\N{GRINNING FACE}" * 41, text=" hi "),
