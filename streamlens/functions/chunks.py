@@ -9,18 +9,21 @@ import pickletools
 import sys
 import time
 import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A value that inflates beyond this is a decompression bomb; it is set aside like any other bad one.
-MAX_CHUNK_BYTES = 256 * 1024 * 1024
+# Content is inflated, and handed back to Spark, in portions of about this size.
+_PORTION_BYTES = 8 * 1024 * 1024
+_FIXED_ITEM_BYTES = 40
 
 # Epoch seconds of 10000-01-01 00:00:00 UTC.
 _END_OF_CALENDAR = 253_402_300_800
@@ -34,7 +37,18 @@ _FRAME = pa.struct(
         ("image_bytes", pa.int64()),
     ]
 )
-_CHUNK = pa.schema([("error", pa.string()), ("items", pa.list_(_FRAME)), ("decode_us", pa.int64())])
+_CHUNK = pa.schema(
+    [
+        ("reject_reason", pa.string()),
+        ("item_count", pa.int32()),
+        ("frame_count", pa.int32()),
+        ("image_bytes", pa.int64()),
+        ("decode_us", pa.int64()),
+        ("record_value", pa.binary()),
+        ("first_item", pa.int32()),
+        ("items", pa.list_(_FRAME)),
+    ]
+)
 
 
 class _PlainDataUnpickler(pickle.Unpickler):
@@ -44,22 +58,48 @@ class _PlainDataUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError(f"a chunk may not name {module}.{name}")
 
 
-def _inflate(value: bytes | None) -> bytes | None:
-    inflater = zlib.decompressobj()
-    try:
-        content = inflater.decompress(value or b"", MAX_CHUNK_BYTES)
-    except zlib.error:
-        return None
-    return content if inflater.eof else None
+class _Inflating(io.RawIOBase):
+    """The content of a compressed value as a file, so that it never has to be in memory whole."""
+
+    def __init__(self, value: bytes):
+        self._inflater, self._rest, self._position = zlib.decompressobj(), value, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = self.take(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+    def take(self, most: int = _PORTION_BYTES) -> bytes:
+        """The next bytes; none at the end. Raises `zlib.error` if the value is damaged or breaks off."""
+        if self._inflater.eof:
+            return b""
+        content = self._inflater.decompress(self._rest, min(most, _PORTION_BYTES))
+        self._rest, self._position = self._inflater.unconsumed_tail, self._position + len(content)
+        if not content and not self._inflater.eof:
+            raise zlib.error("the value breaks off")
+        return content
 
 
-def _unpickle(content: bytes) -> object:
+def _unpickle(value: bytes) -> object:
+    content = _Inflating(value)
+    head = content.take()
+    size = len(head) + sum(map(len, iter(content.take, b"")))
+
+    def reopened() -> io.BufferedIOBase:
+        return io.BytesIO(head) if size == len(head) else io.BufferedReader(_Inflating(value), _PORTION_BYTES)
+
     # The unpickler allocates whatever a length or memo index asks for, so six bytes of junk can take
     # gigabytes. Walking the opcodes first checks both against the size of the content.
-    for opcode, argument, _ in pickletools.genops(content):
-        if opcode.name in ("PUT", "LONG_BINPUT") and argument > len(content):
+    for opcode, argument, _ in pickletools.genops(reopened()):
+        if opcode.name in ("PUT", "LONG_BINPUT") and argument > size:
             raise pickle.UnpicklingError("memo index out of range")
-    return _PlainDataUnpickler(io.BytesIO(content)).load()
+    return _PlainDataUnpickler(reopened()).load()
 
 
 def _is_frame(item: object) -> bool:
@@ -73,43 +113,77 @@ def _is_frame(item: object) -> bool:
     )
 
 
-def _read_chunk(value: bytes | None, with_images: bool) -> tuple[str | None, list | None]:
-    content = _inflate(value)
-    if content is None:
-        return "bad_zlib", None
+def _read_chunk(value: bytes | None) -> tuple[str | None, list | None]:
+    """Why the video server rejects a value, if it does, and its items with None for the ill-formed ones."""
     try:
-        items = _unpickle(content)
+        items = _unpickle(value or b"")
+    except zlib.error:
+        return "bad_zlib", None
     except Exception:
         # Damaged pickles fail with almost any exception type.
         return "bad_pickle", None
     if type(items) is not list:
         return "not_a_list", None
-    return None, [_frame_fields(item, with_images) if _is_frame(item) else None for item in items]
-
-
-def _frame_fields(item: dict, with_images: bool) -> tuple:
-    image = item["frame"]
-    stamps = item.get("timestamp"), item.get("stream_id"), item.get("frame_bytes")
-    return image if with_images else None, *stamps, len(image)
-
-
-def decode_chunk(value: Column | str, with_images: bool = True) -> Column:
-    """A record's value as a struct of `error`, `items` and `decode_us`. No value can fail the task.
-
-    `error` is 'bad_zlib', 'bad_pickle', 'not_a_list' or null. `items` has one element per list item,
-    null where the item is not a well-formed frame. `decode_us` is the time that decoding took.
-    Without `with_images` the image bytes stay in Python and only their length comes back.
+    frames = [item if _is_frame(item) else None for item in items]
+    if not frames:
+        return "empty_chunk", frames
+    return (None if frames[0] and frames[0].get("stream_id") else "bad_frame"), frames
+
+
+def _portions(items: list | None, with_images: bool) -> Iterator[tuple[int, list | None, int]]:
+    """The items as `_FRAME` fields in at least one portion, each with its first item's index and its size."""
+    first, portion, size = 0, [], 0
+    for index, item in enumerate(items or ()):
+        if size >= _PORTION_BYTES:
+            yield first, portion, size
+            first, portion, size = index, [], 0
+        size += _FIXED_ITEM_BYTES
+        if item is None:
+            portion.append(None)
+            continue
+        image, stream_id = item["frame"] if with_images else None, item.get("stream_id")
+        portion.append((image, item.get("timestamp"), stream_id, item.get("frame_bytes"), len(item["frame"])))
+        size += len(image or b"") + len(stream_id or "")
+    yield first, None if items is None else portion, size
+
+
+def decode_chunks(records: DataFrame, with_images: bool, all_items: bool) -> DataFrame:
+    """Replace `record_value` by the columns of `_CHUNK`. No value can fail the task, however large it inflates.
+
+    `items` has the first item or all of them, null where one is no well-formed frame. A chunk of many images takes
+    several rows, whose `items` begin at `first_item`; the counts are always those of the whole chunk. `record_value`
+    comes back only in the first row of a rejected record. `decode_us` is the time that decoding took.
     """
 
-    def decode(values: pa.Array) -> pa.Array:
-        chunks = []
-        for record in values.to_pylist():
-            started = time.perf_counter_ns()
-            error, items = _read_chunk(record, with_images)
-            chunks.append((error, items, (time.perf_counter_ns() - started) // 1000))
-        return pa.array(chunks, pa.struct(_CHUNK))
-
-    return F.arrow_udf(decode, from_arrow_schema(_CHUNK)).asNondeterministic()(value)
+    def rows_of(value: bytes | None) -> Iterator[tuple[tuple, int]]:
+        started = time.perf_counter_ns()
+        reason, items = _read_chunk(value)
+        sizes = [len(item["frame"]) for item in items or () if item]
+        counts = (None, None, None) if items is None else (len(items), len(sizes), sum(sizes))
+        summary = (reason, *counts, (time.perf_counter_ns() - started) // 1000)
+        for first, portion, size in _portions(items if all_items else items and items[:1], with_images):
+            yield (*summary, value if reason and not first else None, first, portion), size
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources, rows, pending_bytes = [], [], 0
+            for source, value in enumerate(batch["record_value"].to_pylist()):
+                for row, size in rows_of(value):
+                    sources.append(source)
+                    rows.append(row)
+                    if (pending_bytes := pending_bytes + size) >= _PORTION_BYTES:
+                        yield _beside(batch, sources, rows)
+                        sources, rows, pending_bytes = [], [], 0
+            if rows:
+                yield _beside(batch, sources, rows)
+
+    return records.mapInArrow(decode, StructType([*records.drop("record_value").schema, *from_arrow_schema(_CHUNK)]))
+
+
+def _beside(batch: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
+    others = batch.drop_columns("record_value").take(sources)
+    decoded = pa.array(rows, pa.struct(_CHUNK)).flatten()
+    return pa.record_batch([*others.columns, *decoded], [*others.column_names, *_CHUNK.names])
 
 
 def encode_chunk(frame: Column) -> Column:

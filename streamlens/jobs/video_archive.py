@@ -9,25 +9,22 @@ from streamlens.operators import frames, logs
 from streamlens.schemas import LOG_POSITION
 from streamlens.sources.tables import read_or_empty
 
+# Parquet buffers a hundred rows before it checks their size and reads thousands at once, which is too many images.
+_IMAGE_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.row.count.limit": "256"}
+
 
 def convert_log(log: DataFrame, path: str) -> DataFrame:
     """Decode the records that the table at `path` lacks, append them, and return the whole table.
 
-    Chunks become typed lists in `items`. Rejected records lie apart, under `outcome=quarantined`, with
-    their reason and original bytes. One pass writes both, so the images are never cached.
+    Chunks become typed lists in `items`, a large one in several rows. Rejected records lie apart, under
+    `outcome=quarantined`, with their reason and original bytes. One pass writes both, so the images are never cached.
     """
-    spark, is_rejected = log.sparkSession, F.col("reject_reason").isNotNull()
-    converted = read_or_empty(spark, path, log.select(*LOG_POSITION).schema.toDDL())
-    chunks = frames.decode(logs.distinct_records(log).join(converted, list(LOG_POSITION), "left_anti")).select(
-        *LOG_POSITION,
-        "arrived_at",
-        "items",
-        "reject_reason",
-        F.when(is_rejected, F.col("record_value")).alias("record_value"),
-        F.when(is_rejected, "quarantined").otherwise("decoded").alias("outcome"),
-    )
-    chunks.write.parquet(path, "append", ["outcome"])
-    return read_or_empty(spark, path, chunks.schema.toDDL())
+    converted = read_or_empty(log.sparkSession, path, log.select(*LOG_POSITION).schema.toDDL())
+    records = logs.distinct_records(log.drop("topic", "record_key")).join(converted, list(LOG_POSITION), "left_anti")
+    outcome = F.when(F.col("reject_reason").isNull(), "decoded").otherwise("quarantined")
+    chunks = frames.decode(records, all_items=True).drop("decode_us").withColumn("outcome", outcome)
+    chunks.write.options(**_IMAGE_FILES).parquet(path, "append", ["outcome"])
+    return read_or_empty(log.sparkSession, path, chunks.schema.toDDL())
 
 
 def save_snapshots(log: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.chunks import decode_chunk, encode_chunk
+from streamlens.functions.chunks import decode_chunks, encode_chunk
 from streamlens.functions.clock import from_epoch_seconds, millis_between, to_epoch_seconds
 from streamlens.functions.jpeg import jpeg_size
 from streamlens.functions.numbers import floor_div
@@ -65,27 +65,24 @@ def decode_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def decode(log: DataFrame, with_images: bool = True) -> DataFrame:
-    """Add `items`, `decode_us` and the video server's `reject_reason` to records of the frame topic.
+def decode(log: DataFrame, with_images: bool = True, all_items: bool = False) -> DataFrame:
+    """Records of the frame topic with their `items`, counts and the video server's `reject_reason`.
 
-    `items` is null if the value holds no list, and holds null for each ill-formed item. Pass
-    `with_images=False` wherever the image bytes are not needed: they are most of the data.
+    `items` is null if the value holds no list, and holds null for an ill-formed item. It has the first item only,
+    unless `all_items`; then a large chunk takes several rows. Pass `with_images=False` wherever the image bytes are
+    not needed: they are most of the data. Only rejected records keep their `record_value`.
     """
-    chunks = log.withColumn("chunk", decode_chunk("record_value", with_images)).select(*log.columns, "chunk.*")
-    is_addressed = F.coalesce(F.get("items", 0)["stream_id"] != "", F.lit(False))
-    unusable = F.when(F.size("items") == 0, "empty_chunk").when(~is_addressed, "bad_frame")
-    return chunks.withColumn("reject_reason", F.coalesce("error", unusable)).drop("error")
+    return decode_chunks(log, with_images, all_items)
 
 
 def chunk_summary(chunks: DataFrame) -> DataFrame:
     """Per decoded record: why it was rejected, if it was, and how many items, frames and bytes it holds."""
-    sizes = F.array_compact("items.image_bytes")
-    return chunks.select(
+    return chunks.where(F.col("first_item") == 0).select(
         *LOG_POSITION,
         "reject_reason",
-        F.array_size("items.image_bytes").alias("item_count"),
-        F.array_size(sizes).alias("frame_count"),
-        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size).alias("image_bytes"),
+        "item_count",
+        "frame_count",
+        "image_bytes",
         F.when(F.col("reject_reason").isNull(), F.get("items.stream_id", 0)).alias("stream_id"),
     )
 
@@ -117,11 +114,11 @@ def leading_frames(chunks: DataFrame, need_stream_id: bool = True) -> DataFrame:
 
 def all_frames(log: DataFrame) -> DataFrame:
     """Every well-formed frame of every record, with its place in the chunk."""
-    items = decode(log).select(*LOG_POSITION, "arrived_at", F.posexplode("items").alias("item_index", "item"))
+    items = decode(log, all_items=True).select("*", F.posexplode("items").alias("place", "item"))
     produced_at = from_epoch_seconds(F.col("item.timestamp"))
     return items.where(F.col("item").isNotNull()).select(
         *LOG_POSITION,
-        "item_index",
+        (F.col("first_item") + F.col("place")).alias("item_index"),
         "item.stream_id",
         produced_at.alias("produced_at"),
         "arrived_at",
@@ -140,6 +137,6 @@ def first_frames(log: DataFrame) -> DataFrame:
 def running_totals(log: DataFrame) -> DataFrame:
     """Readable chunks and their items, counted cumulatively along each log partition."""
     frames = F.col("chunk_frames")
-    sizes = decode(log, with_images=False).select(*LOG_POSITION, F.array_size("items").alias("chunk_frames"))
+    sizes = decode(log, with_images=False).select(*LOG_POSITION, F.col("item_count").alias("chunk_frames"))
     chunks = materialize(distinct_records(sizes.where(frames.isNotNull())))
     return running(chunks, by_offset(), chunks_so_far=total(F.lit(1)), frames_so_far=total(frames))

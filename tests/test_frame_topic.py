@@ -17,7 +17,7 @@ import pytest
 from streamlens.jobs import video_archive
 from streamlens.operators import frames
 from streamlens.plans import video
-from tests.support import assert_rows, chunk, read_rows, record, rows_of, table
+from tests.support import add_file, assert_rows, at, chunk, read_rows, record, rows_of, table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
@@ -226,6 +226,27 @@ def test_hostile_records_are_set_aside_and_run_nothing(spark, tmp_path):
     assert not (tmp_path / "ran").exists()
 
 
+def test_a_chunk_decodes_however_far_it_inflates(spark):
+    size = 257 * 2**20
+    values = [chunk({"frame": bytes(size), "stream_id": "a"}), zlib.compress(bytes(size))]
+    log = table(spark, "video_log", [record(offset, value) for offset, value in enumerate([*values, values[0][:-9]])])
+    decoded = frames.decode(log, with_images=False).select("reject_reason", "image_bytes")
+    assert rows_of(decoded) == [(None, size), ("bad_pickle", None), ("bad_zlib", None)]
+
+
+def test_a_tiny_record_with_gigabytes_of_images_fails_no_job(spark, tmp_path):
+    # Made up: a pickle names one image 2,100 times in about a thousand bytes.
+    add_file(tmp_path, "video_log", [record(1, chunk(*[{"frame": bytes(2**20), "stream_id": "a"}] * 2100), 1)])
+    add_file(tmp_path, "viewer_events", [(1, "x", "join", "a", at(0))])
+    data_dir, url_length = str(tmp_path), len(data_url({"items": [{"frame": bytes(2**20)}]}))
+    assert rows_of(video.video_log_decode(spark, data_dir)) == [(0, 1, None, 2100, 2100, 2100 * 2**20, "a")]
+    listed = video.frame_explode(spark, data_dir).selectExpr("item_index", "length(frame)")
+    assert_rows(listed, [(index, 2**20) for index in range(2100)])
+    assert rows_of(video.first_frame_snapshot(spark, data_dir), "stream_id", "item_index") == [("a", 0)]
+    for query in (video.roomless_frame_relay, video.frame_room_delivery):
+        assert rows_of(query(spark, data_dir).selectExpr("length(image)")) == [(url_length,)]
+
+
 def test_converting_again_adds_only_new_records_and_quarantine_keeps_the_bytes(spark, tmp_path):
     old, new = record(1, chunk({"frame": b"x", "stream_id": "a"})), record(2, b"made-up junk")
     video_archive.convert_log(table(spark, "video_log", [old]), str(tmp_path / "chunks"))

@@ -60,9 +60,16 @@ def test_filtering_on_the_verdict_does_not_parse_records_again(spark, awkward_di
     assert [plan_of(result).count('{"objects":[') for result in filtered] == [2, 1, 1]
 
 
-@pytest.mark.parametrize("query", [video.frame_observations, video.frame_explode, video.frame_decode_audit])
-def test_images_pass_through_python_once_and_in_batches(spark, awkward_dir, plan_of, query):
-    assert re.findall(r"\) (\w+EvalPython)", plan_of(query(spark, awkward_dir))) == ["ArrowEvalPython"]
+@pytest.mark.parametrize(
+    ("query", "operator"),
+    [
+        (video.frame_observations, "MapInArrow"),
+        (video.frame_explode, "MapInArrow"),
+        (video.frame_decode_audit, "ArrowEvalPython"),
+    ],
+)
+def test_images_pass_through_python_once_and_in_batches(spark, awkward_dir, plan_of, query, operator):
+    assert re.findall(r"\) (\w+EvalPython|MapIn\w+)", plan_of(query(spark, awkward_dir))) == [operator]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
