@@ -1,12 +1,13 @@
 """The frame rate that a viewer page displays.
 
 The page's meter gives a reading with the first frame at least a second after its timer started, and
-restarts the timer. Every reading thus depends on the one before. To replay a very long page in parallel
-all the same, it is cut into time slices:
+restarts the timer. Every reading thus depends on the one before. To replay a page of any length in parallel
+and in linear time, it is cut into time slices:
 
-1. Only a few receipts of a slice can be the first to restart the timer. For each of them, work out
+1. Only a few receipts of a slice can be the first to restart the timer. For each of these *crossings*, work out
    the state in which the meter leaves the slice.
-2. Per page, chain these small tables to find the state in which the meter enters each slice.
+2. Chain the slices' tables into one of the same form for each stretch of slices, and the stretches' tables for
+   the page. Going back down gives the state in which the meter enters each stretch, and then each slice.
 3. Replay every slice from that state.
 """
 
@@ -17,14 +18,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import MINUTE, SECOND, micros
-from streamlens.functions.numbers import rounded_ratio
+from streamlens.functions.clock import SECOND, micros
+from streamlens.functions.numbers import floor_div, rounded_ratio
 from streamlens.operators.pages import is_connect, is_shown_frame
-from streamlens.operators.skew import split_by_load
 from streamlens.session import materialize
 
 _READING_US = micros(SECOND)
 _METER = "struct<since bigint, frames int>"
+_SLICES_PER_STRETCH = 128
 
 
 def _meter(since: Column, frames: Column | int) -> Column:
@@ -40,21 +41,23 @@ def _advance(meter: Column, tick: Column) -> Column:
     return F.when(_restarts(meter, tick), _meter(tick["instant"], 0)).otherwise(counted)
 
 
-def _ticks(*extra: str) -> Column:
-    """A group's events as the sorted array `ticks`."""
-    return F.sort_array(F.collect_list(F.struct("instant", "receipt_id", "is_reset", *extra))).alias("ticks")
+def _cross(meter: Column, part: Column) -> Column:
+    """The state in which the meter leaves a slice or stretch that it enters in the state `meter`."""
+    taken = F.get(F.filter(part["crossings"], lambda tick: _restarts(meter, tick)), 0)
+    return F.coalesce(taken["exit"], _meter(meter["since"], meter["frames"] + part["size"]))
 
 
 def _slices(events: DataFrame, width: timedelta) -> DataFrame:
-    """The `ticks` per page and slice. A tick's `hop` is the index of the first one a whole second later."""
-    in_slice = Window.partitionBy("page_id", "slice").orderBy("instant")
+    """The sorted `ticks` per page and slice. A tick's `hop` is the index of the first one a whole second later."""
+    in_slice = Window.partitionBy("page_id", "start").orderBy("instant")
     within_second = in_slice.rangeBetween(Window.unboundedPreceding, _READING_US - 1)
-    sliced = events.withColumn("slice", F.col("instant") - F.pmod("instant", F.lit(micros(width))))
-    return sliced.withColumn("hop", F.count("*").over(within_second)).groupBy("page_id", "slice").agg(_ticks("hop"))
+    sliced = events.withColumn("start", F.col("instant") - F.pmod("instant", F.lit(micros(width))))
+    ticks = F.sort_array(F.collect_list(F.struct("instant", "receipt_id", "is_reset", "hop"))).alias("ticks")
+    return sliced.withColumn("hop", F.count("*").over(within_second)).groupBy("page_id", "start").agg(ticks)
 
 
-def _crossings(width: timedelta) -> Column:
-    """The ticks that can be a slice's first restart, each with the meter's state at the slice's `exit`."""
+def _slice_tables(slices: DataFrame, width: timedelta) -> DataFrame:
+    """Each slice's `size`, and its `crossings` with the meter's state at the slice's `exit`."""
     ticks, size = F.col("ticks"), F.size("ticks")
 
     def hop(index: Column, _: Column) -> Column:
@@ -66,37 +69,49 @@ def _crossings(width: timedelta) -> Column:
 
     def crossing(tick: Column, index: Column) -> Column:
         before = F.get(ticks, index - 1)["instant"]
-        is_reachable = (before < F.col("slice") + _READING_US) & (tick["is_reset"] | (before < tick["instant"]))
-        hops, start = F.array_repeat(F.lit(0), width // SECOND), F.greatest(index, "last_reset")
+        is_reachable = (before < F.col("start") + _READING_US) & (tick["is_reset"] | (before < tick["instant"]))
+        hops, start = F.array_repeat(F.lit(0), F.least(size, F.lit(width // SECOND))), F.greatest(index, "last_reset")
         return F.when((index == 0) | is_reachable, tick.withField("exit", F.aggregate(hops, start, hop, exit_state)))
 
-    return F.array_compact(F.transform(ticks, crossing))
+    last_reset = F.array_max(F.transform(ticks, lambda tick, index: F.when(tick["is_reset"], index)))
+    # Without the generator, Spark would look for the last reset again for every crossing.
+    return slices.withColumn("last_reset", F.explode(F.array(last_reset))).select(
+        "page_id", "start", size.alias("size"), F.array_compact(F.transform(ticks, crossing)).alias("crossings")
+    )
 
 
-def _entry_states(slices: DataFrame, width: timedelta) -> DataFrame:
-    """Per page and slice, the meter's state on `entry`."""
-    summary = F.struct("slice", F.size("ticks").alias("size"), _crossings(width).alias("crossings"))
-    last_reset = F.array_max(F.transform("ticks", lambda tick, index: F.when(tick["is_reset"], index)))
+def _gathered(tables: DataFrame, *within: Column) -> DataFrame:
+    """A page's tables in order as `parts`, with their common `start` and `size`."""
+    parts = F.sort_array(F.collect_list(F.struct("start", "size", "crossings"))).alias("parts")
+    return tables.groupBy("page_id", *within).agg(parts, F.min("start").alias("start"), F.sum("size").alias("size"))
 
-    def cross(states: Column, part: Column) -> Column:
-        meter = F.element_at(states, -1)
-        taken = F.get(F.filter(part["crossings"], lambda tick: _restarts(meter, tick)), 0)
-        unbroken = _meter(meter["since"], meter["frames"] + part["size"])
-        return F.array_append(states, F.coalesce(taken["exit"], unbroken))
 
-    unopened = F.array(F.lit(None).cast(_METER))
-    # Without the generator, Spark would look for the last reset again for every crossing.
-    return (
-        slices.withColumn("last_reset", F.explode(F.array(last_reset)))
-        .groupBy("page_id")
-        .agg(F.sort_array(F.collect_list(summary)).alias("parts"))
-        .withColumn("entry", F.aggregate("parts", unopened, cross))
-        .select("page_id", F.inline(F.arrays_zip(F.col("parts.slice").alias("slice"), "entry")))
-    )
+def _stretch_crossings() -> Column:
+    """The crossings of those `parts` in which the timer can first restart, each followed to the last part's end."""
+    parts = F.col("parts")
+
+    def followed(part: Column, index: Column) -> Column:
+        def to_the_end(tick: Column) -> Column:
+            return tick.withField("exit", F.aggregate(F.slice(parts, index + 2, F.size(parts)), tick["exit"], _cross))
+
+        is_reachable = (index == 0) | (F.get(parts, index - 1)["start"] < F.col("start") + _READING_US)
+        return F.when(is_reachable, F.transform(part["crossings"], to_the_end))
+
+    return F.flatten(F.array_compact(F.transform(parts, followed)))
+
+
+def _entries(wholes: DataFrame) -> DataFrame:
+    """From the `entry` state of each whole to that of each of its `parts`."""
+
+    def extended(states: Column, part: Column) -> Column:
+        return F.array_append(states, _cross(F.element_at(states, -1), part))
+
+    states = F.slice(F.aggregate("parts", F.array("entry"), extended), 1, F.size("parts"))
+    return wholes.select("page_id", F.inline(F.arrays_zip(F.col("parts.start").alias("start"), states.alias("entry"))))
 
 
 def _readings() -> Column:
-    """The readings that replaying `ticks` from the state `entry` gives."""
+    """The readings that replaying `ticks` from the state `entry` gives; a slice has one a second at most."""
 
     def replay(state: Column, tick: Column) -> Column:
         meter, readings = state["meter"], state["readings"]
@@ -114,18 +129,8 @@ def _readings() -> Column:
     return F.aggregate("ticks", F.struct(F.col("entry").alias("meter"), none_yet.alias("readings")), replay)["readings"]
 
 
-def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFrame:
+def fps_readings(receipts: DataFrame, slice_width: timedelta = 30 * SECOND) -> DataFrame:
     """One row per reading of each page's meter, with the frame that gave it."""
-
-    def whole(events: DataFrame) -> DataFrame:
-        pages = events.groupBy("page_id").agg(_ticks()).withColumn("entry", F.lit(None).cast(_METER))
-        return pages.select("page_id", F.inline(_readings()))
-
-    def sliced(events: DataFrame) -> DataFrame:
-        slices = _slices(events, slice_width)
-        entered = slices.join(_entry_states(slices, slice_width), ["page_id", "slice"])
-        return entered.select("page_id", F.inline(_readings()))
-
     # The timer starts with a page's first receipt of any kind, and again with every connect.
     openings = receipts.groupBy("page_id").agg(F.min("received_at").alias("received_at"))
     meter_events = (
@@ -135,7 +140,14 @@ def fps_readings(receipts: DataFrame, slice_width: timedelta = MINUTE) -> DataFr
         .select("page_id", F.unix_micros("received_at").alias("instant"), "receipt_id", "is_reset")
     )
     # Telling shown frames from others reads the images, which should happen only once.
-    return split_by_load(materialize(meter_events), ["page_id"], calm=whole, busy=sliced).select(
+    slices, place = materialize(_slices(meter_events, slice_width)), ["page_id", "start"]
+    stretch = floor_div(F.col("start"), _SLICES_PER_STRETCH * micros(slice_width)).alias("stretch")
+    stretches = _gathered(_slice_tables(slices, slice_width), stretch)
+    pages = _gathered(stretches.withColumn("crossings", _stretch_crossings()))
+
+    entered_stretches = stretches.join(_entries(pages.withColumn("entry", F.lit(None).cast(_METER))), place)
+    readings = slices.join(_entries(entered_stretches), place).select("page_id", F.inline(_readings()))
+    return readings.select(
         "receipt_id",
         "page_id",
         F.timestamp_micros("instant").alias("received_at"),
