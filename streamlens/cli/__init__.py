@@ -44,17 +44,19 @@ _HELP = {
     "folder": "the job's own folder, for its output and checkpoint; use it again to resume",
     "fps": "frames per second and stream; 0 or less for no limit",
     "jitter_samples": "latencies that jitter is measured over",
-    "lateness": "seconds to wait for events that come out of order",
+    "lateness": "seconds that a periodic report waits for late frames before it goes out",
     "limit": "messages per stream or page",
     "load_id": "a name for this load; a name that was applied before is skipped",
+    "load_number": "the number of this load, above those before it; one that was published before is skipped",
     "metrics_topic": "the metrics topic",
-    "mode": "backlog or one-batch (input is complete), catch-up (more will follow) or live (keep running)",
+    "mode": "backlog (input is complete), catch-up (more will follow) or live (keep running)",
     "name": "one of the names that list-queries prints",
     "output": "where to write the result",
+    "partitions": "partitions of a Parquet topic",
     "period": "seconds between a stream's reports",
     "quarantine": "table for the records that cannot be stored",
-    "retention": "seconds for which records, counters and idle streams and pages are remembered",
     "rows": "rows to print",
+    "since": "first instant, in ISO 8601 (UTC unless it says otherwise)",
     "slide": "seconds between the starts of health windows",
     "source": "Parquet file or folder to read",
     "start": "where a first run begins: earliest, latest, or a Parquet table with the log positions already read",
@@ -65,6 +67,7 @@ _HELP = {
     "topic": "kafka://host:port/name, or a Parquet file or folder of records",
     "train_before": "end of the training period, in ISO 8601 (UTC unless it says otherwise)",
     "trigger": "seconds between live micro-batches",
+    "until": "first instant that is left out, in ISO 8601 (UTC unless it says otherwise)",
     "viewer_counts": "the folder of a track-viewers job",
     "viewer_events": "Parquet file or folder of viewer events",
     "window": "length of a health window in seconds",

@@ -7,19 +7,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.jobs import chains, chat_store, reporting, training, video_archive
-from streamlens.operators import frames, logs
+from streamlens.operators import frames, logs, reports
 from streamlens.operators.chat import HISTORY_LIMIT
 from streamlens.plans.catalog import all_queries
 from streamlens.schemas import LOG_POSITION, TABLES
 from streamlens.sources import database
 from streamlens.sources.frame_folders import read_frame_folder
-from streamlens.sources.topics import open_topic
+from streamlens.sources.topics import DEFAULT_PARTITIONS, open_topic
 
 _REPORTS = "stream_metrics"
 
 
-def _database_table(spark: SparkSession) -> database.DatabaseTable:
-    table = database.configured_table(spark, _REPORTS)
+def required_table(spark: SparkSession, name: str = _REPORTS) -> database.DatabaseTable:
+    """The database table that the session's settings name. Ends the command if they name none."""
+    table = database.configured_table(spark, name)
     if table is None:
         raise SystemExit(f"No database is named; set {database.SETTINGS_PREFIX}url.")
     return table
@@ -27,7 +28,7 @@ def _database_table(spark: SparkSession) -> database.DatabaseTable:
 
 def _stored_reports(spark: SparkSession, source: str | None) -> DataFrame:
     if source is None:
-        return _database_table(spark).scan(TABLES[_REPORTS])
+        return required_table(spark).scan(TABLES[_REPORTS])
     return spark.read.parquet(source)
 
 
@@ -83,7 +84,7 @@ def archive_metrics(spark: SparkSession, table: str, source: str | None = None,
 
 def load_database(spark: SparkSession, source: str) -> None:
     """Insert stored reports into the database that the session's settings name."""
-    reporting.load_database(_stored_reports(spark, source), _database_table(spark))
+    reporting.load_database(_stored_reports(spark, source), required_table(spark))
 
 
 def train_clusters(spark: SparkSession, output: str, source: str | None = None) -> None:
@@ -117,6 +118,19 @@ def history(spark: SparkSession, table: str, stream_id: str, limit: int = HISTOR
     chat_store.look_up_history(spark, table, stream_id, limit).show(limit, truncate=False)
 
 
+def live_history(spark: SparkSession, folder: str, stream_id: str, limit: int = HISTORY_LIMIT) -> None:
+    """Print one stream's newest messages from the table that store-chat keeps in its folder."""
+    chat_store.live_history(spark, folder, stream_id, limit).orderBy("history_position").show(limit, truncate=False)
+
+
+def publish_metrics(
+    spark: SparkSession, topic: str, load_number: int, source: str | None = None, partitions: int = DEFAULT_PARTITIONS
+) -> None:
+    """Publish a load of stored reports to a topic, keyed by stream and in time order."""
+    messages = reports.to_messages(_stored_reports(spark, source), "metrics_timestamp", "id")
+    open_topic(spark, topic, partitions).publish(messages, load_number)
+
+
 def replay_topic(spark: SparkSession, topic: str, output: str | None = None, rows: int = 20) -> None:
     """Print or write a topic's records as text, in log order."""
     _deliver(logs.replay_as_text(open_topic(spark, topic).replay()).orderBy(*LOG_POSITION), output, rows)
@@ -132,6 +146,18 @@ def save_snapshots(spark: SparkSession, topic: str, output: str) -> None:
     video_archive.save_snapshots(open_topic(spark, topic).replay(), output)
 
 
+def record_streams(spark: SparkSession, topic: str, table: str) -> None:
+    """Add the frame topic's new frames to a recording."""
+    video_archive.record_streams(open_topic(spark, topic).replay(), table)
+
+
+def replay_stream(
+    spark: SparkSession, table: str, stream_id: str, since: datetime, until: datetime, output: str
+) -> None:
+    """Write the recorded frames of one stream and time range, in order."""
+    video_archive.replay(spark, table, stream_id, since, until).write.parquet(output)
+
+
 def audit_frames(spark: SparkSession, captures: str, output: str | None = None, rows: int = 20) -> None:
     """Print or write which captured files are JPEG images, the broken ones first."""
     _deliver(frames.decode_audit(read_frame_folder(spark, captures)).orderBy("decodable", "file_path"), output, rows)
@@ -152,8 +178,12 @@ COMMANDS = (
     upgrade_chat,
     build_history,
     history,
+    live_history,
+    publish_metrics,
     replay_topic,
     convert_frames,
     save_snapshots,
+    record_streams,
+    replay_stream,
     audit_frames,
 )

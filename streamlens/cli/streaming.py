@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.cli.batch import required_table
 from streamlens.jobs import chains
 from streamlens.operators import logs
 from streamlens.operators.arrivals import STALL_THRESHOLD
@@ -18,7 +19,7 @@ from streamlens.sources.database import configured_table
 from streamlens.sources.frame_folders import stream_frame_folder
 from streamlens.sources.tables import stream_parquet
 from streamlens.sources.topics import FileTopic, KafkaTopic, Start, Topic, open_topic
-from streamlens.streaming import audience, chat, monitoring, producers, subscription, video, writers
+from streamlens.streaming import audience, chat, monitoring, producers, service_tables, subscription, video, writers
 from streamlens.streaming.runner import Schedule
 
 
@@ -60,12 +61,28 @@ def store_metrics(spark: SparkSession, topic: str, folder: str, schedule: Schedu
     writers.store_topic(log, writers.METRICS_WRITER, folder, schedule, database)
 
 
-def store_chat(spark: SparkSession, topic: str, folder: str, schedule: Schedule, start: str = "earliest") -> None:
-    """Validate the chat topic into a table, and into the database if the session's settings name one."""
+def store_chat(
+    spark: SparkSession, topic: str, folder: str, schedule: Schedule, start: str = "earliest", source: str | None = None
+) -> None:
+    """Validate the chat topic into a table that starts with any source's chat, and into any database that is named."""
+    if source:
+        writers.import_chat(spark.read.parquet(source), folder)
     log, database = _subscribe(spark, topic, folder, start), configured_table(spark, "chat_messages")
     writers.store_topic(log, writers.CHAT_WRITER, folder, schedule, database)
 
 
+def append_chat(spark: SparkSession, topic: str, folder: str, schedule: Schedule, start: str = "earliest") -> None:
+    """Validate the chat topic into the service's existing database table."""
+    table = service_tables.chat_table(required_table(spark, "chat_messages"))
+    service_tables.append_chat(_subscribe(spark, topic, folder, start), table, folder, schedule)
+
+
+def append_metrics(spark: SparkSession, topic: str, folder: str, schedule: Schedule, start: str = "earliest") -> None:
+    """Validate the metrics topic into the service's existing database table."""
+    table = service_tables.metrics_table(required_table(spark, "stream_metrics"))
+    service_tables.append_metrics(_subscribe(spark, topic, folder, start), table, folder, schedule)
+
+
 def count_outcomes(spark: SparkSession, chat_topic: str, metrics_topic: str, folder: str, schedule: Schedule) -> None:
     """Count storable and refused records of both topics per minute."""
     topics = {writers.CHAT_WRITER: chat_topic, writers.METRICS_WRITER: metrics_topic}
@@ -216,6 +233,8 @@ COMMANDS = (
     monitor_health,
     store_metrics,
     store_chat,
+    append_chat,
+    append_metrics,
     count_outcomes,
     track_latest,
     track_chat_health,

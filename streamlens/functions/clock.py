@@ -84,6 +84,16 @@ def _utc_wall_clock(time: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
+def utc_text(time: Column | str) -> Column:
+    """An instant as its UTC date and time, like '2025-06-09 07:05:01.25'."""
+    return _utc_wall_clock(time).cast("string")
+
+
+def from_utc_text(text: Column | str) -> Column:
+    """The inverse of `utc_text`."""
+    return F.concat(text, F.lit("Z")).cast("timestamp")
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return _utc_wall_clock(time).cast("date")
@@ -91,9 +101,9 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_hour_label(time: Column | str) -> Column:
     """The UTC day and hour of an instant, like '2025-06-09 07'."""
-    return F.substring_index(_utc_wall_clock(time).cast("string"), ":", 1)
+    return F.substring_index(utc_text(time), ":", 1)
 
 
 def utc_minute_label(time: Column | str) -> Column:
     """The UTC hour and minute of an instant, like '07:05'."""
-    return F.substring(F.substring_index(_utc_wall_clock(time).cast("string"), " ", -1), 1, 5)
+    return F.substring(F.substring_index(utc_text(time), " ", -1), 1, 5)

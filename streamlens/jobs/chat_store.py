@@ -13,6 +13,7 @@ from streamlens.session import cached
 from streamlens.sources import files
 from streamlens.sources.stream_layout import BUCKET, arrange_by_stream, only_stream
 from streamlens.sources.tables import append_missing, read_or_empty
+from streamlens.streaming.writers import CHAT_WRITER
 
 _CHAT = TABLES["chat_messages"]
 
@@ -58,3 +59,18 @@ def look_up_history(spark: SparkSession, path: str, stream_id: str, limit: int =
     reader = spark.read if has_messages else spark.read.schema(f"{_CHAT}, {BUCKET} int")
     messages = only_stream(reader.parquet(path), stream_id)
     return chat.history(messages, limit).orderBy("history_position")
+
+
+def live_history(
+    spark: SparkSession, folder: str, stream_id: str | None = None, limit: int = chat.HISTORY_LIMIT
+) -> DataFrame:
+    """One stream's newest messages, or every stream's, from the table that the chat writer fills in `folder`.
+
+    Equal times are ordered by stored id and then log position, missing ones last. An empty id is refused.
+    """
+    stored = CHAT_WRITER.table(spark, folder).read()
+    wanted = stored if stream_id is None else only_stream(stored, stream_id)
+    identity = ("stored_id", *LOG_POSITION)
+    tie_breaker = F.struct(*(part for name in identity for part in (F.isnull(name), F.col(name))))
+    newest = chat.newest_messages(wanted.withColumn("tie_breaker", tie_breaker), limit, ["tie_breaker"])
+    return newest.select("stream_id", "history_position", *identity, "sender", "message_text", "sent_at")

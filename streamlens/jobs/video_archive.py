@@ -1,14 +1,40 @@
-"""Batch jobs on the frame topic: converting it to a typed table, and saving snapshots."""
+"""Batch jobs on the frame topic: converting it to a typed table, saving snapshots, and recording streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from streamlens.functions.clock import SECOND, floor_time, utc_date
+from streamlens.functions.text import is_filled
 from streamlens.operators import frames, logs
+from streamlens.operators.skew import join_lookup
 from streamlens.schemas import LOG_POSITION
+from streamlens.sources.stream_layout import BUCKET, DAY, only_stream, with_bucket
 from streamlens.sources.tables import read_or_empty
 
+SEGMENT_LENGTH = 10 * SECOND
+
+_FRAME_PLACE = (*LOG_POSITION, "item_index")
+_PLAYING_ORDER = ("frame_time", *_FRAME_PLACE)
+_RECORDING = f"""
+    stream_id string, frame_time timestamp, kafka_partition int, kafka_offset bigint, item_index int, frame binary,
+    {DAY} date, {BUCKET} int
+"""
+_MANIFEST = """
+    stream_id string, segment_start timestamp, frame_count bigint, first_frame_at timestamp, last_frame_at timestamp,
+    image_bytes bigint, content_sha256 string
+"""
+
 # Parquet buffers a hundred rows before it checks their size and reads thousands at once, which is too many images.
 _IMAGE_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.row.count.limit": "256"}
 
@@ -32,3 +58,50 @@ def save_snapshots(log: DataFrame, path: str) -> DataFrame:
     snapshots = frames.first_frames(log)
     snapshots.write.parquet(path)
     return read_or_empty(log.sparkSession, path, snapshots.schema.toDDL())
+
+
+def record_streams(log: DataFrame, path: str) -> DataFrame:
+    """Add the frames that the recording at `path` lacks, by day and stream, and return the whole recording.
+
+    A frame's time is its own, or else that of its arrival. An interrupted run can simply be repeated.
+    """
+    recorded = read_or_empty(log.sparkSession, path, _RECORDING)
+    retained = recorded.join(log.select(*LOG_POSITION).distinct(), list(LOG_POSITION), "semi")
+    found = frames.all_frames(logs.distinct_records(log)).where(is_filled("stream_id"))
+    marked = join_lookup(found, retained.select(*_FRAME_PLACE, F.lit(True).alias("is_recorded")), _FRAME_PLACE, "left")
+    unrecorded = marked.where(F.isnull("is_recorded"))
+    new = with_bucket(unrecorded).withColumn("frame_time", F.coalesce("produced_at", "arrived_at"))
+    placed = new.withColumn(DAY, utc_date("frame_time")).select(*recorded.columns).hint("rebalance", DAY, BUCKET)
+    arranged = placed.sortWithinPartitions(DAY, BUCKET, "stream_id", *_PLAYING_ORDER)
+    arranged.write.options(**_IMAGE_FILES).parquet(path, "append", [DAY, BUCKET])
+    return read_or_empty(log.sparkSession, path, _RECORDING)
+
+
+def replay(spark: SparkSession, path: str, stream_id: str, start: datetime, end: datetime) -> DataFrame:
+    """One stream's recorded frames from `start` up to `end`, in order. Only its folders of those days are read."""
+    stream = only_stream(read_or_empty(spark, path, _RECORDING), stream_id)
+    days = stream.where(F.col(DAY).between(utc_date(F.lit(start)), utc_date(F.lit(end)))).drop(DAY)
+    return days.where((F.col("frame_time") >= start) & (F.col("frame_time") < end)).orderBy(*_PLAYING_ORDER)
+
+
+def manifest(recording: DataFrame, length: timedelta = SEGMENT_LENGTH) -> DataFrame:
+    """Each stream's segments of `length`, with a digest of their images in order, which is fed one image at a time."""
+    row_type = to_arrow_type(StructType.fromDDL(_MANIFEST))
+
+    def segments(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for segment, own in groupby(rows, itemgetter(0, 1)):
+            digest, count, size, first = hashlib.sha256(), 0, 0, None
+            for _, _, time, image in own:
+                digest.update(image)
+                count, size, first = count + 1, size + len(image), time if first is None else first
+            yield *segment, count, first, time, size, digest.hexdigest()
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = segments(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while portion := list(islice(summaries, 10_000)):
+            yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
+
+    cut = recording.withColumn("segment", F.unix_micros(floor_time("frame_time", length)))
+    in_order = cut.repartition("stream_id", "segment").sortWithinPartitions("stream_id", *_PLAYING_ORDER)
+    images = in_order.select("stream_id", "segment", F.unix_micros("frame_time"), "frame")
+    return images.mapInArrow(summarize, _MANIFEST)

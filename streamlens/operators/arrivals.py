@@ -14,15 +14,15 @@ from streamlens.functions.clock import (
     MINUTE,
     SECOND,
     floor_time,
-    interval_text,
     micros,
     micros_between,
     seconds_between,
     shift_time,
 )
 from streamlens.functions.text import is_filled
-from streamlens.operators.ordered import by_time, in_key_order, with_lookback
+from streamlens.operators.ordered import by_time, first_per_key, in_key_order, running, total, with_lookback
 from streamlens.schemas import LOG_POSITION
+from streamlens.session import materialize
 
 # The order in which the server handled frames. A redelivered frame is handled, and counted, again.
 ARRIVAL_ORDER = ("received_at", *LOG_POSITION)
@@ -85,6 +85,13 @@ def trailing_fps(arrivals: DataFrame, span: timedelta = SECOND) -> DataFrame:
     )
 
 
+def slot_ends(arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> DataFrame:
+    """Each stream's first and last `received_at` per slot of `threshold`: all that `silences` looks at."""
+    slots = arrivals.groupBy("stream_id", floor_time("received_at", threshold))
+    ends = slots.agg(F.array_distinct(F.array(F.min("received_at"), F.max("received_at"))).alias("ends"))
+    return ends.select("stream_id", F.explode("ends").alias("received_at"))
+
+
 def silences(arrivals: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> DataFrame:
     """Each stream's gaps longer than `threshold`, and its last frame with a null `resumed_at`.
 
@@ -144,15 +151,45 @@ def send_rate(arrivals: DataFrame, window_seconds: Sequence[int] = (5, 1)) -> Da
     )
 
 
-def consumer_throughput(arrivals: DataFrame, period: timedelta = timedelta(seconds=5)) -> DataFrame:
-    """Frames consumed per period over all streams, and the latency of the last one. Works on streams."""
-    return (
-        arrivals.groupBy(F.window("received_at", interval_text(period)))
-        .agg(
-            F.count("*").alias("frames_consumed"),
-            F.max_by(latency_ms(), F.struct(*ARRIVAL_ORDER)).alias("last_latency_ms"),
-        )
-        .select(F.col("window.start").alias("window_start"), "frames_consumed", "last_latency_ms")
+def throughput_totals(arrivals: DataFrame, period: timedelta = timedelta(seconds=5)) -> DataFrame:
+    """Per period, the number of these frames and the `last` of them. `consumer_throughput` combines such totals."""
+    last = F.max(F.struct(*ARRIVAL_ORDER, latency_ms().alias("latency_ms")))
+    periods = arrivals.groupBy(floor_time("received_at", period).alias("window_start"))
+    return periods.agg(F.count("*").alias("frames"), last.alias("last"))
+
+
+def consumer_throughput(totals: DataFrame) -> DataFrame:
+    """Frames consumed per period over all streams, and the latency of the last one."""
+    return totals.groupBy("window_start").agg(
+        F.sum("frames").alias("frames_consumed"), F.max("last")["latency_ms"].alias("last_latency_ms")
+    )
+
+
+def consumer_backlog(arrivals: DataFrame) -> DataFrame:
+    """Per log partition and minute: how many frames, and bytes, were still waiting whenever one was handled.
+
+    A frame joins its partition's queue when it is produced and leaves it when it is first received. The backlog is
+    the running sum of these steps, so frames are never paired with each other.
+    """
+    handled = arrivals.select(*LOG_POSITION, "produced_at", "received_at", "frame_bytes")
+    waits = F.coalesce(F.col("produced_at") < F.col("received_at"), F.lit(False)).cast("int")
+    both_ends = F.stack(F.lit(2), "produced_at", waits, F.lit(0), "received_at", -waits, F.lit(1))
+    steps = (
+        first_per_key(handled, LOG_POSITION, ["received_at"])
+        .select("kafka_partition", "frame_bytes", both_ends.alias("time", "step", "frames"))
+        .where((F.col("step") != 0) | (F.col("frames") > 0))
+        .withColumn("byte_step", F.col("step") * F.col("frame_bytes"))
+        .groupBy("kafka_partition", "time")
+        .agg(*(F.sum(name).alias(name) for name in ("step", "byte_step", "frames")))
+    )
+    sums = {"backlog": total(F.col("step")), "backlog_bytes": total(F.col("byte_step"))}
+    queues = running(materialize(steps), by_time(["kafka_partition"], "time"), **sums).where(F.col("frames") > 0)
+    return queues.groupBy("kafka_partition", floor_time("time", MINUTE).alias("minute_start")).agg(
+        F.sum("frames").alias("frame_count"),
+        (F.sum(F.col("backlog").cast("double") * F.col("frames")) / F.sum("frames")).alias("avg_backlog"),
+        F.max("backlog").alias("peak_backlog"),
+        F.max("backlog_bytes").alias("peak_backlog_bytes"),
+        F.min_by("time", F.struct(-F.col("backlog"), "time")).alias("peak_at"),
     )
 
 

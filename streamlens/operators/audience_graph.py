@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.components import connected_components
 from streamlens.operators.presence import is_join
-from streamlens.operators.skew import join_lookup
-from streamlens.session import materialize, materialize_as_table
+from streamlens.operators.skew import join_lookup, with_group_totals
+from streamlens.session import materialize, shuffle_partitions
 
-# A viewer of more streams than this has their pairs spread over several tasks.
-_STREAMS_PER_BLOCK = 256
+# A viewer of more streams than this, or a stream with more viewers, is spread over several tasks.
+_BLOCK_SIZE = 256
 
 
 def _memberships(events: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 
     Each pair of one viewer's streams is a row of the result, so none can be spared.
     """
-    members = _memberships(events).withColumn("blocks", F.ceil(F.col("streams") / _STREAMS_PER_BLOCK))
+    members = _memberships(events).withColumn("blocks", F.ceil(F.col("streams") / _BLOCK_SIZE))
     firsts = members.select(
         "sid",
         F.pmod(F.xxhash64("stream_id"), "blocks").alias("block"),
@@ -44,9 +45,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     shared = F.count("*")
     either = F.max(F.col("viewers_a") + F.col("viewers_b")) - shared
     # The join's input is small beside its output, so adaptive execution must not merge its tasks.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        firsts.repartition(tasks, "sid", "block")
+        firsts.repartition(shuffle_partitions(events.sparkSession), "sid", "block")
         .join(seconds.hint("merge"), ["sid", "block"])
         .where(F.col("stream_a") < F.col("stream_b"))
         .groupBy("stream_a", "stream_b")
@@ -54,71 +54,44 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     )
 
 
+def _two_steps(firsts: DataFrame, ranked: DataFrame, start: str, via: str) -> DataFrame:
+    """The paths from a `start` of `firsts`, by its `via`, to an `other` that is less connected than the start.
+
+    The memberships of a well-connected `via` are salted, and the few paths that lead there are copied to each salt.
+    """
+    salts = F.least(F.ceil(F.col(f"{via}.degree") / _BLOCK_SIZE), F.lit(shuffle_partitions(ranked.sparkSession)))
+    onward = ranked.select(via, F.pmod(F.xxhash64(start), salts).alias("salt"), F.col(start).alias("other"))
+    paths = firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).join(onward, [via, "salt"])
+    return paths.where(F.col("other") < F.col(start))
+
+
 def _links(members: DataFrame) -> DataFrame:
     """Edges that connect exactly the streams which chains of two or more shared viewers connect.
 
     Two streams and two viewers of both form a cycle. Each cycle is found from its best-connected member
     (Chiba and Nishizeki, 1985), so neither a crawler's streams nor a big stream's viewers are paired up.
     """
-    ranked = members.select(
-        F.struct("viewers", "stream_id").alias("stream"),
-        F.struct("streams", "sid").alias("viewer"),
-        (F.col("viewers") >= F.col("streams")).alias("stream_leads"),
-    )
+    stream = F.struct(F.col("viewers").alias("degree"), F.col("stream_id").alias("id")).alias("stream")
+    viewer = F.struct(F.col("streams").alias("degree"), F.col("sid").alias("id")).alias("viewer")
+    ranked, stream_leads = members.select(stream, viewer), F.col("stream.degree") >= F.col("viewer.degree")
     from_streams = (
-        ranked.where("stream_leads")
-        .join(ranked.select("viewer", F.col("stream").alias("other")), "viewer")
-        .where(F.col("other") < F.col("stream"))
-        .groupBy(F.col("stream.stream_id").alias("a"), F.col("other.stream_id").alias("b"))
+        _two_steps(ranked.where(stream_leads), ranked, "stream", "viewer")
+        .groupBy(F.col("stream.id").alias("a"), F.col("other.id").alias("b"))
         .count()
         .where(F.col("count") > 1)
     )
-    common_streams = Window.partitionBy("viewer", "other")
-    from_viewers = (
-        ranked.where(~F.col("stream_leads"))
-        .join(ranked.select("stream", F.col("viewer").alias("other")), "stream")
-        .where(F.col("other") < F.col("viewer"))
-        .select(F.col("stream.stream_id").alias("a"), F.min("stream.stream_id").over(common_streams).alias("b"))
+    shared = _two_steps(ranked.where(~stream_leads), ranked, "viewer", "stream").select(
+        F.col("viewer.id").alias("viewer"), F.col("other.id").alias("other"), F.col("stream.id").alias("a")
     )
-    return from_streams.drop("count").unionByName(from_viewers)
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a smaller one is on no other edge."""
-    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "is_leaf"))
-    unsettled = ends.groupBy("end").agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges `a, b` to rows `node, root`: each node that is not the smallest of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al. (2014). The passes needed grow with
-    the logarithm of a component's size and not with its diameter, and no pass adds edges.
-    """
-
-    def pointing_down(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        return materialize_as_table(ordered.where(F.col("node") != F.col("root")).distinct())
-
-    def smallest_neighbours(pairs: DataFrame, of: str) -> DataFrame:
-        return pairs.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
-
-    edges = pointing_down(edges)
-    while not _is_forest_of_stars(edges):
-        large = join_lookup(edges, smallest_neighbours(edges, "root"), ["root"], "left")
-        edges = large.select("node", F.coalesce("smallest", "root").alias("root"))
-        small = join_lookup(edges, smallest_neighbours(edges, "node"), ["node"])
-        moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-        edges = pointing_down(small.select(moved.alias("a"), F.col("smallest").alias("b")))
-    return edges
+    from_viewers = with_group_totals(shared, ["viewer", "other"], ["a"], b=(F.min, "a"))
+    return from_streams.drop("count").union(from_viewers.select("a", "b"))
 
 
 def audience_communities(events: DataFrame) -> DataFrame:
     """Each stream's community, named after its smallest stream id. Two shared viewers link two streams."""
     streams = events.where(is_join()).select("stream_id").distinct()
     roots = connected_components(_links(_memberships(events))).withColumnRenamed("node", "stream_id")
-    community_id = F.coalesce("root", "stream_id").alias("community_id")
+    community_id = F.coalesce("component", "stream_id").alias("community_id")
     members = materialize(streams.join(roots, "stream_id", "left").select("stream_id", community_id))
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return join_lookup(members, sizes, ["community_id"]).select(*members.columns, "community_size")

@@ -55,6 +55,7 @@ def to_messages(frames: DataFrame) -> DataFrame:
         F.col("stream_id").cast("binary").alias("record_key"),
         encode_chunk(item).alias("record_value"),
         F.col("produced_at").alias("arrived_at"),
+        F.col("file_path").alias("tie_breaker"),
     )
 
 

@@ -21,7 +21,7 @@ from streamlens.operators.arrivals import ARRIVAL_ORDER, JITTER_SAMPLES, latency
 
 # Sums are doubles: exact for whole numbers below 2^53, and no declared frame size can overflow them.
 TALLY = """
-    stream_id string, report_time timestamp, first_seen_at timestamp, reported_until timestamp,
+    stream_id string, report_time timestamp, first_seen_at timestamp,
     frame_count bigint, latency_us double, processing_us double, frame_bytes double, viewer_change bigint,
     samples array<struct<received_at timestamp, kafka_partition int, kafka_offset bigint, latency_us bigint>>
 """
@@ -73,17 +73,15 @@ def tally(arrivals: DataFrame, viewer_changes: DataFrame, reporting: Reporting)
     viewers = viewer_changes.groupBy(reporting.next_report("ts").alias("report_time"), "stream_id").agg(
         F.min("ts").alias("first_seen_at"), F.sum("viewer_change").alias("viewer_change")
     )
-    tallies = sums.unionByName(samples, allowMissingColumns=True).unionByName(viewers, allowMissingColumns=True)
-    return tallies.withColumn("reported_until", F.lit(None).cast("timestamp"))
+    return sums.unionByName(samples, allowMissingColumns=True).unionByName(viewers, allowMissingColumns=True)
 
 
 def consolidate(tallies: DataFrame, reporting: Reporting) -> DataFrame:
     """Leave one tally per stream and report time, with the time that the stream is `counted_from`.
 
-    A tally that falls in the warm-up, or in a period that is already reported, joins the next report.
+    A tally that falls in the warm-up joins the next report.
     """
-    stream = Window.partitionBy("stream_id")
-    counted_from = F.coalesce(F.max("reported_until").over(stream), F.min("first_seen_at").over(stream))
+    counted_from = F.min("first_seen_at").over(Window.partitionBy("stream_id"))
     first_report = reporting.next_report(shift_time("counted_from", reporting.warm_up))
     return (
         tallies.withColumn("counted_from", counted_from)
@@ -125,29 +123,23 @@ def to_reports(consolidated: DataFrame, reporting: Reporting) -> DataFrame:
     )
 
 
-def carry_forward(consolidated: DataFrame, is_reported: Column, reporting: Reporting) -> DataFrame:
-    """The tallies that later reports need: open ones, and one per stream that stands for all reported."""
-    newest_first = Window.partitionBy("stream_id").orderBy(F.size("samples") == 0, F.desc("report_time"))
-    recent_samples = F.collect_list(F.when(F.col("recency") <= reporting.jitter_samples, F.col("samples")))
-    last_report = F.max(F.when(F.col("frame_count") > 0, F.col("report_time")))
-    reported = (
-        consolidated.where(is_reported)
-        .withColumn("recency", F.row_number().over(newest_first))
-        .groupBy("stream_id")
-        .agg(
-            F.coalesce(last_report, F.min("counted_from")).alias("reported_until"),
-            F.sum("viewer_change").alias("viewer_change"),
-            reporting.newest_samples(recent_samples).alias("samples"),
-        )
-    )
-    still_open = consolidated.where(~is_reported).withColumnRenamed("counted_from", "first_seen_at")
-    return still_open.unionByName(reported, allowMissingColumns=True)
+def with_past_condensed(tallies: DataFrame, reporting: Reporting) -> DataFrame:
+    """Tallies that give the same reports from each stream's `since` on, with a few rows for all of its past.
 
-
-def without_idle_streams(carried: DataFrame, active_since: Column) -> DataFrame:
-    """Forget the streams that have no viewer and have not reported since then. They will start afresh."""
-    is_idle = (F.col("reported_until") < active_since) & (F.zeroifnull("viewer_change") == 0)
-    return carried.where(~is_idle.eqNullSafe(True))
+    Later reports need only the stream's start, its audience, the time of its last report, and its newest samples.
+    """
+    time, is_past = F.col("report_time"), F.col("report_time") < shift_time("since", -reporting.period)
+    past = tallies.where(is_past)
+    sums = past.groupBy("stream_id").agg(
+        F.coalesce(F.max(F.when(F.col("frame_count") > 0, time)), F.min(time)).alias("report_time"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("frame_count").alias("frame_count"),
+        F.sum("viewer_change").alias("viewer_change"),
+    )
+    recency = F.rank().over(Window.partitionBy("stream_id").orderBy(time.desc()))
+    samples = past.where(F.col("samples").isNotNull()).select("stream_id", time, "samples", recency.alias("recency"))
+    newest = samples.where(F.col("recency") <= reporting.jitter_samples).drop("recency")
+    return tallies.where(~is_past).unionByName(sums, True).unionByName(newest, True).drop("since")
 
 
 def interval_reports(arrivals: DataFrame, viewer_events: DataFrame, reporting: Reporting = Reporting()) -> DataFrame:

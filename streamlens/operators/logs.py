@@ -38,9 +38,12 @@ def recorded_offsets(rows: DataFrame) -> DataFrame:
 
 
 def records_after(log: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records past their partition's recorded offset; all of them where it has none."""
-    is_new = F.coalesce(F.col("kafka_offset") > F.col("recorded_offset"), F.lit(True))
-    return join_lookup(log, offsets, ["kafka_partition"], "left").where(is_new).select(*log.columns)
+    """The records past their partition's recorded offset; all of them where it has none.
+
+    The offsets, one per partition of the topic, become a filter that the scan applies, so older files are skipped.
+    """
+    terms = (f"(kafka_partition <> {partition} OR kafka_offset > {offset})" for partition, offset in offsets.collect())
+    return log.where(" AND ".join(terms) or "true")
 
 
 def records_up_to(log: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -9,25 +9,30 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from streamlens.functions.clock import MINUTE, floor_time, from_epoch_seconds, millis_since, utc_minute_label
+from streamlens.functions.clock import HOUR, SECOND, from_epoch_seconds, millis_since, shift_time, utc_minute_label
 from streamlens.functions.text import is_filled
 from streamlens.operators.arrivals import STALL_THRESHOLD, is_stall
 from streamlens.operators.chat import TAIL_LIMIT, shown_sender
-from streamlens.operators.ordered import by_time, first_per_key, in_key_order, latest, running, tail_per_key
-from streamlens.operators.skew import join_lookup, split_by_load
+from streamlens.operators.ordered import (
+    by_time,
+    first_per_key,
+    in_key_order,
+    latest,
+    lowest_ahead,
+    running,
+    tail_per_key,
+    with_lookback,
+)
+from streamlens.operators.skew import join_lookup
 from streamlens.session import materialize
 
 RECEIPT_ORDER = ("received_at", "receipt_id")
 
-ROLLING_LIST = """
-    page_id bigint, tail_position int, receipt_id bigint,
-    message_id string, sender string, message_text string, changed_at timestamp
-"""
+# How often a page checks whether its stream has stalled.
+STALL_CHECK = 2 * SECOND
 
 
 def is_connect() -> Column:
@@ -97,11 +102,37 @@ def status_bars(receipts: DataFrame, threshold: timedelta = STALL_THRESHOLD) ->
     return bars.select("page_id", "last_seen_at", status.alias("status"), "frames_shown", "latency_ms", "viewer_count")
 
 
+def stall_notices(receipts: DataFrame, threshold: timedelta = STALL_THRESHOLD) -> DataFrame:
+    """Each time that a page showed its paused notice, and the frame or connect that cleared it, if any.
+
+    The notice appears at the first check that finds the last frame older than `threshold`. A silence that nothing
+    ends lasts until the page's last receipt.
+    """
+    delay, ends_silence = (threshold // STALL_CHECK + 1) * STALL_CHECK, is_shown_frame() | is_connect()
+    events = receipts.where(ends_silence).select("page_id", "page_stream_id", *RECEIPT_ORDER, "event_name")
+    closings = receipts.groupBy("page_id").agg(F.max("received_at").alias("received_at"), F.lit(True).alias("is_end"))
+    order = ("received_at", "is_end", "receipt_id")
+    look_ahead = partial(running, next=lowest_ahead(F.struct(*order, "event_name"), inclusive=False))
+    # Telling shown frames from others reads the images, which should happen only once.
+    timeline = materialize(events.unionByName(closings, allowMissingColumns=True))
+    silences = in_key_order(timeline, by_time(["page_id"], *order), look_ahead)
+    return silences.where(~is_connect() & is_stall("received_at", "next.received_at", delay)).select(
+        "receipt_id",
+        "page_id",
+        "page_stream_id",
+        F.col("received_at").alias("last_frame_at"),
+        shift_time("received_at", delay).alias("alert_at"),
+        F.when(F.isnull("next.is_end"), F.col("next.received_at")).alias("cleared_at"),
+        F.col("next.event_name").alias("cleared_by"),
+    )
+
+
 def own_chat(receipts: DataFrame) -> DataFrame:
     """The chat receipts that a page accepts: they have an id and belong to its stream. Works on streams."""
     is_chat = (F.col("event_name") == "new_chat_message") & is_filled("payload.message_id")
     return receipts.where(is_chat & is_filled("page_stream_id") & _is_for_own_stream()).select(
         "page_id",
+        "payload.stream_id",
         "payload.message_id",
         "receipt_id",
         "received_at",
@@ -120,68 +151,53 @@ def chat_tails(receipts: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
     )
 
 
-def _since_last_flush(messages: DataFrame, limit: int) -> DataFrame:
-    """Leave out the messages that cannot affect a page's final list.
+def since_last_flush(messages: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
+    """The ids and places of the messages that can affect a page's final list.
 
     `limit` messages in a row that the page has never seen are all appended and push out everything
     else. Whatever came before the last such run no longer matters.
     """
-    place = F.struct(*RECEIPT_ORDER)
-    firsts = messages.groupBy("page_id", "message_id").agg(F.min(place).alias("first"))
-    marked = messages.select("page_id", *RECEIPT_ORDER).join(
-        firsts.select("first.receipt_id", F.lit(True).alias("is_new")), "receipt_id", "left"
-    )
-    minute = Window.partitionBy("page_id", floor_time("received_at", MINUTE)).orderBy(*RECEIPT_ORDER)
-    flushes = (
-        marked.where(F.col("received_at").isNotNull())
-        .withColumn("new_ahead", F.count("is_new").over(minute.rowsBetween(0, limit - 1)))
-        .where(F.col("new_ahead") == limit)
-        .groupBy("page_id")
-        .agg(F.max(place).alias("flush"))
-    )
+    ids, place = messages.select("page_id", "message_id", *RECEIPT_ORDER), F.struct(*RECEIPT_ORDER)
+    firsts = ids.groupBy("page_id", "message_id").agg(F.min(place)["receipt_id"].alias("receipt_id"))
+    marked = ids.join(firsts.select("receipt_id", F.lit(True).alias("is_new")), "receipt_id", "left")
+
+    def run_start(in_order: WindowSpec) -> dict[str, Column]:
+        is_flush = F.count("is_new").over(in_order.rowsBetween(1 - limit, 0)) == limit
+        return {"flush": F.when(is_flush, F.lag(place, limit - 1).over(in_order))}
+
+    look_back = partial(with_lookback, depth=limit - 1, columns=run_start)
+    runs = in_key_order(materialize(marked), by_time(["page_id"], *RECEIPT_ORDER, width=HOUR / 4), look_back)
+    flushes = runs.where(F.col("flush").isNotNull()).groupBy("page_id").agg(F.max("flush").alias("flush"))
     matters = F.col("flush").isNull() | (place >= F.col("flush"))
-    return join_lookup(messages, flushes, ["page_id"], "left").where(matters).drop("flush")
+    return join_lookup(ids, flushes, ["page_id"], "left").where(matters).drop("flush")
 
 
-def _replay(messages: DataFrame, limit: int) -> DataFrame:
-    """Fold each page's messages, in order, into its list. A task holds one list at a time."""
-    schema = to_arrow_schema(StructType.fromDDL(ROLLING_LIST))
+def _held_receipts(ids: DataFrame, limit: int) -> DataFrame:
+    """Fold each page's message ids, in order, into the receipts that its list holds. A task has one list at a time."""
 
-    def final_entries(rows: Iterator[dict]) -> Iterator[dict]:
-        for _, page in groupby(rows, itemgetter("page_id")):
+    def survivors(rows: Iterator[tuple]) -> Iterator[int]:
+        for _, page in groupby(rows, itemgetter(0)):
             held = {}
-            for message in page:
-                held.setdefault(message["message_id"], message)
+            for _, message_id, receipt_id in page:
+                held.setdefault(message_id, receipt_id)
                 if len(held) > limit:
                     del held[next(iter(held))]
-            changed_at = max(entry["changed_at"] for entry in held.values())
-            for place, entry in enumerate(held.values(), 1):
-                yield {**entry, "tail_position": place, "changed_at": changed_at}
+            yield from held.values()
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = final_entries(row for batch in batches for row in batch.to_pylist())
-        while portion := list(islice(entries, 10_000)):
-            yield pa.RecordBatch.from_pylist(portion, schema)
-
-    return (
-        messages.repartition("page_id")
-        .sortWithinPartitions("page_id", "received_at", "tail_position", "receipt_id")
-        .withColumn("changed_at", F.unix_micros(F.coalesce("received_at", "changed_at")))
-        .drop("received_at", "tail_position")
-        .mapInArrow(replay, ROLLING_LIST)
-    )
+        receipt_ids = survivors(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while portion := list(islice(receipt_ids, 10_000)):
+            yield pa.record_batch({"receipt_id": portion})
+
+    in_order = ids.repartition("page_id").sortWithinPartitions("page_id", *RECEIPT_ORDER)
+    return in_order.select("page_id", "message_id", "receipt_id").mapInArrow(replay, "receipt_id bigint")
 
 
-def roll_chat_lists(lists: DataFrame, messages: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
-    """Apply `own_chat` messages to pages' `ROLLING_LIST`s, which ignore an id only while they hold it.
+def rolling_lists(messages: DataFrame, limit: int = TAIL_LIMIT) -> DataFrame:
+    """The `own_chat` messages in each page's final list, which ignores an id only while it holds it.
 
-    Each message's fate depends on all before it, so a page with new messages is replayed in order.
-    Of a very long page, the part that cannot matter is first cut off in parallel.
+    Each message's fate depends on all before it. The part of a page that cannot matter is cut off in parallel, and
+    only the ids of the rest are replayed in order.
     """
-    addressed = messages.select("page_id").distinct()
-    # The entries already held have no `received_at`, which puts them first.
-    held = lists.join(addressed, "page_id", "left_semi")
-    pending = messages.drop("epoch_sec").unionByName(held, allowMissingColumns=True)
-    shorten = partial(_since_last_flush, limit=limit)
-    changed = _replay(split_by_load(pending, ["page_id"], calm=lambda part: part, busy=shorten), limit)
-    return changed.unionByName(lists.join(addressed, "page_id", "left_anti"))
+    held = messages.join(_held_receipts(since_last_flush(messages, limit), limit), "receipt_id", "semi")
+    return held.withColumn("tail_position", F.row_number().over(Window.partitionBy("page_id").orderBy(*RECEIPT_ORDER)))

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import MINUTE, from_epoch_seconds, to_exact_epoch_seconds
 from streamlens.functions.json import JsonRecords, to_json_bytes, with_typed_object
 from streamlens.functions.text import json_utf8_discarding, position_id, utf8_or_null, utf8_replacing
-from streamlens.operators.ordered import Ordering, by_time, in_key_order, last_per_key
-from streamlens.schemas import LOG_POSITION, MAX_STREAM_ID_CHARS, REPORT_MEASURES, REPORT_MESSAGE
+from streamlens.operators.ordered import Ordering, by_offset, by_time, in_key_order, last_per_key, running, total
+from streamlens.schemas import (
+    LOG_POSITION,
+    MAX_STREAM_ID_CHARS,
+    REPORT_MEASURE_COLUMNS,
+    REPORT_MEASURES,
+    REPORT_MESSAGE,
+)
 
 # A stream's first report may have too few samples for jitter.
 OPTIONAL_FIELD = "latency_stddev_ms"
@@ -23,13 +29,29 @@ OPTIONAL_FIELD = "latency_stddev_ms"
 REPORT_KEY = ("stream_id", "metrics_timestamp")
 
 
-def to_messages(reports: DataFrame) -> DataFrame:
-    """Interval reports as topic records: JSON with its nulls, keyed by stream id."""
-    timestamp = to_exact_epoch_seconds("report_time").alias("timestamp")
+def to_messages(reports: DataFrame, time: str = "report_time", tie_breaker: str | None = None) -> DataFrame:
+    """Reports as topic records: JSON with its nulls, keyed by stream id."""
+    timestamp = to_exact_epoch_seconds(time).alias("timestamp")
     return reports.select(
         F.col("stream_id").cast("binary").alias("record_key"),
         to_json_bytes("stream_id", timestamp, *REPORT_MEASURES).alias("record_value"),
-        F.col("report_time").alias("arrived_at"),
+        F.col(time).alias("arrived_at"),
+        *([F.col(tie_breaker).alias("tie_breaker")] if tie_breaker else []),
+    )
+
+
+def from_messages(log: DataFrame) -> DataFrame:
+    """The inverse of `to_messages`, with each record's place in the topic and among those of its stream."""
+    fields = f"stream_id string, timestamp decimal(19,6), {REPORT_MEASURE_COLUMNS}"
+    numbered = running(log, by_offset("record_key"), stream_position=total(F.lit(1)))
+    return with_typed_object(numbered, "report", F.col("record_value").cast("string"), fields).select(
+        F.col("kafka_partition").alias("log_partition"),
+        F.col("kafka_offset").alias("log_offset"),
+        "record_key",
+        "report.stream_id",
+        "stream_position",
+        F.timestamp_seconds("report.timestamp").alias("metrics_timestamp"),
+        *(f"report.{name}" for name in REPORT_MEASURES),
     )
 
 

@@ -10,7 +10,6 @@ from streamlens.operators import audience_graph, delivery, presence
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_log, read_table, stream_table
 from streamlens.streaming.audience import track_viewer_counts
-from streamlens.streaming.runner import AT_ONCE
 
 DEFAULT_SNAPSHOT_TIME = datetime(2025, 6, 15, tzinfo=timezone.utc)
 
@@ -33,7 +32,7 @@ def viewer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_viewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewer count updates that the streaming job sends to rooms."""
     events = stream_table(spark, data_dir, "viewer_events")
-    return track_viewer_counts(events, scratch_folder(spark, "presence"), AT_ONCE)
+    return track_viewer_counts(events, scratch_folder(spark, "presence"))
 
 
 def current_viewers(spark: SparkSession, data_dir: str, then: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:

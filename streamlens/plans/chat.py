@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.jobs import chains, chat_store
-from streamlens.operators import chat, logs
+from streamlens.operators import chat, chat_activity, logs
 from streamlens.schemas import LOG_POSITION
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_log, read_table, stream_table
@@ -101,3 +101,16 @@ def frequent_chatters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a browser sent again within two seconds."""
     return chat.double_submissions(read_table(spark, data_dir, "chat_inputs"))
+
+
+def live_chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stream's history, served from a table that has the stored chat and is then filled from the topic."""
+    folder = scratch_folder(spark, "chat-table")
+    writers.import_chat(read_table(spark, data_dir, "chat_messages"), folder)
+    writers.store_topic(stream_table(spark, data_dir, "chat_log"), writers.CHAT_WRITER, folder)
+    return chat_store.live_history(spark, folder)
+
+
+def chat_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which a stream's chat surged, as candidates for highlights."""
+    return chat_activity.bursts(read_table(spark, data_dir, "chat_messages"))

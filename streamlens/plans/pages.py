@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.operators import fps_meter, pages
+from streamlens.operators import chat_activity, fps_meter, pages
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.chat import deliver_once, keep_chat_lists
-from streamlens.streaming.runner import AT_ONCE
 
 
 def viewer_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +38,14 @@ def live_chat_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_chat_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling chat list that the streaming job holds for each page."""
     receipts = stream_table(spark, data_dir, "page_receipts")
-    return keep_chat_lists(receipts, scratch_folder(spark, "chat-lists"), AT_ONCE)
+    return keep_chat_lists(receipts, scratch_folder(spark, "chat-lists"))
+
+
+def page_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paused notices that each page showed, and what cleared them."""
+    return pages.stall_notices(read_table(spark, data_dir, "page_receipts"))
+
+
+def chat_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long chat took to reach the pages, per stream and hour."""
+    return chat_activity.delivery_latency(read_table(spark, data_dir, "page_receipts"))

@@ -11,7 +11,6 @@ from streamlens.schemas import LOG_POSITION
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import video
-from streamlens.streaming.runner import AT_ONCE
 
 _REPORT_INPUTS = ("frame_arrivals", "viewer_events")
 
@@ -24,7 +23,7 @@ def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-second stream reports, as the streaming job emits them."""
     handled, events = (stream_table(spark, data_dir, name) for name in _REPORT_INPUTS)
-    return video.report_intervals(handled, events, scratch_folder(spark, "interval-reports"), AT_ONCE)
+    return video.report_intervals(handled, events, scratch_folder(spark, "interval-reports"))
 
 
 def frames_to_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def stream_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the streaming job raises for stalls."""
     handled = stream_table(spark, data_dir, "frame_arrivals")
-    return video.alert_stalls(handled, scratch_folder(spark, "stalls"), AT_ONCE)
+    return video.alert_stalls(handled, scratch_folder(spark, "stalls"))
 
 
 def last_log_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +96,8 @@ def sender_clocks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the server's work went into frames that it had handled before."""
     return arrivals.redeliveries(read_table(spark, data_dir, "frame_arrivals"))
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames that were waiting for the video server, per partition and minute."""
+    return arrivals.consumer_backlog(read_table(spark, data_dir, "frame_arrivals"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.jobs import video_archive
 from streamlens.operators import frames, logs, presence
+from streamlens.operators.skew import join_lookup
 from streamlens.session import scratch_folder
 from streamlens.sources.tables import read_log, read_table, stream_log, stream_table
 from streamlens.sources.topics import FileTopic
 from streamlens.streaming import producers, video
-from streamlens.streaming.runner import AT_ONCE
 
 
 def frame_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,9 @@ def frame_folder_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured files that the producer publishes under its frame rate limit."""
     folder = scratch_folder(spark, "producer")
     topic = FileTopic(spark, f"{folder}/topic", "video-stream")
-    return producers.publish_frames(stream_table(spark, data_dir, "frame_files"), topic, folder)
+    sent = producers.publish_frames(stream_table(spark, data_dir, "frame_files"), topic, folder)
+    captured = frames.captured_frames(read_table(spark, data_dir, "frame_files"))
+    return join_lookup(captured, sent.select("file_path"), ["file_path"])
 
 
 def video_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +72,10 @@ def video_metrics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "video-metrics")
     log, events = stream_log(spark, data_dir, "video_log"), stream_table(spark, data_dir, "viewer_events")
     topic = FileTopic(spark, f"{folder}/topic", "stream-metrics")
-    return video.publish_reports(log, events, topic, folder, AT_ONCE)
+    return video.publish_reports(log, events, topic, folder)
+
+
+def stream_recording_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record every stream's frames for replay, and return the ten-second segments of the recording."""
+    recording = video_archive.record_streams(read_log(spark, data_dir, "video_log"), scratch_folder(spark, "recording"))
+    return video_archive.manifest(recording)

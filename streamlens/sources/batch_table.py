@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens.operators.ordered import last_per_key
 from streamlens.sources import files
 from streamlens.sources.tables import read_or_empty
 
+# The batch of the rows that a table was given before its job first ran.
+IMPORTED = -1
+
+# Runs of this many batches are merged: at one batch in five seconds, 37 hours, 75 minutes and 150 seconds.
+MERGED_BATCHES = (27_000, 900, 30)
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -22,12 +29,15 @@ class BatchTable:
     schema: str
     partition_by: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch, unless an earlier attempt has."""
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a micro-batch. Returns False, and computes nothing, if an earlier attempt has stored it."""
         columns = StructType.fromDDL(self.schema).names
-        if not files.write_once(rows.select(*columns), f"{self.path}/batch_id={batch_id}", self.partition_by):
-            # A stream's operators save their state only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
+        return files.write_once(rows.select(*columns), self._batch_path(batch_id), self.partition_by)
+
+    def batch_ids(self) -> list[int]:
+        """The stored batches, in order."""
+        names = files.children(self.spark, self.path)
+        return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
 
     def read_batches(self) -> DataFrame:
         """All rows with the `batch_id` that wrote them."""
@@ -35,7 +45,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one micro-batch."""
-        return read_or_empty(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
+        return read_or_empty(self.spark, self._batch_path(batch_id), self.schema)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -44,3 +54,81 @@ class BatchTable:
     def read_latest(self, *key: str) -> DataFrame:
         """The last row written for each key, where the batches are an aggregate's updates."""
         return last_per_key(self.read_batches(), key, ["batch_id"]).drop("batch_id")
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+
+@dataclass(frozen=True)
+class CompactedTable(BatchTable):
+    """A `BatchTable` that stays cheap to read, however many batches it has.
+
+    Complete runs of batches are merged into large files under `_merged`, sorted by `sort_by`, and reads take the
+    longest runs. Nothing is deleted, so a reader never loses a file; a storage rule may expire what has been merged.
+    """
+
+    sort_by: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Merge what is complete before this micro-batch, and then store it."""
+        for length in (length for length in MERGED_BATCHES if length <= batch_id):
+            while (start := self._merged_runs(length)[1]) + length <= batch_id:
+                run = self.read_batches().where(F.col("batch_id").between(start, start + length - 1))
+                ordered = run.orderBy(*self.partition_by, *self.sort_by, "batch_id")
+                files.write_once(ordered, self._run_path(start, length), self.partition_by)
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        order = (*self.partition_by, *self.sort_by)
+        return super().write(gathered.sortWithinPartitions(*order) if order else rows, batch_id)
+
+    def read_batches(self) -> DataFrame:
+        """All rows with the `batch_id` that wrote them, from the merged runs and the few batches after them."""
+        runs, end = self._merged_runs()
+        if not runs:
+            return super().read_batches()
+        unmerged = map(self._batch_path, (IMPORTED, *range(end, end + MERGED_BATCHES[-1])))
+        batches = [path for path in unmerged if files.exists(self.spark, path)]
+        merged = self._read_folders(f"{self.path}/_merged", runs)
+        return merged.union(self._read_folders(self.path, batches)) if batches else merged
+
+    def _merged_runs(self, shortest: int = 0) -> tuple[list[str], int]:
+        """The longest merged runs that follow each other from batch 0 on, and the batch after them."""
+        runs, end = [], 0
+        for length in MERGED_BATCHES:
+            while length >= shortest and files.exists(self.spark, self._run_path(end, length)):
+                runs.append(self._run_path(end, length))
+                end += length
+        return runs, end
+
+    def _run_path(self, start: int, length: int) -> str:
+        return f"{self.path}/_merged/run={start}_to_{start + length - 1}"
+
+    def _read_folders(self, parent: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, batch_id bigint")
+        return self.spark.read.schema(schema).option("basePath", parent).parquet(*folders).select(*schema.names)
+
+
+class RevisedTable:
+    """A result that late input may correct, kept as a log in which `change` is 1 for a row added and -1 withdrawn."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        self.log = CompactedTable(spark, path, f"change int, {schema}", partition_by, sort_by)
+        self._columns = StructType.fromDDL(schema).names
+
+    def revise(self, number: int, new: DataFrame, old: DataFrame | None = None) -> None:
+        """Replace the rows `old` by `new`, once per number. A row that is in both is not written again."""
+        changes = new.select(*self._columns, F.lit(1).alias("change"))
+        if old is not None:
+            changes = self._netted(changes.union(old.select(*self._columns, F.lit(-1))))
+        self.log.write(changes, number)
+
+    def read(self, part: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that stand; all of them, or those that the filter `part` lets through."""
+        if part is None and len(self.log.batch_ids()) <= 1:
+            return self.log.read().select(*self._columns)
+        return self._netted(part(self.log.read()) if part else self.log.read()).drop("change")
+
+    def _netted(self, changes: DataFrame) -> DataFrame:
+        net = changes.groupBy(*self._columns).agg(F.sum("change").cast("int").alias("change"))
+        return net.where(F.col("change") != 0)

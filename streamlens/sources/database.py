@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from streamlens.functions.clock import from_utc_text, utc_text
 from streamlens.session import is_single_process
 from streamlens.sources import files
 
@@ -22,9 +23,15 @@ logger = logging.getLogger(__name__)
 # Session settings that name a database: `url` and `table`, and any connection properties such as `user`.
 SETTINGS_PREFIX = "spark.streamlens.database."
 
-# Instants are stored as epoch microseconds. JDBC passes timestamps through the local time zone, where
-# the hour that repeats every autumn is ambiguous.
-_COLUMN_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "BIGINT"}
+# JDBC passes timestamps through the local time zone, where the hour that repeats every autumn is ambiguous. New
+# tables therefore store epoch microseconds, and the date-times of existing ones are exchanged as UTC text.
+_COLUMN_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "float": "REAL",
+    "double": "DOUBLE PRECISION",
+    "timestamp": "BIGINT",
+}
 _TEXT_KEY_TYPE = "VARCHAR(64)"
 _TEXT_TYPES = {"derby": "CLOB", "mysql": "MEDIUMTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"}
 
@@ -41,6 +48,11 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @property
+    def kind(self) -> str:
+        """The kind of database, as its address names it."""
+        return self.url.split(":")[1]
+
     def append_missing(self, rows: DataFrame, probably_new: bool = False) -> None:
         """Insert the rows whose id the table lacks, creating it if absent.
 
@@ -48,8 +60,11 @@ class DatabaseTable:
         then starts over with the ids that are still missing. Rows that are `probably_new` rely on this too,
         and spare the first attempt a scan of the table's ids.
         """
-        self._create_if_absent(rows.schema)
-        stored = rows.withColumns({name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"})
+        self.create_if_absent(self.column_types(rows.schema))
+        date_times = self._date_time_columns()
+        instants = (name for name, kind in rows.dtypes if kind == "timestamp")
+        converted = {name: utc_text(name) if name in date_times else F.unix_micros(name) for name in instants}
+        stored = rows.withColumns(converted)
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             is_unchecked = probably_new and attempt == 1
             missing = stored if is_unchecked else stored.join(self._scan().select("id"), "id", "left_anti")
@@ -62,41 +77,88 @@ class DatabaseTable:
                     raise
                 logger.warning("Loading %s failed; starting over with the rows still missing.", self.name)
 
-    def scan(self, schema: str) -> DataFrame:
-        """All rows as `schema`. Instants may be stored as epoch microseconds or in a timestamp type."""
-        stored = self._scan()
-        counted = {name.lower() for name, kind in stored.dtypes if kind == "bigint"}
-        fields = StructType.fromDDL(schema).fields
-        instants = (f.name for f in fields if f.dataType.typeName() == "timestamp" and f.name in counted)
-        restored = stored.withColumns({name: F.timestamp_micros(name) for name in instants})
-        return restored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
-
-    def _scan(self) -> DataFrame:
-        """The table as it is stored, divided into ranges of ids if those are numbers."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, **self.properties)
-        with closing(self._connect()) as connection:
-            key = _quoted(connection, "id")
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
-            bounds.next()
-            low, high = bounds.getObject(1), bounds.getObject(2)
-        if isinstance(low, int):
-            reader.options(partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=self.connections)
-        return reader.option("fetchsize", 10_000).load()
+    def scan(self, schema: str, zoned: Sequence[str] = ()) -> DataFrame:
+        """All rows as `schema`. Date-times are in UTC, except the `zoned` ones, whose zone the database knows."""
+        fields, date_times = StructType.fromDDL(schema), self._date_time_columns()
+        as_text = [name for name in fields.names if name in date_times and name not in zoned]
+
+        def restored(column: StructField) -> Column:
+            if column.name in as_text:
+                return from_utc_text(column.name)
+            is_counted = column.dataType.typeName() == "timestamp" and column.name not in date_times
+            return F.timestamp_micros(column.name) if is_counted else F.col(column.name).cast(column.dataType)
 
-    def _create_if_absent(self, schema: StructType) -> None:
+        return self._scan(as_text).select(*(restored(column).alias(column.name) for column in fields))
+
+    def exists(self) -> bool:
+        """Whether the database has the table."""
         with closing(self._connect()) as connection:
-            statement = connection.createStatement()
             try:
-                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
             except Py4JJavaError:
-                columns = ", ".join(f"{_quoted(connection, f.name)} {self._column_type(f)}" for f in schema)
-                statement.executeUpdate(f"CREATE TABLE {self.name} ({columns})")
+                return False
+        return True
+
+    def create_if_absent(self, columns: Mapping[str, str]) -> None:
+        """Create the table from its column names and their definitions."""
+        if not self.exists():
+            definitions = ", ".join(f'"{name}" {definition}' for name, definition in columns.items())
+            self.execute(f"CREATE TABLE {self.name} ({definitions})")
+
+    def column_types(self, schema: StructType) -> dict[str, str]:
+        """The definitions with which a new table stores these columns."""
+        kinds = {column.name: column.dataType.simpleString() for column in schema}
+        types = {name: _COLUMN_TYPES[kind] for name, kind in kinds.items() if kind != "string"}
+        types["id"] = f"{types.get('id', _TEXT_KEY_TYPE)} NOT NULL PRIMARY KEY"
+        return {name: types.get(name, _TEXT_TYPES.get(self.kind, "TEXT")) for name in kinds}
+
+    def execute(self, *statements: str) -> None:
+        """Run statements, whose column names stand in double quotes, as one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(_requoted(connection, statement))
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def largest_id(self) -> int | str | None:
+        """The largest id; None if the table is empty."""
+        return self._value(f'SELECT MAX("id") FROM {self.name}')
+
+    def _scan(self, as_text: Sequence[str] = ()) -> DataFrame:
+        """The table as it is stored, divided into ranges of ids."""
+        reader = self._reader().options(fetchsize=10_000, customSchema=", ".join(f"`{n}` string" for n in as_text))
+        low, high = self._value(f'SELECT MIN("id") FROM {self.name}'), self.largest_id()
+        if isinstance(low, str):
+            return reader.jdbc(self.url, self.name, predicates=self._text_id_ranges())
+        if low is not None:
+            reader.options(partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=self.connections)
+        return reader.load()
+
+    def _text_id_ranges(self) -> list[str]:
+        """Conditions that cut the table into equal parts, at ids which the database finds in its key index."""
+        size = self._value(f"SELECT COUNT(*) FROM {self.name}")
+        nth = "LIMIT 1 OFFSET {}" if self.kind == "mysql" else "OFFSET {} ROWS FETCH FIRST 1 ROW ONLY"
+        places = sorted({size * part // self.connections for part in range(1, self.connections)})
+        cuts = [self._value(f'SELECT "id" FROM {self.name} ORDER BY "id" {nth.format(place)}') for place in places]
+        with closing(self._connect()) as connection:
+            key = _requoted(connection, '"id"')
+        below = ["1 = 0", *(f"{key} < '" + cut.replace("'", "''") + "'" for cut in cuts), "1 = 1"]
+        return [f"{upper} AND NOT ({lower})" for lower, upper in zip(below, below[1:])]
 
-    def _column_type(self, column: StructField) -> str:
-        kind = column.dataType.simpleString()
-        if column.name == "id":
-            return f"{_TEXT_KEY_TYPE if kind == 'string' else _COLUMN_TYPES[kind]} NOT NULL PRIMARY KEY"
-        return _TEXT_TYPES.get(self.url.split(":")[1], "TEXT") if kind == "string" else _COLUMN_TYPES[kind]
+    def _date_time_columns(self) -> set[str]:
+        return {name.lower() for name, kind in self._reader().load().dtypes if kind.startswith("timestamp")}
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, **self.properties)
+
+    def _value(self, query: str) -> int | str | None:
+        with closing(self._connect()) as connection:
+            result = connection.createStatement().executeQuery(_requoted(connection, query))
+            result.next()
+            return result.getObject(1)
 
     def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
@@ -105,9 +167,8 @@ class DatabaseTable:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
-def _quoted(connection: JavaObject, column: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{column}{quote}"
+def _requoted(connection: JavaObject, statement: str) -> str:
+    return statement.replace('"', connection.getMetaData().getIdentifierQuoteString())
 
 
 def configured_table(spark: SparkSession, default_name: str) -> DatabaseTable | None:
@@ -129,3 +190,9 @@ def embedded_table(spark: SparkSession, folder: str, name: str) -> DatabaseTable
     location = folder.removeprefix("file:")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{location}.log")
     return DatabaseTable(spark, f"jdbc:derby:{location};create=true", name)
+
+
+def configured_or_embedded(spark: SparkSession, folder: str, name: str) -> DatabaseTable:
+    """The table `name` in the database of the session's settings, or else in an embedded one in `folder`."""
+    table = configured_table(spark, name)
+    return replace(table, name=name) if table else embedded_table(spark, folder, name)

@@ -43,7 +43,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # The paths are fetched as one text, since fetching thousands one by one takes seconds.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

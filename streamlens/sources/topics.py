@@ -1,11 +1,14 @@
 """Topics in Kafka or in Parquet files. Both give records with the columns of `schemas.LOG`.
 
-Messages to publish have `record_key`, `record_value` and `arrived_at`, the record's time.
+Messages to publish have `record_key`, `record_value` and `arrived_at`, the record's time. Those of one key go to
+one partition, ordered by that time and then by the column `tie_breaker`, if they have it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import logs
+from streamlens.operators.ordered import by_time, running, total
 from streamlens.schemas import LOG
 from streamlens.sources import files
 from streamlens.sources.batch_table import BatchTable
@@ -22,8 +26,14 @@ from streamlens.sources.tables import stream_parquet
 # Where a new subscription begins. A DataFrame holds the `logs.recorded_offsets` to continue after.
 Start = Literal["earliest", "latest"] | DataFrame
 
-# `monotonically_increasing_id` counts a task's rows in this many low bits.
-_ROW_BITS = 33
+DEFAULT_PARTITIONS = 6
+
+# What the Kafka connector takes for the beginning of a partition.
+_EARLIEST_OFFSET = -2
+
+
+def _sending_order(messages: DataFrame) -> tuple[str, str]:
+    return "arrived_at", "tie_breaker" if "tie_breaker" in messages.columns else "record_value"
 
 
 @dataclass(frozen=True)
@@ -33,6 +43,7 @@ class FileTopic:
     spark: SparkSession
     path: str
     name: str = ""
+    partitions: int = DEFAULT_PARTITIONS
 
     def replay(self) -> DataFrame:
         """All records."""
@@ -55,15 +66,42 @@ class FileTopic:
         return logs.records_after(log, self.spark.read.parquet(noted))
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Append a batch of messages exactly once. Each writing task fills a partition of its own.
+        """Append a batch of messages exactly once. Batch ids must rise.
 
-        Messages that bring a unique `kafka_offset` keep it; others are numbered by batch and row.
+        A key's hash picks the partition, whose offsets go on without gaps. They are counted in time slices, so a busy
+        partition is written by many tasks. Messages that bring a unique `kafka_offset` keep it and are spread by it.
         """
-        if "kafka_offset" not in messages.columns:
-            row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-            messages = messages.withColumn("kafka_offset", row + (batch_id << _ROW_BITS))
-        records = messages.withColumns({"kafka_partition": F.spark_partition_id(), "topic": F.lit(self.name)})
-        BatchTable(self.spark, self.path, LOG).write(records, batch_id)
+        published = self._table.batch_ids()
+        if batch_id in published:
+            return
+        if published and batch_id < published[-1]:
+            raise ValueError(f"Batch {batch_id} cannot follow batch {published[-1]}.")
+        is_numbered = "kafka_offset" in messages.columns
+        partition = F.pmod(F.hash("kafka_offset" if is_numbered else "record_key"), F.lit(self.partitions))
+        records = messages.withColumns({"kafka_partition": partition, "topic": F.lit(self.name)})
+        if not is_numbered:
+            counted = running(records, by_time(["kafka_partition"], *_sending_order(messages)), place=total(F.lit(1)))
+            first_offset = F.lit(self._lengths_after(published))[F.col("kafka_partition")]
+            records = counted.withColumn("kafka_offset", first_offset + F.col("place") - 1)
+        self._table.write(records, batch_id)
+
+    @property
+    def _table(self) -> BatchTable:
+        return BatchTable(self.spark, self.path, LOG)
+
+    def _lengths_after(self, batches: Sequence[int]) -> list[int]:
+        """The records per partition in these batches. The answer is noted, so that each batch is counted once."""
+        note = f"{self.path}/_lengths/{len(batches)}"
+        if not files.exists(self.spark, note):
+            lengths = self._lengths_after(batches[:-1]) if batches else [0] * self.partitions
+            for batch_id in batches[-1:]:
+                for partition, added in self._table.read_batch(batch_id).groupBy("kafka_partition").count().collect():
+                    lengths[partition] += added
+            files.write_text(self.spark, note, json.dumps(lengths))
+        lengths = json.loads(files.read_text(self.spark, note))
+        if len(lengths) != self.partitions:
+            raise ValueError(f"The topic has {len(lengths)} partitions; another number would move its keys.")
+        return lengths
 
 
 @dataclass(frozen=True)
@@ -89,21 +127,34 @@ class KafkaTopic:
 
     def subscribe(self, start: Start = "earliest", job_folder: str | None = None) -> DataFrame:
         """The records from `start` on, as a stream. The job's checkpoint remembers what 'latest' was."""
-        # The connector wants an offset for every partition, and recorded offsets need not have them all.
-        after_offsets = isinstance(start, DataFrame)
-        options = self.read_options("earliest" if after_offsets else start)
-        log = from_kafka(self.spark.readStream.format("kafka").options(**options).load())
-        return logs.records_after(log, start) if after_offsets else log
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options(start)).load())
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send a batch of messages. Kafka's sink is at-least-once: a replayed batch is sent again."""
-        records = messages.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+        """Send a batch of messages. Kafka's sink is at-least-once: a replayed batch is sent again.
+
+        Brokers keep the order of one sender only, so each key is sent by one task. Unkeyed messages are spread.
+        """
+        by_sender = messages.repartition(F.coalesce("record_key", "record_value"))
+        in_order = by_sender.sortWithinPartitions(*_sending_order(messages))
+        records = in_order.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
         records.write.format("kafka").options(**self._connection(), topic=self.name).save()
 
-    def read_options(self, start: str) -> dict[str, str]:
+    def read_options(self, start: Start) -> dict[str, str]:
         """The connector options for reading from `start` and going on past lost offsets."""
+        if isinstance(start, DataFrame):
+            # The connector wants an offset for every partition, and recorded offsets need not have them all.
+            after = {partition: offset + 1 for partition, offset in start.collect()}
+            start = json.dumps({self.name: {n: after.get(n, _EARLIEST_OFFSET) for n in range(self.partition_count())}})
         return {"subscribe": self.name, "startingOffsets": start, "failOnDataLoss": "false", **self._connection()}
 
+    def partition_count(self) -> int:
+        """The number of partitions, as the brokers give it."""
+        jvm = self.spark._jvm
+        settings = {key.removeprefix("kafka."): value for key, value in self._connection().items() if "kafka." in key}
+        as_bytes = jvm.org.apache.kafka.common.serialization.ByteArrayDeserializer()
+        with closing(jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
+            return consumer.partitionsFor(self.name).size()
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -123,6 +174,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at a `kafka://` address, or at the path of a Parquet file or folder."""
-    return KafkaTopic.at(spark, address) if address.startswith("kafka://") else FileTopic(spark, address)
+def open_topic(spark: SparkSession, address: str, partitions: int = DEFAULT_PARTITIONS) -> Topic:
+    """The topic at a `kafka://` address, or at the path of a Parquet file or folder, which has `partitions`."""
+    if address.startswith("kafka://"):
+        return KafkaTopic.at(spark, address)
+    return FileTopic(spark, address, partitions=partitions)

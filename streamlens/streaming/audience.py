@@ -6,28 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import presence
-from streamlens.session import materialize
-from streamlens.sources.batch_table import BatchTable
-from streamlens.sources.stream_layout import BUCKET, arrange_by_stream
-from streamlens.streaming.event_order import EventOrderJob, Step
+from streamlens.schemas import TABLES
+from streamlens.session import materialize, run_together
+from streamlens.sources.batch_table import BatchTable, CompactedTable, RevisedTable
+from streamlens.sources.stream_layout import BUCKET, with_bucket
+from streamlens.streaming.revisions import Revision, Touched, run_revisions
 from streamlens.streaming.runner import Schedule
 
-PRESENT = "sid string, stream_id string"
 
+def event_history(spark: SparkSession, folder: str) -> CompactedTable:
+    """Where the job in `folder` keeps the viewer events that it has read."""
+    return CompactedTable(spark, f"{folder}/viewer_events", TABLES["viewer_events"], sort_by=["sid"])
 
-def continue_sessions(present: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply viewer events to those `PRESENT`. Returns the viewer changes, and who is present afterwards."""
-    # Those present join again without a time, which puts them before every event.
-    rejoined = events.unionByName(present.withColumn("action", F.lit("join")), allowMissingColumns=True)
-    sessions = materialize(presence.viewer_sessions(rejoined))
-    changes = presence.viewer_changes(sessions).where(F.col("ts").isNotNull())
-    return changes, sessions.where(F.col("left_at").isNull()).select(*present.columns)
 
+def new_viewer_changes(history: BatchTable, revision: Revision) -> DataFrame:
+    """The viewer changes that new events cause, and the opposite of those that they void.
 
-def count_updates(spark: SparkSession, folder: str) -> BatchTable:
+    A late disconnect, for one, ends a session earlier, so that the disconnect which did so until now does nothing.
+    """
+
+    def changes_of(events: DataFrame) -> DataFrame:
+        return presence.viewer_changes(presence.viewer_sessions(events))
+
+    new = revision.new_rows(history)
+    if revision.is_first:
+        return changes_of(new)
+    earlier = materialize(Touched(new, "sid", "ts").rows_of(revision.earlier_rows(history)).drop("since"))
+    undone = changes_of(earlier).withColumn("viewer_change", -F.col("viewer_change"))
+    return _netted(changes_of(earlier.unionByName(new)), undone)
+
+
+def _netted(changes: DataFrame, more: DataFrame) -> DataFrame:
+    events = changes.unionByName(more, allowMissingColumns=True).groupBy("stream_id", "sid", "seq", "ts")
+    return events.agg(F.sum("viewer_change").cast("int").alias("viewer_change")).where(F.col("viewer_change") != 0)
+
+
+def count_updates(spark: SparkSession, folder: str) -> RevisedTable:
     """The table that `track_viewer_counts` writes, arranged so that one stream's can be read alone."""
     columns = "stream_id string, seq bigint, ts timestamp, sid string, viewer_change int, viewer_count int"
-    return BatchTable(spark, f"{folder}/counts", f"{columns}, {BUCKET} int", [BUCKET])
+    return RevisedTable(spark, f"{folder}/counts", f"{columns}, {BUCKET} int", ["stream_id", "ts"], [BUCKET])
 
 
 def track_viewer_counts(events: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -35,17 +52,26 @@ def track_viewer_counts(events: DataFrame, folder: str, schedule: Schedule = Sch
 
     Joins without a stream id go to `folder`/refused.
     """
-    updates = count_updates(events.sparkSession, folder)
-    refused = BatchTable(events.sparkSession, f"{folder}/refused", events.schema.toDDL())
-
-    def advance(step: Step) -> dict[str, DataFrame]:
-        before = step.carried["present"]
-        changes, present = continue_sessions(before, step.rows)
-        opening_counts = before.groupBy("stream_id").agg(F.count("*").cast("int").alias("viewer_change"))
-        counts = presence.viewer_counts(changes.unionByName(opening_counts, allowMissingColumns=True))
-        updates.write(arrange_by_stream(counts.where(F.col("ts").isNotNull()), "ts"), step.number)
-        refused.write(step.rows.where(presence.is_roomless_join()).distinct(), step.number)
-        return {"present": present}
-
-    EventOrderJob(events, "ts", folder, {"present": PRESENT}, advance).run(schedule)
+    spark = events.sparkSession
+    history, updates = event_history(spark, folder), count_updates(spark, folder)
+    refused = BatchTable(spark, f"{folder}/refused", TABLES["viewer_events"])
+
+    def record(rows: DataFrame, batch_id: int) -> None:
+        roomless = rows.where(presence.is_roomless_join()).distinct()
+        run_together(spark, [lambda: refused.write(roomless, batch_id), lambda: history.write(rows, batch_id)])
+
+    def revise(revision: Revision) -> None:
+        changes, outdated = new_viewer_changes(history, revision), None
+        if not revision.is_first:
+            changes = materialize(changes)
+            streams = Touched(changes, "stream_id", "ts")
+            outdated = updates.read(lambda log: streams.rows_since(log, "ts"))
+            before = streams.rows_of(updates.log.read()).where(F.col("ts") < F.col("since")).groupBy("stream_id")
+            # The audience until then counts as a change without a time, which comes before all others.
+            opening = before.agg(F.sum(F.col("change") * F.col("viewer_change")).alias("viewer_change"))
+            changes = _netted(changes, outdated.unionByName(opening, allowMissingColumns=True))
+        counts = presence.viewer_counts(materialize(changes)).where(F.col("ts").isNotNull())
+        updates.revise(revision.number, with_bucket(counts), outdated)
+
+    run_revisions(events, folder, schedule, inputs=history, results=updates.log, revise=revise, record=record)
     return updates.read().drop(BUCKET)

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import chat, pages
 from streamlens.schemas import LOG_POSITION
+from streamlens.session import materialize
+from streamlens.sources.batch_table import CompactedTable
 from streamlens.sources.topics import Topic
-from streamlens.streaming.event_order import EventOrderJob, Step
-from streamlens.streaming.runner import Schedule, run_batches, run_to_table, without_redeliveries
+from streamlens.streaming.redeliveries import convert_once, run_on_unseen
+from streamlens.streaming.revisions import Revision, Touched, run_revisions
+from streamlens.streaming.runner import Schedule, store_updates
+
+_MESSAGE = """
+    page_id bigint, receipt_id bigint, received_at timestamp, message_id string, sender string, message_text string
+"""
 
 
 def publish_submissions(inputs: DataFrame, topic: Topic, folder: str, schedule: Schedule = Schedule()) -> None:
     """Clean what browsers submit and publish each submission to the chat topic once."""
-    submissions = without_redeliveries(chat.clean_submissions(inputs), ["seq"], schedule)
-    run_batches(chat.to_messages(submissions), folder, schedule, topic.publish)
+
+    def publish(submissions: DataFrame, batch_id: int) -> None:
+        topic.publish(chat.to_messages(submissions.dropDuplicates(["seq"])), batch_id)
+
+    run_on_unseen(chat.clean_submissions(inputs), folder, schedule, publish, ["seq"])
 
 
 def broadcast_messages(log: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Append every readable chat record, with an id, to `folder`/feed, and return that feed."""
-    feed = chat.live_feed(without_redeliveries(log, LOG_POSITION, schedule)).drop(*LOG_POSITION)
-    return run_to_table(feed, folder, "feed", schedule).read()
+    return convert_once(log, folder, "feed", schedule, lambda records: chat.live_feed(records).drop(*LOG_POSITION))
 
 
 def deliver_once(receipts: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -40,7 +49,7 @@ def deliver_once(receipts: DataFrame, folder: str, schedule: Schedule = Schedule
         .where(F.col("first.read_at") == F.col("last_read_at"))
         .select(*key, "first.receipt_id", "first.received_at", "first.sender", "first.message_text")
     )
-    return run_to_table(firsts, folder, "delivered", schedule, "update").read_latest(*key)
+    return store_updates(firsts, folder, "delivered", schedule).read_latest(*key)
 
 
 def keep_chat_lists(
@@ -48,13 +57,28 @@ def keep_chat_lists(
 ) -> DataFrame:
     """Keep each page's rolling list of its last `limit` messages, and return the lists.
 
-    A list that has not changed for the schedule's retention is taken to belong to a closed page.
+    A page goes on from its list, unless a new message comes before one that it has had. Then it starts over.
     """
+    history = CompactedTable(receipts.sparkSession, f"{folder}/messages", _MESSAGE, sort_by=["page_id"])
+    lists = CompactedTable(history.spark, f"{folder}/lists", f"{_MESSAGE}, tail_position int", sort_by=["page_id"])
 
-    def advance(step: Step) -> dict[str, DataFrame]:
-        is_closed = (F.col("changed_at") < step.remembered_since).eqNullSafe(True)
-        return {"lists": pages.roll_chat_lists(step.carried["lists"].where(~is_closed), step.rows, limit)}
+    def newest(versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy("page_id").orderBy(F.desc("batch_id")))
+        return versions.withColumn("age", age).where(F.col("age") == 1)
 
-    job = EventOrderJob(pages.own_chat(receipts), "received_at", folder, {"lists": pages.ROLLING_LIST}, advance)
-    job.run(schedule)
-    return job.carried()["lists"].drop("changed_at")
+    def revise(revision: Revision) -> None:
+        messages = revision.new_rows(history)
+        if not revision.is_first:
+            addressed, earlier = Touched(messages, "page_id", "received_at"), revision.earlier_rows(history)
+            overtaken = materialize(addressed.rows_since(earlier, "received_at").select("page_id", "received_at"))
+            replayed = Touched(overtaken, "page_id", "received_at").rows_of(earlier)
+            held = newest(addressed.rows_of(lists.read_batches()))
+            for past in (replayed, held.join(overtaken.select("page_id").distinct(), "page_id", "anti")):
+                messages = messages.union(past.select(*messages.columns))
+            messages = materialize(messages)
+        lists.write(pages.rolling_lists(messages, limit), revision.number)
+
+    run_revisions(pages.own_chat(receipts), folder, schedule, inputs=history, results=lists, revise=revise)
+    return newest(lists.read_batches()).select(
+        "page_id", "tail_position", "receipt_id", "message_id", "sender", "message_text"
+    )

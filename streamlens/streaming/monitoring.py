@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from streamlens.functions.clock import MINUTE, floor_time
 from streamlens.operators import chat, reports, rollups
 from streamlens.operators.health import HealthWindows, sliding_health
-from streamlens.schemas import REPORT
+from streamlens.schemas import LOG_POSITION, REPORT
 from streamlens.session import cached
-from streamlens.sources.batch_table import BatchTable
-from streamlens.sources.stream_layout import BUCKET, stream_bucket
+from streamlens.sources.batch_table import CompactedTable
+from streamlens.sources.stream_layout import BUCKET, with_bucket
 from streamlens.sources.upsert_table import UpsertTable
-from streamlens.streaming.runner import Schedule, run_batches, without_redeliveries
+from streamlens.streaming.redeliveries import run_on_unseen
+from streamlens.streaming.runner import Schedule, run_batches, store_updates
 
 
 def monitor_health(
@@ -27,15 +28,12 @@ def monitor_health(
 
     Returns the last value of every window.
     """
-    health = sliding_health(reports.parse(log), windows)
-    updates = BatchTable(log.sparkSession, f"{folder}/updates", health.schema.toDDL())
 
-    def emit(changed: DataFrame, batch_id: int) -> None:
-        updates.write(changed, batch_id)
-        if rows_to_print > 0:
-            updates.read_batch(batch_id).show(rows_to_print, truncate=False)
+    def show(changed: DataFrame) -> None:
+        changed.show(rows_to_print, truncate=False)
 
-    run_batches(health, folder, schedule, emit, "update")
+    health = sliding_health(reports.parse(log), windows)
+    updates = store_updates(health, folder, "updates", schedule, show if rows_to_print > 0 else None)
     return updates.read_latest("window_start", "stream_id")
 
 
@@ -45,7 +43,7 @@ def track_latest_reports(log: DataFrame, folder: str, schedule: Schedule = Sched
     table = UpsertTable(log.sparkSession, f"{folder}/latest", schema, BUCKET)
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
-        with cached(reports.newest_per_stream(arrived).withColumn(BUCKET, stream_bucket(F.col("stream_id")))) as newest:
+        with cached(with_bucket(reports.newest_per_stream(arrived))) as newest:
             table.upsert(str(batch_id), newest, lambda held: reports.newest_per_stream(held.unionByName(newest)))
 
     run_batches(reports.accepted(reports.validate(log)).drop("id", "arrived_at"), folder, schedule, upsert)
@@ -62,11 +60,12 @@ def track_chat_with_health(
     """
     keys, is_chat = ["stream_id", "minute_start"], F.col("is_chat")
     messages = chat.accepted(chat.validate(chat_log)).select(
-        F.lit(True).alias("is_chat"), "id", "stream_id", floor_time("sent_at", MINUTE).alias("minute_start")
+        F.lit(True).alias("is_chat"), *LOG_POSITION, "stream_id", floor_time("sent_at", MINUTE).alias("minute_start")
     )
     measurements = reports.accepted(reports.validate(metrics_log)).select(
         F.lit(False).alias("is_chat"),
-        "id",
+        F.col("log_partition").alias("kafka_partition"),
+        F.col("log_offset").alias("kafka_offset"),
         "stream_id",
         floor_time("metrics_timestamp", MINUTE).alias("minute_start"),
         "metrics_timestamp",
@@ -76,12 +75,13 @@ def track_chat_with_health(
     )
     both = messages.unionByName(measurements, allowMissingColumns=True)
     schema = f"stream_id string, minute_start timestamp, chat_count bigint, {rollups.TOTALS}"
-    totals = BatchTable(chat_log.sparkSession, f"{folder}/totals", schema)
+    totals, record = CompactedTable(chat_log.sparkSession, f"{folder}/totals", schema), ["is_chat", *LOG_POSITION]
 
     def add_totals(rows: DataFrame, batch_id: int) -> None:
-        totals.write(rollups.totals(rows, keys, F.count_if(is_chat).alias("chat_count")), batch_id)
+        chat_count = F.count_if(is_chat).alias("chat_count")
+        totals.write(rollups.totals(rows.dropDuplicates(record), keys, chat_count), batch_id)
 
-    run_batches(without_redeliveries(both, ["is_chat", "id"], schedule), folder, schedule, add_totals)
+    run_on_unseen(both, folder, schedule, add_totals, record)
     return rollups.combine_totals(totals.read(), keys).select(
         *keys,
         "chat_count",

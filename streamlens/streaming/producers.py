@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators import broadcasts, frames
-from streamlens.operators.ordered import last_per_key
-from streamlens.sources.batch_table import BatchTable
+from streamlens.operators.skew import join_lookup
+from streamlens.schemas import TABLES
+from streamlens.session import cached, materialize
+from streamlens.sources.batch_table import CompactedTable, RevisedTable
 from streamlens.sources.topics import Topic
-from streamlens.streaming.event_order import EventOrderJob, Step
+from streamlens.streaming.revisions import Revision, Touched, run_revisions
 from streamlens.streaming.runner import Schedule, run_batches
 
-_SENT = "file_path string, stream_id string, produced_at timestamp, frame_bytes bigint, frame binary, slot bigint"
+_SENT = "file_path string, stream_id string, produced_at timestamp, frame_bytes bigint, slot bigint"
 _STATUS = """
     seq bigint, emit_index int, producer_id string, ts timestamp, active boolean, error string, stream_id string
 """
-_ON_AIR = "producer_id string, stream_id string"
 
 
 def publish_frames(
@@ -28,36 +29,42 @@ def publish_frames(
 ) -> DataFrame:
     """Publish a stream of captured files, at most `fps` per second and stream; 0 or less means all.
 
-    The chosen frames are fixed in `folder`/sent before they are published, so neither a rerun nor a file
-    that turns up later can use a time slot twice. Returns that table.
+    Frames are chosen by path and time alone, and fixed in `folder`/sent before they are published, so neither a
+    rerun nor a file that turns up later can use a time slot twice. Returns that table, which has no images.
     """
-    sent = BatchTable(captured_files.sparkSession, f"{folder}/sent", _SENT)
+    sent = CompactedTable(captured_files.sparkSession, f"{folder}/sent", _SENT, sort_by=["slot"])
 
     def publish(captured: DataFrame, batch_id: int) -> None:
-        earliest = captured.agg(F.unix_micros(F.min("produced_at"))).first()[0]
-        recent = sent.read().where(F.col("slot") >= (earliest or 0) * fps // 1_000_000)
-        capped = frames.cap_frame_rate(captured, fps, "produced_at", ["file_path"])
-        sent.write(capped.join(recent, ["stream_id", "slot"], "left_anti"), batch_id)
-        topic.publish(frames.to_messages(sent.read_batch(batch_id)), batch_id)
+        with cached(captured):
+            earliest = captured.agg(F.unix_micros(F.min("produced_at"))).first()[0]
+            recent = sent.read().where(F.col("slot") >= (earliest or 0) * fps // 1_000_000)
+            capped = frames.cap_frame_rate(captured.drop("frame"), fps, "produced_at", ["file_path"])
+            sent.write(capped.join(recent, ["stream_id", "slot"], "left_anti"), batch_id)
+            chosen = join_lookup(captured, sent.read_batch(batch_id).select("file_path"), ["file_path"])
+            topic.publish(frames.to_messages(chosen), batch_id)
 
     run_batches(frames.captured_frames(captured_files), folder, schedule, publish)
     return sent.read().drop("slot")
 
 
 def track_broadcast_status(events: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
-    """Append the status messages that control events cause to `folder`/changelog, and return it."""
-    changelog = BatchTable(events.sparkSession, f"{folder}/changelog", _STATUS)
-
-    def advance(step: Step) -> dict[str, DataFrame]:
-        # Broadcasts on air start again without a time, which puts them before every event.
-        on_air = step.carried["on_air"]
-        calls = step.rows.unionByName(on_air.withColumn("action", F.lit("start")), allowMissingColumns=True)
-        changelog.write(broadcasts.status_changelog(calls).where(F.col("ts").isNotNull()), step.number)
-        statuses = changelog.read_batch(step.number).unionByName(
-            on_air.withColumn("active", F.lit(True)), allowMissingColumns=True
-        )
-        current = last_per_key(statuses, ["producer_id"], ["ts", "seq", "emit_index"])
-        return {"on_air": current.where("active").select(*on_air.columns)}
-
-    EventOrderJob(events, "ts", folder, {"on_air": _ON_AIR}, advance).run(schedule)
+    """Append the status messages that control events cause to `folder`/changelog, and return those that stand."""
+    spark, order = events.sparkSession, ["producer_id", "ts"]
+    history = CompactedTable(spark, f"{folder}/control_events", TABLES["control_events"], sort_by=order)
+    changelog = RevisedTable(spark, f"{folder}/changelog", _STATUS, order)
+
+    def revise(revision: Revision) -> None:
+        if revision.is_first:
+            changelog.revise(revision.number, broadcasts.status_changelog(history.read()))
+            return
+        producers = Touched(revision.new_rows(history), "producer_id", "ts")
+        calls = producers.rows_of(history.read())
+        # Any ending leaves a producer idle, so nothing before the last one bears on the new calls.
+        endings = calls.where(F.col("action").isin(*broadcasts.ENDINGS) & (F.col("ts") < F.col("since")))
+        idle_since = endings.groupBy("producer_id").agg(F.max("ts").alias("idle_since"))
+        recent = join_lookup(calls, idle_since, ["producer_id"], "left").where("idle_since IS NULL OR ts >= idle_since")
+        statuses = producers.rows_since(broadcasts.status_changelog(materialize(recent)), "ts")
+        changelog.revise(revision.number, statuses, changelog.read(lambda log: producers.rows_since(log, "ts")))
+
+    run_revisions(events, folder, schedule, inputs=history, results=changelog.log, revise=revise)
     return changelog.read()

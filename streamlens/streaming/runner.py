@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamlens.functions.clock import interval_text
 from streamlens.session import is_single_process, temporary_settings
@@ -42,28 +41,21 @@ class Mode(Enum):
     """How long a job runs, and whether more input can follow."""
 
     BACKLOG = "backlog"  # The input is complete: process it, emit everything, and stop.
-    ONE_BATCH = "one-batch"  # The same in less time, but only for sources without a rate limit.
     CATCH_UP = "catch-up"  # Process what is there and stop; a later run goes on from here.
     LIVE = "live"  # Keep running until the query is stopped.
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """When a job runs its micro-batches, and how long it waits and remembers.
+    """When a job runs its micro-batches.
 
-    `trigger` is the time between live micro-batches. `lateness` is how long jobs that depend on event
-    order wait for stragglers. `retention` bounds state: for so long, redeliveries are recognized, counters
-    stay open, and idle streams and pages are remembered.
+    `trigger` is the time between live micro-batches. `lateness` is how long a periodic report waits for stragglers
+    before it goes out. It changes no final result: a frame that comes later still corrects its report.
     """
 
     mode: Mode = Mode.BACKLOG
     trigger: timedelta = timedelta(seconds=5)
     lateness: timedelta = timedelta(seconds=10)
-    retention: timedelta = timedelta(days=7)
-
-
-# For tables that are streamed whole.
-AT_ONCE = Schedule(Mode.ONE_BATCH)
 
 
 def checkpoint_path(folder: str) -> str:
@@ -71,20 +63,6 @@ def checkpoint_path(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
-def without_redeliveries(stream: DataFrame, key: Sequence[str], schedule: Schedule) -> DataFrame:
-    """Pass on the first row of each key, remembering the key for the schedule's retention.
-
-    The retention runs on the job's own clock. A watermark on the rows' time would also drop a record
-    that is merely old.
-    """
-    return (
-        stream.withColumn("_read_at", F.current_timestamp())
-        .withWatermark("_read_at", interval_text(schedule.retention))
-        .dropDuplicatesWithinWatermark(list(key))
-        .drop("_read_at")
-    )
-
-
 def _default_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     defaults = {**_STATE_SETTINGS, **(_LOCAL_DISK_SETTINGS if files.is_local(spark, folder) else {})}
     if is_single_process(spark):
@@ -97,7 +75,7 @@ def run_batches(
     stream: DataFrame,
     folder: str,
     schedule: Schedule,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
 ) -> None:
     """Call `handle(rows, batch_id)` for every micro-batch, and return when the query ends.
@@ -123,10 +101,25 @@ def run_batches(
         query.stop()
 
 
-def run_to_table(
-    stream: DataFrame, folder: str, name: str, schedule: Schedule, output_mode: str = "append"
+def store_updates(
+    aggregate: DataFrame,
+    folder: str,
+    name: str,
+    schedule: Schedule,
+    announce: Callable[[DataFrame], None] | None = None,
 ) -> BatchTable:
-    """Write all that a stream emits to the table `folder`/`name`, and return it when the query ends."""
-    table = BatchTable(stream.sparkSession, f"{folder}/{name}", stream.schema.toDDL())
-    run_batches(stream, folder, schedule, table.write, output_mode)
+    """Write the rows that each micro-batch changes to the table `folder`/`name`, and return it when the query ends.
+
+    `announce` is given each batch's rows once they are stored.
+    """
+    table = BatchTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema.toDDL())
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if not table.write(changed, batch_id):
+            # A stream's operators save their state only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        if announce:
+            announce(table.read_batch(batch_id))
+
+    run_batches(aggregate, folder, schedule, store, "update")
     return table

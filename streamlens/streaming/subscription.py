@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import logs
-from streamlens.schemas import LOG, LOG_POSITION
+from streamlens.schemas import LOG
 from streamlens.sources.batch_table import BatchTable
 from streamlens.sources.topics import Start, Topic
-from streamlens.streaming.runner import Schedule, run_batches, without_redeliveries
+from streamlens.streaming.redeliveries import run_on_unseen
+from streamlens.streaming.runner import Schedule
 
 
 def _progress_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -20,12 +21,11 @@ def follow_topic(topic: Topic, folder: str, start: Start = "earliest", schedule:
     records = BatchTable(topic.spark, f"{folder}/records", LOG)
 
     def copy(rows: DataFrame, batch_id: int) -> None:
-        records.write(rows, batch_id)
+        records.write(logs.distinct_records(rows), batch_id)
         reached = logs.recorded_offsets(records.read_batch(batch_id))
         _progress_table(topic.spark, folder).write(reached, batch_id)
 
-    log = without_redeliveries(topic.subscribe(start, folder), LOG_POSITION, schedule)
-    run_batches(log, folder, schedule, copy)
+    run_on_unseen(topic.subscribe(start, folder), folder, schedule, copy)
     return records.read()
 
 

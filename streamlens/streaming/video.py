@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.clock import interval_text, shift_time
+from streamlens.functions.clock import micros, shift_time
 from streamlens.functions.text import jpeg_data_url
-from streamlens.operators import arrivals, delivery, frames, intervals, reports
+from streamlens.operators import arrivals, delivery, frames, intervals, logs, reports
 from streamlens.operators.intervals import Reporting
+from streamlens.operators.skew import join_lookup
 from streamlens.schemas import LOG_POSITION, QUARANTINE, REPORT_MEASURE_COLUMNS
-from streamlens.session import cached, materialize
-from streamlens.sources.batch_table import BatchTable
-from streamlens.sources.stream_layout import BUCKET, arrange_by_stream
+from streamlens.session import cached, materialize, run_together
+from streamlens.sources import files
+from streamlens.sources.batch_table import BatchTable, CompactedTable, RevisedTable
+from streamlens.sources.stream_layout import BUCKET, with_bucket
 from streamlens.sources.topics import Topic
-from streamlens.streaming.audience import PRESENT, continue_sessions
-from streamlens.streaming.event_order import EventOrderJob, Step
-from streamlens.streaming.runner import Schedule, run_batches, run_to_table, without_redeliveries
+from streamlens.streaming import audience
+from streamlens.streaming.redeliveries import convert_once, run_on_unseen
+from streamlens.streaming.revisions import Revision, Touched, run_revisions
+from streamlens.streaming.runner import Schedule, run_batches
 
 _DELIVERY = """
     kafka_partition int, kafka_offset bigint, stream_id string, arrived_at timestamp,
@@ -27,19 +31,18 @@ _DELIVERY = """
 """
 _REPORT = f"stream_id string, report_time timestamp, {REPORT_MEASURE_COLUMNS}"
 _ALERT = "stream_id string, last_frame_at timestamp, alert_at timestamp, status string, fps double"
-_LAST_FRAME = "stream_id string, received_at timestamp"
+_FRAME_TIME = "stream_id string, received_at timestamp"
 
 
 def relay_frames(log: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
     """The single-room server: append each record's first frame to `folder`/deliveries, and return them."""
-    chunks = frames.decode(without_redeliveries(log, LOG_POSITION, schedule))
-    deliveries = frames.leading_frames(chunks, need_stream_id=False).select(
-        *LOG_POSITION,
-        F.col("received_at").alias("relayed_at"),
-        jpeg_data_url("frame").alias("image"),
-        "latency_ms",
-    )
-    return run_to_table(deliveries, folder, "deliveries", schedule).read()
+
+    def deliveries(records: DataFrame) -> DataFrame:
+        return frames.leading_frames(frames.decode(records), need_stream_id=False).select(
+            *LOG_POSITION, F.col("received_at").alias("relayed_at"), jpeg_data_url("frame").alias("image"), "latency_ms"
+        )
+
+    return convert_once(log, folder, "deliveries", schedule, deliveries)
 
 
 def room_deliveries(spark: SparkSession, folder: str) -> BatchTable:
@@ -47,6 +50,17 @@ def room_deliveries(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/deliveries", f"{_DELIVERY}, {BUCKET} int", [BUCKET])
 
 
+def room_images(records: DataFrame, audiences: DataFrame) -> DataFrame:
+    """The deliveries for the log positions that have a `viewer_count` in `audiences`.
+
+    Only those records are shuffled, once and still compressed.
+    """
+    watched = logs.distinct_records(join_lookup(records, audiences.select(*LOG_POSITION, "viewer_count"), LOG_POSITION))
+    images = frames.decode(watched).select(*frames.leading_frame_columns(), "arrived_at", "viewer_count")
+    arranged = with_bucket(images).sortWithinPartitions(BUCKET, "stream_id", "arrived_at")
+    return arranged.withColumn("image", jpeg_data_url("frame"))
+
+
 def deliver_to_rooms(
     log: DataFrame, audience_changes: Callable[[], DataFrame], folder: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
@@ -57,48 +71,109 @@ def deliver_to_rooms(
     deliveries = room_deliveries(log.sparkSession, folder)
 
     def deliver(records: DataFrame, batch_id: int) -> None:
-        with cached(frames.leading_frames(frames.decode(records))) as handled:
-            # The audience is found for bare positions, which then travel to their images.
-            counted = delivery.watched_frames(handled, audience_changes()).select(*LOG_POSITION, "viewer_count")
-            watched = handled.join(counted.hint("shuffle_hash"), list(LOG_POSITION))
-            # Base64 is a third larger than the image, so it is made after the last shuffle.
-            arranged = arrange_by_stream(watched.withColumnRenamed("received_at", "arrived_at"), "arrived_at")
-            deliveries.write(arranged.withColumn("image", jpeg_data_url("frame")), batch_id)
-
-    run_batches(without_redeliveries(log, LOG_POSITION, schedule), folder, schedule, deliver)
+        measured = frames.leading_frames(frames.decode(records, with_images=False))
+        handled = materialize(measured.select(*LOG_POSITION, "stream_id", "received_at").distinct())
+        # All changes before a stream's first frame of this batch are summed into one, without a time.
+        changes = Touched(handled, "stream_id", "received_at").rows_of(audience_changes())
+        instants = changes.groupBy("stream_id", F.when(F.col("ts") >= F.col("since"), F.col("ts")).alias("ts"))
+        audiences = delivery.watched_frames(handled, instants.agg(F.sum("viewer_change").alias("viewer_change")))
+        deliveries.write(room_images(records, audiences), batch_id)
+
+    run_on_unseen(log, folder, schedule, deliver)
     return deliveries.read().drop(BUCKET)
 
 
+class _ReportJob:
+    """Reduces each micro-batch to tallies, and turns the tallies into the reports that are due."""
+
+    def __init__(self, spark: SparkSession, folder: str, schedule: Schedule, reporting: Reporting):
+        self._spark, self._folder, self._schedule, self._reporting = spark, folder, schedule, reporting
+        order = ["stream_id", "report_time"]
+        self._viewer_events = audience.event_history(spark, folder)
+        self._tallies = CompactedTable(spark, f"{folder}/tallies", intervals.TALLY, sort_by=order)
+        self._held_back = BatchTable(spark, f"{folder}/held_back", "stream_id string, report_time timestamp")
+        self._reports = RevisedTable(spark, f"{folder}/reports", _REPORT, order)
+
+    def run(self, frame_arrivals: DataFrame, viewer_events: DataFrame) -> DataFrame:
+        both = frame_arrivals.unionByName(viewer_events, allowMissingColumns=True)
+        tables = {"inputs": self._tallies, "results": self._reports.log}
+        run_revisions(both, self._folder, self._schedule, **tables, revise=self._revise, record=self._record)
+        return self._reports.read()
+
+    def _side_outputs(self, rows: DataFrame) -> list[tuple[BatchTable, DataFrame]]:
+        return [(self._viewer_events, rows.where(F.col("sid").isNotNull()))]
+
+    def _record(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            writes = [partial(table.write, part, batch_id) for table, part in self._side_outputs(rows)]
+            run_together(self._spark, writes)
+            changes = audience.new_viewer_changes(self._viewer_events, Revision.of_batch(batch_id))
+            self._tallies.write(intervals.tally(rows.where(F.col("sid").isNull()), changes, self._reporting), batch_id)
+
+    def _revise(self, revision: Revision) -> None:
+        held_back = self._held_back.read_batch(revision.previous).withColumn("frame_count", F.lit(1))
+        pending = revision.new_rows(self._tallies).select(*held_back.columns).union(held_back)
+        is_due = F.lit(True) if revision.input_ended else self._is_due(pending)
+        if revision.is_first:
+            current, outdated = self._reports_from(self._tallies.read()), None
+        else:
+            streams = Touched(pending, "stream_id", "report_time")
+            tallies = intervals.with_past_condensed(streams.rows_of(self._tallies.read()), self._reporting)
+            current = streams.rows_since(self._reports_from(tallies), "report_time")
+            outdated = self._reports.read(lambda log: streams.rows_since(log, "report_time").where(is_due))
+        if not revision.input_ended:
+            current = materialize(current)
+            self._held_back.write(current.where(~is_due), revision.number)
+        self._reports.revise(revision.number, current.where(is_due), outdated)
+
+    def _is_due(self, pending: DataFrame) -> Column:
+        # Viewer events are few and soon read. If they told the time, a backlog of frames would seem late.
+        newest = pending.where(F.col("frame_count") > 0).agg(F.unix_micros(F.max("report_time"))).first()[0]
+        wait = micros(self._reporting.period + self._schedule.lateness)
+        return F.lit(True) if newest is None else F.unix_micros("report_time") <= newest - wait
+
+    def _reports_from(self, tallies: DataFrame) -> DataFrame:
+        return intervals.to_reports(intervals.consolidate(tallies, self._reporting), self._reporting)
+
+
+class _PublishingJob(_ReportJob):
+    """Also sets undecodable records aside, and publishes every report that is new or corrected."""
+
+    def __init__(self, topic: Topic, folder: str, schedule: Schedule, reporting: Reporting):
+        super().__init__(topic.spark, folder, schedule, reporting)
+        self._topic, self._quarantine = topic, BatchTable(topic.spark, f"{folder}/quarantine", QUARANTINE)
+
+    def run(self, frame_arrivals: DataFrame, viewer_events: DataFrame) -> DataFrame:
+        # The last run may have stopped between storing its reports and publishing them.
+        for number in self._reports.log.batch_ids()[-1:]:
+            self._publish(number)
+        return super().run(frame_arrivals, viewer_events)
+
+    def _side_outputs(self, rows: DataFrame) -> list[tuple[BatchTable, DataFrame]]:
+        rejected = logs.distinct_records(rows.where(F.col("reject_reason").isNotNull()))
+        return [*super()._side_outputs(rows), (self._quarantine, rejected)]
+
+    def _revise(self, revision: Revision) -> None:
+        super()._revise(revision)
+        self._publish(revision.number)
+
+    def _publish(self, number: int) -> None:
+        receipt = f"{self._folder}/published/{number}"
+        if not files.exists(self._spark, receipt):
+            added = self._reports.log.read_batch(number).where(F.col("change") > 0)
+            self._topic.publish(reports.to_messages(added), number)
+            files.write_text(self._spark, receipt)
+
+
 def report_intervals(
     frame_arrivals: DataFrame,
     viewer_events: DataFrame,
     folder: str,
     schedule: Schedule = Schedule(),
     reporting: Reporting = Reporting(),
-    after_step: Callable[[Step, DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Append each stream's periodic reports to `folder`/reports as their time passes, and return them.
-
-    `after_step` is given each step and its new reports before the step is recorded as done.
-    """
-    table = BatchTable(frame_arrivals.sparkSession, f"{folder}/reports", _REPORT)
-    events = frame_arrivals.withColumn("ts", F.col("received_at")).unionByName(viewer_events, allowMissingColumns=True)
-
-    def advance(step: Step) -> dict[str, DataFrame]:
-        changes, present = continue_sessions(step.carried["present"], step.rows)
-        new = intervals.tally(step.rows.where(F.col("received_at").isNotNull()), changes, reporting)
-        old = intervals.without_idle_streams(step.carried["tallies"], step.remembered_since)
-        tallies = materialize(intervals.consolidate(new.unionByName(old), reporting))
-        is_due = F.lit(step.input_ended) | (F.col("report_time") <= step.clock)
-        table.write(intervals.to_reports(tallies.where(is_due), reporting), step.number)
-        if after_step:
-            after_step(step, table.read_batch(step.number))
-        return {"present": present, "tallies": intervals.carry_forward(tallies, is_due, reporting)}
-
-    # Viewer events are few and soon read. If they moved the clock, a backlog of frames would count as late.
-    carried = {"present": PRESENT, "tallies": intervals.TALLY}
-    EventOrderJob(events, "ts", folder, carried, advance, paced_by="received_at").run(schedule)
-    return table.read()
+    """Append each stream's periodic reports to `folder`/reports as their time passes, and return those that stand."""
+    return _ReportJob(frame_arrivals.sparkSession, folder, schedule, reporting).run(frame_arrivals, viewer_events)
 
 
 def publish_reports(
@@ -111,21 +186,12 @@ def publish_reports(
 ) -> DataFrame:
     """Report on the frames of the frame topic, and publish the reports to the metrics topic.
 
-    The processing time is that of decoding. Records without a usable frame go to `folder`/quarantine.
+    A report is published again, for the same stream and time, only if late input has changed it. The processing time
+    is that of decoding. Records without a usable frame go to `folder`/quarantine.
     """
-    quarantine = BatchTable(log.sparkSession, f"{folder}/quarantine", QUARANTINE)
-    is_rejected = F.col("reject_reason").isNotNull()
-    handled = frames.decode(log, with_images=False).select(
-        *frames.leading_frame_columns(),
-        "reject_reason",
-        F.when(is_rejected, F.col("record_value")).alias("record_value"),
-    )
-
-    def publish(step: Step, new_reports: DataFrame) -> None:
-        quarantine.write(step.rows.where(is_rejected).dropDuplicates(list(LOG_POSITION)), step.number)
-        topic.publish(reports.to_messages(new_reports), step.number)
-
-    return report_intervals(handled, viewer_events, folder, schedule, reporting, publish)
+    chunks = frames.decode(log, with_images=False)
+    handled = chunks.select(*frames.leading_frame_columns(), "reject_reason", "record_value")
+    return _PublishingJob(topic, folder, schedule, reporting).run(handled, viewer_events)
 
 
 def alert_stalls(
@@ -134,32 +200,44 @@ def alert_stalls(
     schedule: Schedule = Schedule(),
     threshold: timedelta = arrivals.STALL_THRESHOLD,
 ) -> DataFrame:
-    """Append one alert per silence to `folder`/alerts, and return them.
+    """Append one alert per silence to `folder`/alerts, and return those that stand.
 
-    Frames of any stream move the clock, so an alert does not wait for the silent stream's next frame.
-    A stream is forgotten once it has been alerted on.
+    Frames of any stream tell the time, so an alert does not wait for the silent stream's next frame. It is withdrawn
+    if late frames show that there was no silence.
     """
-    alerts = BatchTable(frame_arrivals.sparkSession, f"{folder}/alerts", _ALERT)
-
-    def advance(step: Step) -> dict[str, DataFrame]:
-        # A frame so late that the silence after it has already been dealt with must not raise it again.
-        is_stale = arrivals.is_stall("received_at", step.previous_clock, threshold)
-        timely = step.rows.where(~F.coalesce(is_stale, F.lit(False)))
-        silences = materialize(arrivals.silences(timely.unionByName(step.carried["last_frames"]), threshold))
-        is_stall = arrivals.is_stall("last_frame_at", F.coalesce("resumed_at", step.clock), threshold)
-        notice = {"alert_at": shift_time("last_frame_at", threshold), "status": F.lit("paused"), "fps": F.lit(0.0)}
-        alerts.write(silences.where(is_stall).withColumns(notice), step.number)
-        sending = silences.where(~is_stall)
-        return {"last_frames": sending.select("stream_id", F.col("last_frame_at").alias("received_at"))}
-
-    times = frame_arrivals.select("stream_id", "received_at")
-    EventOrderJob(times, "received_at", folder, {"last_frames": _LAST_FRAME}, advance).run(schedule)
+    spark = frame_arrivals.sparkSession
+    times = CompactedTable(spark, f"{folder}/frame_times", _FRAME_TIME, sort_by=["received_at"])
+    # The last frames that are too recent for an alert. The newest of all is among them, even without a stream.
+    recent = BatchTable(spark, f"{folder}/recent", _FRAME_TIME)
+    alerts = RevisedTable(spark, f"{folder}/alerts", _ALERT, ["last_frame_at"])
+    notice = {"alert_at": shift_time("last_frame_at", threshold), "status": F.lit("paused"), "fps": F.lit(0.0)}
+
+    def record(rows: DataFrame, batch_id: int) -> None:
+        times.write(arrivals.slot_ends(rows, threshold), batch_id)
+
+    def revise(revision: Revision) -> None:
+        pending = revision.new_rows(times).union(recent.read_batch(revision.previous))
+        now = F.timestamp_micros(F.lit(pending.agg(F.unix_micros(F.max("received_at"))).first()[0]).cast("long"))
+        streams = Touched(pending.withColumn("reach", shift_time("received_at", -threshold)), "stream_id", "reach")
+        silences = materialize(arrivals.silences(streams.rows_since(times.read(), "received_at"), threshold))
+        is_stall = arrivals.is_stall("last_frame_at", F.coalesce("resumed_at", now), threshold)
+        sending = silences.where(~is_stall).select("stream_id", F.col("last_frame_at").alias("received_at"))
+        recent.write(sending.union(spark.range(0, 1, 1, 1).select(F.lit(None), now)), revision.number)
+        outdated = alerts.read(lambda log: streams.rows_since(log, "last_frame_at"))
+        alerts.revise(revision.number, silences.where(is_stall).withColumns(notice), outdated)
+
+    stream = frame_arrivals.select("stream_id", "received_at")
+    run_revisions(stream, folder, schedule, inputs=times, results=alerts.log, revise=revise, record=record)
     return alerts.read()
 
 
 def track_throughput(frame_arrivals: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
-    """Keep the frames consumed per five seconds in `folder`/throughput, and return the latest counts."""
-    counts = arrivals.consumer_throughput(
-        frame_arrivals.withWatermark("received_at", interval_text(schedule.retention))
-    )
-    return run_to_table(counts, folder, "throughput", schedule, "update").read_latest("window_start")
+    """Add each micro-batch's frames per five seconds to `folder`/throughput, and return their sums."""
+    schema = arrivals.throughput_totals(frame_arrivals).schema.toNullable().toDDL()
+    totals = CompactedTable(frame_arrivals.sparkSession, f"{folder}/throughput", schema)
+
+    def add_totals(rows: DataFrame, batch_id: int) -> None:
+        totals.write(arrivals.throughput_totals(rows), batch_id)
+
+    run_batches(frame_arrivals, folder, schedule, add_totals)
+    return arrivals.consumer_throughput(totals.read())

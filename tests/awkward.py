@@ -183,6 +183,16 @@ def _stream_metrics(rng: Random) -> list[dict]:
     return rows
 
 
+def _chat_surges() -> list[dict]:
+    """Crowds of senders on the edges of slots, of the baseline's reach and of both thresholds."""
+    crowds = {-610: 2, -310: 5, -300: 7, -290.000001: 3, -280: 11, 20: 22, 330: 9, 340: 4}
+    sent = [(second, sender) for second, size in crowds.items() for sender in range(size)]
+    return [
+        {"id": 10**9 + n, "stream_id": "surging", "sender_sid": f"s{sender}", "message_text": "", "sent_at": at(second)}
+        for n, (second, sender) in enumerate(sent)
+    ]
+
+
 def _chat_messages(rng: Random, chat_log: list[dict], count: int) -> list[dict]:
     rows = []
     for row_id in _numbers(rng, count):
@@ -239,7 +249,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "metrics_log": _log(rng, 600, _report_value),
         "chat_log": chat_log,
         "stream_metrics": _stream_metrics(rng),
-        "chat_messages": _chat_messages(rng, chat_log, 500),
+        "chat_messages": _chat_messages(rng, chat_log, 500) + _chat_surges(),
         "chat_messages_old": _chat_messages(rng, chat_log, 60),
         "chat_inputs": _chat_inputs(rng),
         "viewer_events": _viewer_events(rng),

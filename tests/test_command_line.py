@@ -23,12 +23,20 @@ CASES = [
     (["replay-topic --topic @chat_log --output ~out"], "out"),
     (["convert-frames --topic @video_log --table ~out"], "out/outcome=quarantined"),
     (["save-snapshots --topic @video_log --output ~out"], "out"),
+    (["publish-metrics --source @stream_metrics --topic ~out --load-number 3 --partitions 2"], "out"),
+    (
+        [
+            "record-streams --topic @video_log --table ~all",
+            "replay-stream --table ~all --stream-id main_stage --since 2025-06-14 --until 2025-06-16 --output ~out",
+        ],
+        "out",
+    ),
     (["store-metrics --topic @metrics_log --folder ~job"], "job/table"),
     (["store-chat --topic @chat_log --folder ~job --start @chat_messages"], "job/table"),
     (["count-outcomes --chat-topic @chat_log --metrics-topic @metrics_log --folder ~job"], "job/counts"),
     (["track-latest --topic @metrics_log --folder ~job"], "job/latest"),
     (["track-chat-health --chat-topic @chat_log --metrics-topic @metrics_log --folder ~job"], "job/totals"),
-    (["follow-topic --topic @chat_log --folder ~job --retention 60"], "job/progress"),
+    (["follow-topic --topic @chat_log --folder ~job"], "job/progress"),
     (["publish-frames --source @frame_files --folder ~job --fps 5"], "job/topic"),
     (["track-broadcasts --source @control_events --folder ~job --mode catch-up --lateness 1"], "job/changelog"),
     (
@@ -89,6 +97,12 @@ def test_history_is_printed_for_one_stream(run, capsys):
     assert capsys.readouterr().out.count("Main_Stage") == 4
 
 
+def test_history_is_served_from_the_chat_writers_table(run, capsys):
+    run("store-chat --topic @chat_log --folder ~job --source @chat_messages")
+    run("live-history --folder ~job --stream-id Main_Stage --limit 4")
+    assert capsys.readouterr().out.count("Main_Stage") == 4
+
+
 def test_captures_are_audited(run, tmp_path, capsys):
     (tmp_path / "captures" / "a").mkdir(parents=True)
     (tmp_path / "captures" / "a" / "1.jpg").write_bytes(b"made-up junk")

@@ -1,14 +1,17 @@
 """The database connector on an embedded database, and the Kafka connector as far as it needs no broker."""
 
+import json
 from datetime import datetime, timezone
 
 import pytest
 
+from streamlens.plans import sql, topics
+from streamlens.schemas import REPORT_MEASURES
 from streamlens.sources import database
-from streamlens.sources.tables import stream_table
+from streamlens.sources.tables import read_table, stream_table
 from streamlens.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic
-from streamlens.streaming import writers
-from tests.support import assert_rows, at, rows_of, table
+from streamlens.streaming import service_tables, writers
+from tests.support import add_file, assert_rows, at, record, report, rows_of, run_sql, table
 
 SCHEMA = "id bigint, stream_id string, time timestamp, fps double, viewers int"
 ROWS = [
@@ -83,3 +86,74 @@ def test_a_file_topic_gives_every_record_its_own_position_once(spark, tmp_path):
         topic.publish(messages.repartition(3), batch_id)
     positions = rows_of(topic.replay(), "kafka_partition", "kafka_offset")
     assert len(positions) == len(set(positions)) == 18
+
+
+def test_recorded_offsets_reach_the_kafka_reader(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "partition_count", lambda topic: 3)
+    options = KafkaTopic(spark, "a:9092", "chat").read_options(spark.sql("SELECT 1, 41L"))
+    assert json.loads(options["startingOffsets"]) == {"chat": {"0": -2, "1": 42, "2": -2}}
+
+
+def test_each_stream_lies_in_one_partition_in_time_order(spark, data_dir):
+    published = topics.keyed_topic_publish(spark, data_dir)
+    numbered = f"""
+        SELECT encode(stream_id) AS record_key, stream_id,
+               row_number() OVER (PARTITION BY stream_id ORDER BY metrics_timestamp, id) AS stream_position,
+               metrics_timestamp, {", ".join(REPORT_MEASURES)}
+        FROM stream_metrics
+    """
+    assert_rows(published.drop("log_partition", "log_offset"), run_sql(data_dir, numbered))
+    places = published.select("log_partition", "log_offset", "stream_id").toPandas()
+    assert (places.groupby("stream_id").log_partition.nunique() == 1).all()
+    assert set(places.log_partition) <= set(range(6))
+    assert all(sorted(own) == list(range(len(own))) for _, own in places.groupby("log_partition").log_offset)
+
+
+def test_a_file_topic_refuses_an_earlier_load_and_another_number_of_partitions(spark, tmp_path):
+    messages = table(spark, "record_key binary, record_value binary, arrived_at timestamp", [(b"k", b"v", at(0))])
+    FileTopic(spark, str(tmp_path)).publish(messages, 5)
+    for partitions, batch_id in [(6, 4), (3, 6)]:
+        with pytest.raises(ValueError):
+            FileTopic(spark, str(tmp_path), partitions=partitions).publish(messages, batch_id)
+
+
+def test_a_table_with_text_ids_is_scanned_by_several_tasks(spark, embedded):
+    rows = table(spark, "id string, n int", [(f"it's-{n}", n) for n in range(80)])
+    embedded.append_missing(rows)
+    scanned = embedded.scan("id string, n int")
+    assert_rows(scanned, rows)
+    assert_rows(scanned.selectExpr("spark_partition_id() AS task").groupBy("task").count(), [(n, 10) for n in range(8)])
+
+
+def test_a_load_follows_the_date_time_column_of_an_existing_table(spark, embedded):
+    rows = table(spark, "id bigint, time timestamp", [(row[0], row[2]) for row in ROWS[1:]])
+    embedded.create_if_absent({"id": "BIGINT PRIMARY KEY", "time": "TIMESTAMP"})
+    embedded.append_missing(rows)
+    assert_rows(embedded.scan("id bigint, time timestamp"), rows)
+
+
+def test_both_writers_append_to_the_services_tables(spark, awkward_dir):
+    measures = ", ".join(f"{name}::{kind.replace('double', 'float')} {name}" for name, kind in REPORT_MEASURES.items())
+    expected = f"""
+        SELECT 'chat' AS writer, added, stream_id, sent_at AS event_time, sender_sid, message_text, kafka_offset,
+               kafka_partition
+        FROM ({sql.statement("chat_catch_up_merge")})
+        UNION ALL BY NAME
+        SELECT 'metrics' AS writer, id IS NULL AS added, stream_id, metrics_timestamp AS event_time, {measures}
+        FROM (FROM stream_metrics UNION ALL BY NAME FROM ({sql.statement("storable_reports")}))
+    """
+    found, wanted = topics.service_tables_append(spark, awkward_dir).toArrow(), run_sql(awkward_dir, expected)
+    assert_rows(found.select(wanted.column_names), wanted)
+    ids = rows_of(found, "writer", "id", "added")
+    assert len(set(ids)) == len(ids) and sorted(ids) == sorted(ids, key=lambda row: (row[0], row[2], row[1]))
+
+
+def test_a_service_table_gets_each_report_once_and_none_that_overflows(spark, embedded, tmp_path):
+    add_file(tmp_path, "stream_metrics", [report(id=1, metrics_timestamp=at(0))])
+    add_file(tmp_path, "metrics_log", [record(1, report()), record(2, report()), record(3, report(interval_sec=1e39))])
+    for folder in ("first", "after-losing-the-checkpoint"):
+        service = service_tables.metrics_table(embedded, read_table(spark, str(tmp_path), "stream_metrics"))
+        log = stream_table(spark, str(tmp_path), "metrics_log")
+        service_tables.append_metrics(log, service, str(tmp_path / folder))
+    assert_rows(service.scan().select("id", "metrics_timestamp"), [(n, at(0)) for n in (1, 2, 3)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "first/quarantine")), "reject_reason") == [("float_overflow",)]

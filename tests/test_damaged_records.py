@@ -111,7 +111,7 @@ def test_the_lenient_parser_keeps_nothing_of_malformed_reports(spark):
             fields = json.loads(value.decode(errors="replace"))
         except ValueError:
             fields = None
-        stream_id, frames = (fields.get(name) if type(fields) is dict else None for name in ("stream_id", "frame_count"))
+        stream_id, frames = map((fields if type(fields) is dict else {}).get, ("stream_id", "frame_count"))
         return None if stream_id is None else as_text(stream_id), frames if type(frames) is int else None
 
     values = damaged(json.dumps(report(0.123456)).encode(), DEBRIS)

@@ -111,9 +111,15 @@ def newton_fit(features: np.ndarray, outcome: np.ndarray) -> np.ndarray:
     return risk
 
 
-def test_silence_risk_is_a_best_fit_that_holds_on_later_reports(spark, large_sample_dir, tmp_path):
+def test_silence_risk_beats_the_base_rate_on_later_reports(spark, large_sample_dir):
     # With only a few dozen streams, a single unusual one decides the held-out loss of any model.
-    stored = read_table(spark, large_sample_dir, "stream_metrics")
+    rows = metrics.silence_risk_model(spark, large_sample_dir).toPandas()
+    learned, held_out = rows[rows.is_training], rows[~rows.is_training]
+    assert log_loss(held_out.risk, held_out.went_silent) < log_loss(learned.went_silent.mean(), held_out.went_silent)
+
+
+def test_silence_risk_is_a_best_fit(spark, sample_dir, tmp_path):
+    stored = read_table(spark, sample_dir, "stream_metrics")
     scored = training.train_silence_risk(stored, str(tmp_path), metrics.DEFAULT_TRAINING_END)
     outcomes = f"""
         SELECT id, stream_id, metrics_timestamp < '{metrics.DEFAULT_TRAINING_END}' AS is_training,
@@ -122,7 +128,7 @@ def test_silence_risk_is_a_best_fit_that_holds_on_later_reports(spark, large_sam
         FROM ({sql.statement("current_reports")})
         QUALIFY went_silent IS NOT NULL AND average_latency_ms + latency_stddev_ms + processing_fps IS NOT NULL
     """
-    assert_rows(scored.drop("risk"), run_sql(large_sample_dir, outcomes))
+    assert_rows(scored.drop("risk"), run_sql(sample_dir, outcomes))
 
     with_signals = scored.join(stored.select("id", *silence_risk.SIGNALS), "id")
     rows = with_signals.toPandas()
@@ -133,7 +139,6 @@ def test_silence_risk_is_a_best_fit_that_holds_on_later_reports(spark, large_sam
 
     held_out_loss = log_loss(held_out.risk, held_out.went_silent)
     assert json.loads((tmp_path / "evaluation.json").read_text()) == {"held_out_log_loss": pytest.approx(held_out_loss)}
-    assert held_out_loss < log_loss(learned.went_silent.mean(), held_out.went_silent)
 
     rescored = silence_risk.score_risk(with_signals.drop("risk"), training.load_silence_risk(str(tmp_path)))
     assert_rows(rescored.select("id", "risk"), scored.select("id", "risk"))

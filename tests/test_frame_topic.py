@@ -1,6 +1,7 @@
 """The queries on the frame topic against plain Python that reads one record at a time."""
 
 import base64
+import hashlib
 import io
 import math
 import os
@@ -142,6 +143,33 @@ def test_every_frame_and_each_streams_first(spark, data_dir, records):
     assert_rows(video.first_frame_snapshot(spark, data_dir), [first for first in firsts.values() if first[0]])
 
 
+def test_recording(spark, data_dir, records):
+    segments = defaultdict(list)
+    for row in records:
+        for index, item in enumerate(row["items"] or []):
+            if item and item.get("stream_id"):
+                time = produced_at(item, row["arrived_at"])
+                start = time - (time - EPOCH) % timedelta(seconds=10)
+                segments[item["stream_id"], start].append((time, *position(row), index, item["frame"]))
+    expected = []
+    for segment, own in segments.items():
+        content = b"".join(frame[-1] for frame in sorted(own))
+        digest = hashlib.sha256(content).hexdigest()
+        expected.append((*segment, len(own), min(own)[0], max(own)[0], len(content), digest))
+    assert_rows(video.stream_recording_archive(spark, data_dir), expected)
+
+
+def test_recording_again_adds_only_new_frames_and_a_range_can_be_replayed(spark, tmp_path):
+    def frame(second, stream_id="a/b"):
+        return {"frame": bytes([second]), "stream_id": stream_id, "timestamp": at(second).timestamp()}
+
+    old, late = record(1, chunk(frame(5), frame(9), frame(6, "c"))), record(2, chunk(frame(3)))
+    path = str(tmp_path / "recording")
+    for log in ([old], [old, late, late]):
+        assert video_archive.record_streams(table(spark, "video_log", log), path).count() == 3 + (late in log)
+    assert rows_of(video_archive.replay(spark, path, "a/b", at(3), at(9)), "frame") == [(b"\x03",), (b"\x05",)]
+
+
 def test_running_totals(spark, data_dir, records):
     chunks, items, expected = Counter(), Counter(), []
     for row in sorted(records, key=position):

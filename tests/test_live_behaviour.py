@@ -2,22 +2,26 @@
 
 import json
 import logging
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from streamlens.jobs import chat_store
+from streamlens.operators import reports as report_operators
 from streamlens.schemas import TABLES
+from streamlens.sources import batch_table
 from streamlens.sources.stream_layout import only_stream
 from streamlens.sources.tables import stream_table, table_path
 from streamlens.sources.topics import FileTopic
-from streamlens.streaming import audience, chat, monitoring, subscription, video, writers
-from streamlens.streaming.runner import AT_ONCE, Mode, Schedule
-from tests.support import add_file, assert_rows, at, chunk, message, record, report, rows_of
+from streamlens.streaming import audience, chat, monitoring, revisions, subscription, video, writers
+from streamlens.streaming.runner import Mode, Schedule
+from tests.support import add_file, assert_rows, at, chunk, message, record, report, rows_of, table
 
 CATCH_UP = Schedule(Mode.CATCH_UP)
+MONTH = 30 * 86_400
 
 
 @pytest.fixture
@@ -52,34 +56,43 @@ def test_the_monitor_prints_changed_windows_and_drops_what_is_late_for_them(send
     assert_rows(windows.select("window_start", "frames_in_window"), expected)
 
 
-def test_a_stall_is_raised_before_the_stream_resumes_and_only_once(send, folder):
+def test_a_stall_is_raised_before_the_stream_resumes_and_only_once(spark, send, folder):
     def alerts(*frames):
         return rows_of(video.alert_stalls(send("frame_arrivals", *frames), folder, CATCH_UP), "stream_id", "alert_at")
 
-    assert alerts(arrival(1, "a", 0), arrival(2, None, 15)) == []
+    assert alerts(arrival(1, "a", 0), arrival(2, None, 5)) == []
     assert alerts(arrival(3, None, 16)) == [("a", at(5))]
     assert alerts(arrival(4, "a", 0), arrival(5, "a", 17)) == [("a", at(5))]
+    assert spark.read.parquet(f"{folder}/alerts").count() == 1
+    assert alerts(arrival(6, "a", 4)) == [("a", at(9))]
 
 
-def test_a_frame_too_late_for_its_report_counts_in_the_next(send, folder):
+def test_a_frame_that_comes_after_its_report_corrects_that_report_only(spark, send, folder):
     viewers, frames = send("viewer_events"), send("frame_arrivals", arrival(1, "a", 1), arrival(2, "a", 16))
     early = video.report_intervals(frames, viewers, folder, CATCH_UP)
     assert rows_of(early, "report_time") == [(at(5),)]
     final = video.report_intervals(send("frame_arrivals", arrival(3, "a", 2)), viewers, folder)
-    assert_rows(final.select("report_time", "frame_count"), [(at(5), 1), (at(10), 1), (at(20), 1)])
+    assert_rows(final.select("report_time", "frame_count"), [(at(5), 2), (at(20), 1)])
+    log = spark.read.parquet(f"{folder}/reports").select("change", "report_time", "frame_count")
+    assert_rows(log, [(1, at(5), 1), (-1, at(5), 1), (1, at(5), 2), (1, at(20), 1)])
 
 
-@pytest.mark.parametrize(("schedule", "failing_step"), [(AT_ONCE, 0), (Schedule(), 0), (Schedule(), 1)])
-def test_a_step_that_fails_half_way_is_repeated_without_duplicates(send, folder, schedule, failing_step):
-    def fail(step, new_reports):
-        if step.number == failing_step:
-            raise ConnectionError("made-up outage")
+@pytest.mark.parametrize(("owner", "method"), [(batch_table.RevisedTable, "revise"), (FileTopic, "publish")])
+def test_a_run_that_fails_half_way_is_repeated_without_duplicates(spark, send, folder, monkeypatch, owner, method):
+    def fail(*arguments):
+        raise ConnectionError("made-up outage")
 
-    frames, viewers = send("frame_arrivals", arrival(1, "a", 1), arrival(2, "a", 16)), send("viewer_events")
-    with pytest.raises((StreamingQueryException, ConnectionError), match="made-up outage"):
-        video.report_intervals(frames, viewers, folder, schedule, after_step=fail)
-    resumed = video.report_intervals(send("frame_arrivals", arrival(3, "a", 41)), viewers, folder, schedule)
-    assert_rows(resumed.select("report_time", "frame_count"), [(at(5), 1), (at(20), 1), (at(45), 1)])
+    def run(*seconds):
+        log = send("video_log", *(record(n, chunk({"frame": b"x", "stream_id": "a"}), n) for n in seconds))
+        video.publish_reports(log, send("viewer_events"), topic, folder)
+
+    topic = FileTopic(spark, f"{folder}/topic")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(owner, method, fail)
+        run(1, 16)
+    run(41)
+    published = report_operators.from_messages(topic.replay()).select("metrics_timestamp", "frame_count")
+    assert_rows(published, [(at(5), 1), (at(20), 1), (at(45), 1)])
 
 
 def test_a_backlog_read_in_small_batches_is_not_made_late_by_newer_viewer_events(spark, send, folder, tmp_path):
@@ -91,23 +104,55 @@ def test_a_backlog_read_in_small_batches_is_not_made_late_by_newer_viewer_events
     assert rows_of(reports, "report_time", "frame_count") == [(at(5), 2)]
 
 
-def test_idle_streams_are_forgotten_unless_they_have_a_viewer(send, folder):
-    viewers, forgetful = send("viewer_events", (1, "x", "join", "b", at(0))), Schedule(retention=timedelta(minutes=1))
-    for frames in ([("a", 1), ("b", 1), (None, 100)], [("a", 101), ("b", 101)]):
+def test_an_idle_stream_keeps_its_start_and_its_samples(send, folder):
+    viewers = send("viewer_events")
+    for frames in ([("a", 1), ("b", MONTH)], [("b", MONTH + 1)], [("a", MONTH + 1)]):
         arrivals = send("frame_arrivals", *(arrival(n, *frame) for n, frame in enumerate(frames)))
-        reports = video.report_intervals(arrivals, viewers, folder, forgetful)
-    assert_rows(reports.select("stream_id", "interval_sec"), [("a", 4.0), ("b", 5.0), ("a", 4.0), ("b", 100.0)])
+        reports = video.report_intervals(arrivals, viewers, folder).where("stream_id = 'a'")
+    assert_rows(reports.select("interval_sec", "latency_stddev_ms"), [(4.0, None), (float(MONTH), 0.0)])
 
 
-def test_chat_lists_are_kept_until_their_page_has_been_idle_for_the_retention(send, folder):
-    forgetful = Schedule(retention=timedelta(minutes=1))
-    for pages in ([(1, 0), (2, 0), (2, 50), (2, 100)], [(3, 101)]):
+def test_a_browser_clock_far_ahead_deletes_no_other_pages_list(spark, send, folder):
+    for pages in ([(1, 0), (2, MONTH)], [(3, 1)], [(3, 2)]):
         chat_receipts = (
             (page + second, page, "a", at(second), "new_chat_message", {"stream_id": "a", "message_id": str(second)})
             for page, second in pages
         )
-        lists = chat.keep_chat_lists(send("page_receipts", *chat_receipts), folder, forgetful)
-    assert_rows(lists.select("page_id", "message_id"), [(2, "0"), (2, "50"), (2, "100"), (3, "101")])
+        lists = chat.keep_chat_lists(send("page_receipts", *chat_receipts), folder, CATCH_UP)
+    assert_rows(lists.select("page_id", "message_id"), [(1, "0"), (2, str(MONTH)), (3, "1"), (3, "2")])
+    assert spark.read.parquet(f"{folder}/lists").where("page_id = 1").count() == 1
+
+
+def test_a_row_far_ahead_closes_no_counter(send, folder):
+    for offset, second in enumerate([MONTH, 1, 2]):
+        consumed = video.track_throughput(send("frame_arrivals", arrival(offset, "a", second)), f"{folder}/frames")
+        logs = {writers.CHAT_WRITER: send("chat_log", record(offset, message(), second))}
+        outcomes = writers.count_outcomes(logs, f"{folder}/chat")
+    assert_rows(consumed.select("window_start", "frames_consumed"), [(at(0), 2), (at(MONTH), 1)])
+    assert_rows(outcomes.select("minute_start", "processed_count"), [(at(0), 2), (at(MONTH), 1)])
+
+
+def test_a_late_disconnect_corrects_the_counts_also_among_too_many_keys_to_name(send, folder, monkeypatch):
+    monkeypatch.setattr(revisions, "_MOST_KEYS_NAMED", 0)
+    calls = [(1, "x", "join", "a"), (3, "y", "join", "a"), (4, "x", "disconnect", None), (2, "x", "disconnect", None)]
+    for part in (calls[:3], calls[3:]):
+        counts = audience.track_viewer_counts(send("viewer_events", *((*call, at(call[0])) for call in part)), folder)
+    assert_rows(counts.select("seq", "viewer_count"), [(1, 1), (2, 0), (3, 1)])
+
+
+def test_new_chat_shows_in_the_history_and_old_repeats_are_known_after_compaction(spark, send, folder, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGED_BATCHES", (4, 2))
+    imported = (7, "a", "User_abc", "old", at(-1), 99, 0)
+    writers.import_chat(table(spark, "chat_messages", [imported]), folder)
+    for batch in range(7):
+        log = send("chat_log", *(record(n, message(n * MONTH, text=str(n))) for n in (0, 99, batch)))
+        writers.store_topic(log, writers.CHAT_WRITER, folder)
+        history = chat_store.live_history(spark, folder, "a").orderBy("history_position")
+        assert rows_of(history, "message_text") == [("old",), *((str(n),) for n in range(batch + 1))]
+    folders = {re.search(r"table/(.*)/day=.*/stream_bucket=", path)[1] for path in history.inputFiles()}
+    assert folders == {"batch_id=-1", "_merged/run=0_to_3", "_merged/run=4_to_5", "batch_id=6"}
+    with pytest.raises(ValueError):
+        chat_store.live_history(spark, folder, "")
 
 
 def test_reports_are_published_keyed_with_all_fields_and_bad_chunks_are_quarantined(spark, send, folder):

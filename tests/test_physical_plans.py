@@ -6,9 +6,10 @@ import pytest
 
 from streamlens import session
 from streamlens.operators import chat as chat_operators
-from streamlens.operators import reports
+from streamlens.operators import logs, reports
 from streamlens.plans import chat, metrics, pages, telemetry, topics, video
 from streamlens.sources.tables import read_table
+from streamlens.streaming.video import room_images
 
 
 @pytest.fixture
@@ -72,6 +73,18 @@ def test_images_pass_through_python_once_and_in_batches(spark, awkward_dir, plan
     assert re.findall(r"\) (\w+EvalPython|MapIn\w+)", plan_of(query(spark, awkward_dir))) == [operator]
 
 
+def test_delivered_images_cross_one_exchange_and_only_compressed(spark, awkward_dir, plan_of):
+    log = read_table(spark, awkward_dir, "video_log")
+    audiences = log.selectExpr("kafka_partition", "kafka_offset", "1 AS viewer_count").distinct()
+    plan = plan_of(room_images(log, audiences))
+    assert re.findall(r"\) (Exchange|MapInArrow)\n", plan) == ["Exchange", "MapInArrow"]
+
+
+def test_recorded_offsets_reach_the_scan(spark, awkward_dir, plan_of):
+    unread = logs.records_after(read_table(spark, awkward_dir, "chat_log"), spark.sql("SELECT 2, 41L"))
+    assert re.search(r"PushedFilters: .*GreaterThan\(kafka_offset,41\)", plan_of(unread))
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (session.scratch_folder(spark, "trial") for _ in range(2))
     assert first != second and first.startswith(session.shared_folder(spark))

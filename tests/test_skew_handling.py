@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamlens.operators import audience_graph, fps_meter, incidents, ordered, pages
-from streamlens.operators.skew import join_lookup, split_by_load
+from streamlens.operators import fps_meter, incidents, ordered, pages
+from streamlens.operators.components import connected_components
+from streamlens.operators.skew import join_lookup, salted_join, split_by_load, with_group_totals
 from streamlens.plans import audience, sql
-from streamlens.sources.tables import empty_table, read_table
+from streamlens.sources.tables import read_table
 from tests.support import assert_rows, at, rows_of, run_sql, table, write_tables
 
 WIDTHS = [timedelta(seconds=1), timedelta(seconds=7), timedelta(days=2)]
@@ -74,6 +75,37 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_join(strained_spark, how
     assert_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_salted_totals_and_joins_equal_plain_ones(series):
+    keyed, whole_key = series.dropna(subset=["key"]), Window.partitionBy("key")
+    salted = with_group_totals(keyed, ["key"], ["n"], least=(F.min, "value"), size=(F.sum, F.lit(1)))
+    plain = {"least": F.min("value").over(whole_key), "size": F.count("*").over(whole_key)}
+    assert_rows(salted, keyed.withColumns(plain))
+    lookup = series.where("key <> 'b'").groupBy("key").count()
+    assert_rows(salted_join(series, lookup, ["key"], ["n"], "left"), series.join(lookup, "key", "left"))
+
+
+def one_long_page(spark, receipts: int, seconds_apart: int, event_name: str):
+    payload = "'a' stream_id, 'x' image, string(id) message_id, 's' sender, 't' message_text, 0D epoch_sec"
+    return spark.range(receipts).selectExpr(
+        "id AS receipt_id",
+        "1L AS page_id",
+        "'a' AS page_stream_id",
+        f"timestamp_seconds(id * {seconds_apart}) AS received_at",
+        f"'{event_name}' AS event_name",
+        f"struct({payload}) AS payload",
+    )
+
+
+def test_a_page_that_is_open_for_days_gets_every_reading(spark):
+    readings = fps_meter.fps_readings(one_long_page(spark, 200_000, 1, "video_frame"))
+    assert rows_of(readings.groupBy("fps").count()) == [(1.0, 199_999)]
+
+
+def test_only_the_tail_of_a_slow_long_chat_is_replayed(spark):
+    messages = pages.own_chat(one_long_page(spark, 100_000, 4, "new_chat_message"))
+    assert_rows(pages.since_last_flush(messages).select("receipt_id"), [(n,) for n in range(99_980, 100_000)])
+
+
 def test_medians_of_a_very_busy_stream_are_exact(spark):
     rng = Random(2)
     latencies = [rng.lognormvariate(4, 0.5) for _ in range(100_000)]
@@ -85,7 +117,7 @@ def test_medians_of_a_very_busy_stream_are_exact(spark):
     assert sorted(rows_of(incidents.latency_anomalies(stored), "id", "median_ms", "mad_ms")) == expected
 
 
-@pytest.mark.parametrize("seconds", [0.3, 3, 100_000])
+@pytest.mark.parametrize("seconds", [0.005, 0.3, 3, 100_000])
 def test_fps_readings_do_not_depend_on_the_slices(strained_spark, awkward_dir, seconds):
     receipts = read_table(strained_spark, awkward_dir, "page_receipts")
     readings = fps_meter.fps_readings(receipts, timedelta(seconds=seconds))
@@ -95,7 +127,7 @@ def test_fps_readings_do_not_depend_on_the_slices(strained_spark, awkward_dir, s
 def test_cutting_a_long_pages_past_leaves_its_chat_list_unchanged(spark, strained_spark, data_dir):
     def short_lists(session):
         messages = pages.own_chat(read_table(session, data_dir, "page_receipts"))
-        return pages.roll_chat_lists(empty_table(session, pages.ROLLING_LIST), messages, limit=3)
+        return pages.rolling_lists(messages, limit=3)
 
     assert_rows(short_lists(strained_spark), short_lists(spark))
 
@@ -115,12 +147,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(3).sample(range(120), 120)
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 560)), (7, 7), (1000, 1000)]
     expected = [(node, 0) for node in range(1, 120)] + [(node, 500) for node in (*range(501, 560), 900)]
-    assert_rows(audience_graph.connected_components(table(spark, "a int, b int", edges)), expected)
+    assert_rows(connected_components(table(spark, "a int, b int", edges)), expected)
 
 
 def test_components_finish_on_a_chain_that_needs_many_passes(spark):
-    components = audience_graph.connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"))
-    assert rows_of(components.groupBy("root").count()) == [(0, 5000)]
+    components = connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(components.groupBy("component").count()) == [(0, 5000)]
 
 
 @pytest.mark.parametrize("query", [audience.audience_overlap, audience.audience_communities])

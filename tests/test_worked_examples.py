@@ -1,6 +1,17 @@
 """Small cases worked out by hand, one for each rule that is easy to get wrong. All chat is made up."""
 
-from streamlens.operators import arrivals, broadcasts, chat, health, intervals, presence, reports, rollups
+from streamlens.operators import (
+    arrivals,
+    broadcasts,
+    chat,
+    chat_activity,
+    health,
+    intervals,
+    pages,
+    presence,
+    reports,
+    rollups,
+)
 from tests.support import assert_rows, at, message, record, report, rows_of, table
 
 
@@ -99,3 +110,72 @@ def test_reconciliation_names_each_kind_of_finding(spark):
     log = table(spark, "chat_log", [record(offset, value) for offset, value in enumerate(values)])
     expected = [(0, 1, "lost", 0), (0, 2, "duplicated", 2), (0, 3, "differs", 2), (0, 4, "unexpected", 1)]
     assert_rows(chat.reconcile(log, stored_chat(spark, [0, 2, 2, 3, 3, 4, 6])), expected)
+
+
+def test_a_page_shows_its_paused_notice_after_six_seconds_unless_a_connect_came_first(spark):
+    events = [(0, "connect"), (10, "video_frame"), (16, "video_frame"), (22.001, "video_frame"), (30, "connect")]
+    events += [(50, "video_frame"), (57, "viewer_count_update")]
+    rows = [(n, 1, None, at(second), name, {"image": "x"}) for n, (second, name) in enumerate(events)]
+    expected = [
+        (2, 1, None, at(16), at(22), at(22.001), "video_frame"),
+        (3, 1, None, at(22.001), at(28.001), at(30), "connect"),
+        (5, 1, None, at(50), at(56), None, None),
+    ]
+    assert_rows(pages.stall_notices(table(spark, "page_receipts", rows)), expected)
+
+
+def test_only_the_first_receipt_of_a_message_on_a_page_is_a_delivery(spark):
+    def payload(key, sent):
+        return {"stream_id": "a", "message_id": key, "epoch_sec": sent and at(sent).timestamp()}
+
+    deliveries = [(1, "m", 1, 0.5), (2, "m", 3, 0.5), (1, "m", 9, 0.5), (1, "n", 4, 0), (1, "n", 5, 4), (1, "o", 6, 7)]
+    rows = [
+        (n, page, "a", at(received), "new_chat_message", payload(key, sent))
+        for n, (page, key, received, sent) in enumerate(deliveries)
+    ]
+    found = chat_activity.delivery_latency(table(spark, "page_receipts", rows))
+    assert_rows(found, [("a", at(0), 4, 3, 2000 / 3, 500.0, 2500.0, 2500.0)])
+
+
+def test_a_burst_is_a_run_of_slots_with_twice_the_recent_chatters(spark):
+    slots = {-400: range(50), 0: [0, 0, 0], 20: range(2), 30: [*range(5), 0], 40: range(3, 10), 50: range(7)}
+    rows = [(0, "a", f"s{sender}", "hi", at(second)) for second, senders in slots.items() for sender in senders]
+    assert_rows(chat_activity.bursts(table(spark, "chat_messages", rows)), [("a", at(30), at(50), 13, 10, 7, 1.5)])
+
+
+def test_a_backlog_holds_the_frames_produced_but_not_yet_received(spark):
+    backlog = arrivals.consumer_backlog(frames_at(spark, (2, 1000), (3, 1000), (3, 2500), (4, -500)))
+    assert_rows(backlog, [(0, at(0), 4, 0.5, 2, 4096, at(2))])
+
+
+def test_a_clock_is_ahead_by_at_least_the_lowest_latency(spark):
+    assert_rows(arrivals.clocks_ahead(frames_at(spark, (1, 10), (2, -30), (3, -5))), [("a", at(0), 3, 2, 30.0)])
+
+
+def test_redeliveries_waste_all_handling_but_the_first(spark):
+    handled = [(7, 1, 100), (7, 4, 200), (7, 3601, 300), (8, 2, 900)]
+    rows = [(offset, 0, "a", None, at(second), cost, 1) for offset, second, cost in handled]
+    assert_rows(arrivals.redeliveries(table(spark, "frame_arrivals", rows)), [(0, at(0), 2, 1, 2, 500, 3600.0)])
+
+
+def test_a_double_submission_repeats_its_connections_message_within_two_seconds(spark):
+    sent = [("x", "hi", 0), ("x", " hi ", 2), ("y", "hi", 2.5), ("x", "hi", 4.001)]
+    rows = [(seq, sid, "a", text, at(second)) for seq, (sid, text, second) in enumerate(sent)]
+    assert_rows(chat.double_submissions(table(spark, "chat_inputs", rows)), [(1, 0, 2000.0, "x", "a", "hi")])
+
+
+def test_retention_leaves_out_sessions_too_recent_to_tell(spark):
+    calls = viewer_calls(spark, (0, "x", "a"), (0, "y", "a"), (5, "x", None), (20, "z", "a"), (35, "y", None))
+    assert_rows(presence.retention(calls), [("a", 10, 3, 2, 2 / 3), ("a", 30, 2, 1, 0.5)])
+
+
+def test_producers_conflict_only_while_their_broadcasts_overlap(spark):
+    spans = [("a", at(0), at(10)), ("a", at(10), at(30)), ("a", at(20), None), ("a", at(25), None), ("b", at(0), None)]
+    found = broadcasts.conflicts(table(spark, "stream_id string, started_at timestamp, ended_at timestamp", spans))
+    assert_rows(found, [("a", at(20), at(25), 2), ("a", at(25), at(30), 3), ("a", at(30), None, 2)])
+
+
+def test_a_row_is_overdue_once_storing_it_took_more_than_a_minute(spark):
+    rows = [(at(0), at(60)), (at(3599), at(3719)), (at(5), None)]
+    lags = rollups.storage_lag(table(spark, "sent_at timestamp, created_at timestamp", rows), "sent_at")
+    assert_rows(lags, [(at(0), 3, 90.0, 120.0, 1)])
