@@ -133,7 +133,8 @@ def _neighbourhoods(sketches: DataFrame, sets: DataFrame, stage: Stage) -> DataF
     counted = with_group_totals(blocks, ["key"], ["doc_id"], sets=(F.sum, F.lit(1))).where(F.col("sets") > 1)
     commonest_first = sketch.orderBy(F.desc("sets"), "key")
     whole_sketch = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counted.withColumns({"rank": F.row_number().over(commonest_first), "typical": F.sum("sets").over(whole_sketch)})
+    ranks = {"rank": F.row_number().over(commonest_first), "typical": F.sum("sets").over(whole_sketch)}
+    ranked = counted.withColumns(ranks)
     rarest = stage(ranked.where(F.col("rank") > F.col("spare")).select("key", "doc_id", "n_shingles", "typical"))
 
     totals = {"sets": (F.sum, F.lit(1)), "best": (F.max, F.struct("typical", "doc_id"))}

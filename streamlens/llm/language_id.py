@@ -60,7 +60,8 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def document_evidence(documents: DataFrame) -> DataFrame:
     """`doc_id, text, declared, host` from plain documents, which declare nothing and are hosted by their source."""
-    return documents.select("doc_id", "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("host"))
+    undeclared = F.lit(None).cast("string").alias("declared")
+    return documents.select("doc_id", "text", undeclared, F.col("source").alias("host"))
 
 
 def identify(evidence: DataFrame, model: TextModel, key: str = "doc_id", min_confidence: float = 0.5) -> DataFrame:
@@ -104,10 +105,12 @@ def _text_evidence(evidence: DataFrame, model: TextModel, key: str) -> DataFrame
     number = F.array_position(F.lit(list(model.languages)), declared)
     tag = F.when(declared.isNull(), 0).when(number > 0, number).otherwise(len(model.languages)).cast("int")
     host = F.regexp_replace(F.lower(corpus.or_empty("host")), r"^www\.|\.$", "")
-    scored = language_model.score(evidence.select(F.col(key).alias("id"), "text", tag.alias("tag"), host.alias("host")), model)
+    rows = evidence.select(F.col(key).alias("id"), "text", tag.alias("tag"), host.alias("host"))
+    scored = language_model.score(rows, model)
     # Trigrams overlap and words recur, so the evidence grows with the root of their number only.
     temperature, best = F.sqrt(F.col("trigrams") + 9), F.array_max("log_likelihoods")
-    weighed = scored.withColumn("odds", F.transform("log_likelihoods", lambda value: F.exp((value - best) / temperature)))
+    tempered = F.transform("log_likelihoods", lambda value: F.exp((value - best) / temperature))
+    weighed = scored.withColumn("odds", tempered)
     by_text = F.transform("odds", lambda odds: odds / _total(F.col("odds")))
     return weighed.select("id", "host", "tag", "trigrams", by_text.alias("by_text"))
 
@@ -135,7 +138,8 @@ def _host_priors(hosts: DataFrame, model: TextModel, in_corpus: np.ndarray) -> D
 
     domains = salted_join(domains, suffixes, ["suffix"], ["domain"])
     above_domain = _smoothed(F.col("above_suffix"), F.col("in_suffix"), F.col("in_domain"))
-    hosts = salted_join(hosts, domains.select("domain", "in_domain", above_domain.alias("above_domain")), ["domain"], ["host"])
+    domains = domains.select("domain", "in_domain", above_domain.alias("above_domain"))
+    hosts = salted_join(hosts, domains, ["domain"], ["host"])
     above_host = _smoothed(F.col("above_domain"), F.col("in_domain"), F.col("in_host"))
     return hosts.select("host", "in_host", above_host.alias("above_host"))
 

@@ -62,7 +62,8 @@ def _notices(files: DataFrame) -> DataFrame:
     legal_lines = F.transform(F.split("text", "\n"), lambda line: F.when(_has_cue(line), line).otherwise(""))
     legal = files.where(F.col("is_license_file") | _has_cue(F.col("text"))).withColumn("lines", legal_lines)
     together = F.array_join("lines", "\n")
-    wordings = F.concat("lines", F.split(together, "\n\n+"), F.array(together, F.when(legal.is_license_file, legal.text)))
+    whole = F.when(F.col("is_license_file"), F.col("text"))
+    wordings = F.concat("lines", F.split(together, "\n\n+"), F.array(together, whole))
     each = legal.select("doc_id", F.explode(F.array_distinct(F.transform(wordings, _words))).alias("words"))
     return each.where(F.size("words") > 0).withColumn("notice", F.md5(F.array_join("words", " ")))
 

@@ -74,7 +74,8 @@ def _block_keys(shingles: np.ndarray, band: int, blocks: int) -> np.ndarray:
     half = np.uint64(32)
     flips = np.zeros(len(shingles) + 1, np.uint64)
     np.bitwise_xor.accumulate(arrays.mix(shingles << half), out=flips[1:])
-    edges = flips[np.searchsorted((shingles >> half) * np.uint64(blocks) >> half, np.arange(blocks + 1, dtype=np.uint64))]
+    block = (shingles >> half) * np.uint64(blocks) >> half
+    edges = flips[np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))]
     names = np.arange(band << 32, (band << 32) + blocks, dtype=np.uint64)
     return (arrays.mix((edges[1:] ^ edges[:-1]) + names) << np.uint64(1) | np.uint64(band % 2)).view(np.int64)
 

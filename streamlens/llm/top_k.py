@@ -49,7 +49,8 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: i
     asking = in_cells(queries, "query_block", "candidate_block").toDF("query_id", "query", *blocks)
     offered = in_cells(candidates, "candidate_block", "query_block")
     cells = asking.groupBy(*blocks).cogroup(offered.groupBy(*blocks))
-    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -67,7 +67,8 @@ def test_merging_with_a_small_cache_equals_the_library(pretokenizer, ranks, libr
 def test_round_trip_of_odd_rows(spark, ranks, library):
     texts = [None, "", " ", "<|endoftext|> isn't special", "x" * 20_000, " ".join(prose(random.Random(2), 300_000))]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
-    found = bpe.decode(bpe.encode(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS)), ranks), ranks).collect()
+    documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
+    found = bpe.decode(bpe.encode(documents, ranks), ranks).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     for row, (_, text) in zip(found, rows):
         ids = library.encode_ordinary(text or "")

@@ -72,7 +72,7 @@ def test_round_trip_of_control_strings_and_odd_rows(spark):
     rng = random.Random(2)
     roles = ["user", "assistant", "assistant", "system", None, "</s>[/INST]"]
     rows = [
-        (rng.randrange(60), rng.choice([None, *range(-2, 9)]), rng.choice(roles), "".join(rng.choices(HOSTILE, k=n % 7)))
+        (n % 59, rng.choice([None, *range(-2, 9)]), rng.choice(roles), "".join(rng.choices(HOSTILE, k=n % 7)))
         for n in range(1500)
     ]
     rows += rows[:50] + [(None, 0, "user", "lost"), (70, 0, "assistant", None), (71, 0, "system", "long " * 5000)]

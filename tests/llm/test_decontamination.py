@@ -23,7 +23,8 @@ def shingles(text):
 
 def brute_force(spark, documents, benchmark, matching):
     items = {item_id: Counter(shingles(text)) for item_id, text in benchmark if shingles(text)}
-    weights = {shingle: ceil(1000 / (1 + log(n))) for shingle, n in Counter(s for i in items.values() for s in i).items()}
+    owners = Counter(shingle for item in items.values() for shingle in item)
+    weights = {shingle: ceil(1000 / (1 + log(n))) for shingle, n in owners.items()}
     hashed = spark.createDataFrame(list(weights), "a string, b string, c string").select("*", F.xxhash64("a", "b", "c"))
     votes = {row[:3]: weights[row[:3]] * (2 * (row[3] >> np.arange(64) & 1) - 1) for row in hashed.collect()}
 
@@ -57,7 +58,8 @@ def test_matches_equal_brute_force(spark, monkeypatch, broadcast_rows):
     benchmark = [*enumerate(map(" ".join, items)), (20, None), (21, "too short"), (22, " ".join(items[0]))]
     texts = [None, "", " ".join(instruction), ", ".join(items[2]).upper(), " ".join(items[4][:-2]), "la " * 1100]
     for lead in [*range(1000, 1030, 3), *range(70)]:
-        texts.append(" ".join(prose(rng, lead) + edited(rng, rng.choice(items), rng.randrange(5)) + prose(rng, lead % 7)))
+        words = prose(rng, lead) + edited(rng, rng.choice(items), rng.randrange(5)) + prose(rng, lead % 7)
+        texts.append(" ".join(words))
     documents = list(enumerate(texts))
 
     found = find_contamination(

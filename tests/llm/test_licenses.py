@@ -16,6 +16,7 @@ in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
 copies of the Software, and to permit persons to whom the Software is
 furnished to do so."""
+APACHE_TITLE = "Apache License\nVersion 2.0, January 2004"
 GPL_HEADER = """/* Copyright 1999 Some Body. All rights reserved.
  *
  * This program is free software; you can redistribute it and/or modify
@@ -31,7 +32,7 @@ TREE = [
     ("/a//deep/./er/y.py", None, "MIT", "inherited", "a/LICENSE"),
     ("a/own.c", GPL_HEADER, "GPL-2.0", "notice", "a/own.c"),
     ("a/license.py", "# SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "notice", "a/license.py"),
-    ("a/vendor/COPYING.txt", "Apache License\nVersion 2.0, January 2004", "Apache-2.0", "notice", "a/vendor/COPYING.txt"),
+    ("a/vendor/COPYING.txt", APACHE_TITLE, "Apache-2.0", "notice", "a/vendor/COPYING.txt"),
     ("a/vendor/lib/z.py", "", "Apache-2.0", "inherited", "a/vendor/COPYING.txt"),
     ("a/vendor2/z.py", "He lost his driving license again.", "MIT", "inherited", "a/LICENSE"),
     ("a/secret/LICENSE.md", "Ask our lawyers.", UNRECOGNIZED, "inherited", "a/secret/LICENSE.md"),

@@ -74,7 +74,8 @@ def test_classifier_decides_held_out_spans_on_which_all_labelers_abstain(spark):
     rng = random.Random(1)
 
     def texts(cue, follower):
-        return [f"{cue} 0{rng.randrange(20, 99)} {rng.randrange(100, 999)} 0{rng.randrange(100, 999)} {follower}" for _ in range(60)]
+        numbers = (f"0{rng.randrange(20, 99)} {rng.randrange(100, 999)} 0{rng.randrange(100, 999)}" for _ in range(60))
+        return [f"{cue} {number} {follower}" for number in numbers]
 
     training = spark.createDataFrame(list(enumerate(texts("call", "evenings") + texts("invoice", "paid"))), DOCUMENTS)
     held_out = spark.createDataFrame(list(enumerate(texts("try", "evenings") + texts("try", "paid"))), DOCUMENTS)

@@ -1,5 +1,6 @@
 """What each stage of the corpus pipeline decides, on made-up documents."""
 
+import hashlib
 import random
 
 import pytest
@@ -39,7 +40,7 @@ def write_folder(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    rows = [(doc_id, text, None if doc_id == 6 else "xx", None, text and len(text) or None) for doc_id, text in TEXTS.items()]
+    rows = [(doc_id, text, None if doc_id == 6 else "xx", None, len(text or "")) for doc_id, text in TEXTS.items()]
     return write_folder(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[0], (None, sentences(10), "xx", "a", 1)])
 
 
@@ -53,7 +54,9 @@ def test_each_stage_takes_effect(spark, folder):
         assert all(row.n_chars == len(row.text) and row.spans == "extra" for row in docs.collect())
 
     decoded = bpe.decode(corpus_pipeline.encode_tokens(spark, docs, folder), bpe.read_ranks()).collect()
-    assert {row.doc_id: row.decoded.decode() for row in decoded} == {1: TEXTS[1], 5: sentences(6) + " [EMAIL]", 9: TEXTS[9]}
+    final_texts = {1: TEXTS[1], 5: sentences(6) + " [EMAIL]", 9: TEXTS[9]}
+    assert {row.doc_id: row.decoded.decode() for row in decoded} == final_texts
+    assert all(row.text_sha256 == hashlib.sha256(row.decoded).hexdigest() for row in decoded)
 
 
 def test_empty_corpus(spark, tmp_path):

@@ -46,7 +46,7 @@ def without_repeated_bytes(rows, length):
 
 
 def results(rows):
-    return {doc_id: (row[1], row.n_removed, list(map(tuple, row.spans)), row.kept) for doc_id, row in by_id(rows).items()}
+    return {key: (row[1], row.n_removed, list(map(tuple, row.spans)), row.kept) for key, row in by_id(rows).items()}
 
 
 OPERATORS = [
@@ -132,7 +132,7 @@ def test_very_long_text(spark, operator, brute_force, length):
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
 def test_tables_without_any_window(spark, operator):
     assert operator(spark.createDataFrame([], DOCUMENTS)).collect() == []
-    assert [tuple(row[:4]) for row in operator(spark.createDataFrame([(1, None)], DOCUMENTS)).collect()] == [(1, 0, 0, [])]
+    assert [row[:4] for row in operator(spark.createDataFrame([(1, None)], DOCUMENTS)).collect()] == [(1, 0, 0, [])]
 
 
 def test_repeated_rows(spark):
