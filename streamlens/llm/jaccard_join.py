@@ -144,7 +144,9 @@ def _neighbourhoods(sketches: DataFrame, sets: DataFrame, stage: Stage) -> DataF
 
 def _with_tile_count(neighbours: DataFrame, counts: Column, name: str, similarity: Similarity) -> DataFrame:
     """Add the number of tiles that those members of the neighbourhood fill for which `counts` holds."""
-    weight = F.when(counts, F.col("n_shingles") + _SET_OVERHEAD).otherwise(0)
+    # A set larger than a tile cannot be divided, and more tiles for it would only stay empty.
+    load = F.least(F.col("n_shingles") + _SET_OVERHEAD, F.lit(similarity.tile_shingles / 2))
+    weight = F.when(counts, load).otherwise(0)
     weighed = with_group_totals(neighbours, ["leader"], ["doc_id"], **{name: (F.sum, weight)})
     return weighed.withColumn(name, F.ceil(F.col(name) / similarity.tile_shingles))
 
