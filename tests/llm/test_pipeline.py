@@ -61,4 +61,4 @@ def test_each_stage_takes_effect(spark, folder):
 
 def test_empty_corpus(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
-    assert tokens.columns == ["doc_id", "n_tokens", "token_ids"] and tokens.collect() == []
+    assert tokens.columns == ["doc_id", "n_tokens", "token_ids", "text_sha256"] and tokens.collect() == []
