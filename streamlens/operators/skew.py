@@ -19,6 +19,8 @@ _DEFAULTS = {BUSY_ROWS_SETTING: 50_000, BROADCAST_BYTES_SETTING: 32 * 1024 * 102
 
 _MOST_KEYS_NAMED = 1_000
 _SIGHTINGS_OF_A_BUSY_KEY = 50
+# An input that weighs less than a busy key at this many bytes a row is not even sampled.
+_BYTES_PER_STORED_ROW = 16
 _SALT = "_salt"
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -31,6 +33,9 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 def _busiest(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the busiest busy keys. A key that busy cannot hide from a thin sample."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated_bytes < _BYTES_PER_STORED_ROW * _setting(rows, BUSY_ROWS_SETTING):
+        return []
     fraction = min(1.0, _SIGHTINGS_OF_A_BUSY_KEY / _setting(rows, BUSY_ROWS_SETTING))
     sightings = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     busy = sightings.where(F.col("count") >= fraction * _setting(rows, BUSY_ROWS_SETTING))

@@ -125,7 +125,8 @@ class RevisedTable:
 
     def read(self, part: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows that stand; all of them, or those that the filter `part` lets through."""
-        if part is None and len(self.log.batch_ids()) <= 1:
+        if part is None and self.log.batch_ids() in ([0], [1]):
+            # The first revision withdraws nothing.
             return self.log.read().select(*self._columns)
         return self._netted(part(self.log.read()) if part else self.log.read()).drop("change")
 

@@ -35,9 +35,11 @@ class SeenRecords:
         earlier = self._table.read_batches().where(F.col("batch_id") < batch_id)
         if not earlier.inputFiles():
             return records
-        arrived = self._masks(records).withColumnRenamed("mask", "arrived")
-        overlaps = join_lookup(earlier, arrived, self._place).where(F.col("mask").bitwiseAND(F.col("arrived")) != 0)
-        repeats = overlaps.groupBy(*self._place).agg(F.bit_or("mask").alias("mask"))
+        # One range per log partition, as a filter with which the scan skips all other masks.
+        ranges = records.groupBy(*self._scope).agg(F.min(self._word()), F.max(self._word())).dropna().collect()
+        within = "".join(f"{name} = {{}} AND " for name in self._scope) + "word >= {} AND word <= {}"
+        nearby = earlier.where(" OR ".join(within.format(*bounds) for bounds in ranges) or "false")
+        repeats = nearby.groupBy(*self._place).agg(F.bit_or("mask").alias("mask"))
         marked = join_lookup(records.withColumn("word", self._word()), repeats, self._place, "left")
         return marked.where(F.zeroifnull(F.col("mask").bitwiseAND(self._bit())) == 0).select(*records.columns)
 

@@ -68,19 +68,22 @@ def run_revisions(
     A live job revises after every batch. Any other does so once, when its input is read, so that a backlog in many
     batches needs no corrections. Writing `results` under the revision's number must be the last step of `revise`.
     """
+    previous = max(results.batch_ids(), default=-1)
 
-    def catch_up(input_ended: bool = False) -> None:
-        last_batch, previous = (max(table.batch_ids(), default=-1) for table in (inputs, results))
-        if 2 * last_batch + input_ended > previous:
-            revise(Revision(2 * last_batch + input_ended, previous))
+    def catch_up(last_batch: int, input_ended: bool) -> None:
+        nonlocal previous
+        if (number := 2 * last_batch + input_ended) > previous:
+            revise(Revision(number, previous))
+            previous = number
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         (record or inputs.write)(rows, batch_id)
         if schedule.mode is Mode.LIVE:
-            catch_up()
+            catch_up(batch_id, input_ended=False)
 
     run_batches(stream, folder, schedule, handle)
-    catch_up(input_ended=schedule.mode is Mode.BACKLOG)
+    if schedule.mode is not Mode.LIVE:
+        catch_up(max(inputs.batch_ids(), default=-1), input_ended=schedule.mode is Mode.BACKLOG)
 
 
 class Touched:

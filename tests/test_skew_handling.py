@@ -98,7 +98,8 @@ def one_long_page(spark, receipts: int, seconds_apart: int, event_name: str):
 
 def test_a_page_that_is_open_for_days_gets_every_reading(spark):
     readings = fps_meter.fps_readings(one_long_page(spark, 200_000, 1, "video_frame"))
-    assert rows_of(readings.groupBy("fps").count()) == [(1.0, 199_999)]
+    # The first reading also counts the frame that started the timer.
+    assert_rows(readings.groupBy("fps").count(), [(2.0, 1), (1.0, 199_998)])
 
 
 def test_only_the_tail_of_a_slow_long_chat_is_replayed(spark):
