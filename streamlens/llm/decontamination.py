@@ -11,6 +11,7 @@ looked at, and of those only the ones with enough hits to reach the threshold. N
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm import corpus
+from streamlens.session import temporary_settings
 from streamlens.sources.staging import Stage, keep, workspace
 
 _BITS = 64
@@ -25,6 +27,8 @@ _BITS = 64
 _FULL_WEIGHT = 1000
 _TILE_POSITIONS = 1024
 _WINDOW = ["doc_id", "tile", "start", "size"]
+# Fused into one method, the 64 terms of a fingerprint would be too long for the JVM to compile.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     Of equally good windows the first is reported. Texts that are null or shorter than a shingle match nothing, rows
     without an id are left out, repeated rows count once, other columns are ignored, and empty tables give no rows.
     """
-    with workspace(documents.sparkSession, "contamination") as stage:
+    spark = documents.sparkSession
+    with workspace(spark, "contamination") as stage, temporary_settings(spark, _SHORT_METHODS):
         features, items = _describe_items(benchmark, matching, stage)
         sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [1]
         vocabulary = stage(features.select("shingle", "weight").distinct())
@@ -68,9 +73,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 def _shingles(texts: DataFrame, matching: Matching) -> DataFrame:
     """Replace `text` by one row of `position, shingle` for each of its shingles."""
     split = texts.withColumn("words", F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), ""))
-    starts = F.when(F.size("words") >= matching.words, F.sequence(F.lit(0), F.size("words") - matching.words))
-    hashes = F.transform(starts, lambda at: F.xxhash64(*(F.col("words")[at + n] for n in range(matching.words))))
-    return split.select(*texts.drop("text").columns, F.posexplode(hashes).alias("position", "shingle"))
+    count, places = F.greatest(F.size("words") - matching.words + 1, F.lit(0)), range(matching.words)
+    grams = F.arrays_zip(*(F.slice("words", place + 1, count).alias(f"word{place}") for place in places))
+    each = split.select(*texts.drop("text").columns, F.posexplode(grams).alias("position", "shingle"))
+    return each.withColumn("shingle", F.xxhash64(*(f"shingle.word{place}" for place in places)))
 
 
 def _votes(bit: int) -> Column:
@@ -78,8 +84,10 @@ def _votes(bit: int) -> Column:
     return F.expr(f"weight * (2 * getbit(shingle, {bit}) - 1)")
 
 
-def _fingerprint(is_set: Column) -> Column:
-    return F.aggregate(is_set, F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit.cast("long")))
+def _fingerprint(is_set: Callable[[int], Column], bits: range = range(_BITS)) -> Column:
+    if len(bits) == 1:
+        return F.shiftleft(is_set(bits[0]).cast("long"), bits[0])
+    return _fingerprint(is_set, bits[::2]).bitwiseOR(_fingerprint(is_set, bits[1::2]))
 
 
 def _describe_items(benchmark: DataFrame, matching: Matching, stage: Stage) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +100,7 @@ def _describe_items(benchmark: DataFrame, matching: Matching, stage: Stage) -> t
     items = features.groupBy("item", "item_id").agg(
         F.sum("in_item").cast("int").alias("size"),
         F.sum(F.col("in_item") * F.col("weight")).alias("item_weight"),
-        _fingerprint(F.array(*(F.sum(F.col("in_item") * _votes(bit)) > 0 for bit in range(_BITS)))).alias("item_print"),
+        _fingerprint(lambda bit: F.sum(F.col("in_item") * _votes(bit)) > 0).alias("item_print"),
     )
     return features, stage(items)
 
@@ -109,7 +117,7 @@ def _dense_starts(size: Column, sizes: list[int], matching: Matching) -> Column:
     needed = F.greatest(F.floor(size * matching.min_similarity), F.lit(1)).cast("int")
     positions, tile_end = F.col("positions"), (F.col("tile") + 1) * _tile_length(sizes)
     numbers = F.when(F.size(positions) >= needed, F.sequence(F.lit(0), F.size(positions) - needed))
-    return F.filter(numbers, lambda at: (positions[at + needed - 1] < positions[at] + size) & (positions[at] < tile_end))
+    return F.filter(numbers, lambda n: (positions[n + needed - 1] < positions[n] + size) & (positions[n] < tile_end))
 
 
 def _dense_tiles(hits: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
@@ -129,19 +137,30 @@ def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching)
     running = tiles.select("doc_id", "tile", F.inline("hits")).withColumn(
         "sums", F.array(*(F.sum(_votes(bit)).over(so_far) for bit in range(_BITS)))
     )
-    gathered = running.groupBy("doc_id", "tile").agg(F.sort_array(F.collect_list(F.struct("position", "sums"))).alias("hits"))
-    sums_before = F.array_prepend("hits.sums", F.array_repeat(F.lit(0).cast("long"), _BITS))
-    sized = gathered.select("doc_id", "tile", F.col("hits.position").alias("positions"), sums_before.alias("sums"))
-    sized = sized.withColumn("size", F.explode(F.lit(sizes)))
+    hits = F.sort_array(F.collect_list(F.struct("position", "sums"))).alias("hits")
+    gathered = running.groupBy("doc_id", "tile").agg(hits)
+    positions, sums, size = F.col("positions"), F.col("sums"), F.col("size")
+
+    def until_next_hit(position: Column, number: Column) -> Column:
+        return F.array_repeat(number + 1, F.coalesce(F.get(positions, number + 1) - position, F.lit(sizes[-1])))
+
+    # `sums` has the votes of the first n hits, and `hits_so_far` that n for each position from the first hit on.
+    tables = gathered.withColumn("positions", F.explode(F.array("hits.position"))).select(
+        "doc_id",
+        "tile",
+        positions,
+        F.array_prepend("hits.sums", F.array_repeat(F.lit(0).cast("long"), _BITS)).alias("sums"),
+        F.flatten(F.transform(positions, until_next_hit)).alias("hits_so_far"),
+    )
 
     def window_at(first: Column) -> Column:
-        start, sums = F.col("positions")[first], F.col("sums")
-        inside = F.size(F.filter(F.slice("positions", first + 1, "size"), lambda at: at < start + F.col("size")))
-        is_set = F.zip_with(sums[first + inside], sums[first], lambda after, before: after > before)
-        return F.struct(start.alias("start"), _fingerprint(is_set).alias("print"))
+        last = F.col("hits_so_far")[positions[first] - positions[0] + size - 1]
+        return F.struct(positions[first].alias("start"), sums[first].alias("before"), sums[last].alias("after"))
 
-    windows = F.transform(_dense_starts(F.col("size"), sizes, matching), window_at)
-    return sized.select("doc_id", "tile", "size", F.inline(windows))
+    sized = tables.withColumn("size", F.explode(F.lit(sizes)))
+    promising = F.transform(_dense_starts(size, sizes, matching), window_at)
+    windows = sized.select("doc_id", "tile", size, F.inline(promising))
+    return windows.select(*_WINDOW, _fingerprint(lambda bit: F.expr(f"after[{bit}] > before[{bit}]")).alias("print"))
 
 
 def _block_width(matching: Matching) -> int:
@@ -160,7 +179,8 @@ def _multi_index(items: DataFrame, matching: Matching) -> DataFrame:
     Fingerprints within the radius differ in at most radius // blocks bits of some block.
     """
     bits = [1 << bit for bit in range(_block_width(matching))]
-    flips = [sum(chosen) for count in range(matching.radius // matching.blocks + 1) for chosen in combinations(bits, count)]
+    distances = range(matching.radius // matching.blocks + 1)
+    flips = [sum(chosen) for distance in distances for chosen in combinations(bits, distance)]
     blocks = items.select("*", _blocks("item_print", matching)).withColumn("flip", F.explode(F.lit(flips)))
     return blocks.withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
 
@@ -178,8 +198,10 @@ def _verify(candidates: DataFrame, tiles: DataFrame, features: DataFrame) -> Dat
     inside = F.filter("hits", lambda hit: (hit.position - F.col("start")).between(0, F.col("size") - 1))
     shingles = candidates.join(tiles, ["doc_id", "tile"]).select(*candidates.columns, F.inline(inside))
     counted = shingles.groupBy(*candidates.columns, "shingle", "weight").agg(F.count("*").alias("in_window"))
-    compared = corpus.look_up(counted, features.select("item", "shingle", "in_item"), ["item", "shingle"], ["doc_id"], "left")
+    in_items = features.select("item", "shingle", "in_item")
+    compared = corpus.look_up(counted, in_items, ["item", "shingle"], ["doc_id"], "left")
     common = F.sum(F.col("weight") * F.least("in_window", F.coalesce("in_item", F.lit(0))))
-    window_weight = F.col("size").cast("long") * _FULL_WEIGHT - F.sum((_FULL_WEIGHT - F.col("weight")) * F.col("in_window"))
+    discount = F.sum((_FULL_WEIGHT - F.col("weight")) * F.col("in_window"))
+    window_weight = F.col("size").cast("long") * _FULL_WEIGHT - discount
     similarity = common / (window_weight + F.col("item_weight") - common)
     return compared.groupBy(*candidates.columns).agg(similarity.alias("similarity"))
