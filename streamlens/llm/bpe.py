@@ -36,13 +36,15 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
-def encode(documents: DataFrame, ranks: Mapping[bytes, int], packed: bool = False) -> DataFrame:
+def encode(documents: DataFrame, ranks: Mapping[bytes, int], packed: bool = False, decoded: bool = False) -> DataFrame:
     """`doc_id, n_tokens, token_ids, token_ends` for each row, without special tokens.
 
     `token_ends` are byte offsets into the text, by which any range of tokens maps back to it. Both lists are arrays,
-    or if `packed`, the little-endian 32-bit integers that training loaders map into memory. A null text has no
-    tokens, invalid UTF-8 reads as U+FFFD, and other columns are ignored. Rows are independent, so null ids and
-    repeated rows pass through, and an empty table gives no rows.
+    or if `packed`, the little-endian 32-bit integers that training loaders map into memory. `decoded` applies `decode`
+    in the same pass, which spares a second Python worker.
+
+    A null text has no tokens, invalid UTF-8 reads as U+FFFD, and other columns are ignored. Rows are independent, so
+    null ids and repeated rows pass through, and an empty table gives no rows.
     """
     pretokenizer, vocabulary = Pretokenizer(), Vocabulary(ranks)
     as_lists = arrays.binary_array if packed else arrays.list_array
@@ -65,7 +67,11 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], packed: bool = Fals
 
     lists = "binary" if packed else "array<int>"
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(corpus.or_empty("text")).alias("text"))
-    return texts.mapInArrow(encode_batches, f"doc_id long, n_tokens long, token_ids {lists}, token_ends {lists}")
+    schema = f"doc_id long, n_tokens long, token_ids {lists}, token_ends {lists}"
+    if not decoded:
+        return texts.mapInArrow(encode_batches, schema)
+    tokens = _tokens_by_id(ranks)
+    return texts.mapInArrow(lambda batches: _decode(encode_batches(batches), tokens), f"{schema}, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -75,14 +81,15 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     ids, such as special tokens, stand for nothing.
     """
     encoded, tokens = encoded.drop("decoded"), _tokens_by_id(ranks)
+    schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
+    return encoded.mapInArrow(lambda batches: _decode(batches, tokens), schema)
 
-    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "token_ids", _SLICE_BYTES):
-            ids, first_tokens = _flat_ids(batch["token_ids"])
-            data, token_offsets = arrays.flatten(tokens.take(np.minimum(ids, len(tokens) - 1)))
-            yield batch.append_column("decoded", arrays.binary_array(data, token_offsets[first_tokens]))
 
-    return encoded.mapInArrow(decode_batches, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
+def _decode(batches: Iterable[pa.RecordBatch], tokens: pa.Array) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "token_ids", _SLICE_BYTES):
+        ids, first_tokens = _flat_ids(batch["token_ids"])
+        data, token_offsets = arrays.flatten(tokens.take(np.minimum(ids, len(tokens) - 1)))
+        yield batch.append_column("decoded", arrays.binary_array(data, token_offsets[first_tokens]))
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
