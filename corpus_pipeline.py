@@ -43,9 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id, n_tokens, token_ids`, and the `text_sha256` of what the ids decode to. A null text has no tokens."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(docs, ranks).drop("token_ends"), ranks)
-    return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
+    encoded = bpe.encode(docs, bpe.read_ranks(), decoded=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
