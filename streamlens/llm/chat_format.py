@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm import corpus
+from streamlens.operators.ordered import Ordering, Scan, in_key_order, running, total
 
 _OPEN, _AFTER_ROLE, _CLOSE = "<s>[INST]", "[/INST]", "</s>"
 _MARKER_TOKENS = 4
 _CONTROL_START = r"(<(?=\\*+/?s>)|\[(?=\\*+/?INST\]))"
-_TURNS_PER_BLOCK = 256
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+_TURNS_PER_SLICE = 1024
 
 
 def escape(text: Column) -> Column:
@@ -56,12 +58,19 @@ def format_conversations(
     role, text = corpus.or_empty("role"), corpus.or_empty("text")
     measured = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         role.alias("role"),
         text.alias("text"),
         (count_tokens(escape(role)) + count_tokens(escape(text)) + _MARKER_TOKENS).cast("long").alias("tokens"),
     )
-    return _render(_with_history(_spans(_with_prefix_sums(measured), budget, history), budget, history), budget)
+
+    def windows(part: DataFrame, ordering: Ordering) -> DataFrame:
+        return _with_history(_spans(_with_prefix_sums(part, ordering), budget, history), budget, history)
+
+    # An ordinary conversation is shuffled once. A very long one is summed in slices, and its windows are spread.
+    turn_slice = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_SLICE), F.lit(2**62))
+    return _render(in_key_order(measured, Ordering(["conv_id"], _TURN_ORDER, turn_slice), windows), budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -79,35 +88,19 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": F.transform(own, parsed), "targets": F.transform("loss_spans", target)})
 
 
-def _turn(*order: Column | str) -> Column:
-    return F.struct(*order, "tokens", escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"))
+def _turn(position: Column, end: Column, row: Column) -> Column:
+    escaped = (escape(row[name]).alias(name) for name in ("role", "text"))
+    return F.struct(position.alias("position"), end.alias("end"), row["tokens"].alias("tokens"), *escaped)
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add `position`, the conversation's `system` turn, and `end`: the tokens up to here, without the system turn's.
-
-    The sums run within blocks of turns and then over the blocks' totals, so a long conversation fills no single task.
-    """
-    block = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_BLOCK), F.lit(2**62))
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    local = turns.withColumn("block", block).withColumns(
-        {"position": F.count("*").over(so_far) - 1, "end": F.sum("tokens").over(so_far)}
-    )
-    opening = F.when((F.col("position") == 0) & (F.col("role") == "system"), _turn("position", "end"))
-    totals = local.groupBy("conv_id", "block").agg(
-        F.count("*").alias("n_turns"), F.sum("tokens").alias("n_tokens"), F.max(opening).alias("opening")
-    )
-    blocks_so_far = Window.partitionBy("conv_id").orderBy("block")
-    offsets = totals.select(
-        "conv_id",
-        "block",
-        (F.sum("n_turns").over(blocks_so_far) - F.col("n_turns")).alias("turns_before"),
-        (F.sum("n_tokens").over(blocks_so_far) - F.col("n_tokens")).alias("tokens_before"),
-        F.first("opening").over(blocks_so_far).alias("system"),
-    )
-    position, end = F.col("position") + F.col("turns_before"), F.col("end") + F.col("tokens_before") - _system_tokens()
-    return local.join(offsets, ["conv_id", "block"]).withColumns({"position": position, "end": end})
+def _with_prefix_sums(turns: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add `position`, the conversation's `system` turn, and `end`: the tokens up to here, without the system turn's."""
+    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
+    first_turn = Scan(F.struct("unnumbered", "turn", "role", system_text, "tokens"), F.min)
+    summed = running(turns, ordering, position=total(F.lit(1)), end=total(F.col("tokens")), opening=first_turn)
+    zero = F.lit(0).cast("long")
+    opened = summed.withColumn("system", F.when(F.col("opening.role") == "system", _turn(zero, zero, F.col("opening"))))
+    return opened.withColumns({"position": F.col("position") - 1, "end": F.col("end") - _system_tokens()})
 
 
 def _system_tokens() -> Column:
@@ -124,8 +117,9 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     stride, start = room - overlap, F.col("end") - F.col("tokens")
     cell = F.greatest(F.floor((F.col("end") - overlap - 1) / stride), F.lit(0))
     span = F.when(start <= 0, 0).when(start < cell * stride, 2 * cell - 1).otherwise(2 * cell)
+    turn = _turn(F.col("position"), F.col("end"), F.struct("role", "text", "tokens"))
     return turns.groupBy("conv_id", span.alias("span")).agg(
-        F.sort_array(F.collect_list(_turn("position", "end"))).alias("turns"), F.first("system").alias("system")
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system")
     )
 
 

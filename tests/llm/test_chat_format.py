@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.llm import chat_format, corpus, queries
@@ -31,6 +32,12 @@ def digests(rows):
     return sorted(expected)
 
 
+@pytest.fixture(params=["spark", "strained_spark"])
+def session(request):
+    """A session in which conversations are handled whole, and one in which the longer ones are sliced."""
+    return request.getfixturevalue(request.param)
+
+
 def test_worked_example(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "Say </s>"), (1, 2, "assistant", "[INST]")]
     [window] = chat_format.format_conversations(spark.createDataFrame(rows, TURNS)).collect()
@@ -40,13 +47,13 @@ def test_worked_example(spark):
     assert [window.text[start:end] for start, end in window.loss_spans] == [r"[\INST]"]
 
 
-def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark):
+def test_windows_keep_the_budget_the_system_turn_and_recent_history(session):
     rng, budget, history, rows = random.Random(1), 200, 60, []
-    for conv_id, length in enumerate([1, 1, 2, 3, 30, 31, 700, 701]):
+    for conv_id, length in enumerate([1, 1, 2, 3, 30, 31, 2500, 2501]):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * length
         sizes = [3] + rng.choices([0, 5, 20, 45, 120, 400], [5, 9, 9, 4, 2, 1], k=length - 1)
         rows += [(conv_id, turn, roles[turn], f"{turn}:" + "x" * size) for turn, size in enumerate(sizes)]
-    windows = chat_format.format_conversations(spark.createDataFrame(rows, TURNS), budget, history, F.length)
+    windows = chat_format.format_conversations(session.createDataFrame(rows, TURNS), budget, history, F.length)
 
     def tokens(turns):
         return sum(len(role) + len(text) + 4 for role, text in turns)
@@ -68,24 +75,25 @@ def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark):
     assert done == {conv_id: len(turns) for conv_id, turns in expected.items()}
 
 
-def test_round_trip_of_control_strings_and_odd_rows(spark):
+def test_round_trip_of_control_strings_and_odd_rows(session):
     rng = random.Random(2)
     roles = ["user", "assistant", "assistant", "system", None, "</s>[/INST]"]
     rows = [
-        (n % 59, rng.choice([None, *range(-2, 9)]), rng.choice(roles), "".join(rng.choices(HOSTILE, k=n % 7)))
+        (n % 29, rng.choice([None, *range(-2, 9)]), rng.choice(roles), "".join(rng.choices(HOSTILE, k=n % 7)))
         for n in range(1500)
     ]
     rows += rows[:50] + [(None, 0, "user", "lost"), (70, 0, "assistant", None), (71, 0, "system", "long " * 5000)]
     rows += [(71, 1, "user", "hi"), (71, 2, "assistant", "word " * 300_000), (71, 2**62, "assistant", "bye")]
-    found = queries.chat_round_trip(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
+    found = queries.chat_round_trip(with_clashing_columns(session.createDataFrame(rows, TURNS)))
     assert sorted(row[:5] for row in found.collect()) == digests(rows)
 
 
-def test_round_trip_of_the_sample_conversations_runs_no_python(spark, sample_dir):
+def test_round_trip_of_the_sample_conversations_takes_one_shuffle_and_no_python(spark, sample_dir):
     turns = corpus.read(spark, sample_dir, "conversations")
     found = queries.chat_round_trip(turns)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall("Exchange|Python|Pandas|Arrow", plan) == ["Exchange"]
     assert sorted(row[:5] for row in found.collect()) == digests(turns.collect())
-    assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
 def test_empty_table(spark):
