@@ -33,6 +33,7 @@ _COUNTER_CUES = frozenset(
 )
 _MAIL_CUES = "contact correo courriel email mail reach write"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
+_SECRET_CUES = "apikey auth bearer credential key passwd password pwd secret token"
 _CONTEXT_CHARACTERS = 48
 _CUE_DISTANCE = 4
 
@@ -76,6 +77,20 @@ class Detector:
     certain: bool = False
 
 
+_CARD_LABELERS = {
+    "shape": r"\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})",
+    "cues": "amex card carte credit debit karte mastercard payment tarjeta visa",
+    "checksum": _is_card,
+    "listed": "^(2[2-7]|3[457]|4|5[1-5]|6011|62|65)",
+    "unlisted": "^[01789]",
+}
+_PHONE_LABELERS = {
+    "shape": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d){6,10}",
+    "cues": _PHONE_CUES,
+    "checksum": lambda text: 9 <= len(_digits(text)) <= 15,
+    "listed": r"^\+(1|7|33|34|39|44|49|52|55|61|81|86|91)[ (-].{8}",
+}
+
 DETECTORS = (
     Detector(
         "email",
@@ -97,27 +112,8 @@ DETECTORS = (
         unlisted=r"^(0|10|127|169\.254|192\.168|255)\.",
         certain=True,
     ),
-    Detector(
-        "card",
-        trigger="(?:[0-9][ -]?){12}",
-        pattern="[0-9](?:[ -]?[0-9]){11,}",
-        shape=r"\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})",
-        cues="amex card carte credit debit karte mastercard payment tarjeta visa",
-        checksum=_is_card,
-        listed="^(2[2-7]|3[457]|4|5[1-5]|6011|62|65)",
-        unlisted="^[01789]",
-        certain=True,
-    ),
-    Detector(
-        "phone",
-        trigger=r"\+[0-9]",
-        pattern=r"\+[0-9][ ().0-9-]+[0-9]",
-        shape=r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d){6,10}",
-        cues=_PHONE_CUES,
-        checksum=lambda text: 9 <= len(_digits(text)) <= 15,
-        listed=r"^\+(1|7|33|34|39|44|49|52|55|61|81|86|91)[ (-].{8}",
-        certain=True,
-    ),
+    Detector("card", trigger="(?:[0-9][ -]?){12}", pattern="[0-9](?:[ -]?[0-9]){11,}", certain=True, **_CARD_LABELERS),
+    Detector("phone", trigger=r"\+[0-9]", pattern=r"\+[0-9][ ().0-9-]+[0-9]", certain=True, **_PHONE_LABELERS),
     Detector(
         "email",
         trigger=r"[\[( ]dot[\]) ]",
@@ -126,6 +122,19 @@ DETECTORS = (
         cues=_MAIL_CUES,
         listed=r"\b(com|de|edu|es|fr|gov|net|org|uk)$",
     ),
+    # The next two find the numbers that stand so close to other digits that the patterns above run on.
+    Detector(
+        "card",
+        trigger="(?:[0-9][ -]?){13}",
+        pattern=r"\b(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
+        **_CARD_LABELERS,
+    ),
+    Detector(
+        "phone",
+        trigger=r"\+[0-9]",
+        pattern=r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}\b",
+        **_PHONE_LABELERS,
+    ),
     Detector(
         "phone",
         trigger="[0-9]{3}[ .-][0-9]{4}",
@@ -156,9 +165,16 @@ DETECTORS = (
         trigger="[0-9][A-Za-z0-9_-]{9}|[A-Za-z0-9_-]{9}[0-9]|A[KS]IA",
         pattern=r"(?<![\w-])(?=[\w-]{0,200}\d|A[KS]IA)(?=[\d_-]{0,200}[A-Za-z])[A-Za-z0-9_-]{20,200}(?![\w-])",
         shape=r"A[KS]IA[A-Z0-9]{16}|(?=(?:.*?[a-z][A-Z0-9]){4})(?=.*[A-Z]).*",
-        cues="apikey auth bearer credential key passwd password secret token",
+        cues=_SECRET_CUES,
         listed="^(A[KS]IA|AIza|gh[opsu]_|glpat-|[rs]k_live_|xox[abp]-)",
     ),
+    Detector(
+        "secret",
+        trigger="(?i:key|pwd|passw(?:or)?d|secret|token)[\"']? ?[:=]",
+        pattern=r"""(?i:key|pwd|passw(?:or)?d|secret|token)["']? ?[:=] ?["']?(?P<span>(?=\S{0,40}\d)[^\s"',;]{6,})""",
+        shape=r"[\w!#$%&*+/=@^-]+",
+        cues=_SECRET_CUES,
+    ),
     Detector(
         "name",
         trigger=f"(?:{_GIVEN_NAMES}|{_TITLES}) ",
@@ -225,7 +241,7 @@ def _judge(detector: Detector, text: str, start: int, end: int) -> Candidate:
         "checksum": {True: 1, False: -1, None: 0}[passes],
         "gazetteer": -1 if re.search(detector.unlisted, span) else int(bool(re.search(detector.listed, span))),
         "cue": next((vote for vote in cue_votes if vote), 0),
-        "syntax": -1 if is_embedded else int(bool(re.search(r"""[:=] ?["']\Z""", before))),
+        "syntax": -1 if is_embedded else int(bool(re.search(r"""(?:[:=] ?["']|=)\Z""", before))),
     }
     outline = re.sub("[0-9]", "9", re.sub(r"[^\W\d_]+", "a", span))
     features = [f"outline {outline}", f"length {len(span)}"]

@@ -19,6 +19,9 @@ PRIVATE = {
     "Pay DE89 3704 0044 0532 0130 00 now": ("iban", "DE89 3704 0044 0532 0130 00"),
     'set token = "0123456789abcdef0123456789abcdef" here': ("secret", "0123456789abcdef0123456789abcdef"),
     "é😀 AKIA" + "X" * 16: ("secret", "AKIA" + "X" * 16),
+    "log in with password=made4up and go": ("secret", "made4up"),
+    "seat 12 4111111111111111 was used": ("card", "4111111111111111"),
+    "ring +1 (415) 555-0132 1234567 times": ("phone", "+1 (415) 555-0132"),
     "Ask Dr. Quill Fenwick about it": ("name", "Quill Fenwick"),
     "We met Sarah Fenwick there": ("name", "Sarah Fenwick"),
     "They live at 12 Quince Street now": ("address", "12 Quince Street"),
@@ -30,6 +33,7 @@ HARMLESS = [
     "order 9807915762804491 has shipped",
     "version 300.12.1.7 is out",
     "It rose by +1.25 in 2019",
+    "The key: patience, and token = next_token()",
     "Plain prose without anything in it.",
 ]
 
@@ -109,5 +113,5 @@ def test_query_reports_the_plain_patterns_and_adds_to_them(spark, sample_dir):
         counts = [sum(span.startswith(kind) for span in listed) for kind in ("email", "ip", "card", "phone")]
         assert found[doc_id][1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(found[doc_id].spans.split(","))
-        assert ("secret" in found[doc_id].spans) == bool(re.search(r'(?i:token = ")|AKIA', document.text))
+        assert ("secret" in found[doc_id].spans) == bool(re.search(r'(?i:token = "|password=)|AKIA', document.text))
         assert not found[doc_id].spans or re.search(r"\d|AKIA", document.text)
