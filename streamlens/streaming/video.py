@@ -113,18 +113,18 @@ class _ReportJob:
     def _revise(self, revision: Revision) -> None:
         held_back = self._held_back.read_batch(revision.previous).withColumn("frame_count", F.lit(1))
         pending = revision.new_rows(self._tallies).select(*held_back.columns).union(held_back)
-        is_due = F.lit(True) if revision.input_ended else self._is_due(pending)
         if revision.is_first:
-            current, outdated = self._reports_from(self._tallies.read()), None
+            new, old = self._reports_from(self._tallies.read()), None
         else:
             streams = Touched(pending, "stream_id", "report_time")
             tallies = intervals.with_past_condensed(streams.rows_of(self._tallies.read()), self._reporting)
-            current = streams.rows_since(self._reports_from(tallies), "report_time")
-            outdated = self._reports.read(lambda log: streams.rows_since(log, "report_time").where(is_due))
+            new = streams.rows_since(self._reports_from(tallies), "report_time")
+            old = self._reports.read(lambda log: streams.rows_since(log, "report_time"))
         if not revision.input_ended:
-            current = materialize(current)
-            self._held_back.write(current.where(~is_due), revision.number)
-        self._reports.revise(revision.number, current.where(is_due), outdated)
+            new, is_due = materialize(new), self._is_due(pending)
+            self._held_back.write((new if old is None else new.union(old)).where(~is_due), revision.number)
+            new, old = new.where(is_due), None if old is None else old.where(is_due)
+        self._reports.revise(revision.number, new, old)
 
     def _is_due(self, pending: DataFrame) -> Column:
         # Viewer events are few and soon read. If they told the time, a backlog of frames would seem late.
