@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so executors need not have the package installed.
+# Task code travels with its tasks, so executors need not have the package installed. A module that task code
+# names travels whole, and must therefore import nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

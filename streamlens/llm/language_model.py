@@ -63,15 +63,15 @@ def fit(documents: DataFrame) -> TextModel:
 
 def score(rows: DataFrame, model: TextModel) -> DataFrame:
     """Replace `text` by `trigrams`, their number, and `log_likelihoods`, with one entry per language."""
-    table = rows.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    table = model.log_probabilities
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
             buckets, offsets = _trigrams(batch["text"])
-            filled, sums = np.flatnonzero(np.diff(offsets)), np.zeros((len(batch), len(table.value)))
-            for language, log_probabilities in enumerate(table.value):
+            filled, sums = np.flatnonzero(np.diff(offsets)), np.zeros((len(batch), len(table)))
+            for language, log_probabilities in enumerate(table):
                 sums[filled, language] = np.add.reduceat(log_probabilities.take(buckets), offsets[filled])
-            lists = arrays.list_array(sums.ravel(), np.arange(len(batch) + 1) * len(table.value))
+            lists = arrays.list_array(sums.ravel(), np.arange(len(batch) + 1) * len(table))
             counted = batch.drop_columns("text").append_column("trigrams", pa.array(np.diff(offsets)))
             yield counted.append_column("log_likelihoods", lists)
 

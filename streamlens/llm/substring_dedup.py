@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm import arrays, corpus, shards
+from streamlens.llm import arrays, corpus
 from streamlens.llm.fm_index import FMIndex
+from streamlens.llm.shards import SPANS, Shard, Windows, removal, with_covered_ranges
 
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -28,13 +29,13 @@ def remove_repeated_passages(documents: DataFrame, words: int = 20, shard_bytes:
     ignored, and an empty table gives no rows. A repeated row is not earlier than itself; rows that share an id lose
     the same ranges.
     """
-    windows = shards.Windows(words, of_words=True, shard_bytes=shard_bytes)
-    marked = shards.with_covered_ranges(corpus.utf8_texts(documents), windows, lambda shard: _seen_before(shard, words))
-    cut = marked.mapInArrow(_remove, f"doc_id long, n_words long, n_removed long, spans {shards.SPANS}, kept binary")
+    windows = Windows(words, of_words=True, shard_bytes=shard_bytes)
+    marked = with_covered_ranges(corpus.utf8_texts(documents), windows, lambda shard: _seen_before(shard, words))
+    cut = marked.mapInArrow(_remove, f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept binary")
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _seen_before(shard: shards.Shard, words: int) -> np.ndarray:
+def _seen_before(shard: Shard, words: int) -> np.ndarray:
     """Whether each window matches in full somewhere else, and an earlier window has reached the same interval."""
     index = FMIndex(shard.symbols, words)
     seen = np.zeros(len(shard.windows), bool)
@@ -51,7 +52,7 @@ def _seen_before(shard: shards.Shard, words: int) -> np.ndarray:
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text"):
         words = arrays.split_words(*arrays.flatten(batch["text"]))
-        spans, stays, kept_offsets = shards.removal(batch["covered"], words.offsets)
+        spans, stays, kept_offsets = removal(batch["covered"], words.offsets)
         columns = {
             "doc_id": batch["doc_id"],
             "n_words": np.diff(words.offsets),

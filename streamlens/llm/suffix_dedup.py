@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streamlens.llm import arrays, corpus, shards
+from streamlens.llm import arrays, corpus
+from streamlens.llm.shards import SPANS, Shard, Windows, removal, with_covered_ranges
 from streamlens.llm.suffix_sort import sort_suffixes
 
 _GRAM_BYTES = 8
@@ -25,12 +26,12 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, shard_bytes:
     columns are ignored, and an empty table gives no rows. A repeated row is a copy like any other; rows that share
     an id lose the same ranges.
     """
-    windows = shards.Windows(length, of_words=False, shard_bytes=shard_bytes)
-    marked = shards.with_covered_ranges(corpus.utf8_texts(documents), windows, lambda shard: _repeated(shard, length))
-    return marked.mapInArrow(_remove, f"doc_id long, n_bytes long, n_removed long, spans {shards.SPANS}, kept binary")
+    windows = Windows(length, of_words=False, shard_bytes=shard_bytes)
+    marked = with_covered_ranges(corpus.utf8_texts(documents), windows, lambda shard: _repeated(shard, length))
+    return marked.mapInArrow(_remove, f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary")
 
 
-def _repeated(shard: shards.Shard, length: int) -> np.ndarray:
+def _repeated(shard: Shard, length: int) -> np.ndarray:
     """Whether each window's block of equal neighbours in the suffix array stands for several occurrences."""
     grams = arrays.octets(shard.symbols, ">").astype(np.uint64)
     window_at = np.full(len(grams), -1, np.int32)
@@ -53,7 +54,7 @@ def _repeated(shard: shards.Shard, length: int) -> np.ndarray:
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text"):
         data, offsets = arrays.flatten(batch["text"])
-        spans, stays, kept_offsets = shards.removal(batch["covered"], offsets)
+        spans, stays, kept_offsets = removal(batch["covered"], offsets)
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(offsets),
