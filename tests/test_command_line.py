@@ -1,6 +1,7 @@
 """Every command runs from its text arguments and leaves what it says it does."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from streamlens import cli
 from streamlens.session import temporary_settings
@@ -63,7 +64,10 @@ CASES = [
 
 
 @pytest.fixture
-def run(spark, awkward_dir, tmp_path):
+def run(spark, awkward_dir, tmp_path, monkeypatch):
+    # Every session that another test has opened became the active one.
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: spark)
+
     def expand(word: str) -> str:
         if word.startswith("@"):
             return table_path(awkward_dir, word[1:]) if word[1:] else awkward_dir
