@@ -35,6 +35,8 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# A micro-batch is small beside the work of parsing it and opening its files, so it should not shrink to one task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class Mode(Enum):
@@ -89,7 +91,7 @@ def run_batches(
 
     def handle_adaptively(rows: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful queries, but the batch work behind one needs it.
-        with temporary_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+        with temporary_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE), **_SMALL_TASKS}):
             handle(rows, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_adaptively)
