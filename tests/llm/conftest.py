@@ -3,6 +3,7 @@ import sys
 from itertools import count
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_THE_PACKAGE = """
@@ -20,7 +21,9 @@ def task_code_needs_no_installed_package(tmp_path_factory):
 
     def dump_and_keep(serializer, code):
         pickled = dumps(serializer, code)
-        (folder / str(next(numbers))).write_bytes(pickled)
+        # Large code is pickled first, and then once more as the handle of a broadcast.
+        if not isinstance(code, Broadcast):
+            (folder / str(next(numbers))).write_bytes(pickled)
         return pickled
 
     with pytest.MonkeyPatch.context() as patch:
