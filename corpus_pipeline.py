@@ -14,9 +14,18 @@ from streamlens.llm import bpe, corpus, decontamination, jaccard_join, language_
 from streamlens.session import build_session
 from streamlens.sources.staging import keep, workspace
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session says otherwise. Executors keep the buffers they grow."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in none of the corpus's labelled languages, and those without letters or an id."""
+    _use_small_batches(spark)
     model = language_model.fit(corpus.read(spark, sf_dir, "documents"))
     verdicts = language_id.identify(language_id.document_evidence(docs), model)
     return corpus.without(docs, verdicts.where(~F.col("accepted")))
@@ -24,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles, and each id once."""
+    _use_small_batches(spark)
     classes = jaccard_join.similarity_classes(docs, jaccard_join.Similarity(words=5, threshold=0.8))
     return corpus.without(corpus.one_row_per_id(docs), classes.where(F.col("doc_id") != F.col("component_id")))
 
@@ -35,6 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and give the changed documents their new `n_chars`. Every row stays."""
+    _use_small_batches(spark)
     spans = corpus.unused_name(docs, "spans")
     redacted = pii.redact(docs, pii.fit(docs), spans_column=spans)
     n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -43,6 +54,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id, n_tokens, token_ids`, and the `text_sha256` of what the ids decode to. A null text has no tokens."""
+    _use_small_batches(spark)
     encoded = bpe.encode(docs, bpe.read_ranks(), decoded=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
 
