@@ -6,7 +6,8 @@ similarity of the shingles decides.
 
 The features of a fingerprint are the benchmark's shingles; other shingles cast no vote. A document is thus reduced to
 its few hits, and a window's votes are the difference of two running sums. Only windows that begin at a hit need be
-looked at, and of those only the ones with enough hits to reach the threshold. No text is shuffled.
+looked at, and of those only the ones with enough hits to reach the threshold. No text is shuffled, and copies of a
+document are fingerprinted and verified once.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm import corpus
-from streamlens.session import temporary_settings
+from streamlens.session import shuffle_partitions, temporary_settings
 from streamlens.sources.staging import Stage, keep, workspace
 
 _BITS = 64
 # Weights are whole multiples of 1 / _FULL_WEIGHT, so that sums are exact in any order.
 _FULL_WEIGHT = 1000
 _TILE_POSITIONS = 1024
-_WINDOW = ["doc_id", "tile", "start", "size"]
+_WINDOW = ["content", "start", "size"]
 # Fused into one method, the 64 terms of a fingerprint would be too long for the JVM to compile.
 _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -58,16 +59,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
         vocabulary = stage(features.select("shingle", "weight").distinct())
         texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         hits = corpus.look_up(_shingles(texts, matching), vocabulary, ["shingle"], ["doc_id"])
-        tiles = stage(_dense_tiles(hits, sizes, matching))
+        in_documents = stage(_dense_tiles(hits, sizes, matching))
+        tiles = stage(in_documents.drop("doc_id").distinct())
         index = stage(_multi_index(items, matching))
         candidates = stage(_within_radius(_window_fingerprints(tiles, sizes, matching), index, matching))
         verified = _verify(candidates, tiles, features).where(F.col("similarity") >= matching.min_similarity)
-        found = F.struct("similarity", "hamming", "start", "size")
-        best = verified.groupBy("doc_id", "item_id").agg(
-            F.max_by(found, F.struct("similarity", -F.col("start"), "size")).alias("best")
-        )
-        place = F.col("best.start").alias("start_word"), (F.col("best.size") + matching.words - 1).alias("n_words")
-        return keep(best.select("doc_id", "item_id", "best.similarity", "best.hamming", *place))
+        matches = stage(_best_windows(verified, "content"))
+        shown = corpus.look_up(in_documents.select("doc_id", "content"), matches, ["content"], ["doc_id"])
+        place = F.col("start").alias("start_word"), (F.col("size") + matching.words - 1).alias("n_words")
+        return keep(_best_windows(shown, "doc_id").select("doc_id", "item_id", "similarity", "hamming", *place))
+
+
+def _best_windows(windows: DataFrame, owner: str) -> DataFrame:
+    """For each `owner` and item, the most similar window, and of several the first."""
+    found, rank = F.struct("similarity", "hamming", "start", "size"), F.struct("similarity", -F.col("start"), "size")
+    return windows.groupBy(owner, "item_id").agg(F.max_by(found, rank).alias("best")).select(owner, "item_id", "best.*")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows by their tile's `content` to all tasks. They are about to multiply, so their bytes understate them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "content")
 
 
 def _shingles(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -121,7 +132,10 @@ def _dense_starts(size: Column, sizes: list[int], matching: Matching) -> Column:
 
 
 def _dense_tiles(hits: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    """The hits of each stretch of a document that has a promising window. Stretches overlap by the longest item."""
+    """The hits of each stretch of a document that has a promising window, and their hash as `content`.
+
+    Stretches overlap by the longest item.
+    """
     reaches = (F.floor(F.greatest(F.col("position") - back, F.lit(0)) / _tile_length(sizes)) for back in (0, sizes[-1]))
     tiled = hits.withColumn("tile", F.explode(F.array_distinct(F.array(*reaches))))
     tiles = tiled.groupBy("doc_id", "tile").agg(
@@ -129,16 +143,17 @@ def _dense_tiles(hits: DataFrame, sizes: list[int], matching: Matching) -> DataF
     )
     # As a generator's output the positions are extracted once, and not again for each look at them.
     tiles = tiles.withColumn("positions", F.explode(F.array("hits.position")))
-    return tiles.where(F.exists(F.lit(sizes), lambda size: F.size(_dense_starts(size, sizes, matching)) > 0))
+    dense = tiles.where(F.exists(F.lit(sizes), lambda size: F.size(_dense_starts(size, sizes, matching)) > 0))
+    return dense.withColumn("content", F.xxhash64("tile", "hits"))
 
 
 def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    so_far = Window.partitionBy("doc_id", "tile").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    running = tiles.select("doc_id", "tile", F.inline("hits")).withColumn(
+    so_far = Window.partitionBy("content").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    running = _spread(tiles).select("content", "tile", F.inline("hits")).withColumn(
         "sums", F.array(*(F.sum(_votes(bit)).over(so_far) for bit in range(_BITS)))
     )
     hits = F.sort_array(F.collect_list(F.struct("position", "sums"))).alias("hits")
-    gathered = running.groupBy("doc_id", "tile").agg(hits)
+    gathered = running.groupBy("content", "tile").agg(hits)
     positions, sums, size = F.col("positions"), F.col("sums"), F.col("size")
 
     def until_next_hit(position: Column, number: Column) -> Column:
@@ -146,7 +161,7 @@ def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching)
 
     # `sums` has the votes of the first n hits, and `hits_so_far` that n for each position from the first hit on.
     tables = gathered.withColumn("positions", F.explode(F.array("hits.position"))).select(
-        "doc_id",
+        "content",
         "tile",
         positions,
         F.array_prepend("hits.sums", F.array_repeat(F.lit(0).cast("long"), _BITS)).alias("sums"),
@@ -159,7 +174,7 @@ def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching)
 
     sized = tables.withColumn("size", F.explode(F.lit(sizes)))
     promising = F.transform(_dense_starts(size, sizes, matching), window_at)
-    windows = sized.select("doc_id", "tile", size, F.inline(promising))
+    windows = sized.select("content", size, F.inline(promising))
     return windows.select(*_WINDOW, _fingerprint(lambda bit: F.expr(f"after[{bit}] > before[{bit}]")).alias("print"))
 
 
@@ -187,7 +202,7 @@ def _multi_index(items: DataFrame, matching: Matching) -> DataFrame:
 
 def _within_radius(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
     probes = windows.select("*", _blocks("print", matching))
-    met = corpus.look_up(probes, index, ["size", "block", "value"], ["doc_id"])
+    met = corpus.look_up(probes, index, ["size", "block", "value"], ["content"])
     hamming = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     near = met.where(hamming <= matching.radius)
     return near.select(*_WINDOW, "item", "item_id", "item_weight", hamming.alias("hamming")).distinct()
@@ -196,10 +211,10 @@ def _within_radius(windows: DataFrame, index: DataFrame, matching: Matching) ->
 def _verify(candidates: DataFrame, tiles: DataFrame, features: DataFrame) -> DataFrame:
     """Add the weighted Jaccard similarity of the window's and the item's multisets of shingles."""
     inside = F.filter("hits", lambda hit: (hit.position - F.col("start")).between(0, F.col("size") - 1))
-    shingles = candidates.join(tiles, ["doc_id", "tile"]).select(*candidates.columns, F.inline(inside))
+    shingles = _spread(candidates).join(tiles, "content").select(*candidates.columns, F.inline(inside))
     counted = shingles.groupBy(*candidates.columns, "shingle", "weight").agg(F.count("*").alias("in_window"))
     in_items = features.select("item", "shingle", "in_item")
-    compared = corpus.look_up(counted, in_items, ["item", "shingle"], ["doc_id"], "left")
+    compared = corpus.look_up(counted, in_items, ["item", "shingle"], ["content"], "left")
     common = F.sum(F.col("weight") * F.least("in_window", F.coalesce("in_item", F.lit(0))))
     discount = F.sum((_FULL_WEIGHT - F.col("weight")) * F.col("in_window"))
     window_weight = F.col("size").cast("long") * _FULL_WEIGHT - discount

@@ -71,6 +71,19 @@ def test_matches_equal_brute_force(spark, monkeypatch, broadcast_rows):
     assert expected[3, 2][:2] == (1.0, 0) and max(match[1] for match in expected.values()) > 10
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_every_copy_gets_all_items_at_its_own_place(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    first, second = "which of these made up answers is right", "name the longest river on an invented map"
+    leads = dict(enumerate([0, 5, 1024, 1029] * 150))
+    rows = [(doc_id, f"filler{doc_id} " * lead + f"{first} or {second}") for doc_id, lead in leads.items()]
+    benchmark = spark.createDataFrame([(1, first), (2, second)], BENCHMARK)
+    found = find_contamination(spark.createDataFrame(rows, DOCUMENTS), benchmark)
+    places = [(1, 0), (2, 9)]
+    expected = [(doc_id, item, 1.0, 0, lead + at, 8) for doc_id, lead in leads.items() for item, at in places]
+    assert sorted(found.collect()) == expected
+
+
 def test_empty_tables_and_a_very_long_text(spark):
     item = "which of these made up answers is the right one"
     documents = spark.createDataFrame([(1, " ".join(prose(random.Random(1), 300_000)) + " " + item)], DOCUMENTS)
