@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.sources.files import WorkFolder
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,6 +26,9 @@ _BRIEF_CACHE = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# For each shared folder, the subfolder that this process has made there.
+_own_folders: dict[str, str] = {}
+
 
 def build_session(
     name: str = "streamlens", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -64,8 +71,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. What is written there is removed when the process ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        own = f"{shared}/scratch-{uuid.uuid4().hex}"
+        atexit.register(_discard_if_reachable, WorkFolder(spark, own))
+        _own_folders[shared] = own
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _discard_if_reachable(folder: WorkFolder) -> None:
+    # The process may be ending because the JVM or the file system is gone, and that is the error to report.
+    with suppress(Py4JError, OSError):
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
