@@ -7,11 +7,11 @@ Keyed state would instead hand all rows of the busiest key to one task, and coul
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.skew import join_lookup
@@ -86,6 +86,13 @@ def run_revisions(
         catch_up(max(inputs.batch_ids(), default=-1), input_ended=schedule.mode is Mode.BACKLOG)
 
 
+def _is_among(key: str, values: Sequence[str] | Sequence[int]) -> Column:
+    """`Column.isin` as one expression, which spares it several calls into the JVM for each value."""
+    # In hexadecimal, no character of a key can be taken for SQL.
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L" for value in values)
+    return F.expr(f"`{key}` IN ({', '.join(literals)})") if values else F.lit(False)
+
+
 class Touched:
     """The keys of some rows, each with the earliest `time` among its rows as `since`.
 
@@ -97,13 +104,15 @@ class Touched:
         self._earliest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(time).alias("since"))
         self._named = self._earliest.limit(_MOST_KEYS_NAMED + 1).toArrow()
         self._are_few = self._named.num_rows <= _MOST_KEYS_NAMED
+        if self._are_few:
+            self._earliest = F.broadcast(rows.sparkSession.createDataFrame(self._named, self._earliest.schema))
+            self._is_named = _is_among(key, self._named[key].to_pylist())
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows that `table` has for these keys, each with its key's `since`."""
         if not self._are_few:
             return join_lookup(table, self._earliest, [self._key])
-        earliest = F.broadcast(table.sparkSession.createDataFrame(self._named, self._earliest.schema))
-        return table.where(F.col(self._key).isin(self._named[self._key].to_pylist())).join(earliest, self._key)
+        return table.where(self._is_named).join(self._earliest, self._key)
 
     def rows_since(self, table: DataFrame, time: str) -> DataFrame:
         """Of these, the rows whose `time` is not before `since`. Older files are skipped."""
