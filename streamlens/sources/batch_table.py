@@ -118,10 +118,12 @@ class RevisedTable:
 
     def revise(self, number: int, new: DataFrame, old: DataFrame | None = None) -> None:
         """Replace the rows `old` by `new`, once per number. A row that is in both is not written again."""
-        changes = new.select(*self._columns, F.lit(1).alias("change"))
-        if old is not None:
-            changes = self._netted(changes.union(old.select(*self._columns, F.lit(-1))))
-        self.log.write(changes, number)
+        self.log.write(self.changes(new, old), number)
+
+    def changes(self, new: DataFrame, old: DataFrame | None = None) -> DataFrame:
+        """The rows of the log that replace `old` by `new`."""
+        added = new.select(*self._columns, F.lit(1).alias("change"))
+        return added if old is None else self._netted(added.union(old.select(*self._columns, F.lit(-1))))
 
     def read(self, part: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows that stand; all of them, or those that the filter `part` lets through."""

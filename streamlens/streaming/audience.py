@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def new_viewer_changes(history: BatchTable, revision: Revision) -> DataFrame:
     if revision.is_first:
         return changes_of(new)
     earlier = materialize(Touched(new, "sid", "ts").rows_of(revision.earlier_rows(history)).drop("since"))
-    undone = changes_of(earlier).withColumn("viewer_change", -F.col("viewer_change"))
-    return _netted(changes_of(earlier.unionByName(new)), undone)
+    versions = [partial(changes_of, events) for events in (earlier, earlier.unionByName(new))]
+    before, after = run_together(history.spark, versions)
+    return _netted(after, before.withColumn("viewer_change", -F.col("viewer_change")))
 
 
 def _netted(changes: DataFrame, more: DataFrame) -> DataFrame:

@@ -113,18 +113,24 @@ class _ReportJob:
     def _revise(self, revision: Revision) -> None:
         held_back = self._held_back.read_batch(revision.previous).withColumn("frame_count", F.lit(1))
         pending = revision.new_rows(self._tallies).select(*held_back.columns).union(held_back)
+        if revision.input_ended:
+            self._reports.revise(revision.number, *self._new_and_old_reports(pending, revision))
+            return
+
+        def all_changes() -> DataFrame:
+            return materialize(self._reports.changes(*self._new_and_old_reports(pending, revision)))
+
+        changes, is_due = run_together(self._spark, [all_changes, partial(self._is_due, pending)])
+        self._held_back.write(changes.where(~is_due), revision.number)
+        self._reports.log.write(changes.where(is_due), revision.number)
+
+    def _new_and_old_reports(self, pending: DataFrame, revision: Revision) -> tuple[DataFrame, DataFrame | None]:
         if revision.is_first:
-            new, old = self._reports_from(self._tallies.read()), None
-        else:
-            streams = Touched(pending, "stream_id", "report_time")
-            tallies = intervals.with_past_condensed(streams.rows_of(self._tallies.read()), self._reporting)
-            new = streams.rows_since(self._reports_from(tallies), "report_time")
-            old = self._reports.read(lambda log: streams.rows_since(log, "report_time"))
-        if not revision.input_ended:
-            new, is_due = materialize(new), self._is_due(pending)
-            self._held_back.write((new if old is None else new.union(old)).where(~is_due), revision.number)
-            new, old = new.where(is_due), None if old is None else old.where(is_due)
-        self._reports.revise(revision.number, new, old)
+            return self._reports_from(self._tallies.read()), None
+        streams = Touched(pending, "stream_id", "report_time")
+        tallies = intervals.with_past_condensed(streams.rows_of(self._tallies.read()), self._reporting)
+        affected = partial(streams.rows_since, time="report_time")
+        return affected(self._reports_from(tallies)), self._reports.read(affected)
 
     def _is_due(self, pending: DataFrame) -> Column:
         # Viewer events are few and soon read. If they told the time, a backlog of frames would seem late.
