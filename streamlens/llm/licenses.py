@@ -14,9 +14,16 @@ from streamlens.sources.staging import Stage, keep, workspace
 
 UNRECOGNIZED = "NOASSERTION"
 
-# Parts of words that mark a line as legal wording, and the names of licence files.
+# Parts of words that show where legal wording is, and the names of licence files.
 _CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "version ", "cc by")
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:-[\w.-]+)?(?:\.(?:lesser|md|rst|txt))?$"
+# Lines without words, which may still have comment marks.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+# A block comment, a docstring, or a run of line comments. The run is possessive, so that its length needs no stack.
+_COMMENT = (
+    r"(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(\x22{3}|'{3}).*?(?:\1|\z))"
+    r"|(?m:^[ \t]*(?:#|//|--|;|%).*\R?)++"
+)
 _MOST_TEMPLATE_CHARACTERS = 20_000_000
 
 
@@ -25,9 +32,10 @@ def scan_licenses(
 ) -> DataFrame:
     """`doc_id, path, license, cosine, origin, license_path` for each row of `doc_id, path, text`.
 
-    Notices are taken from anywhere in a text, and a licence file is also taken whole. They are compared with the
-    `(license, text)` templates by the cosine of their TF-IDF vectors over words and word pairs. Of a file's matches, a
-    grant beats a bare reservation of rights, then the weightier match wins, then the later licence name.
+    Notices are taken from anywhere in a text, with the paragraphs and comments around them, and a licence file is also
+    taken whole. They are compared with the `(license, text)` templates by the cosine of their TF-IDF vectors over words
+    and word pairs. Of a file's matches, a grant beats a bare reservation of rights, then the weightier match wins, then
+    the later licence name.
 
     `origin` is `notice`, `inherited`, or null where no licence is found. An unrecognized licence file gives its
     folder `NOASSERTION`, so that it does not pass for the licence further up. Null texts and paths are empty, and a
@@ -45,7 +53,7 @@ def scan_licenses(
         F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
     with workspace(files.sparkSession, "licenses") as stage:
-        notices = stage(_notices(located))
+        notices = stage(_notices(located, max((len(text.split()) for _, text in templates), default=1)))
         matches = stage(_best_templates(notices, templates, stage).where(F.col("cosine") >= min_cosine))
         rank = F.struct((F.col("license") != ALL_RIGHTS_RESERVED).alias("grants"), "weight", "license", "cosine")
         matched = salted_join(notices.select("doc_id", "notice"), matches, ["notice"], ["doc_id"])
@@ -57,13 +65,40 @@ def _has_cue(text: Column) -> Column:
     return F.array_contains(F.array(*(text.contains(cue) for cue in _CUES)), True)
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Each legal line of a file, each run of such lines, all of them together, and the whole of a licence file."""
-    legal_lines = F.transform(F.split("text", "\n"), lambda line: F.when(_has_cue(line), line).otherwise(""))
-    legal = files.where(F.col("is_license_file") | _has_cue(F.col("text"))).withColumn("lines", legal_lines)
-    together = F.array_join("lines", "\n")
+def _passages(pieces: Column) -> Column:
+    """Each one-line piece with a cue, each run of such pieces, and all of them together."""
+    legal = F.transform(pieces, lambda piece: F.when(_has_cue(piece), piece).otherwise(""))
+    together = F.array_join(legal, "\n")
+    return F.concat(legal, F.split(together, "\n\n+"), F.array(together))
+
+
+def _spans(lines: Column, reach: int) -> Column:
+    """The lines with a cue and the `reach` words on either side of them, joined where they overlap."""
+
+    def near_cues(stretch: Column) -> Column:
+        words = _words(stretch)
+        ends = (F.array_join(F.slice(words, start, reach), " ") for start in (1, -reach))
+        return F.when(_has_cue(stretch) | (F.size(words) <= 2 * reach), stretch).otherwise(F.concat_ws("\n", *ends))
+
+    set_off = F.transform(lines, lambda line: F.when(_has_cue(line), F.format_string("\n%s\n", line)).otherwise(line))
+    stretches = F.split(F.array_join(set_off, " "), "\n")
+    return F.split(F.array_join(F.transform(stretches, near_cues), " "), "\n")
+
+
+def _notices(files: DataFrame, reach: int) -> DataFrame:
+    """The legal lines, paragraphs, comments and spans of a file, and the whole of a licence file.
+
+    Cues only locate a notice: the words that tell two licences apart may be wrapped onto lines that have none.
+    `reach` is the number of words in the longest template.
+    """
+    paragraphs = F.transform(F.split("text", _PARAGRAPH_BREAK), lambda lines: F.replace(lines, F.lit("\n"), F.lit(" ")))
+    legal = files.where(F.col("is_license_file") | _has_cue(F.col("text"))).withColumns(
+        {"lines": F.split("text", "\n"), "paragraphs": paragraphs}
+    )
+    blocks = F.concat(F.regexp_extract_all("text", F.lit(_COMMENT), 0), _spans(F.col("lines"), reach))
     whole = F.when(F.col("is_license_file"), F.col("text"))
-    wordings = F.concat("lines", F.split(together, "\n\n+"), F.array(together, whole))
+    passages = _passages(F.col("lines")), _passages(F.col("paragraphs"))
+    wordings = F.array_distinct(F.concat(*passages, F.filter(blocks, _has_cue), F.array(whole)))
     each = legal.select("doc_id", F.explode(F.array_distinct(F.transform(wordings, _words))).alias("words"))
     return each.where(F.size("words") > 0).withColumn("notice", F.md5(F.array_join("words", " ")))
 

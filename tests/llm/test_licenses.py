@@ -1,5 +1,8 @@
 """Licence notices and their inheritance, on a made-up source tree."""
 
+from itertools import product
+from textwrap import fill, indent
+
 from pyspark.sql import functions as F
 
 from streamlens.llm import corpus
@@ -24,6 +27,24 @@ GPL_HEADER = """/* Copyright 1999 Some Body. All rights reserved.
  * the Free Software Foundation; either version 2 of the License, or
  * (at your option) any later version. */
 int main() {}"""
+BSD_GRANT = [
+    "Copyright (c) 2011, Some Body. All rights reserved.",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:",
+    "* Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+]
+BSD_THIRD_CLAUSE = (
+    "* Neither the name of Some Body nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DAMAGES."
+)
 
 # Path, text, and the expected licence, origin and path of the evidence.
 TREE = [
@@ -54,6 +75,30 @@ def test_own_notices_beat_the_nearest_licence_file(spark):
     assert found == [entry[2:] for entry in [TREE[0], *TREE]]
 
 
+def test_wrapped_headers_of_source_files_are_compared_whole(spark):
+    # The headers' owner and the code below them are made up for the test.
+    headers = {
+        "BSD-2-Clause": [*BSD_GRANT, BSD_DISCLAIMER],
+        "BSD-3-Clause": [*BSD_GRANT, BSD_THIRD_CLAUSE, BSD_DISCLAIMER],
+    }
+    styles = [
+        lambda header: indent(header, "# ", lambda _: True),
+        lambda header: indent(header, "// ", lambda _: True).replace("\n", "\r\n//\r\n"),
+        lambda header: "/*\n" + header.replace("\n", "\n\n") + " */",
+        lambda header: f'"""{header}"""',
+        lambda header: indent(header, "dnl ") + "\n",
+        lambda header: "# filler\n" * 20_000 + f"\n{header}\n",
+    ]
+    code = "".join(f"\nvalue{n} = compute({n})" for n in range(3000)) + "\nversion = 1"
+    cases = list(product(headers, styles, [40, 72]))
+    rows = [
+        (doc_id, f"src/{doc_id}", style("\n\n".join(fill(part, width) for part in headers[key])) + code)
+        for doc_id, (key, style, width) in enumerate(cases)
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, FILES)).orderBy("doc_id").collect()
+    assert [(row.license, row.origin) for row in found] == [(key, "notice") for key, *_ in cases]
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], FILES)).collect() == []
 
