@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-Every window of a document that is as long as some item gets a SimHash fingerprint (Charikar, 2002). A multi-index of
-the items' fingerprints finds all of them within a Hamming radius (Norouzi et al., 2012), and the weighted Jaccard
-similarity of the shingles decides.
+Every window of a document that is as long as some item gets a SimHash fingerprint (Charikar, 2002). It is compared
+with the items of whose rarest shingles it has one, a filter that loses no match (Chaudhuri et al., 2006), and the
+weighted Jaccard similarity of the shingles decides. If only the matches within a Hamming radius are asked for, a
+multi-index of the items' fingerprints finds the candidates instead (Norouzi et al., 2012).
 
 The features of a fingerprint are the benchmark's shingles; other shingles cast no vote. A document is thus reduced to
 its few hits, and a window's votes are the difference of two running sums. Only windows that begin at a hit need be
@@ -34,15 +35,18 @@ _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 @dataclass(frozen=True)
 class Matching:
-    """A window shows an item if their fingerprints differ in at most `radius` bits and `min_similarity` is reached.
+    """A window shows an item if their similarity reaches `min_similarity`.
 
     Words are runs of letters and digits in lower case, and `words` of them make a shingle. A shingle that n items
-    have weighs 1 / (1 + ln n), so shared instructions count little. `blocks` tunes the index and changes no result.
+    have weighs 1 / (1 + ln n), so shared instructions count little.
+
+    With a `radius`, their fingerprints must also differ in at most that many bits. That loses matches, since the
+    similarity does not bound the distance. `blocks` tunes the index for the radius and changes no result.
     """
 
     words: int = 3
     min_similarity: float = 0.6
-    radius: int = 14
+    radius: int | None = None
     blocks: int = 5
 
 
@@ -61,8 +65,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
         hits = corpus.look_up(_shingles(texts, matching), vocabulary, ["shingle"], ["doc_id"])
         in_documents = stage(_dense_tiles(hits, sizes, matching))
         tiles = stage(in_documents.drop("doc_id").distinct())
-        index = stage(_multi_index(items, matching))
-        candidates = stage(_within_radius(_window_fingerprints(tiles, sizes, matching), index, matching))
+        windows = _window_fingerprints(tiles, sizes, matching)
+        if matching.radius is None:
+            candidates = stage(_sharing_rare_shingles(windows, tiles, stage(_rare_shingles(features, items, matching))))
+        else:
+            candidates = stage(_within_radius(windows, stage(_multi_index(items, matching)), matching))
         verified = _verify(candidates, tiles, features).where(F.col("similarity") >= matching.min_similarity)
         matches = stage(_best_windows(verified, "content"))
         shown = corpus.look_up(in_documents.select("doc_id", "content"), matches, ["content"], ["doc_id"])
@@ -178,6 +185,27 @@ def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching)
     return windows.select(*_WINDOW, _fingerprint(lambda bit: F.expr(f"after[{bit}] > before[{bit}]")).alias("print"))
 
 
+def _rare_shingles(features: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each item under its rarest shingles: so many that its others weigh too little to reach the threshold."""
+    rarest_last = Window.partitionBy("item").orderBy("weight", "shingle")
+    so_far = F.sum(F.col("in_item") * F.col("weight")).over(rarest_last).alias("so_far")
+    ranked = features.select("item", "shingle", so_far).join(items, "item")
+    return ranked.where(F.col("so_far") / F.col("item_weight") >= matching.min_similarity).drop("so_far")
+
+
+def _sharing_rare_shingles(windows: DataFrame, tiles: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each window with the items of its size that have one of their `rare` shingles in it."""
+    hits = corpus.look_up(_spread(tiles).select("content", F.inline("hits")), rare, ["shingle"], ["content"])
+    shared = hits.groupBy("content", *rare.drop("shingle").columns).agg(F.collect_list("position").alias("places"))
+    is_inside = F.exists("places", lambda place: (place - F.col("start")).between(0, F.col("size") - 1))
+    return _as_candidates(windows.join(shared, ["content", "size"]).where(is_inside))
+
+
+def _as_candidates(pairs: DataFrame) -> DataFrame:
+    hamming = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
+    return pairs.select(*_WINDOW, "item", "item_id", "item_weight", hamming.alias("hamming"))
+
+
 def _block_width(matching: Matching) -> int:
     return -(-_BITS // matching.blocks)
 
@@ -203,9 +231,7 @@ def _multi_index(items: DataFrame, matching: Matching) -> DataFrame:
 def _within_radius(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
     probes = windows.select("*", _blocks("print", matching))
     met = corpus.look_up(probes, index, ["size", "block", "value"], ["content"])
-    hamming = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    near = met.where(hamming <= matching.radius)
-    return near.select(*_WINDOW, "item", "item_id", "item_weight", hamming.alias("hamming")).distinct()
+    return _as_candidates(met).where(F.col("hamming") <= matching.radius).distinct()
 
 
 def _verify(candidates: DataFrame, tiles: DataFrame, features: DataFrame) -> DataFrame:

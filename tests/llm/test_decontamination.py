@@ -37,20 +37,22 @@ def brute_force(spark, documents, benchmark, matching):
     best = {}
     for doc_id, text in documents:
         own = shingles(text)
+        sharing = {item_id: item for item_id, item in items.items() if not item.keys().isdisjoint(own)}
         for start in (at for at, shingle in enumerate(own) if shingle in weights):
-            for item_id, item in items.items():
+            for item_id, item in sharing.items():
                 window = Counter(own[start : start + item.total()])
                 window["beyond the end"] = item.total() - window.total()
                 similarity = weight(window & item) / weight(window | item)
                 if similarity >= matching.min_similarity and similarity > best.get((doc_id, item_id), (0,))[0]:
                     hamming = int((fingerprint(window) != fingerprint(item)).sum())
-                    if hamming <= matching.radius:
+                    if matching.radius is None or hamming <= matching.radius:
                         best[doc_id, item_id] = (similarity, hamming, start, item.total() + 2)
     return best
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=14)])
 @pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
-def test_matches_equal_brute_force(spark, monkeypatch, broadcast_rows):
+def test_matches_equal_brute_force(spark, monkeypatch, broadcast_rows, matching):
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(broadcast_rows)
     instruction = prose(rng, 8)
@@ -65,12 +67,38 @@ def test_matches_equal_brute_force(spark, monkeypatch, broadcast_rows):
     found = find_contamination(
         with_clashing_columns(spark.createDataFrame([*documents, documents[3], (None, texts[3])], DOCUMENTS)),
         with_clashing_columns(spark.createDataFrame([*benchmark, benchmark[1], (None, texts[2])], BENCHMARK)),
+        matching,
     ).collect()
-    expected = brute_force(spark, documents, benchmark, Matching())
+    expected = brute_force(spark, documents, benchmark, matching)
     assert sorted((row[:2], row[2:]) for row in found) == sorted(expected.items())
     assert expected[3, 2][:2] == (1.0, 0) and max(match[1] for match in expected.values()) > 10
 
 
+def lightly_edited_items(all_shingles_vote):
+    """Documents that each quote the item of their id with a few words changed, and the benchmark."""
+    # Items and edits are made up for the test.
+    rng, documents, benchmark = random.Random(5), [], []
+    for number, (length, edits) in enumerate([(15, 1), (39, 3), (59, 4)] * 30):
+        words = prose(rng, length)
+        benchmark.append((number, " ".join(words)))
+        for at in range(5, 5 + 9 * edits, 9):
+            words[at] = f"changed{number}"
+            if all_shingles_vote:
+                benchmark.append((-len(benchmark), " ".join(words[at - 2 : at + 3] + prose(rng, 9))))
+        documents.append((number, " ".join(prose(rng, 4) + words + prose(rng, 4))))
+    return documents, benchmark
+
+
+@pytest.mark.parametrize("all_shingles_vote", [False, True])
+def test_every_item_that_reaches_the_similarity_is_found(spark, all_shingles_vote):
+    documents, benchmark = lightly_edited_items(all_shingles_vote)
+    found = find_contamination(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(benchmark, BENCHMARK))
+    expected = brute_force(spark, documents, benchmark, Matching(radius=None))
+    assert sorted(expected) == [(number, number) for number, _ in documents]
+    assert max(match[1] for match in expected.values()) > 14
+    assert sorted((row[:2], row[2:]) for row in found.collect()) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
 def test_every_copy_gets_all_items_at_its_own_place(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
