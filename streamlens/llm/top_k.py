@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from streamlens.llm import arrays
 
@@ -15,18 +16,32 @@ _PAIRS_AT_ONCE = 1 << 19
 _DENSE_SHARE = 1 / 16
 # Widens the bounds by far more than rounding can narrow them.
 _ROUNDING_MARGIN = 1e-5
+# While the product of two lengths is below this, no sum on the way to their score overflows 64 bits.
+_SAFE_PRODUCT = 9e18
+# Beyond this, the squares in the bounds could overflow a double.
+_LARGEST_BOUNDED = 1e140
+# A score that does not fit 64 bits is null, and is ordered by its signed number of `bytes` and then by its `digits`.
+_FOUND = pa.schema({**dict.fromkeys(("query_id", "vec_id", "score", "bytes"), pa.int64()), "digits": pa.binary()})
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """`vec_id, vector` from `vec_id, embedding`, with each component x as the integer floor(scale * x).
 
-    Left out are rows without an id, null vectors, vectors with a null or non-finite component, and vectors so long
-    (3e9 once scaled) that their scores would not fit 64 bits.
+    Left out are rows without an id, null vectors, and vectors with a null or non-finite component. The integers are
+    held as doubles, which loses nothing. It is an error if scale * x exceeds a double, as no 32-bit x makes it.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 9e18))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        # From 2 ** 53 on, every double is an integer.
+        floored = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).when(is_finite(scaled), scaled)
+        return floored.otherwise(F.raise_error("A scaled component does not fit a double."))
+
+    def is_finite(x: Column) -> Column:
+        return F.abs(x.cast("double")) < np.inf
+
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
 
 
 def search(queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: int = 16_384) -> DataFrame:
@@ -35,7 +50,7 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: i
     Both tables are as `quantize` returns them. They are hashed into blocks of about `block_rows`, and each pair of
     blocks is one task that passes on `k` rows per query, so neither table has to fit anywhere. Ties go to the smaller
     id, a shorter vector is filled up with zeros, repeated rows count once, other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. A score that does not fit 64 bits has its exact rank, and is shown as null.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -49,9 +64,9 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: i
     asking = in_cells(queries, "query_block", "candidate_block").toDF("query_id", "query", *blocks)
     offered = in_cells(candidates, "candidate_block", "query_block")
     cells = asking.groupBy(*blocks).cogroup(offered.groupBy(*blocks))
-    schema = "query_id long, vec_id long, score long"
-    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), from_arrow_schema(_FOUND))
+    best_first = *map(F.desc, ("bytes", "score", "digits")), "vec_id"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -63,31 +78,50 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         ids, step = queries["query_id"].to_numpy(), max(_PAIRS_AT_ONCE // len(candidates), 1)
         for batch in np.split(np.arange(len(ids)), range(step, len(ids), step)):
             found.append(index.best(ids[batch], columns[:, batch], k))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
+    query_ids, vec_ids, scores = np.concatenate(found, axis=1)
+    return pa.table([query_ids.astype(np.int64), vec_ids.astype(np.int64), *_sortable(scores)], schema=_FOUND)
+
+
+def _sortable(scores: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """The columns `score, bytes, digits` for integers of any size."""
+    is_wide = (scores < np.iinfo(np.int64).min) | (scores > np.iinfo(np.int64).max)
+    sizes, digits = np.zeros(len(scores), np.int64), np.full(len(scores), None)
+    for at in np.flatnonzero(is_wide):
+        size = scores[at].bit_length() // 8 + 1
+        sizes[at], digits[at] = size if scores[at] > 0 else -size, scores[at].to_bytes(size, "big", signed=True)
+    narrow = np.where(is_wide, 0, scores).astype(np.int64)
+    return pa.array(narrow, mask=is_wide), pa.array(sizes), pa.array(digits, pa.binary())
 
 
 def _vertical(vectors: pa.Array) -> np.ndarray:
     """One row per dimension and one column per vector, filled up to whole dimension blocks."""
     lengths = vectors.value_lengths().to_numpy()
     vector, dimension = arrays.expand(lengths)
-    columns = np.zeros((max(-(-lengths.max() // _DIMENSION_BLOCKS), 1) * _DIMENSION_BLOCKS, len(vectors)), np.int64)
+    columns = np.zeros((max(-(-lengths.max() // _DIMENSION_BLOCKS), 1) * _DIMENSION_BLOCKS, len(vectors)))
     columns[dimension, vector] = vectors.flatten().to_numpy()
     return columns
 
 
+def _clipped(columns: np.ndarray, limit: float = _LARGEST_BOUNDED) -> np.ndarray:
+    return np.clip(columns, -limit, limit)
+
+
 class ColumnIndex:
     """Candidates by dimension, heaviest dimensions first, with the mass that each has left after every block."""
 
     def __init__(self, ids: np.ndarray, columns: np.ndarray):
         self._ids = ids
-        self._order = np.argsort(-np.square(columns, dtype=float).sum(axis=1))
+        self._order = np.argsort(-np.square(_clipped(columns)).sum(axis=1))
         self._exact = columns[self._order]
-        self._blocks, self._remaining = self._in_blocks(self._exact)
+        self._longs = _clipped(self._exact, _SAFE_PRODUCT).astype(np.int64)
+        self._lengths = np.linalg.norm(_clipped(self._exact), axis=0)
+        self._largest = np.abs(columns).max()
+        self._blocks, self._remaining = self._in_blocks(_clipped(self._exact))
 
     def best(self, query_ids: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
         """Rows of query ids, candidate ids and exact scores: the `k` best candidates of each query."""
         query, candidate = self.survivors(query_ids, columns, k)
-        scores = sum(own[query] * other[candidate] for own, other in zip(columns[self._order], self._exact))
+        scores = self._scores(columns[self._order], query, candidate)
         ranked = np.lexsort((self._ids[candidate], -scores, query))
         top = ranked[arrays.expand(np.bincount(query))[1] < k]
         return np.stack([query_ids[query[top]], self._ids[candidate[top]], scores[top]])
@@ -99,6 +133,8 @@ class ColumnIndex:
         that leaves it below a score which `k` candidates are known to reach.
         """
         exact = columns[self._order]
+        if max(self._largest, np.abs(exact).max()) > _LARGEST_BOUNDED:
+            return np.nonzero(query_ids[:, None] != self._ids)
         blocks, remaining = self._in_blocks(exact)
         partial = np.where(query_ids[:, None] == self._ids, -np.inf, 0.0)
         floor = np.full(len(query_ids), np.finfo(float).min)
@@ -115,12 +151,25 @@ class ColumnIndex:
             query, candidate, partial = query[alive], candidate[alive], partial[alive]
         return query, candidate
 
+    def _scores(self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """The exact score of each pair: in 64 bits where their lengths allow it, and else as an unbounded integer."""
+        longs = _clipped(queries, _SAFE_PRODUCT).astype(np.int64)
+        scores = sum(own[query] * other[candidate] for own, other in zip(longs, self._longs))
+        is_large = np.linalg.norm(_clipped(queries), axis=0)[query] * self._lengths[candidate] >= _SAFE_PRODUCT
+        if is_large.any():
+            query, candidate, whole = query[is_large], candidate[is_large], np.frompyfunc(int, 1, 1)
+            products = (whole(own[query]) * whole(other[candidate]) for own, other in zip(queries, self._exact))
+            scores = scores.astype(object)
+            scores[is_large] = sum(products)
+        return scores
+
     def _reached_by_leaders(self, queries: np.ndarray, partial: np.ndarray, k: int) -> np.ndarray:
-        """The least full score among each query's `k` best candidates so far."""
+        """The least full score among each query's `k` best candidates so far, less a margin for rounding."""
         if len(self._ids) <= k:
             return np.full(len(partial), -np.inf)
         leaders = np.argpartition(partial, -k, axis=1)[:, -k:]
         scores = np.einsum("dq,dqk->qk", queries, self._exact[:, leaders])
+        scores = scores - _ROUNDING_MARGIN * np.linalg.norm(queries, axis=0)[:, None] * self._lengths[leaders]
         return np.where(np.isfinite(np.take_along_axis(partial, leaders, axis=1)), scores, -np.inf).min(axis=1)
 
     @staticmethod

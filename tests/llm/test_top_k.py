@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from streamlens.llm import corpus, queries, top_k
 from tests.llm.corpora import with_clashing_columns
@@ -17,7 +18,7 @@ def brute_force(rows, is_query, k):
     for query_id in filter(is_query, vectors):
         scores = [(-sum(a * b for a, b in zip(vectors[query_id], v)), i) for i, v in vectors.items() if i != query_id]
         expected += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
-    return sorted(expected)
+    return sorted((*row[:3], row[3] if -(2**63) <= row[3] < 2**63 else None) for row in expected)
 
 
 def test_query_equals_brute_force(spark, sample_dir):
@@ -30,13 +31,28 @@ def test_ties_ragged_and_unusable_vectors(spark, k, block_rows):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(300, 11)) * 0.6 ** np.arange(11)).tolist()
     vectors += [vectors[0]] * 100 + [[0.0] * 11, [], [1.0], [-0.001] * 20, [3e7, 1 / 64], [3e7, 2 / 64]]
-    usable = list(enumerate(vectors, -40))
-    unusable = [(None, [1.0]), (900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (904, [1e30])]
+    usable = [*enumerate(vectors, -40), (904, [1e30])]
+    unusable = [(None, [1.0]), (900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf])]
     quantized = top_k.quantize(with_clashing_columns(spark.createDataFrame(usable + usable[:5] + unusable, EMBEDDINGS)))
     found = top_k.search(quantized, with_clashing_columns(quantized), k, block_rows)
     assert sorted(found.collect()) == brute_force(usable, lambda _: True, k)
 
 
+@pytest.mark.parametrize(("k", "block_rows", "largest"), [(3, 1000, 3e38), (3, 30, 1e300), (100, 30, 3e38)])
+def test_very_long_vectors_are_ranked_exactly(spark, k, block_rows, largest):
+    vectors = np.random.default_rng(3).normal(size=(60, 3)).tolist() + [[0.0], [1 / 64], [1.0, -1.0, 1.0]]
+    for size in (5e7, -5e7, 2.0**57, -(2.0**57), 1e20, largest, -largest):
+        vectors += [[size], [size, size, 1 / 64], [size, size, 2 / 64], [size, -size, 1.0]]
+    rows = list(enumerate(vectors))
+    quantized = top_k.quantize(spark.createDataFrame(rows, EMBEDDINGS))
+    assert sorted(top_k.search(quantized, quantized, k, block_rows).collect()) == brute_force(rows, lambda _: True, k)
+
+
+def test_a_component_that_cannot_be_scaled_is_an_error(spark):
+    with pytest.raises(SparkRuntimeException, match="does not fit a double"):
+        top_k.quantize(spark.createDataFrame([(0, [1e308])], EMBEDDINGS)).collect()
+
+
 def test_bounds_rule_out_nearly_all_candidates():
     columns = np.random.default_rng(2).integers(-20, 20, (64, 4000))
     query, _ = top_k.ColumnIndex(np.arange(4000), columns).survivors(np.arange(10), columns[:, :10], 20)
