@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-Every window of a document that is as long as some item gets a SimHash fingerprint (Charikar, 2002). It is compared
-with the items of whose rarest shingles it has one, a filter that loses no match (Chaudhuri et al., 2006), and the
-weighted Jaccard similarity of the shingles decides. If only the matches within a Hamming radius are asked for, a
-multi-index of the items' fingerprints finds the candidates instead (Norouzi et al., 2012).
+Where a document has one of an item's rarest shingles, a filter that loses no match (Chaudhuri et al., 2006), its
+windows of that item's length get SimHash fingerprints (Charikar, 2002) and are compared with the item. The weighted
+Jaccard similarity of the shingles decides. If only the matches within a Hamming radius are asked for, windows of all
+the items' lengths are looked up in a multi-index of the items' fingerprints instead (Norouzi et al., 2012).
 
 The features of a fingerprint are the benchmark's shingles; other shingles cast no vote. A document is thus reduced to
 its few hits, and a window's votes are the difference of two running sums. Only windows that begin at a hit need be
@@ -68,10 +68,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
         hits = corpus.look_up(_shingles(texts, matching), vocabulary, ["shingle"], ["doc_id"])
         in_documents = stage(_dense_tiles(hits, sizes, matching))
         tiles = stage(in_documents.drop("doc_id").distinct())
-        windows = _window_fingerprints(tiles, sizes, matching)
         if matching.radius is None:
-            candidates = stage(_sharing_rare_shingles(windows, tiles, stage(_rare_shingles(features, items, matching))))
+            shared = stage(_places_of_rare_shingles(tiles, stage(_rare_shingles(features, items, matching))))
+            wanted = shared.groupBy("content").agg(F.sort_array(F.collect_set("size")).alias("sizes"))
+            windows = _window_fingerprints(tiles.join(wanted, "content"), sizes, matching)
+            candidates = stage(_sharing_rare_shingles(windows, shared))
         else:
+            windows = _window_fingerprints(tiles.withColumn("sizes", F.lit(sizes)), sizes, matching)
             candidates = stage(_within_radius(windows, stage(_multi_index(items, matching)), matching))
         verified = _verify(candidates, tiles, features).where(F.col("similarity") >= matching.min_similarity)
         matches = stage(_best_windows(verified, "content"))
@@ -158,12 +161,13 @@ def _dense_tiles(hits: DataFrame, sizes: list[int], matching: Matching) -> DataF
 
 
 def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
+    """`content, start, size, print`: each tile's promising windows of the lengths in its column `sizes`."""
     so_far = Window.partitionBy("content").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    running = _spread(tiles).select("content", "tile", F.inline("hits")).withColumn(
+    running = _spread(tiles).select("content", "tile", "sizes", F.inline("hits")).withColumn(
         "sums", F.array(*(F.sum(_votes(bit)).over(so_far) for bit in range(_BITS)))
     )
     hits = F.sort_array(F.collect_list(F.struct("position", "sums"))).alias("hits")
-    gathered = running.groupBy("content", "tile").agg(hits)
+    gathered = running.groupBy("content", "tile", "sizes").agg(hits)
     positions, sums, size = F.col("positions"), F.col("sums"), F.col("size")
 
     def until_next_hit(position: Column, number: Column) -> Column:
@@ -173,6 +177,7 @@ def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching)
     tables = gathered.withColumn("positions", F.explode(F.array("hits.position"))).select(
         "content",
         "tile",
+        "sizes",
         positions,
         F.array_prepend("hits.sums", F.array_repeat(F.lit(0).cast("long"), _BITS)).alias("sums"),
         F.flatten(F.transform(positions, until_next_hit)).alias("hits_so_far"),
@@ -182,7 +187,7 @@ def _window_fingerprints(tiles: DataFrame, sizes: list[int], matching: Matching)
         last = F.col("hits_so_far")[positions[first] - positions[0] + size - 1]
         return F.struct(positions[first].alias("start"), sums[first].alias("before"), sums[last].alias("after"))
 
-    sized = tables.withColumn("size", F.explode(F.lit(sizes)))
+    sized = tables.withColumn("size", F.explode("sizes"))
     promising = F.transform(_dense_starts(size, sizes, matching), window_at)
     windows = sized.select("content", size, F.inline(promising))
     return windows.select(*_WINDOW, _fingerprint(lambda bit: F.expr(f"after[{bit}] > before[{bit}]")).alias("print"))
@@ -196,10 +201,14 @@ def _rare_shingles(features: DataFrame, items: DataFrame, matching: Matching) ->
     return ranked.where(F.col("so_far") / F.col("item_weight") >= matching.min_similarity).drop("so_far")
 
 
-def _sharing_rare_shingles(windows: DataFrame, tiles: DataFrame, rare: DataFrame) -> DataFrame:
-    """Each window with the items of its size that have one of their `rare` shingles in it."""
+def _places_of_rare_shingles(tiles: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each tile with the items that have `rare` shingles in it, and the `places` of those."""
     hits = corpus.look_up(_spread(tiles).select("content", F.inline("hits")), rare, ["shingle"], ["content"])
-    shared = hits.groupBy("content", *rare.drop("shingle").columns).agg(F.collect_list("position").alias("places"))
+    return hits.groupBy("content", *rare.drop("shingle").columns).agg(F.collect_list("position").alias("places"))
+
+
+def _sharing_rare_shingles(windows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each window with the items of its size that have one of their `shared` places in it."""
     is_inside = F.exists("places", lambda place: (place - F.col("start")).between(0, F.col("size") - 1))
     return _as_candidates(windows.join(shared, ["content", "size"]).where(is_inside))
 

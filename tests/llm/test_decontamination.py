@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.llm import corpus, queries
+from streamlens.llm import corpus, decontamination, queries
 from streamlens.llm.decontamination import Matching, find_contamination
 from streamlens.sources import staging
 from tests.llm.corpora import DOCUMENTS, by_id, edited, prose, with_clashing_columns
@@ -141,6 +141,23 @@ def test_exploded_rows_are_never_broadcast(spark, monkeypatch, capsys, broadcast
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
 
 
+def test_items_that_a_document_does_not_quote_add_no_windows(spark, monkeypatch):
+    fingerprints, sizes = decontamination._window_fingerprints, set()
+
+    def fingerprint_and_note(*arguments):
+        windows = fingerprints(*arguments)
+        sizes.update(row.size for row in windows.collect())
+        return windows
+
+    monkeypatch.setattr(decontamination, "_window_fingerprints", fingerprint_and_note)
+    # The items are made up for the test: one of each length, with no word in common.
+    items = {length: " ".join(f"item{length}word{at}" for at in range(length)) for length in range(10, 50)}
+    documents = spark.createDataFrame([(1, f"see {items[40]} or {items[12]}")], DOCUMENTS)
+    found = find_contamination(documents, spark.createDataFrame(list(items.items()), BENCHMARK))
+    assert sorted(found.collect()) == [(1, 12, 1.0, 0, 42, 12), (1, 40, 1.0, 0, 1, 40)]
+    assert sizes == {10, 38}
+
+
 def test_empty_tables_and_a_very_long_text(spark):
     item = "which of these made up answers is the right one"
     documents = spark.createDataFrame([(1, " ".join(prose(random.Random(1), 300_000)) + " " + item)], DOCUMENTS)
