@@ -7,6 +7,9 @@ An index of one shard therefore finds every repeat of its windows, and no text i
 Three steps keep the shards small without losing a repeat. A fragment whose anchor occurs once is left out. Equal
 fragments are combined into their first occurrence and a count. An anchor that has more text than a shard holds has
 its fragments cut again by longer grams, in the end by whole windows, which leaves one fragment per anchor.
+
+The task that cuts fragments already combines the equal ones that it sees. A later copy of a common passage thus
+leaves it as one run of windows, however finely the passage is cut.
 """
 
 from __future__ import annotations
@@ -121,7 +124,7 @@ def _listed_places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(texts: DataFrame, find_places: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
-    """The fragments of texts that themselves begin at window `start` of their document."""
+    """The fragments of texts that themselves begin at window `start` of their document, as `_combined` gives them."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
@@ -138,20 +141,45 @@ def _cut(texts: DataFrame, find_places: Callable[[pa.RecordBatch], tuple[np.ndar
                     "copies": batch["copies"].take(rows),
                     "text": pa.array([contents[row][byte : byte + size] for row, byte, size in bounds], pa.binary()),
                 }
-                yield pa.record_batch(columns)
+                yield from _combined(pa.record_batch(columns))
 
     return texts.mapInArrow(cut, "anchor long, doc_id long, start long, windows long, copies long, text binary")
 
 
+def _combined(fragments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The first of equal fragments with the `copies` of all, then the later ones as runs with no copies or text."""
+    fragments = fragments.sort_by([(name, "ascending") for name in _ORIGIN])
+    doc_ids, starts, counts, copies = (fragments[name].to_numpy() for name in (*_ORIGIN, "windows", "copies"))
+
+    def taken(rows: np.ndarray, **changed: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.record_batch(dict(zip(fragments.schema.names, fragments.take(rows).columns)) | changed)
+
+    kinds = fragments["text"].dictionary_encode().indices.to_numpy()
+    firsts = np.unique(kinds, return_index=True)[1]
+    yield taken(firsts, copies=np.bincount(kinds, copies).astype(np.int64))
+
+    later = np.flatnonzero((doc_ids != doc_ids[firsts][kinds]) | (starts != starts[firsts][kinds]))
+    if len(later):
+        skipped = starts[later] - arrays.offsets_of(counts[later])[:-1]
+        runs = np.flatnonzero(arrays.run_starts(doc_ids[later]) | arrays.run_starts(skipped))
+        lengths = np.add.reduceat(counts[later], runs)
+        yield taken(later[runs], windows=lengths, copies=np.zeros_like(lengths), text=pa.nulls(len(runs), pa.binary()))
+
+
 def _combine_and_split(fragments: DataFrame, windows: Windows, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The distinct fragments, with no anchor too large for a shard, and the places of their later copies."""
     settled, later_copies, finer_grams = [], [], windows.grams[1:]
+    place = [*_ORIGIN, F.xxhash64("text").alias("digest")]
     while True:
+        later_copies.append(fragments.where(F.col("copies") == 0).select(*_ORIGIN, "windows"))
+        fragments = fragments.where(F.col("copies") > 0)
         combined = fragments.groupBy("anchor", "text").agg(
             F.min(F.struct(*_ORIGIN)).alias("first"), F.sum("copies").alias("copies")
         )
         distinct = stage(combined.select("anchor", "first.*", "copies", "text", F.length("text").alias("n_bytes")))
-        later_copies.append(fragments.select(*_ORIGIN, "windows").join(distinct, _ORIGIN, "anti"))
+        # Rows that share an id can have different fragments at one start, which the digest tells apart.
+        later = fragments.select(*place, "windows").join(distinct.select(*place), [*_ORIGIN, "digest"], "anti")
+        later_copies.append(later.drop("digest"))
         loads = distinct.groupBy("anchor").agg(F.sum("n_bytes").alias("load"))
         crowded = stage(loads.where(F.col("load") > windows.shard_bytes).select("anchor")) if finer_grams else None
         if crowded is None or crowded.isEmpty():
@@ -165,7 +193,7 @@ def _cut_again(fragments: DataFrame, windows: Windows, gram: int) -> DataFrame:
     if windows.of_words:
         evenly_spaced = F.regexp_replace(F.col("text").cast("string"), r"[\x20\x09-\x0D]+", " ")
         fragments = fragments.withColumn("text", evenly_spaced.cast("binary"))
-    return _cut(fragments, lambda batch: _places(batch["text"], windows, gram))
+    return _cut(fragments.sortWithinPartitions("anchor"), lambda batch: _places(batch["text"], windows, gram))
 
 
 def _judge_shards(fragments: DataFrame, windows: Windows, judge: Callable[[Shard], np.ndarray]) -> DataFrame:

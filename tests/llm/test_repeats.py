@@ -122,6 +122,17 @@ def test_a_line_that_all_documents_share_overfills_no_shard(spark):
     assert shards.with_covered_ranges(texts, shards.Windows(20, True, 20_000), judge).count() == len(rows)
 
 
+def test_copies_of_a_finely_cut_passage_come_back_as_few_ranges(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 60)
+    rows = [(doc_id, " ".join(prose(rng, 25) + passage + prose(rng, 25))) for doc_id in range(800)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    windows = shards.Windows(200, False, 20_000)
+    marked = shards.with_covered_ranges(corpus.utf8_texts(documents), windows, lambda shard: shard.copies > 1)
+    assert sum(len(row.covered) for row in marked.collect()) < 10 * len(rows)
+    assert results(remove_repeated_bytes(documents, shard_bytes=20_000)) == without_repeated_bytes(rows, 200)
+
+
 @pytest.mark.parametrize(("operator", "brute_force", "length"), OPERATORS)
 def test_very_long_text(spark, operator, brute_force, length):
     words = prose(random.Random(4), 90_000)
