@@ -120,7 +120,10 @@ def _recurring_fragments(texts: DataFrame, windows: Windows, stage: Stage) -> Da
 def _listed_places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     listed = batch["places"].flatten()
     places = np.rec.fromarrays([listed.field(name).to_numpy() for name in _PLACE.names], dtype=_PLACE)
-    return np.repeat(np.arange(len(batch)), batch["places"].value_lengths()), places
+    rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+    # Rows that share an id get each other's places, which can lie beyond the end of the shorter text.
+    fits = places["byte"] + places["n_bytes"] <= np.diff(arrays.flatten(batch["text"])[1])[rows]
+    return rows[fits], places[fits]
 
 
 def _cut(texts: DataFrame, find_places: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
@@ -154,8 +157,9 @@ def _combined(fragments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     def taken(rows: np.ndarray, **changed: np.ndarray | pa.Array) -> pa.RecordBatch:
         return pa.record_batch(dict(zip(fragments.schema.names, fragments.take(rows).columns)) | changed)
 
-    kinds = fragments["text"].dictionary_encode().indices.to_numpy()
-    firsts = np.unique(kinds, return_index=True)[1]
+    anchors, texts = (fragments[name].dictionary_encode().indices.to_numpy() for name in ("anchor", "text"))
+    pairs = anchors.astype(np.int64) * len(fragments) + texts
+    _, firsts, kinds = np.unique(pairs, return_index=True, return_inverse=True)
     yield taken(firsts, copies=np.bincount(kinds, copies).astype(np.int64))
 
     later = np.flatnonzero((doc_ids != doc_ids[firsts][kinds]) | (starts != starts[firsts][kinds]))

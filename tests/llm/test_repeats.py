@@ -151,3 +151,11 @@ def test_repeated_rows(spark):
     documents = spark.createDataFrame([(1, text), (1, text), (1, "")], DOCUMENTS)
     assert sorted(row.kept for row in remove_repeated_passages(documents).collect()) == ["", text, text]
     assert [row.kept for row in remove_repeated_bytes(documents).collect()] == [b""] * 3
+
+
+@pytest.mark.parametrize(("operator", "brute_force", "length"), OPERATORS)
+def test_a_short_row_with_the_same_id_takes_nothing_from_a_text(spark, operator, brute_force, length):
+    rows = repetitive_corpus(seed=1)
+    documents = spark.createDataFrame([*rows, *((doc_id, "") for doc_id, _ in rows)], DOCUMENTS)
+    removed = operator(documents).groupBy("doc_id").max("n_removed")
+    assert dict(removed.collect()) == {doc_id: row[1] for doc_id, row in brute_force(rows, length).items()}
