@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from streamlens.jobs import reporting
 from streamlens.plans import sql, topics
 from streamlens.schemas import REPORT_MEASURES
 from streamlens.sources import database
@@ -33,6 +34,13 @@ def test_values_survive_and_no_id_is_added_twice(spark, embedded):
     assert sorted(rows_of(embedded.scan(SCHEMA))) == ROWS
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_an_embedded_database_may_be_named_by_a_file_address(spark, tmp_path, scheme):
+    embedded = database.embedded_table(spark, f"{scheme}{tmp_path}/my database", "measurements")
+    assert sorted(rows_of(reporting.load_database(table(spark, SCHEMA, ROWS), embedded))) == ROWS
+    assert (tmp_path / "my database").is_dir()
+
+
 def test_a_load_starts_over_if_some_of_its_rows_are_already_committed(spark, embedded, caplog):
     embedded.append_missing(table(spark, SCHEMA, ROWS[:1]))
     embedded.append_missing(table(spark, SCHEMA, ROWS), probably_new=True)
