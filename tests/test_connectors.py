@@ -12,7 +12,7 @@ from streamlens.sources import database
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic
 from streamlens.streaming import service_tables, writers
-from tests.support import add_file, assert_rows, at, record, report, rows_of, run_sql, table
+from tests.support import add_file, assert_rows, at, message, record, report, rows_of, run_sql, table
 
 SCHEMA = "id bigint, stream_id string, time timestamp, fps double, viewers int"
 ROWS = [
@@ -165,3 +165,17 @@ def test_a_service_table_gets_each_report_once_and_none_that_overflows(spark, em
         service_tables.append_metrics(log, service, str(tmp_path / folder))
     assert_rows(service.scan().select("id", "metrics_timestamp"), [(n, at(0)) for n in (1, 2, 3)])
     assert rows_of(spark.read.parquet(str(tmp_path / "first/quarantine")), "reject_reason") == [("float_overflow",)]
+
+
+def test_both_writers_work_in_a_folder_named_by_a_file_address(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "scratch_folder", lambda _, purpose: f"file://{tmp_path}/{purpose}")
+    # The chat is made up for the test.
+    stored = {"id": 9, "stream_id": "a", "sender_sid": "User_abc", "message_text": "hello", "sent_at": at(1)}
+    add_file(tmp_path, "chat_messages", [stored])
+    add_file(tmp_path, "chat_log", [record(1, message(2))])
+    add_file(tmp_path, "stream_metrics", [report(id=9, metrics_timestamp=at(3))])
+    add_file(tmp_path, "metrics_log", [record(1, report(4))])
+    assert_rows(
+        topics.service_tables_append(spark, str(tmp_path)).select("writer", "added", "event_time"),
+        [("chat", False, at(1)), ("chat", True, at(2)), ("metrics", False, at(3)), ("metrics", True, at(4))],
+    )
