consumer_backlog: shuffle each frame to its time slice as one row

Symptom: consumer_backlog shuffled 304 MB to process 0.05 GB of frame arrivals.
Evidence: Once redeliveries were dropped (87 MB), each frame became two queue steps that were shuffled twice: to sum equal instants (96 MB, which merged 3% of the rows) and for the running total (118 MB).
Fix: A frame that waits within one 10 s slice travels there as one row and is split into steps in place. Slices are summarized alone and the earlier backlog is added to the summaries. Longer waits are still summed per instant first, so a stopped clock cannot crowd a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 434 s, shuffle 3.50 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 3199 -> 1963 s, shuffle 23.46 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 695 -> 474 s, shuffle 3.50 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -20,7 +20,15 @@ from streamlens.functions.clock import (
     shift_time,
 )
 from streamlens.functions.text import is_filled
-from streamlens.operators.ordered import by_time, first_per_key, in_key_order, running, total, with_lookback
+from streamlens.operators.ordered import (
+    SLICE_WIDTH,
+    by_time,
+    first_per_key,
+    in_key_order,
+    running,
+    total,
+    with_lookback,
+)
 from streamlens.schemas import LOG_POSITION
 from streamlens.session import materialize
 
@@ -165,31 +173,84 @@ def consumer_throughput(totals: DataFrame) -> DataFrame:
     )
 
 
-def consumer_backlog(arrivals: DataFrame) -> DataFrame:
-    """Per log partition and minute: how many frames, and bytes, were still waiting whenever one was handled.
+def _queue_steps(frames: DataFrame) -> DataFrame:
+    """How the queues change: at `time` by `step` frames and `byte_step` bytes, while `frames` are received.
 
-    A frame joins its partition's queue when it is produced and leaves it when it is first received. The backlog is
-    the running sum of these steps, so frames are never paired with each other.
+    The result is partitioned by `slice` and log partition. A frame that waits within one slice is shuffled as one
+    row, and becomes two steps only there. The steps of longer waits are first summed per instant, since a stopped
+    clock or the end of a pause gives many of them the same time.
     """
-    handled = arrivals.select(*LOG_POSITION, "produced_at", "received_at", "frame_bytes")
     waits = F.coalesce(F.col("produced_at") < F.col("received_at"), F.lit(False)).cast("int")
+    is_long = F.coalesce(F.col("produced_at") < floor_time("received_at", SLICE_WIDTH), F.lit(False))
     both_ends = F.stack(F.lit(2), "produced_at", waits, F.lit(0), "received_at", -waits, F.lit(1))
-    steps = (
-        first_per_key(handled, LOG_POSITION, ["received_at"])
+    long_waits = (
+        frames.where(is_long)
         .select("kafka_partition", "frame_bytes", both_ends.alias("time", "step", "frames"))
-        .where((F.col("step") != 0) | (F.col("frames") > 0))
         .withColumn("byte_step", F.col("step") * F.col("frame_bytes"))
         .groupBy("kafka_partition", "time")
         .agg(*(F.sum(name).alias(name) for name in ("step", "byte_step", "frames")))
     )
-    sums = {"backlog": total(F.col("step")), "backlog_bytes": total(F.col("byte_step"))}
-    queues = running(materialize(steps), by_time(["kafka_partition"], "time"), **sums).where(F.col("frames") > 0)
-    return queues.groupBy("kafka_partition", floor_time("time", MINUTE).alias("minute_start")).agg(
+    short_waits = frames.where(~is_long).select(
+        "kafka_partition",
+        F.col("received_at").alias("time"),
+        (-waits).alias("step"),
+        (-waits * F.col("frame_bytes")).alias("byte_step"),
+        F.lit(1).alias("frames"),
+        F.when(waits > 0, F.col("produced_at")).alias("joined_at"),
+    )
+    step = ("time", "step", "byte_step", "frames")
+    with_joining = F.stack(F.lit(2), *step, "joined_at", -F.col("step"), -F.col("byte_step"), F.lit(0).cast("long"))
+    return (
+        short_waits.unionByName(long_waits, allowMissingColumns=True)
+        .withColumn("slice", floor_time("time", SLICE_WIDTH))
+        .repartition("slice", "kafka_partition")
+        .select("slice", "kafka_partition", with_joining.alias(*step))
+        .where(F.isnotnull("time") | (F.col("frames") > 0))
+    )
+
+
+def _slice_backlogs(steps: DataFrame) -> DataFrame:
+    """Each slice's net steps, and the backlogs that its frames met, counted from the start of the slice."""
+    keys = ("slice", "kafka_partition")
+    # A range includes all steps of the same instant.
+    so_far = Window.partitionBy(*keys).orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    queues = steps.withColumns({"backlog": F.sum("step").over(so_far), "bytes": F.sum("byte_step").over(so_far)})
+    on_receipt = partial(F.when, F.col("frames") > 0)
+    return queues.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("step", "byte_step", "frames")),
+        F.sum(F.col("backlog").cast("double") * F.col("frames")).alias("backlog_sum"),
+        F.max(on_receipt(F.col("backlog"))).alias("peak"),
+        F.max(on_receipt(F.col("bytes"))).alias("peak_bytes"),
+        F.max(on_receipt(F.coalesce("bytes", F.lit(0)))).alias("peak_added_bytes"),
+        F.min_by("time", on_receipt(F.struct(-F.col("backlog"), "time"))).alias("peak_at"),
+    )
+
+
+def consumer_backlog(arrivals: DataFrame) -> DataFrame:
+    """Per log partition and minute: how many frames, and bytes, were still waiting whenever one was handled.
+
+    A frame joins its partition's queue when it is produced and leaves it when it is first received. The backlog is
+    the running sum of these steps, so frames are never paired with each other. Each slice of a minute is summarized
+    on its own: what was waiting when it began raises all its backlogs alike, and is added afterwards.
+    """
+    handled = arrivals.select(*LOG_POSITION, "produced_at", "received_at", "frame_bytes")
+    frames = materialize(first_per_key(handled, LOG_POSITION, ["received_at"]).drop("kafka_offset"))
+    slices = running(
+        materialize(_slice_backlogs(_queue_steps(frames))),
+        by_time(["kafka_partition"], "slice", width=HOUR),
+        waiting=total(F.col("step"), inclusive=False),
+        waiting_bytes=total(F.col("byte_step"), inclusive=False),
+    ).where(F.col("frames") > 0)
+    waiting = F.coalesce("waiting", F.lit(0))
+    peak = waiting + F.col("peak")
+    # The bytes are null until the partition has had a frame of known size.
+    peak_bytes = F.coalesce(F.col("waiting_bytes") + F.col("peak_added_bytes"), "peak_bytes")
+    return slices.groupBy("kafka_partition", floor_time("slice", MINUTE).alias("minute_start")).agg(
         F.sum("frames").alias("frame_count"),
-        (F.sum(F.col("backlog").cast("double") * F.col("frames")) / F.sum("frames")).alias("avg_backlog"),
-        F.max("backlog").alias("peak_backlog"),
-        F.max("backlog_bytes").alias("peak_backlog_bytes"),
-        F.min_by("time", F.struct(-F.col("backlog"), "time")).alias("peak_at"),
+        (F.sum(waiting.cast("double") * F.col("frames") + F.col("backlog_sum")) / F.sum("frames")).alias("avg_backlog"),
+        F.max(peak).alias("peak_backlog"),
+        F.max(peak_bytes).alias("peak_backlog_bytes"),
+        F.min_by("peak_at", F.struct(-peak, "peak_at")).alias("peak_at"),
     )
 
 
