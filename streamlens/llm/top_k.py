nearest_vectors: bound each batch of pairs once, not after every block

Symptom: nearest_vectors took 383 CPU seconds per GB, 226 of them in Python.
Evidence: The search stage took 5 s of task time, almost none of it in the JVM. Every batch of queries ranked and bounded all of its pairs after each of the eight dimension blocks, although the early bounds ruled out too little to use.
Fix: The index remembers the first block at which bounds prune and gets them there from one matrix product. The score to beat comes from the leaders of interleaved groups, fetched as whole rows, so all pairs are never ranked. Surviving pairs are followed block by block and scored exactly, as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 168 -> 122 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3985 -> 765 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 325 -> 52 s, peak JVM execution memory of a task 549 -> 549 MB; with hot keys, at 0.6 GB of input CPU 125 -> 126 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +14,11 @@ from streamlens.llm import arrays
 
 _DIMENSION_BLOCKS = 8
 _PAIRS_AT_ONCE = 1 << 19
+_COMPONENTS_AT_ONCE = 1 << 16
 # While more than this share of pairs survives, a matrix product is cheaper than following each pair.
 _DENSE_SHARE = 1 / 16
+# Candidates are dealt into this many groups per place to fill, so that few of the best share a group.
+_GROUPS_PER_PLACE = 4
 # Widens the bounds by far more than rounding can narrow them.
 _ROUNDING_MARGIN = 1e-5
 # While the product of two lengths is below this, no sum on the way to their score overflows 64 bits.
@@ -106,17 +111,24 @@ def _clipped(columns: np.ndarray, limit: float = _LARGEST_BOUNDED) -> np.ndarray
     return np.clip(columns, -limit, limit)
 
 
+def _longs(vectors: np.ndarray) -> np.ndarray:
+    return _clipped(vectors, _SAFE_PRODUCT).astype(np.int64)
+
+
 class ColumnIndex:
     """Candidates by dimension, heaviest dimensions first, with the mass that each has left after every block."""
 
     def __init__(self, ids: np.ndarray, columns: np.ndarray):
         self._ids = ids
         self._order = np.argsort(-np.square(_clipped(columns)).sum(axis=1))
-        self._exact = columns[self._order]
-        self._longs = _clipped(self._exact, _SAFE_PRODUCT).astype(np.int64)
-        self._lengths = np.linalg.norm(_clipped(self._exact), axis=0)
+        self._lengths = np.linalg.norm(_clipped(columns), axis=0)
         self._largest = np.abs(columns).max()
-        self._blocks, self._remaining = self._in_blocks(_clipped(self._exact))
+        self._blocks, self._remaining = self._in_blocks(_clipped(columns[self._order]))
+        # The few candidates that get a full score are fetched as whole rows.
+        self._rows = np.ascontiguousarray(columns[self._order].T)
+        # The block after which bounds are first compared. It moves on until they rule out most pairs.
+        self._first_cut = 0
+        self._heads = self._with_rest(self._blocks, self._remaining, 0)
 
     def best(self, query_ids: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
         """Rows of query ids, candidate ids and exact scores: the `k` best candidates of each query."""
@@ -136,41 +148,61 @@ class ColumnIndex:
         if max(self._largest, np.abs(exact).max()) > _LARGEST_BOUNDED:
             return np.nonzero(query_ids[:, None] != self._ids)
         blocks, remaining = self._in_blocks(exact)
-        partial = np.where(query_ids[:, None] == self._ids, -np.inf, 0.0)
-        floor = np.full(len(query_ids), np.finfo(float).min)
-        for done in range(_DIMENSION_BLOCKS):
-            partial += blocks[done].T @ self._blocks[done]
-            floor = np.maximum(floor, self._reached_by_leaders(exact, partial, k))
-            alive = partial + np.outer(remaining[done], self._remaining[done]) >= floor[:, None]
+        for done in range(self._first_cut, _DIMENSION_BLOCKS):
+            if done > self._first_cut:
+                self._first_cut, self._heads = done, self._with_rest(self._blocks, self._remaining, done)
+            bounds = self._with_rest(blocks, remaining, done).T @ self._heads
+            floor = self._reached_by_leaders(query_ids, exact, bounds, k)
+            alive = bounds >= floor[:, None]
             if np.count_nonzero(alive) <= _DENSE_SHARE * alive.size:
                 break
-        (query, candidate), partial = np.nonzero(alive), partial[alive]
+        query, candidate = np.divmod(np.flatnonzero(alive), len(self._ids))
+        is_other = query_ids[query] != self._ids[candidate]
+        query, candidate = query[is_other], candidate[is_other]
+        partial = bounds[query, candidate] - remaining[done][query] * self._remaining[done][candidate]
         for block in range(done + 1, _DIMENSION_BLOCKS):
-            partial += np.einsum("dp,dp->p", blocks[block][:, query], self._blocks[block][:, candidate])
+            partial += np.einsum("dp,dp->p", blocks[block].take(query, 1), self._blocks[block].take(candidate, 1))
             alive = partial + remaining[block][query] * self._remaining[block][candidate] >= floor[query]
             query, candidate, partial = query[alive], candidate[alive], partial[alive]
         return query, candidate
 
     def _scores(self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
         """The exact score of each pair: in 64 bits where their lengths allow it, and else as an unbounded integer."""
-        longs = _clipped(queries, _SAFE_PRODUCT).astype(np.int64)
-        scores = sum(own[query] * other[candidate] for own, other in zip(longs, self._longs))
+        pairs = self._pairs(_longs(queries), query, candidate)
+        scores = np.concatenate([np.vecdot(own, _longs(other)) for own, other in pairs])
         is_large = np.linalg.norm(_clipped(queries), axis=0)[query] * self._lengths[candidate] >= _SAFE_PRODUCT
         if is_large.any():
             query, candidate, whole = query[is_large], candidate[is_large], np.frompyfunc(int, 1, 1)
-            products = (whole(own[query]) * whole(other[candidate]) for own, other in zip(queries, self._exact))
+            products = (whole(own[query]) * whole(other[candidate]) for own, other in zip(queries, self._rows.T))
             scores = scores.astype(object)
             scores[is_large] = sum(products)
         return scores
 
-    def _reached_by_leaders(self, queries: np.ndarray, partial: np.ndarray, k: int) -> np.ndarray:
-        """The least full score among each query's `k` best candidates so far, less a margin for rounding."""
+    def _reached_by_leaders(self, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
+        """A score that `k` candidates of another id reach, less a margin for rounding.
+
+        Only the leader of each group of candidates is scored, which takes one pass over the bounds and no ranking.
+        """
         if len(self._ids) <= k:
-            return np.full(len(partial), -np.inf)
-        leaders = np.argpartition(partial, -k, axis=1)[:, -k:]
-        scores = np.einsum("dq,dqk->qk", queries, self._exact[:, leaders])
+            return np.full(len(bounds), -np.inf)
+        groups = min(_GROUPS_PER_PLACE * k, len(self._ids))
+        dealt = bounds[:, : len(self._ids) // groups * groups].reshape(len(bounds), -1, groups)
+        leaders = dealt.argmax(axis=1) * groups + np.arange(groups)
+        pairs = self._pairs(queries, np.arange(len(bounds)).repeat(groups), leaders.ravel())
+        scores = np.concatenate([np.vecdot(own, other) for own, other in pairs]).reshape(leaders.shape)
         scores = scores - _ROUNDING_MARGIN * np.linalg.norm(queries, axis=0)[:, None] * self._lengths[leaders]
-        return np.where(np.isfinite(np.take_along_axis(partial, leaders, axis=1)), scores, -np.inf).min(axis=1)
+        return np.sort(np.where(self._ids[leaders] == query_ids[:, None], -np.inf, scores))[:, -k]
+
+    def _pairs(self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The two vectors of each pair as rows, a few pairs at a time."""
+        rows, step = np.ascontiguousarray(queries.T), max(_COMPONENTS_AT_ONCE // len(queries), 1)
+        for part in np.split(np.arange(len(query)), range(step, len(query), step)):
+            yield rows[query[part]], self._rows[candidate[part]]
+
+    @staticmethod
+    def _with_rest(blocks: np.ndarray, remaining: np.ndarray, done: int) -> np.ndarray:
+        """The blocks up to `done` and the length of the rest, so that the product of two such vectors is a bound."""
+        return np.vstack([*blocks[: done + 1], remaining[done]])
 
     @staticmethod
     def _in_blocks(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

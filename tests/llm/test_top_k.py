@@ -59,6 +59,37 @@ def test_bounds_rule_out_nearly_all_candidates():
     assert 10 * 20 <= len(query) < 10 * 60
 
 
+def test_later_batches_skip_the_bounds_that_ruled_out_too_little(monkeypatch):
+    passes, reached_by_leaders = [], top_k.ColumnIndex._reached_by_leaders
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return reached_by_leaders(*arguments)
+
+    monkeypatch.setattr(top_k.ColumnIndex, "_reached_by_leaders", counted)
+    columns = np.random.default_rng(2).integers(-20, 20, (64, 4000))
+    index = top_k.ColumnIndex(np.arange(4000), columns)
+    for batch in np.split(np.arange(200), 20):
+        passes.append(0)
+        index.best(batch, columns[:, batch], 20)
+    assert passes[0] > 1 and sum(passes) < len(passes) + 8
+
+
+@pytest.mark.parametrize(("count", "decay"), [(6, 1.0), (19, 1.0), (47, 1.0), (1003, 1.0), (1003, 0.7)])
+def test_batches_are_exact_with_repeated_ids_copies_and_zero_vectors(count, decay):
+    rng = np.random.default_rng(4)
+    columns = np.floor(rng.normal(size=(24, count)) * rng.lognormal(3, size=count) * decay ** np.arange(24)[:, None])
+    columns[:, ::20], columns[:, count // 2] = columns[:, [1]], 0
+    ids = rng.integers(0, count // 2, count)
+    index = top_k.ColumnIndex(ids, columns)
+    for batch in np.array_split(np.arange(count), 5):
+        expected = []
+        for query_id, scores in zip(ids[batch], columns[:, batch].T @ columns):
+            ranked = np.lexsort((ids, -scores))
+            expected += [[query_id, ids[at], scores[at]] for at in ranked[ids[ranked] != query_id][:5]]
+        assert index.best(ids[batch], columns[:, batch], 5).T.tolist() == expected
+
+
 def test_tables_with_nothing_to_find(spark):
     lone = top_k.quantize(spark.createDataFrame([(0, [1.0])], EMBEDDINGS))
     for asking, offered in [(lone, lone), (lone.limit(0), lone), (lone, lone.limit(0))]:
